@@ -1,0 +1,50 @@
+"""Write first, publish last: what makes every job safe to stop and to rerun.
+
+Output always goes to a new sub-folder. It becomes visible when a small numbered record names it,
+so a reader sees the old contents or the new ones and never a half-written mix. Nothing is
+overwritten or deleted. One job at a time may write to a given folder.
+"""
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from wickline.sources.folders import Folder
+
+_RECORDS = "_commits"
+_DATA_PREFIX = "data-"
+
+
+class CommitLog:
+    """The records that say which sub-folders of `path` are current."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.root = Folder(spark, path)
+        self._records = self.root.child(_RECORDS)
+
+    def latest(self) -> dict[str, Any] | None:
+        """The newest record: its `number`, the current `folders`, and what the writer added."""
+        names = [name for name in self._records.names() if name.endswith(".json")]
+        return json.loads(self._records.read_text(names[-1])) if names else None
+
+    def new_folder(self) -> str:
+        """The name of an unused sub-folder to write into."""
+        return f"{_DATA_PREFIX}{uuid.uuid4().hex}"
+
+    def locate(self, folder: str) -> str:
+        return f"{self.root.path}/{folder}"
+
+    def commit(self, after: dict[str, Any] | None, folders: list[str], **details: Any) -> None:
+        """Publish the successor of record `after`; fails if another writer already has."""
+        number = after["number"] + 1 if after else 1
+        record = json.dumps({"number": number, "folders": folders, **details}, indent=1)
+        self._records.publish_text(f"{number:012d}.json", record, f"{uuid.uuid4().hex}.draft")
+
+    def unused_folders(self) -> list[str]:
+        """Replaced or never published sub-folders, for a retention policy to clear."""
+        latest = self.latest()
+        used = {folder.split("/")[0] for folder in latest["folders"]} if latest else set()
+        written = (name for name in self.root.names() if name.startswith(_DATA_PREFIX))
+        return [self.locate(name) for name in written if name not in used]
