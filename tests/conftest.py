@@ -1,12 +1,41 @@
 import pytest
 
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_market import odd_tables
+from tests.support import configured, start_session, write_tables
+from wickline.operators.joins import BROADCAST_BYTES_SETTING
+from wickline.operators.series import CHUNK_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")
 def spark():
-    from tests.support import start_session
-
     session = start_session()
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def odd_rows():
+    return odd_tables()
+
+
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory, odd_rows):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Send small data down the paths meant for large data: series are cut, nothing is broadcast."""
+    settings = {
+        CHUNK_ROWS_SETTING: 100,
+        BROADCAST_BYTES_SETTING: -1,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with configured(spark, settings):
+        yield

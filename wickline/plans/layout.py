@@ -12,9 +12,15 @@ class Lake:
     features: str
     models: str
     exports: str
+    predictions: str
     signals: str
+    answers: str
     board: str
+    by_asset: str
+    accepted: str
+    quarantine: str
     reports: str
+    streams: str
 
     @classmethod
     def under(cls, root: str) -> "Lake":

@@ -11,7 +11,7 @@ from wickline.operators.boards import current_polls, display_board
 from wickline.operators.joins import lookup_side
 from wickline.operators.metrics import export_metrics, prediction_export
 from wickline.operators.registry import filter_asset
-from wickline.operators.signals import latest_signals
+from wickline.operators.signals import answer_requests, latest_signals
 from wickline.operators.splits import usable_rows
 from wickline.reports import report_table
 from wickline.schemas import HISTORY_EXPORT
@@ -31,6 +31,12 @@ def publish_signals(
     return Layer(spark, signal_folder).replace(signals)
 
 
+def publish_answers(requests: DataFrame, signal_folder: str, answer_folder: str) -> DataFrame:
+    """Replace the stored answers to a log of requests, from the published signals."""
+    signals = Layer(requests.sparkSession, signal_folder).read()
+    return Layer(requests.sparkSession, answer_folder).replace(answer_requests(requests, signals))
+
+
 def publish_predictions(
     spark: SparkSession, feature_folder: str, model_folder: str, prediction_folder: str
 ) -> DataFrame:

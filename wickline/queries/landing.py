@@ -9,7 +9,6 @@ from wickline.plans import ingest
 from wickline.queries.common import AS_OF, scratch_lake, table
 from wickline.sources import responses
 from wickline.sources.tables import Tables
-from wickline.workspace import scratch_folder
 
 
 def decode_candle_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,9 +61,8 @@ def ingest_raw_layer(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
 
 def asset_lake_build(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The scheduled assets' typed candles, read back from a lake with one folder per asset."""
-    root = scratch_folder(spark)
-    lake = ingest.build_asset_lake(Tables(spark, folder), f"{root}/lake", f"{root}/reports", as_of)
-    return lake.read()
+    lake = scratch_lake(spark)
+    return ingest.build_asset_lake(Tables(spark, folder), lake.by_asset, lake.reports, as_of).read()
 
 
 def candles_from_trades(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,7 +66,7 @@ def quarantine_bad_candles(spark: SparkSession, folder: str) -> DataFrame:
     """The candles that cleaning would drop or validation would fail on, with the reasons."""
     lake = scratch_lake(spark)
     rejected = cleaning.quarantine_bad_candles(
-        spark, raw_folder(spark, folder), lake.clean, f"{lake.reports}/quarantine"
+        spark, raw_folder(spark, folder), lake.accepted, lake.quarantine
     )
     return rejected.select("crypto", "open_time", "row_id", "reasons")
 

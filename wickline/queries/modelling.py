@@ -91,7 +91,7 @@ def evaluate_model(spark: SparkSession, folder: str, settings: Boosting = STANDA
 def score_history(spark: SparkSession, folder: str, settings: Boosting = STANDARD) -> DataFrame:
     """A saved model's estimate of every row that it was fitted on."""
     lake = lake_with_model(spark, folder, settings)
-    return serving.publish_predictions(spark, lake.features, lake.models, f"{lake.reports}/scores")
+    return serving.publish_predictions(spark, lake.features, lake.models, lake.predictions)
 
 
 @empty_if_untrainable(IMPORTANCE_SCHEMA)

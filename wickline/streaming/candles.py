@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline import schemas
 from wickline.models.store import SavedModel
 from wickline.operators.features import newest_indicators
 from wickline.operators.joins import lookup_side
@@ -17,7 +16,7 @@ from wickline.streaming.job import StreamJob
 class CleanCandleStream(StreamJob):
     """Keeps the clean layer current; a later version replaces or withdraws an earlier one."""
 
-    schema = schemas.RAW_CANDLES
+    source = "raw_candles"
 
     def __init__(self, spark: SparkSession, folder: str, period_days: int = PERIOD_DAYS):
         super().__init__(spark, folder)
@@ -74,7 +73,7 @@ class SignalStream(CleanCandleStream):
 class LoadMonitorStream(StreamJob):
     """Counts incomplete, invalid and late rows per asset and load day."""
 
-    schema = schemas.RAW_CANDLES
+    source = "raw_candles"
 
     def __init__(self, spark: SparkSession, folder: str, period_days: int = PERIOD_DAYS):
         super().__init__(spark, folder)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline import schemas
 from wickline.functions.times import floor_to_hours, utc_date
 from wickline.operators.alignment import PAGE_ORDER
 from wickline.operators.bars import TRADE_KEY, aggregate_trades, valid_trades
@@ -23,7 +22,7 @@ _BOARD_QUOTE = ("coin_id", "name", "symbol", "current_price", "market_cap", "cha
 class CandlePageStream(StreamJob):
     """Keeps the last fetched version of every registered asset's candles, still as text."""
 
-    schema = schemas.CANDLE_PAGES
+    source = "candle_pages"
 
     def __init__(
         self, spark: SparkSession, folder: str, assets: DataFrame, period_days: int = PERIOD_DAYS
@@ -50,7 +49,7 @@ class TradeCandleStream(StreamJob):
     looked for on that day. The bars that a batch touches are then rebuilt from stored trades.
     """
 
-    schema = schemas.TRADES
+    source = "trades"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -81,7 +80,7 @@ class TradeCandleStream(StreamJob):
 class MarketBoardStream(StreamJob):
     """Holds the latest quote per coin as streaming state and publishes the top by market cap."""
 
-    schema = schemas.MARKET_SNAPSHOTS
+    source = "market_snapshots"
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, folder: str, size: int = BOARD_SIZE):

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wickline.sources.folders import Folder
+from wickline.sources.tables import SCHEMAS
 
 
 def read_landing(
@@ -31,7 +32,8 @@ def read_landing(
 class StreamJob(ABC):
     """A job whose tables and progress all live in `folder`, so that they stay consistent."""
 
-    schema: StructType
+    source: str
+    """The name of the landed table that the job reads."""
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -55,8 +57,9 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Poll `landing` every `interval`; without one, work off what is there and end."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        landed = read_landing(self.spark, landing, SCHEMAS[self.source], files_per_batch)
         return (
-            self.prepare(read_landing(self.spark, landing, self.schema, files_per_batch))
+            self.prepare(landed)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
