@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wickline import schemas
 from wickline.session import build_session
 from wickline.sources.tables import SCHEMAS
 
@@ -68,6 +69,23 @@ def frame(spark: SparkSession, rows, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, struct), struct)
 
 
+def raw_row(row_id: int, crypto: str, hour: float, close, loaded: float = 0, **changes) -> dict:
+    """A raw candle that is sound, unless `close` or `changes` spoil it."""
+    numbers = {"open_price": "5", "high_price": "9", "low_price": "1", "volume": "2"}
+    identity = {"row_id": row_id, "crypto": crypto, "open_time": at(hour), "loaded_at": at(loaded)}
+    return {**identity, **numbers, "close_price": str(close), "market_cap": 1e6, **changes}
+
+
+def candle_frame(spark: SparkSession, closes: dict[str, list[float]]) -> DataFrame:
+    """Sound hourly candles from `START` on, with the given closes and volumes of 1, 2, 3 and so on."""
+    rows = [
+        (name, at(hour), 5.0, 9.0, 1.0, float(close), hour + 1.0, at(hour + 1), 1e3 * close)
+        for name, series in closes.items()
+        for hour, close in enumerate(series)
+    ]
+    return frame(spark, rows, schemas.CANDLES)
+
+
 def write_parquet(path: Path, rows, schema: StructType) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(rows, schema), path)

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from wickline.functions.times import instant, midnight
 from wickline.models.boosting import STANDARD, Boosting, PriceModel, fit, side_by_side
-from wickline.models.store import STATUS_SCHEMA, ModelStore
+from wickline.models.store import ModelStore
 from wickline.operators.metrics import error_metrics
 from wickline.operators.splits import usable_rows
 from wickline.plans.training import read_features
 from wickline.reports import report_table
 from wickline.schemas import TARGET
 
+_AUDIT_SCHEMA = (
+    "model_date date, run_no int, train_rows bigint, is_active boolean, status string, rmse double"
+)
+
 
 def backfill_model_versions(
     spark: SparkSession,
@@ -25,8 +29,8 @@ def backfill_model_versions(
 ) -> DataFrame:
     """Save, in order, a model for each date from the rows before it; a date without any is skipped.
 
-    Returns the versions written, with the error on their own rows. A version's status is `ok` only
-    if it loads and then predicts exactly what it did before it was saved.
+    Returns the versions written, with the run that last wrote each and the error on its own rows.
+    A version's status is `ok` only if it loads and predicts exactly what it did before saving.
     """
     features = read_features(spark, feature_folder)
     store = ModelStore(spark, model_folder)
@@ -38,20 +42,22 @@ def backfill_model_versions(
     days = [day for day, size in sizes.items() if size]
     fitted = side_by_side(spark, lambda day: fit(known_by(day), sizes[day], settings), days)
     models = dict(zip(days, fitted, strict=True))
-    for day in run_dates:
+    last_run = {}
+    for run_no, day in enumerate(run_dates, 1):
         if day in models:
             store.save(models[day], day, features, sizes[day])
+            last_run[day] = run_no
 
     def audit(version: Row) -> tuple:
-        *identity, status = version
-        day = version.model_date
-        if status != "ok":
-            return *version, None
-        differences, rmse = _compare(models[day], store.load(day).model, known_by(day))
-        return *identity, "error" if differences else "ok", rmse
+        day, train_rows, is_active, status = version
+        rmse = None
+        if status == "ok":
+            differences, rmse = _compare(models[day], store.load(day).model, known_by(day))
+            status = "error" if differences else "ok"
+        return day, last_run[day], train_rows, is_active, status, rmse
 
     written = [version for version in store.status().collect() if version.model_date in models]
-    return report_table(spark, side_by_side(spark, audit, written), f"{STATUS_SCHEMA}, rmse double")
+    return report_table(spark, side_by_side(spark, audit, written), _AUDIT_SCHEMA)
 
 
 def _compare(original: PriceModel, loaded: PriceModel, rows: DataFrame) -> tuple[int, float]:
