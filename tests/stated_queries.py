@@ -45,6 +45,8 @@ STATED_QUERIES = [
     (audits.schema_profile, "schema_profile"),
     (audits.candle_revisions, "candle_revisions"),
     (audits.coverage_gaps, "coverage_gaps"),
+    (audits.refetch_requests, "refetch_requests"),
+    (audits.asset_codes, "asset_codes"),
     (audits.first_candles_per_asset, "first_candles_per_asset"),
     (audits.asset_quality_report, "asset_quality_report"),
     (audits.registry_coverage, "registry_coverage"),
@@ -66,6 +68,7 @@ STATED_QUERIES = [
     (signals.asset_history_lookup, "asset_history_lookup"),
     (signals.features_at_request_time, "features_at_request_time"),
     (boards.market_board, "market_board"),
+    (boards.feed_status, "feed_status"),
     (boards.board_search, "board_search"),
     (boards.board_rank_changes, "board_rank_changes"),
     (boards.board_from_candles, "board_from_candles"),

@@ -1,7 +1,10 @@
 """Decoding landed responses. The bodies, broken ones included, are made up for these tests."""
 
+import os
+
 from tests.support import at, column, frame, records
 from wickline import schemas
+from wickline.queries.landing import candle_history_scan
 from wickline.sources import responses
 
 CANDLE = '[1748736000000,"10.0","12.0","9.5","11.0","3.0",1748739599999,"0",4,"0","0","0"]'
@@ -62,3 +65,21 @@ def test_an_empty_poll_is_usable_but_a_lone_object_is_not(spark):
     bodies = ["[]", '{"id":"a"}', '[{"id":"a"},1]', '[{"id":"a"},[{"id":"b"}]]', '[{"id":[1,,2]}]']
     polls = responses.decode_polls(landed(spark, schemas.MARKET_SNAPSHOTS, 1, *bodies))
     assert polls.select("snapshot_id", "quotes").collect() == [(0, [])]
+
+
+def test_pages_may_land_as_json_files(spark, tmp_path):
+    corrected = CANDLE.replace('"11.0"', '"11.5"')
+    files = {
+        "symbol=007/a.json": f"[\n{corrected}\n]",
+        "symbol=007/b.json": f"[{CANDLE}]",
+        "symbol=X/a.json": f"[{CANDLE}]",
+        "symbol=Y/a.json": f"[{CANDLE}",
+        "symbol=Z/a.tmp": f"[{CANDLE}]",
+    }
+    for age, (name, body) in enumerate(files.items()):
+        file = tmp_path / "candle_pages" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(body)
+        os.utime(file, (1000 - age, 1000 - age))
+    history = candle_history_scan(spark, str(tmp_path)).select("symbol", "close_price", "versions")
+    assert sorted(history.collect()) == [("007", "11.5", 2), ("X", "11.0", 1)]

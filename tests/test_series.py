@@ -6,10 +6,10 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import column, configured, frame, records
+from tests.support import column, configured, frame, physical_plan, records
 from wickline.operators.joins import BROADCAST_BYTES_SETTING, asof_join, lookup_side
 from wickline.operators.ordering import number_rows
-from wickline.operators.rolling import sample_deviation, with_rolling_moments
+from wickline.operators.rolling import pooled_deviation, with_rolling
 from wickline.operators.series import (
     CHUNK_ROWS_SETTING,
     carry_forward,
@@ -110,10 +110,11 @@ def test_rolling_deviation_forgets_an_outlier_completely(spark, as_if_large, val
     series = {**values, "peg": [0.1, 1e12, *[0.1] * 300, 0.1001, *[0.1] * 130]}
 
     def compute(rows, layout):
-        return with_rolling_moments(rows, layout, "value", span, "summary")
+        numbered = rows.withColumns(layout.numbering)
+        return with_rolling(numbered, "spread", pooled_deviation, "value", layout, span)
 
     rolled = over_series(as_frame(spark, series), "key", ["step"], span - 1, compute)
-    deviations = by_key(rolled.withColumn("spread", sample_deviation(F.col("summary"))), "spread")
+    deviations = by_key(rolled, "spread")
     for key, prices in series.items():
         spans = [prices[max(0, end - span) : end] for end in range(1, len(prices) + 1)]
         assert deviations[key] == [
@@ -126,5 +127,5 @@ def test_rolling_deviation_forgets_an_outlier_completely(spark, as_if_large, val
 def test_a_lookup_is_broadcast_only_within_the_bound(spark, as_if_large, bound, broadcast):
     with configured(spark, {BROADCAST_BYTES_SETTING: bound}):
         joined = spark.range(1000).join(lookup_side(spark.range(50)), "id")
-    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == broadcast
+    assert ("Broadcast" in physical_plan(joined)) == broadcast
     assert joined.count() == 50

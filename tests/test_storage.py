@@ -81,6 +81,16 @@ def test_only_touched_periods_are_rewritten_and_an_emptied_one_goes(spark, tmp_p
     assert layer.stored_periods() == {date(2025, 6, 1), date(2025, 6, 2)}
     assert layer.read_periods([date(2025, 6, 1)]).inputFiles() == untouched
     assert Layer(spark, str(tmp_path)).read().count() == 48
+    assert [folder[-10:] for folder in layer.log.unused_folders()] == ["2025-06-02", "2025-06-03"]
+
+
+def test_many_appends_are_gathered_into_one_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wickline.sources.layers._MOST_FOLDERS", 2)
+    layer = daily(spark, tmp_path)
+    for close, folders in enumerate([1, 2, 1, 2]):
+        layer.append(candle_frame(spark, {"A": [close]}))
+        assert len(layer.folders()) == folders
+    assert column(layer.read(), "close_price") == [0, 1, 2, 3]
 
 
 def test_a_layer_keeps_the_period_length_it_was_created_with(spark, tmp_path):

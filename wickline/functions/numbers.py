@@ -19,7 +19,10 @@ def finite(value: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """The value of ASCII decimal text, which may be signed, padded or have an exponent."""
-    return F.when(text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))
+    # Almost every value passes these cheap tests, which rule out the same things as the pattern.
+    unpadded = (text >= "+") & F.substring(text, -1, 1).between("0", "9")
+    plain = unpadded & ~text.contains("x") & ~text.contains("X")
+    return F.when(plain | text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double"))
 
 
 def percent_change(new: Column, old: Column) -> Column:
@@ -30,3 +33,8 @@ def percent_change(new: Column, old: Column) -> Column:
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, exact for every 64-bit value."""
     return F.call_function("div", dividend, F.lit(divisor))
+
+
+def whole_number(number: Column, data_type: str) -> Column:
+    """A double as an integer type; null if it has a fraction or does not fit."""
+    return F.when(number == F.rint(number), number.try_cast(data_type))

@@ -8,8 +8,6 @@ refused whole, so texts are parsed inside an envelope that only closes properly
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wickline.functions.numbers import finite
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -45,14 +43,3 @@ def json_text(value: Column) -> Column:
 def json_integer(value: Column) -> Column:
     """A variant that was sent as a 64-bit integer, else null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
-
-
-def json_number(value: Column) -> Column:
-    """A variant that was sent as a finite number, else null. Quoted digits do not count."""
-    castable_but_no_number = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(~castable_but_no_number, finite(value.try_cast("double")))
-
-
-def whole_number(number: Column, data_type: str) -> Column:
-    """A double as an integer type; null if it has a fraction or does not fit."""
-    return F.when(number == F.rint(number), number.try_cast(data_type))

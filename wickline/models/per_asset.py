@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import whole_quotient
-from wickline.operators.joins import lookup_side
+from wickline.operators.joins import broadcast_if_small, lookup_side
 from wickline.operators.series import long_series, with_position
 from wickline.operators.splits import HOLDOUT_TRAIN_PERCENT, model_inputs, usable_rows
 from wickline.schemas import TARGET
@@ -30,7 +30,7 @@ def fit_ridge(train: DataFrame, inputs: Sequence[str], ridge: float = RIDGE) ->
     # Taking a constant column's own value as its mean makes its deviations exactly zero.
     centres = (F.when(F.min(n) == F.max(n), F.min(n)).otherwise(F.avg(n)) for n in names)
     means = pin(train.groupBy("crypto").agg(F.array(*centres).alias("means")))
-    centred = train.join(lookup_side(means), "crypto").select("crypto", *_deviations(names))
+    centred = train.join(broadcast_if_small(means), "crypto").select("crypto", *_deviations(names))
     pairs = combinations_with_replacement(names, 2)
     products = F.expr("array({})".format(", ".join(f"sum(`{a}` * `{b}`)" for a, b in pairs)))
     summed = centred.groupBy("crypto").agg(products.alias("products")).join(means, "crypto")

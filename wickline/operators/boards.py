@@ -24,6 +24,19 @@ def current_polls(polls: DataFrame) -> DataFrame:
     return keep_last(polls, ["feed_id"], POLL_ORDER)
 
 
+def feed_status(snapshots: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per feed: how its last poll went, when its board last changed, and how many polls failed."""
+    reasons = rejected.select(F.col("source_id").alias("snapshot_id"), "reason")
+    polls = snapshots.select("feed_id", *POLL_ORDER).join(reasons, "snapshot_id", "left")
+    return polls.groupBy("feed_id").agg(
+        F.max_by(F.coalesce("reason", F.lit("ok")), F.struct(*POLL_ORDER)).alias("status"),
+        F.max("fetched_at").alias("polled_at"),
+        F.max(F.when(F.col("reason").isNull(), F.col("fetched_at"))).alias("updated_at"),
+        F.count("*").alias("polls"),
+        F.count("reason").alias("failed_polls"),
+    )
+
+
 def display_board(quotes: DataFrame, assets: DataFrame) -> DataFrame:
     """Quotes as a board shows them, marked where the registry supports the coin."""
     change = F.col("change_24h_pct")
@@ -77,20 +90,24 @@ def rank_changes(polls: DataFrame) -> DataFrame:
     def with_previous(rows: DataFrame, series: Series) -> DataFrame:
         return rows.withColumn("before", F.lag("after").over(series.window))
 
-    def place(listing: str) -> Column:
-        return F.nullifzero(F.array_position(listing, F.col("coin_id"))).cast("int")
-
     listings = polls.select("feed_id", *POLL_ORDER, F.col("quotes.coin_id").alias("after"))
+    changed = over_series(listings, "feed_id", POLL_ORDER, 1, with_previous).where("before != after")
+    both_lists = F.posexplode(F.concat("before", "after")).alias("offset", "coin_id")
+    entries = changed.select("feed_id", *POLL_ORDER, F.size("before").alias("old_size"), both_lists)
+
+    place, old_size = F.col("offset") + 1, F.col("old_size")
     old, new = F.col("old_place"), F.col("new_place")
     movement = F.when(old.isNull(), "entered").when(new.isNull(), "left").when(new < old, "up")
+    coin_in_poll = ("snapshot_id", "coin_id", "feed_id", "fetched_at")
     return (
-        over_series(listings, "feed_id", POLL_ORDER, 1, with_previous)
-        .where(F.col("before") != F.col("after"))
-        .withColumn("coin_id", F.explode(F.array_compact(F.array_union("before", "after"))))
-        .withColumns({"old_place": place("before"), "new_place": place("after")})
+        entries.where(F.col("coin_id").isNotNull())
+        .groupBy(*coin_in_poll)
+        .agg(
+            F.min(F.when(place <= old_size, place)).alias("old_place"),
+            F.min(F.when(place > old_size, place - old_size)).alias("new_place"),
+        )
         .where(~old.eqNullSafe(new))
-        .withColumn("movement", movement.otherwise("down"))
-        .select("snapshot_id", "coin_id", "feed_id", "fetched_at", "movement", old, new)
+        .select(*coin_in_poll, movement.otherwise("down").alias("movement"), old, new)
     )
 
 

@@ -16,6 +16,7 @@ from wickline.operators.series import Series, over_series
 
 # How many earlier candles of its asset a feature row depends on.
 HISTORY_ROWS = MONTH - 1
+INDICATOR_INPUTS = ("crypto", "open_time", "close_price", "volume", "market_cap")
 
 _FEATURE_NAMES = {"volatility": "volatility_30d", "rsi": "rsi_14", "turnover": "volume_24h"}
 

@@ -5,42 +5,61 @@ are simply shorter at the start of a series. No indicator looks ahead. Candle in
 than once (see `series`), so they should be stored or pinned.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import percent_change
 from wickline.functions.times import HOUR_MICROS, hour_number
 from wickline.operators.bars import TRADE_ORDER, valid_trades
 from wickline.operators.rolling import (
-    moments,
-    pool,
-    sample_deviation,
+    pooled_deviation,
+    pooled_mean,
+    with_moments,
     with_recurrences,
-    with_rolling_moments,
+    with_rolling,
 )
-from wickline.operators.series import Series, long_series, over_series, with_position
+from wickline.operators.series import ROW_NUMBER, Series, long_series, over_series, with_position
 
 DAY = 24
 WEEK = 7 * DAY
 MONTH = 30 * DAY
 RSI_SPAN = 14
+MEAN_GAIN = f"avg_gain_{RSI_SPAN}"
+MEAN_LOSS = f"avg_loss_{RSI_SPAN}"
 CHANGE_SPANS = {"change_1h_pct": 1, "change_24h_pct": DAY, "change_7d_pct": WEEK}
 
 
-def change_over(price: str, series: Series, span: int) -> Column:
-    """The percent change against the price `span` rows earlier."""
-    return percent_change(F.col(price), F.lag(price, span).over(series.window))
-
+def with_moves(
+    rows: DataFrame,
+    series: Series,
+    price: str,
+    changes: Mapping[str, int] | None = None,
+    **other_windows: Column,
+) -> DataFrame:
+    """Add `gain`, `loss`, and for each of `changes` the percent move over that many rows.
 
-def gain_and_loss(price: str, series: Series) -> dict[str, Column]:
-    """The rise and the fall from the previous price, neither negative, both 0 on the first row."""
-    previous = F.lag(price).over(series.window)
-    return {
-        "gain": F.greatest(F.col(price) - previous, F.lit(0.0)),
-        "loss": F.greatest(previous - F.col(price), F.lit(0.0)),
+    Gain and loss are the rise and the fall from the previous price: never negative, and both 0 on
+    the first row. `other_windows` over the same series are computed in the same pass.
+    """
+    changes = changes or {}
+    earlier = {span: f"_price_{span}_back" for span in {1, *changes.values()}}
+    lags = {name: F.lag(price, span).over(series.window) for span, name in earlier.items()}
+    now, previous = F.col(price), F.col(earlier[1])
+    moves = {
+        **{name: percent_change(now, F.col(earlier[span])) for name, span in changes.items()},
+        "gain": F.greatest(now - previous, F.lit(0.0)),
+        "loss": F.greatest(previous - now, F.lit(0.0)),
     }
+    return rows.withColumns({**lags, **other_windows}).withColumns(moves).drop(*lags)
+
+
+def with_mean_moves(rows: DataFrame, series: Series) -> DataFrame:
+    """Add the plain means of the latest gains and losses."""
+    recent = series.last(RSI_SPAN)
+    return rows.withColumns({MEAN_GAIN: F.avg("gain").over(recent), MEAN_LOSS: F.avg("loss").over(recent)})
 
 
 def relative_strength(mean_gain: Column, mean_loss: Column) -> Column:
@@ -49,25 +68,21 @@ def relative_strength(mean_gain: Column, mean_loss: Column) -> Column:
 
 
 def with_core_indicators(
-    rows: DataFrame, series: Series, price: str, size: str, changes: dict[str, int]
+    rows: DataFrame, series: Series, price: str, size: str, changes: Mapping[str, int]
 ) -> DataFrame:
     """Add the named `changes`, a month's `volatility`, the `rsi` and a day's `turnover`.
 
     The index uses plain means of gains and losses, and volatility is the spread of the price
     itself, not of returns.
     """
-    moved = rows.withColumns(
-        {
-            **{name: change_over(price, series, span) for name, span in changes.items()},
-            **gain_and_loss(price, series),
-            "turnover": F.sum(size).over(series.last(DAY)),
-        }
+    turnover = F.sum(size).over(series.last(DAY))
+    moved = with_moves(rows, series, price, changes, turnover=turnover, **series.numbering)
+    rated = (
+        with_mean_moves(moved, series)
+        .withColumn("rsi", relative_strength(F.col(MEAN_GAIN), F.col(MEAN_LOSS)))
+        .drop("gain", "loss", MEAN_GAIN, MEAN_LOSS)
     )
-    recent = series.last(RSI_SPAN)
-    strength = relative_strength(F.avg("gain").over(recent), F.avg("loss").over(recent))
-    rated = moved.withColumn("rsi", strength).drop("gain", "loss")
-    spread = with_rolling_moments(rated, series, price, MONTH, "volatility")
-    return spread.withColumn("volatility", sample_deviation(F.col("volatility")))
+    return with_rolling(rated, "volatility", pooled_deviation, price, series, MONTH).drop(ROW_NUMBER)
 
 
 def trade_indicators(trades: DataFrame) -> DataFrame:
@@ -102,26 +117,20 @@ def price_series(candles: DataFrame, *extra: str) -> DataFrame:
 
 def moving_averages(candles: DataFrame, spans: Sequence[int] = (DAY, WEEK, MONTH)) -> DataFrame:
     """Simple moving averages of the close, and the gains and losses behind the strength index."""
-    means = {f"avg_{move}_{RSI_SPAN}": move for move in ("gain", "loss")}
 
     def compute(rows: DataFrame, series: Series) -> DataFrame:
-        rows = rows.withColumns(gain_and_loss("price_usd", series))
-        recent = series.last(RSI_SPAN)
-        rows = rows.withColumns({name: F.avg(move).over(recent) for name, move in means.items()})
+        # Up to a day, re-adding a sliding frame is cheaper than the extra sorts that avoid it.
+        short = {f"sma_{n}": F.avg("price_usd").over(series.last(n)) for n in spans if n <= DAY}
+        rows = with_mean_moves(with_moves(rows, series, "price_usd", **short, **series.numbering), series)
         for span in spans:
-            name = f"sma_{span}"
-            if span <= DAY:
-                rows = rows.withColumn(name, F.avg("price_usd").over(series.last(span)))
-            else:
-                rows = with_rolling_moments(rows, series, "price_usd", span, name)
-                rows = rows.withColumn(name, F.col(name)["mean"])
+            if span > DAY:
+                rows = with_rolling(rows, f"sma_{span}", pooled_mean, "price_usd", series, span)
         return rows
 
     lookback = max(*spans, RSI_SPAN)
     averaged = over_series(price_series(candles), "crypto", ["timestamp"], lookback, compute)
-    return averaged.select(
-        "crypto", "timestamp", *(f"sma_{span}" for span in spans), "gain", "loss", *means
-    )
+    names = (f"sma_{span}" for span in spans)
+    return averaged.select("crypto", "timestamp", *names, "gain", "loss", MEAN_GAIN, MEAN_LOSS)
 
 
 def smoothed_indicators(candles: DataFrame, spans: Sequence[int] = (DAY, WEEK)) -> DataFrame:
@@ -131,14 +140,7 @@ def smoothed_indicators(candles: DataFrame, spans: Sequence[int] = (DAY, WEEK))
     """
     long = long_series(candles, "crypto")
     placed = with_position(price_series(candles), "crypto", ["timestamp"], long)
-    moved = over_series(
-        placed,
-        "crypto",
-        ["timestamp"],
-        1,
-        lambda rows, series: rows.withColumns(gain_and_loss("price_usd", series)),
-        long,
-    )
+    moved = over_series(placed, "crypto", ["timestamp"], 1, partial(with_moves, price="price_usd"), long)
     price = F.col("price_usd")
     shares = {f"ema_{span}": 2 / (span + 1) for span in spans}
     steps = moved.withColumns(
@@ -190,7 +192,7 @@ def clock_time_indicators(candles: DataFrame) -> DataFrame:
     # The previous block's candles that are under 30 days old are those later in their own block.
     later_phases = block.orderBy(F.desc("_phase")).rangeBetween(Window.unboundedPreceding, -1)
 
-    def up_to(hours_ago: int):
+    def up_to(hours_ago: int) -> WindowSpec:
         return by_time.rangeBetween(Window.unboundedPreceding, -hours_ago * HOUR_MICROS)
 
     measured = rows.withColumns(
@@ -201,10 +203,10 @@ def clock_time_indicators(candles: DataFrame) -> DataFrame:
             },
             "volume_24h": F.sum("volume").over(last_day),
             "candles_24h": F.count("*").over(last_day),
-            "_head": moments(F.when(F.col("_age") == 0, price), up_to(0)),
-            "_tail": moments(F.when(F.col("_age") == 1, price), later_phases),
         }
     )
+    measured = with_moments(measured, "_head", F.when(F.col("_age") == 0, price), up_to(0))
+    measured = with_moments(measured, "_tail", F.when(F.col("_age") == 1, price), later_phases)
     return measured.where(F.col("_age") == 0).select(
         "crypto",
         "timestamp",
@@ -212,5 +214,5 @@ def clock_time_indicators(candles: DataFrame) -> DataFrame:
         *CHANGE_SPANS,
         "volume_24h",
         "candles_24h",
-        sample_deviation(pool(F.col("_head"), F.col("_tail"))).alias("volatility_30d"),
+        pooled_deviation(F.col("_head"), F.col("_tail")).alias("volatility_30d"),
     )

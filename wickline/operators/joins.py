@@ -12,17 +12,21 @@ BROADCAST_BYTES_SETTING = "spark.wickline.broadcastBytes"
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def lookup_side(table: DataFrame) -> DataFrame:
-    """Prepare a derived lookup table: measure it, and mark it for broadcast only if it is small.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored or pinned table, and mark it for broadcast only if it is within the bound.
 
     Spark cannot foresee that an aggregate of a large table is small, and would shuffle the other
     side before finding out. A table over the bound is left to a shuffle join, where adaptive
     execution splits skewed keys.
     """
     bound = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    pinned = pin(table)
-    size = pinned.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(pinned) if size <= bound else pinned
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= bound else table
+
+
+def lookup_side(table: DataFrame) -> DataFrame:
+    """Compute a derived lookup table once, then `broadcast_if_small`."""
+    return broadcast_if_small(pin(table))
 
 
 def asof_join(

@@ -11,6 +11,7 @@ from wickline.operators.ordering import keep_last
 from wickline.operators.profiling import quantile_estimates
 from wickline.operators.series import Series, over_series, with_position
 from wickline.operators.splits import fold_of, training_set
+from wickline.workspace import pin
 
 METRICS = ("mae", "rmse", "r2")
 EXPORT_DECIMALS = 4
@@ -183,5 +184,5 @@ def persistence_baseline(features: DataFrame) -> DataFrame:
         price = F.col("price_usd")
         return rows.withColumns({"actual": price, "predicted": F.lag(price).over(series.window)})
 
-    training = training_set(over_series(features, "crypto", ["timestamp"], 1, repeat_last_price))
+    training = training_set(pin(over_series(features, "crypto", ["timestamp"], 1, repeat_last_price)))
     return metrics_by_asset(training.holdout.test(training.rows))

@@ -1,6 +1,8 @@
 """Descriptions of the raw and feature layers: size, fill, repeats, holes and distributions."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from wickline.workspace import pin
 # Text that sources send in place of a value.
 PLACEHOLDERS = ("-", "null", "NULL", "None", "", " ")
 
+# The most hourly candles that the exchange sends in one response.
+PAGE_HOURS = 1000
 PREVIEW_ROWS = 10
 PROFILED_FEATURES = tuple(f.name for f in schemas.FEATURES if f.dataType == schemas.DOUBLE)
 FEATURE_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -32,9 +36,18 @@ _SKETCH_BITS = 14
 
 
 def with_total(per_asset: DataFrame, totals: Sequence[Column]) -> DataFrame:
-    """Add to per-asset figures one row of `totals` over them, present even without any asset."""
-    total = per_asset.agg(*totals).withColumns({"scope": F.lit("total"), "crypto": F.lit("")})
-    return per_asset.select(F.lit("asset").alias("scope"), "*").unionByName(total)
+    """Per-asset figures and their total, given the aggregates that combine such figures."""
+    # A rollup of nothing has no rows; a blank row makes sure that there is a total.
+    blank = per_asset.sparkSession.range(1, numPartitions=1).select()
+    is_total = F.grouping("crypto") == 1
+    return (
+        per_asset.unionByName(blank, allowMissingColumns=True)
+        .rollup("crypto")
+        .agg(F.when(is_total, "total").otherwise("asset").alias("scope"), *totals)
+        .where((F.col("scope") == "total") | F.col("crypto").isNotNull())
+        .fillna("", "crypto")
+        .select("scope", *per_asset.columns)
+    )
 
 
 def layer_summary(raw: DataFrame) -> DataFrame:
@@ -91,7 +104,7 @@ def null_profile(raw: DataFrame, columns: Sequence[str] = schemas.CANDLE_COLUMNS
 def placeholder_counts(raw: DataFrame, tokens: Sequence[str] = PLACEHOLDERS) -> DataFrame:
     """How many text cells of each asset are exactly one of `tokens`."""
     texts = [F.col(field.name) for field in raw.schema if field.dataType == schemas.TEXT]
-    has_token = F.greatest(F.lit(False), *(text.isin(*tokens) for text in texts))
+    has_token = reduce(or_, (text.isin(*tokens) for text in texts))
     cells = raw.where(has_token).select("crypto", F.explode(F.array(*texts)).alias("token"))
     found = cells.where(F.col("token").isin(*tokens))
     return found.groupBy("crypto", "token").agg(F.count("*").alias("cell_count"))
@@ -178,6 +191,28 @@ def coverage_gaps(raw: DataFrame) -> DataFrame:
     )
 
 
+def refetch_requests(gaps: DataFrame, assets: DataFrame, page_hours: int = PAGE_HOURS) -> DataFrame:
+    """The exchange requests, of at most a page each, that cover registered assets' `coverage_gaps`.
+
+    Time is cut into fixed pages. Gaps within one page share a request and a longer gap takes
+    several, so no request depends on the answer to another and all can be sent at once.
+    """
+    first, last, page = hour_number(F.col("gap_start")), hour_number(F.col("gap_end")), F.col("page")
+    start, end = F.greatest(first, page * page_hours), F.least(last, (page + 1) * page_hours - 1)
+    pages = F.sequence(F.floor(first / page_hours), F.floor(last / page_hours))
+    return (
+        gaps.join(assets.select("crypto", "exchange_symbol"), "crypto")
+        .withColumn("page", F.explode(pages))
+        .groupBy("crypto", "exchange_symbol", "page")
+        .agg(
+            hour_start(F.min(start)).alias("first_hour"),
+            hour_start(F.max(end)).alias("last_hour"),
+            F.sum(end - start + 1).alias("missing_hours"),
+        )
+        .drop("page")
+    )
+
+
 def quantile_estimates(value: Column | str, levels: Mapping[str, float]) -> list[Column]:
     """Named quantile aggregates, all read from one mergeable summary."""
     estimates = F.percentile_approx(value, list(levels.values()), QUANTILE_ACCURACY)

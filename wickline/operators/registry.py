@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.text import coin_key
-from wickline.operators.joins import lookup_side
+from wickline.operators.joins import broadcast_if_small
 from wickline.operators.ordering import number_rows
 
 UNKNOWN_CODE = -1
@@ -37,8 +37,9 @@ def rank_codes(rows: DataFrame) -> DataFrame:
 
 
 def with_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add `crypto_encoded` by exact name from a table like `rank_codes`."""
-    return rows.join(lookup_side(codes), "crypto", "left").fillna(UNKNOWN_CODE, "crypto_encoded")
+    """Add `crypto_encoded` by exact name from `rank_codes` or a stored copy of them."""
+    coded = rows.join(broadcast_if_small(codes), "crypto", "left")
+    return coded.fillna(UNKNOWN_CODE, "crypto_encoded")
 
 
 def with_frozen_codes(rows: DataFrame, assets: DataFrame) -> DataFrame:
@@ -50,6 +51,16 @@ def with_frozen_codes(rows: DataFrame, assets: DataFrame) -> DataFrame:
     return joined.drop("_coin").fillna(UNKNOWN_CODE, "crypto_encoded")
 
 
+def compare_codes(candles: DataFrame, assets: DataFrame) -> DataFrame:
+    """Each name's rank code beside its frozen code.
+
+    Where they differ, a model fitted on one kind and served with the other mistakes the asset.
+    """
+    ranked = rank_codes(candles).withColumnRenamed("crypto_encoded", "rank_code")
+    both = with_frozen_codes(ranked, assets).withColumnRenamed("crypto_encoded", "frozen_code")
+    return both.withColumn("agrees", F.col("rank_code") == F.col("frozen_code"))
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each signal request once, however often it was logged."""
     return requests.distinct()

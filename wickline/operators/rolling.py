@@ -8,13 +8,13 @@ leaves no rounding error behind once it has left the span.
 
 import math
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import whole_quotient
-from wickline.operators.series import Series, over_series
+from wickline.operators.series import ROW_NUMBER, Series, over_series
 
 _BLOCK = "_block"
 _OFFSET = "_offset"
@@ -22,48 +22,52 @@ _OFFSET = "_offset"
 _SMALLEST_WEIGHT = 1e-150
 
 
-def moments(value: Column, frame: WindowSpec) -> Column:
-    """The count, mean and sum of squared deviations of the non-null values in a frame."""
-    count, variance = F.count(value).over(frame), F.var_pop(value).over(frame)
+def with_moments(rows: DataFrame, name: str, value: Column, frame: WindowSpec) -> DataFrame:
+    """Add `name`: the count, mean and sum of squared deviations of a frame's non-null values."""
+    parts = {"_count": F.count, "_mean": F.avg, "_variance": F.var_pop, "_greatest": F.max}
+    count, mean, variance, greatest = map(F.col, parts)
     # The average of equal values can be off in its last digit; any one of them is exact.
-    mean = F.when(variance == 0, F.max(value).over(frame)).otherwise(F.avg(value).over(frame))
-    return F.struct(count.alias("count"), mean.alias("mean"), (count * variance).alias("squares"))
-
-
-def pool(recent: Column, older: Column) -> Column:
-    """The `moments` of two runs of values together; `older` may be null or empty."""
-    count = recent["count"] + older["count"]
-    step, older_share = older["mean"] - recent["mean"], older["count"] / count
-    squares = recent["squares"] + older["squares"] + step * step * recent["count"] * older_share
-    both = F.struct(
-        count.alias("count"),
-        (recent["mean"] + step * older_share).alias("mean"),
-        squares.alias("squares"),
-    )
-    return F.when(older["count"] > 0, both).otherwise(recent)
+    exact_mean = F.when(variance == 0, greatest).otherwise(mean)
+    summary = F.struct(count.alias("count"), exact_mean.alias("mean"), (count * variance).alias("squares"))
+    measured = rows.withColumns({part: aggregate(value).over(frame) for part, aggregate in parts.items()})
+    return measured.withColumn(name, summary).drop(*parts)
+
 
+def pooled_mean(recent: Column, older: Column) -> Column:
+    """The mean of two runs of values, given their moments; `older` may be null or empty."""
+    shift = (older["mean"] - recent["mean"]) * older["count"] / (recent["count"] + older["count"])
+    return recent["mean"] + F.coalesce(shift, F.lit(0.0))
 
-def sample_deviation(summary: Column) -> Column:
-    """The sample standard deviation: null for one value, exactly 0 for equal ones."""
-    return F.sqrt(F.try_divide(summary["squares"], summary["count"] - 1))
 
+def pooled_deviation(recent: Column, older: Column) -> Column:
+    """Their sample standard deviation: null for one value, exactly 0 for equal ones."""
+    count = recent["count"] + F.coalesce(older["count"], F.lit(0))
+    step = older["mean"] - recent["mean"]
+    added = older["squares"] + step * step * recent["count"] * older["count"] / count
+    return F.sqrt(F.try_divide(recent["squares"] + F.coalesce(added, F.lit(0.0)), count - 1))
 
-def with_rolling_moments(
-    rows: DataFrame, series: Series, column: str, span: int, name: str
+
+def with_rolling(
+    rows: DataFrame,
+    name: str,
+    statistic: Callable[[Column, Column], Column],
+    column: str,
+    series: Series,
+    span: int,
 ) -> DataFrame:
-    """Add `name`: the `moments` of the last `span` values of `column`, which has no nulls."""
-    place = F.count("*").over(series.so_far) - 1
+    """Add `name`: a pooled `statistic` of the last `span` values of `column`, which has no nulls.
+
+    Rows need `series.numbering`, which the caller can add in the same pass as its other windows.
+    """
+    place = F.col(ROW_NUMBER) - 1
     blocked = rows.withColumns({_BLOCK: whole_quotient(place, span), _OFFSET: place % span})
     block = Window.partitionBy(*series.keys, _BLOCK).rowsBetween(Window.unboundedPreceding, 0)
-    parts = blocked.withColumns(
-        {
-            "_head": moments(F.col(column), block.orderBy(_OFFSET)),
-            "_tail": moments(F.col(column), block.orderBy(F.desc(_OFFSET))),
-        }
-    )
-    reaches_back = F.col(_OFFSET) < span - 1
-    older = F.when(reaches_back, F.lag("_tail", span - 1).over(series.window))
-    pooled = parts.withColumn("_tail", older).withColumn(name, pool(F.col("_head"), F.col("_tail")))
+    tails = with_moments(blocked, "_tail", F.col(column), block.orderBy(F.desc(_OFFSET)))
+    parts = with_moments(tails, "_head", F.col(column), block.orderBy(_OFFSET))
+    # The same order as the series' own, but spelt so that the sort before it is reused.
+    in_order = Series(series.keys, (_BLOCK, _OFFSET)).window
+    older = F.when(F.col(_OFFSET) < span - 1, F.lag("_tail", span - 1).over(in_order))
+    pooled = parts.withColumn("_tail", older).withColumn(name, statistic(F.col("_head"), F.col("_tail")))
     return pooled.drop(_BLOCK, _OFFSET, "_head", "_tail")
 
 

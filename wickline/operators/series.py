@@ -13,7 +13,7 @@ The count is a pass over the input, so give these operators a stored or pinned t
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import whole_quotient
@@ -23,6 +23,7 @@ CHUNK_ROWS_SETTING = "spark.wickline.chunkRows"
 CHUNK_ROWS = 25_000
 _LONG_SERIES_PER_TASK = 4
 
+ROW_NUMBER = "_row_number"
 _CHUNK = "_chunk"
 _INDEX = "_index"
 _BORROWED = "_borrowed"
@@ -44,6 +45,11 @@ class Series:
         """The frame from the first row to the current one."""
         return self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    @property
+    def numbering(self) -> dict[str, Column]:
+        """The column `ROW_NUMBER`, counting from 1."""
+        return {ROW_NUMBER: F.row_number().over(self.window)}
+
     def last(self, rows: int) -> WindowSpec:
         """The frame of the latest `rows` rows, the current one included."""
         return self.window.rowsBetween(1 - rows, Window.currentRow)

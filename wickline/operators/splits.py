@@ -4,6 +4,8 @@ Cuts go by row, so the rows of one hour may fall on both sides of one.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,21 +78,18 @@ def model_inputs(features: DataFrame) -> list[str]:
     return [name for name in MODEL_INPUTS if name in features.columns]
 
 
-def is_usable(features: DataFrame) -> Column:
-    """Whether a row has the target and all inputs; an asset's first week of rows never does."""
-    needed = [TARGET, *model_inputs(features)]
-    return ~F.greatest(F.lit(False), *(F.isnull(name) | F.isnan(name) for name in needed))
-
-
 def usable_rows(features: DataFrame) -> DataFrame:
-    """The feature rows that a model can be fitted on."""
+    """The rows that have the target and all inputs; an asset's first week of rows never does."""
     if TARGET not in features.columns:
         raise ValueError(f"The features lack the target column {TARGET}")
-    return features.where(is_usable(features))
+    return features.dropna(subset=[TARGET, *model_inputs(features)])
 
 
 def training_set(features: DataFrame) -> TrainingSet:
-    """Put the usable rows of all assets into one order, by time and then name."""
+    """Put the usable rows of all assets into one order, by time and then name.
+
+    Sorting reads its input twice, so `features` should be stored or pinned.
+    """
     return TrainingSet(*number_rows(usable_rows(features), TIME_ORDER, "row_index"))
 
 
@@ -138,13 +137,14 @@ def describe_splits(training: TrainingSet) -> DataFrame:
 
 def target_summary(features: DataFrame) -> DataFrame:
     """Rows kept for and lost to training, and the target's range, per asset and in total."""
-    kept_price = F.when(is_usable(features), F.col(TARGET))
-    per_asset = features.groupBy("crypto").agg(
-        F.count(kept_price).alias("kept_rows"),
-        (F.count("*") - F.count(kept_price)).alias("dropped_rows"),
-        F.min(kept_price).alias("min_price"),
-        F.max(kept_price).alias("max_price"),
-        F.sum(kept_price).alias("price_sum"),
+    gaps = (F.isnull(name) | F.isnan(name) for name in [TARGET, *model_inputs(features)])
+    kept = features.select("crypto", F.when(~reduce(or_, gaps), F.col(TARGET)).alias("price"))
+    per_asset = kept.groupBy("crypto").agg(
+        F.count("price").alias("kept_rows"),
+        (F.count("*") - F.count("price")).alias("dropped_rows"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.sum("price").alias("price_sum"),
     )
     totals = [
         *(F.sum(name).alias(name) for name in ("kept_rows", "dropped_rows", "price_sum")),

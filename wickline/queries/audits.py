@@ -45,6 +45,16 @@ def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.coverage_gaps(table(spark, folder, "raw_candles"))
 
 
+def refetch_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The exchange requests that would close those holes."""
+    return profiling.refetch_requests(coverage_gaps(spark, folder), table(spark, folder, "assets"))
+
+
+def asset_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The assets that have clean candles, with their code by rank and by the registry."""
+    return registry.compare_codes(candles(spark, folder), table(spark, folder, "assets"))
+
+
 def first_candles_per_asset(spark: SparkSession, folder: str) -> DataFrame:
     """A preview: every asset's ten oldest clean candles."""
     return profiling.preview(pin(candles(spark, folder)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.operators import boards
 from wickline.plans import serving
 from wickline.queries.common import AS_OF, candles, indicators, scratch_lake, table
-from wickline.sources.responses import decode_polls
+from wickline.sources.responses import decode_polls, rejected_responses
 from wickline.sources.tables import Tables
 from wickline.workspace import pin
 
@@ -21,6 +21,12 @@ def market_board(spark: SparkSession, folder: str) -> DataFrame:
     return serving.publish_market_board(Tables(spark, folder), scratch_lake(spark).board)
 
 
+def feed_status(spark: SparkSession, folder: str) -> DataFrame:
+    """What each board's status badge shows: when it was updated, and whether polling now fails."""
+    snapshots = table(spark, folder, "market_snapshots")
+    return boards.feed_status(snapshots, rejected_responses({"market_snapshots": snapshots}))
+
+
 def board_search(spark: SparkSession, folder: str) -> DataFrame:
     """What each search found on the board that its user was looking at."""
     polls = _polls(spark, folder, "coin_id", "name", "symbol")

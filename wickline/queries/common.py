@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from wickline.models.boosting import Boosting, TooFewRowsError
 from wickline.operators.cleaning import clean_candles
-from wickline.operators.features import feature_table, indicator_table
+from wickline.operators.features import INDICATOR_INPUTS, feature_table, indicator_table
 from wickline.plans.layout import Lake
 from wickline.plans.training import fit_and_save
 from wickline.sources.layers import Layer
@@ -40,8 +40,7 @@ def candles(spark: SparkSession, folder: str) -> DataFrame:
 
 def closes(spark: SparkSession, folder: str) -> DataFrame:
     """What indicators need of the clean candles, pinned in place of a stored clean layer."""
-    needed = ("crypto", "open_time", "close_price", "volume", "market_cap")
-    return pin(candles(spark, folder).select(*needed))
+    return pin(candles(spark, folder).select(*INDICATOR_INPUTS))
 
 
 def indicators(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,7 +73,9 @@ def quarantine_bad_candles(spark: SparkSession, folder: str) -> DataFrame:
 
 def expire_old_candles(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """What holding the clean layer to a year removes and keeps, per asset."""
-    return cleaning.expire_old_candles(spark, _lake_with_clean_layer(spark, folder).clean, as_of)
+    lake = scratch_lake(spark)
+    LiveCandles(spark, lake.clean).merge(table(spark, folder, "raw_candles"))
+    return cleaning.expire_old_candles(spark, lake.clean, as_of)
 
 
 def upsert_clean_layer(spark: SparkSession, folder: str, cut: datetime = NEW_LOAD_FROM) -> DataFrame:

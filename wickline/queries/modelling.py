@@ -34,14 +34,18 @@ _WEEKLY_EXPORT_SCHEMA = (
 )
 
 
+def _training_set(spark: SparkSession, folder: str) -> splits.TrainingSet:
+    return splits.training_set(pin(features(spark, folder)))
+
+
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Complete feature rows in one order of time, with their holdout and fold membership."""
-    return splits.training_set(features(spark, folder)).with_membership()
+    return _training_set(spark, folder).with_membership()
 
 
 def walk_forward_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Sizes and time bounds of the five expanding folds and the holdout."""
-    return splits.describe_splits(splits.training_set(indicators(spark, folder)))
+    return splits.describe_splits(splits.training_set(pin(indicators(spark, folder))))
 
 
 def target_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +110,7 @@ def walk_forward_predictions(
     spark: SparkSession, folder: str, settings: Boosting = STANDARD
 ) -> DataFrame:
     """Predictions for history, each from a model that saw only earlier rows."""
-    return validation.walk_forward_predictions(splits.training_set(features(spark, folder)), settings)
+    return validation.walk_forward_predictions(_training_set(spark, folder), settings)
 
 
 @empty_if_untrainable(validation.CURVE_SCHEMA)
@@ -114,7 +118,7 @@ def early_stopping_curve(
     spark: SparkSession, folder: str, settings: Boosting = CAUTIOUS
 ) -> DataFrame:
     """Training and test error tree by tree on the last fold, until early stopping ends the fit."""
-    return validation.early_stopping_curve(splits.training_set(features(spark, folder)), settings)
+    return validation.early_stopping_curve(_training_set(spark, folder), settings)
 
 
 @empty_if_untrainable(forecasting.FORECAST_SCHEMA)

@@ -20,12 +20,12 @@ class AssetLake:
     """Candles keyed by `asset_key`, the asset's name in lower case."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._layer = Layer(spark, path)
+        self._layer = Layer(spark, path, partition_by=[_FOLDER])
 
     def replace(self, candles: DataFrame) -> None:
         keyed = candles.select(coin_key("crypto").alias("asset_key"), "*")
         placed = keyed.withColumn(_FOLDER, _folder_of(F.col("asset_key"))).hint("rebalance", _FOLDER)
-        self._layer.replace(placed.sortWithinPartitions(_FOLDER, "open_time"), [_FOLDER])
+        self._layer.replace(placed.sortWithinPartitions(_FOLDER, "open_time"))
 
     def read(self) -> DataFrame:
         """All assets as one table."""

@@ -43,8 +43,13 @@ class CommitLog:
         self._records.publish_text(f"{number:012d}.json", record, f"{uuid.uuid4().hex}.draft")
 
     def unused_folders(self) -> list[str]:
-        """Replaced or never published sub-folders, for a retention policy to clear."""
-        latest = self.latest()
-        used = {folder.split("/")[0] for folder in latest["folders"]} if latest else set()
-        written = (name for name in self.root.names() if name.startswith(_DATA_PREFIX))
-        return [self.locate(name) for name in written if name not in used]
+        """Replaced or unpublished sub-folders, for a retention policy to clear while no job runs."""
+        used = set((self.latest() or {}).get("folders", []))
+        partly_used = {folder.partition("/")[0] for folder in used if "/" in folder}
+        written = []
+        for name in self.root.names():
+            if name in partly_used:
+                written += [f"{name}/{part}" for part in self.root.child(name).names() if "=" in part]
+            elif name.startswith(_DATA_PREFIX):
+                written.append(name)
+        return [self.locate(folder) for folder in written if folder not in used]

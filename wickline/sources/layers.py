@@ -1,7 +1,9 @@
 """Stored tables: plain Parquet folders, switched over in one step by a commit record."""
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
-from datetime import date
+from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,9 @@ from pyspark.sql.types import StructType
 from wickline.sources.commits import CommitLog
 
 PERIOD = "period"
+PERIOD_DAYS_SETTING = "spark.wickline.periodDays"
 PERIOD_DAYS = 14
+_MOST_FOLDERS = 32
 
 
 class NoDataError(FileNotFoundError):
@@ -23,13 +27,17 @@ class Layer:
     Reading also works on a folder of Parquet files that something else wrote.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.log = CommitLog(spark, path)
+        self._partition_by = partition_by
 
     def is_published(self) -> bool:
         return self.log.latest() is not None
 
+    def is_kept_by_period(self) -> bool:
+        return "period_days" in (self.log.latest() or {})
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows. Later writes do not disturb the DataFrame.
 
@@ -43,11 +51,11 @@ class Layer:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.log.root.path, pathGlobFilter="*.parquet", mergeSchema=True)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Publish `rows` in place of the current ones, and return them as stored."""
         previous = self.log.latest()
         folder = self.log.new_folder()
-        self._writer(rows).partitionBy(*partition_by).save(self.log.locate(folder))
+        self._writer(rows).partitionBy(*self._partition_by).save(self.log.locate(folder))
         self.log.commit(previous, [folder], schema=rows.schema.jsonValue())
         return self._scan([folder], rows.schema)
 
@@ -64,7 +72,8 @@ class Layer:
 class PeriodLayer(Layer):
     """A table cut into periods of whole days, so that a change rewrites only those it touches.
 
-    `day` is the date that places a row. The period length is fixed by the first write.
+    `day` is the date that places a row. The period length is fixed by the first write; the larger
+    the table, the shorter it should be.
     """
 
     def __init__(
@@ -73,13 +82,14 @@ class PeriodLayer(Layer):
         path: str,
         day: Column,
         sort_by: Sequence[str] = (),
-        period_days: int = PERIOD_DAYS,
+        period_days: int | None = None,
     ):
         super().__init__(spark, path)
         record = self.log.latest()
         if record and "period_days" not in record:
             raise ValueError(f"{path} is replaced as a whole and cannot be updated by period")
-        self.period_days = record["period_days"] if record else period_days
+        wanted_days = period_days or int(spark.conf.get(PERIOD_DAYS_SETTING, str(PERIOD_DAYS)))
+        self.period_days = record["period_days"] if record else wanted_days
         self._day = day
         self._sort_by = sort_by
 
@@ -88,9 +98,17 @@ class PeriodLayer(Layer):
         periods = rows.select(self._period(self._day if day is None else day)).distinct()
         return {row[0] for row in periods.collect()}
 
+    def folders(self) -> dict[str, date]:
+        """The current folders and the period of each. A folder's contents never change."""
+        stored = (self.log.latest() or {}).get("folders", [])
+        return {folder: _period_of(folder) for folder in stored}
+
     def stored_periods(self) -> set[date]:
-        record = self.log.latest()
-        return {_period_of(folder) for folder in record["folders"]} if record else set()
+        return set(self.folders().values())
+
+    def note(self) -> dict[str, Any]:
+        """What the latest writer published along with its rows."""
+        return (self.log.latest() or {}).get("note", {})
 
     def read_periods(self, periods: Collection[date]) -> DataFrame:
         """The current rows of some periods, without listing the files of the others."""
@@ -99,11 +117,7 @@ class PeriodLayer(Layer):
             raise NoDataError(f"Nothing was published in {self.log.root.path}")
         return self._scan(self._folders_of(periods), StructType.fromJson(record["schema"]))
 
-    def last_batch(self) -> int:
-        """The batch number given with the latest write, or -1."""
-        return (self.log.latest() or {}).get("batch", -1)
-
-    def replace_periods(self, rows: DataFrame, periods: Collection[date], batch: int = -1) -> None:
+    def replace_periods(self, rows: DataFrame, periods: Collection[date], **note: Any) -> None:
         """In one step, withdraw everything stored for `periods` and add `rows`."""
         previous = self.log.latest()
         folder = self.log.new_folder()
@@ -120,33 +134,37 @@ class PeriodLayer(Layer):
             [name for name in stored if _period_of(name) not in periods] + added,
             schema=rows.schema.jsonValue(),
             period_days=self.period_days,
-            batch=batch,
+            note=note,
         )
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        if partition_by:
-            raise ValueError("A table kept by period has no other partitioning")
+    def replace(self, rows: DataFrame) -> DataFrame:
         self.replace_periods(rows, self.stored_periods())
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
-        self.replace_periods(rows, ())
+        """Add rows. A period that has gathered many small folders is rewritten as one."""
+        crowded = [day for day, count in Counter(self.folders().values()).items() if count >= _MOST_FOLDERS]
+        self.replace_periods(self.read_periods(crowded).unionByName(rows) if crowded else rows, crowded)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int = -1
-    ) -> None:
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **note: Any) -> None:
         """Rewrite the periods that `rows` touch as `combine` of their stored and new rows."""
         if not self.is_published():
-            self.replace_periods(combine(rows), (), batch)
-            return
-        periods = self.periods_of(rows)
-        if periods:
-            both = self.read_periods(periods).unionByName(rows)
-            self.replace_periods(combine(both), periods, batch)
+            self.replace_periods(combine(rows), (), **note)
+        elif periods := self.periods_of(rows):
+            self.replace_periods(combine(self.read_periods(periods).unionByName(rows)), periods, **note)
+
+    def trim(self, first_day: date, last_day: date, keep: Column) -> None:
+        """Withdraw the rows outside a range of days; on those two days themselves, `keep` decides.
+
+        Only the periods that hold the two days are rewritten. Others stay or go unread.
+        """
+        length = timedelta(days=self.period_days)
+        affected = {start for start in self.stored_periods() if not first_day < start <= last_day - length}
+        edges = {start for start in affected if first_day - length < start <= last_day}
+        self.replace_periods(self.read_periods(edges).where(keep), affected)
 
     def _folders_of(self, periods: Collection[date]) -> list[str]:
-        stored = (self.log.latest() or {}).get("folders", [])
-        return [folder for folder in stored if _period_of(folder) in periods]
+        return [folder for folder, period in self.folders().items() if period in periods]
 
     def _period(self, day: Column) -> Column:
         return F.date_sub(day, F.pmod(F.unix_date(day), F.lit(self.period_days)))

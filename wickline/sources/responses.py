@@ -11,15 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.numbers import finite
-from wickline.functions.payloads import (
-    is_json,
-    json_integer,
-    json_number,
-    json_text,
-    parse_json,
-    whole_number,
-)
+from wickline.functions.numbers import finite, whole_number
+from wickline.functions.payloads import is_json, json_integer, json_text, parse_json
 from wickline.functions.times import from_epoch_millis
 from wickline.schemas import CANDLE_NUMBERS
 
@@ -32,21 +25,17 @@ OPEN_TIME_FIELD = 0
 FIRST_NUMBER_FIELD = 1
 CLOSE_TIME_FIELD = 6
 
-# For each quote column: the field of a market record, its wire type, and how to read it.
+# For each quote column, the field of a market record that it comes from and the type to read.
 QUOTE_FIELDS = {
-    "coin_id": ("id", "variant", json_text),
-    "name": ("name", "variant", json_text),
-    "symbol": ("symbol", "variant", json_text),
-    "image": ("image", "variant", json_text),
-    "market_cap_rank": (
-        "market_cap_rank",
-        "variant",
-        lambda rank: whole_number(json_number(rank), "int"),
-    ),
-    "current_price": ("current_price", "variant", json_number),
-    "market_cap": ("market_cap", "variant", json_number),
-    "change_24h_pct": ("price_change_percentage_24h", "variant", json_number),
-    "sparkline": ("sparkline_in_7d", "struct<price: array<double>>", lambda week: week["price"]),
+    "coin_id": ("id", "string"),
+    "name": ("name", "string"),
+    "symbol": ("symbol", "string"),
+    "image": ("image", "string"),
+    "market_cap_rank": ("market_cap_rank", "double"),
+    "current_price": ("current_price", "double"),
+    "market_cap": ("market_cap", "double"),
+    "change_24h_pct": ("price_change_percentage_24h", "double"),
+    "sparkline": ("sparkline_in_7d", "struct<price: array<double>>"),
 }
 QUOTE_COLUMNS = tuple(QUOTE_FIELDS)
 
@@ -127,22 +116,28 @@ def decode_polls(snapshots: DataFrame, columns: Sequence[str] = QUOTE_COLUMNS) -
 
     Only the quote `columns` asked for are decoded; leaving out the sparkline saves most of the work.
     """
-
-    def quote(record: Column) -> Column:
-        readers = ((name, *QUOTE_FIELDS[name]) for name in columns)
-        return F.struct(*(read(record[field]).alias(name) for name, field, _, read in readers))
-
-    return _usable(snapshots, _quote_list(columns)).select(
-        "snapshot_id", "feed_id", "fetched_at", F.transform("items", quote).alias("quotes")
-    )
+    quotes = F.transform("items", lambda record: F.struct(*(_quote(record, name) for name in columns)))
+    polls = _usable(snapshots, _quote_list(columns))
+    return polls.select("snapshot_id", "feed_id", "fetched_at", quotes.alias("quotes"))
 
 
 def decode_quotes(snapshots: DataFrame, columns: Sequence[str] = QUOTE_COLUMNS) -> DataFrame:
     """One row per record of every usable poll."""
-    listed = decode_polls(snapshots, columns).select(
-        "snapshot_id", "feed_id", "fetched_at", F.posexplode("quotes").alias("position", "quote")
+    listed = _usable(snapshots, _quote_list(columns)).select(
+        "snapshot_id", "feed_id", "fetched_at", F.posexplode("items").alias("position", "record")
     )
-    return listed.select("snapshot_id", "position", "feed_id", "fetched_at", "quote.*")
+    quote = (_quote(F.col("record"), name) for name in columns)
+    return listed.select("snapshot_id", "position", "feed_id", "fetched_at", *quote)
+
+
+def _quote(record: Column, column: str) -> Column:
+    field, data_type = QUOTE_FIELDS[column]
+    value = finite(record[field]) if data_type == "double" else record[field]
+    if column == "market_cap_rank":
+        value = whole_number(value, "int")
+    elif column == "sparkline":
+        value = value["price"]
+    return value.alias(column)
 
 
 def rejected_responses(sources: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline import schemas
+from wickline.sources.folders import Folder
+from wickline.sources.response_files import read_response_files
 
 SCHEMAS = {
     "assets": schemas.ASSETS,
@@ -21,7 +23,10 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder with one Parquet file or folder per table, named `<table>.parquet`."""
+    """A folder with one Parquet file or folder per table, named `<table>.parquet`.
+
+    A table of responses may instead be a folder `<table>` of JSON files; see `read_response_files`.
+    """
 
     spark: SparkSession
     folder: str
@@ -31,8 +36,12 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """One table, with its declared schema."""
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        return spread_responses(rows) if "body" in SCHEMAS[name].names else rows
+        schema, json_files = SCHEMAS[name], f"{self.folder}/{name}"
+        holds_responses = "body" in schema.names
+        if holds_responses and Folder(self.spark, json_files).holds_file(".json"):
+            return read_response_files(self.spark, json_files, schema)
+        rows = self.spark.read.schema(schema).parquet(self.path(name))
+        return spread_responses(rows) if holds_responses else rows
 
 
 def spread_responses(responses: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from wickline.operators.features import newest_indicators
 from wickline.operators.joins import lookup_side
 from wickline.operators.quality import add_up_load_quality, load_quality
 from wickline.operators.signals import live_signals
-from wickline.plans.incremental import LiveCandles, LiveFeatures
-from wickline.sources.layers import PERIOD_DAYS, Layer, PeriodLayer
+from wickline.plans.incremental import LiveCandles, LiveFeatures, newest_days
+from wickline.sources.layers import Layer, PeriodLayer
 from wickline.streaming.job import StreamJob
 
 
@@ -18,9 +18,9 @@ class CleanCandleStream(StreamJob):
 
     source = "raw_candles"
 
-    def __init__(self, spark: SparkSession, folder: str, period_days: int = PERIOD_DAYS):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.candles = LiveCandles(spark, f"{folder}/clean", period_days)
+        self.candles = LiveCandles(spark, f"{folder}/clean")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self.candles.merge(batch)
@@ -32,11 +32,9 @@ class CleanCandleStream(StreamJob):
 class FeatureStream(CleanCandleStream):
     """Also extends and corrects the features, recomputing only rows that a batch can reach."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, assets: DataFrame, period_days: int = PERIOD_DAYS
-    ):
-        super().__init__(spark, folder, period_days)
-        self.features = LiveFeatures(spark, f"{folder}/features", period_days)
+    def __init__(self, spark: SparkSession, folder: str, assets: DataFrame):
+        super().__init__(spark, folder)
+        self.features = LiveFeatures(spark, f"{folder}/features")
         self.assets = assets
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -50,17 +48,16 @@ class FeatureStream(CleanCandleStream):
 class SignalStream(CleanCandleStream):
     """Also scores the newest candle of every asset that a batch touches."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, model: SavedModel, period_days: int = PERIOD_DAYS
-    ):
-        super().__init__(spark, folder, period_days)
+    def __init__(self, spark: SparkSession, folder: str, model: SavedModel):
+        super().__init__(spark, folder)
         self.signals = Layer(spark, f"{folder}/signals")
         self.model = model
 
     def apply(self, batch: DataFrame, number: int) -> None:
         super().apply(batch, number)
         touched = lookup_side(batch.select("crypto").distinct())
-        history = self.candles.read().join(touched, "crypto", "left_semi")
+        counts = self.candles.daily_counts().join(touched, "crypto", "left_semi")
+        history = self.candles.read_days(lookup_side(newest_days(counts)))
         signals = live_signals(self.model.score(newest_indicators(history)))
         if self.signals.is_published():
             signals = signals.unionByName(self.signals.read().join(touched, "crypto", "left_anti"))
@@ -75,16 +72,14 @@ class LoadMonitorStream(StreamJob):
 
     source = "raw_candles"
 
-    def __init__(self, spark: SparkSession, folder: str, period_days: int = PERIOD_DAYS):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.report = PeriodLayer(
-            spark, f"{folder}/loads", F.col("load_date"), ["crypto"], period_days
-        )
+        self.report = PeriodLayer(spark, f"{folder}/loads", F.col("load_date"), ["crypto"])
 
     def apply(self, batch: DataFrame, number: int) -> None:
         # Adding is not repeatable, so the batch number is published together with the counts.
-        if number > self.report.last_batch():
-            self.report.merge(load_quality(batch), add_up_load_quality, number)
+        if number > self.report.note().get("batch", -1):
+            self.report.merge(load_quality(batch), add_up_load_quality, batch=number)
 
     def read(self) -> DataFrame:
         return self.report.read()

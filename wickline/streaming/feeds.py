@@ -10,7 +10,7 @@ from wickline.operators.boards import BOARD_SIZE, latest_quotes, top_by_market_c
 from wickline.operators.joins import lookup_side
 from wickline.operators.ordering import keep_last
 from wickline.schemas import CANDLE_KEY, CANDLE_NUMBERS
-from wickline.sources.layers import PERIOD_DAYS, Layer, PeriodLayer
+from wickline.sources.layers import Layer, PeriodLayer
 from wickline.sources.responses import decode_candle_pages, decode_quotes
 from wickline.sources.tables import spread_responses
 from wickline.streaming.job import StreamJob
@@ -24,12 +24,10 @@ class CandlePageStream(StreamJob):
 
     source = "candle_pages"
 
-    def __init__(
-        self, spark: SparkSession, folder: str, assets: DataFrame, period_days: int = PERIOD_DAYS
-    ):
+    def __init__(self, spark: SparkSession, folder: str, assets: DataFrame):
         super().__init__(spark, folder)
         day = utc_date(F.col("open_time"))
-        self.candles = PeriodLayer(spark, f"{folder}/candles", day, CANDLE_KEY, period_days)
+        self.candles = PeriodLayer(spark, f"{folder}/candles", day, CANDLE_KEY)
         self.names = assets.select(F.col("exchange_symbol").alias("symbol"), "crypto")
 
     def apply(self, batch: DataFrame, number: int) -> None:
@@ -46,7 +44,7 @@ class TradeCandleStream(StreamJob):
     """Keeps hourly bars right however late or often a trade is delivered.
 
     Each trade is stored once, by day. A copy has the same time as its original, so it is only
-    looked for on that day. The bars that a batch touches are then rebuilt from stored trades.
+    looked for in its own bar. The bars that a batch touches are then rebuilt from stored trades.
     """
 
     source = "trades"
@@ -62,13 +60,16 @@ class TradeCandleStream(StreamJob):
         touched = lookup_side(batch.select("symbol", hour.alias("open_time")).distinct())
         days = self.bars.periods_of(touched)
 
+        def stored_trades() -> DataFrame:
+            nearby = self.trades.read_periods(days).withColumn("open_time", hour)
+            return nearby.join(touched, _BAR_KEY, "left_semi").drop("open_time")
+
         unseen = valid_trades(batch)
         if self.trades.is_published():
-            unseen = unseen.join(self.trades.read_periods(days), list(TRADE_KEY), "left_anti")
+            unseen = unseen.join(stored_trades(), list(TRADE_KEY), "left_anti")
         self.trades.append(unseen)
 
-        stored = self.trades.read_periods(days).withColumn("open_time", hour)
-        bars = aggregate_trades(stored.join(touched, _BAR_KEY, "left_semi").drop("open_time"))
+        bars = aggregate_trades(stored_trades())
         if self.bars.is_published():
             bars = bars.unionByName(self.bars.read_periods(days).join(touched, _BAR_KEY, "left_anti"))
         self.bars.replace_periods(bars, days)
