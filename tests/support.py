@@ -29,6 +29,9 @@ def start_session() -> SparkSession:
     """A small session in a zone with daylight saving and a half-hour offset: neither may matter."""
     overrides = {
         "spark.driver.memory": "6g",
+        # On tiny inputs, compiling and loading classes is most of the time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",

@@ -32,7 +32,9 @@ def test_from_landed_responses_to_answers(spark, odd_folder, tmp_path, capsys):
     capsys.readouterr()
     assert run("metrics", "--model-date", "2026-01-01", "--model-date", "2026-01-08") == 0
     assert run("history", "aLDER") == 0
+    assert run("folders", lake.features) == 0
     shown = capsys.readouterr().out
+    assert spark.read.parquet(shown.splitlines()[-1]).count() == Layer(spark, lake.clean).read().count()
     assert f"|{exported} " in shown and "not_evaluated" in shown and "|Alder" in shown
 
 

@@ -15,6 +15,7 @@ from wickline.models.store import ModelStore, NoModelError
 from wickline.plans import cleaning, features, ingest, refresh, serving, training, validation
 from wickline.plans.layout import Lake
 from wickline.session import build_session
+from wickline.sources.commits import CommitLog
 from wickline.sources.exports import PredictionExports
 from wickline.sources.layers import NoDataError
 from wickline.sources.tables import Tables
@@ -52,6 +53,8 @@ _OPTIONS = {
     "--model-date": {"type": date.fromisoformat, "action": "append", "help": "default: all"},
     "--interval": {"help": "keep polling, such as '30 seconds'; default: catch up and end"},
     "--files-per-batch": {"type": int},
+    "--unused": {"action": "store_true", "help": "list replaced and unpublished ones instead"},
+    "table": {"help": "the folder of a stored table"},
     "name": {"help": "an asset's name, in any case"},
     "stream": {"choices": ["pages", "clean", "features", "signals", "loads", "trades", "board"]},
 }
@@ -210,6 +213,14 @@ def _board(run: Run) -> None:
     serving.publish_market_board(run.tables, run.lake.board)
 
 
+@_command("table", "--unused")
+def _folders(run: Run) -> None:
+    """List the sub-folders that hold a stored table's current files."""
+    commits = CommitLog(run.spark, run.options.table)
+    for folder in commits.unused_folders() if run.options.unused else commits.current_folders():
+        print(folder)
+
+
 @_command("stream", "--interval", "--files-per-batch")
 def _stream(run: Run) -> None:
     """Keep a table current as files land."""

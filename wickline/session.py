@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a year of hourly candles pass through a window without a spillable buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
+    # A job of several stages generates more classes than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -42,6 +42,9 @@ class CommitLog:
         record = json.dumps({"number": number, "folders": folders, **details}, indent=1)
         self._records.publish_text(f"{number:012d}.json", record, f"{uuid.uuid4().hex}.draft")
 
+    def current_folders(self) -> list[str]:
+        return [self.locate(folder) for folder in (self.latest() or {}).get("folders", [])]
+
     def unused_folders(self) -> list[str]:
         """Replaced or unpublished sub-folders, for a retention policy to clear while no job runs."""
         used = set((self.latest() or {}).get("folders", []))
