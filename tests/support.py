@@ -130,15 +130,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _describe(actual.schema) == _describe(expected.schema)
     assert actual.num_rows == expected.num_rows
-    exact = [field.name for field in actual.schema if "double" not in str(field.type)]
-    sides = (
-        sorted(table.to_pylist(), key=lambda row: _sort_key(row[name] for name in exact))
-        for table in (actual, expected)
-    )
-    for got, wanted in zip(*sides):
-        if got != wanted:
-            differing = [name for name in got if not _same(got[name], wanted[name], name)]
-            assert not differing, f"{differing} differ:\n{got}\n{wanted}"
+    order = [(field.name, "ascending") for field in actual.schema if "double" not in str(field.type)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            for place, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+                assert _same(*pair, name), f"{name}: {pair} in {actual.slice(place, 1).to_pylist()}"
 
 
 def _describe(schema: pa.Schema) -> list[tuple[str, str]]:

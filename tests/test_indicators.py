@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, candle_frame, column, frame, raw_row, records
 from wickline import schemas
 from wickline.operators import alignment, bars, cleaning, features, indicators
+from wickline.operators.clock_time import clock_time_indicators
 
 
 def walk(length, seed=5):
@@ -61,10 +62,17 @@ def test_the_newest_row_needs_only_recent_candles(spark):
 
 def test_clock_time_equals_row_counts_where_there_are_no_gaps(spark):
     candles = candle_frame(spark, {"A": walk(1600), "Peg": [0.1] * 800})
-    by_clock = indicators.clock_time_indicators(candles).drop("candles_24h")
+    by_clock = clock_time_indicators(candles).drop("candles_24h")
     assert_same_rows(by_clock, features.indicator_table(candles).select(*by_clock.columns))
 
 
+def test_a_huge_volume_does_not_blur_the_days_after_it(spark):
+    volume = F.when(F.col("open_time") == at(3), 1e19).otherwise(0.1)
+    candles = candle_frame(spark, {"A": [1] * 100}).withColumn("volume", volume)
+    later_days = column(clock_time_indicators(candles), "volume_24h", "timestamp")[27:]
+    assert later_days == pytest.approx([2.4] * 73, rel=1e-12)
+
+
 def smooth(prices):
     short = long = previous = prices[0]
     gain = loss = 0.0

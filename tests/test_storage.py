@@ -70,6 +70,13 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert log.latest()["folders"] == ["first"]
 
 
+def test_the_newest_record_is_found_at_every_length_of_the_log(spark, tmp_path):
+    writer = CommitLog(spark, str(tmp_path))
+    for number in range(1, 20):
+        writer.commit(writer.latest(), [])
+        assert CommitLog(spark, str(tmp_path)).latest()["number"] == number
+
+
 def test_only_touched_periods_are_rewritten_and_an_emptied_one_goes(spark, tmp_path):
     layer = daily(spark, tmp_path)
     candles = layer.replace(candle_frame(spark, {"A": [1] * 72}))
@@ -102,8 +109,8 @@ def test_raw_files_are_stacked_by_column_name(spark, tmp_path, caplog):
     fields = {field.name: field for field in schemas.RAW_CANDLES}
     old = StructType([fields["row_id"], fields["close_price"]])
     new = StructType([fields["market_cap"], fields["row_id"]]).add("comment", "string")
-    write_parquet(tmp_path / "old.parquet", [raw_row(1, "A", 0, "n/a")], old)
-    write_parquet(tmp_path / "new.parquet", [(5.0, 2, "x"), (float("nan"), 3, "y")], new)
+    write_parquet(tmp_path / "data-0001.parquet", [raw_row(1, "A", 0, "n/a")], old)
+    write_parquet(tmp_path / "data-0002.parquet", [(5.0, 2, "x"), (float("nan"), 3, "y")], new)
     (tmp_path / "notes.txt").write_text("not data")
 
     stacked = stack_files(spark, str(tmp_path))

@@ -13,11 +13,13 @@ from wickline.functions.times import as_utc
 from wickline.models.boosting import CAUTIOUS, STANDARD, Boosting, TooFewRowsError
 from wickline.models.store import ModelStore, NoModelError
 from wickline.plans import cleaning, features, ingest, refresh, serving, training, validation
+from wickline.plans.incremental import merge_load
 from wickline.plans.layout import Lake
 from wickline.session import build_session
 from wickline.sources.commits import CommitLog
 from wickline.sources.exports import PredictionExports
 from wickline.sources.layers import NoDataError
+from wickline.sources.raw_folder import read_raw_candles
 from wickline.sources.tables import Tables
 from wickline.streaming import candles as candle_streams
 from wickline.streaming import feeds as feed_streams
@@ -54,6 +56,7 @@ _OPTIONS = {
     "--interval": {"help": "keep polling, such as '30 seconds'; default: catch up and end"},
     "--files-per-batch": {"type": int},
     "--unused": {"action": "store_true", "help": "list replaced and unpublished ones instead"},
+    "load": {"help": "a Parquet file or folder of raw candles"},
     "table": {"help": "the folder of a stored table"},
     "name": {"help": "an asset's name, in any case"},
     "stream": {"choices": ["pages", "clean", "features", "signals", "loads", "trades", "board"]},
@@ -114,6 +117,13 @@ def _clean(run: Run) -> None:
     cleaning.build_clean_layer(run.spark, run.lake.raw, run.lake.clean)
 
 
+@_command("load")
+def _merge(run: Run) -> None:
+    """Apply a load of raw files to the clean and feature layers without rebuilding them."""
+    load, assets = read_raw_candles(run.spark, run.options.load), run.tables.read("assets")
+    merge_load(load, assets, run.lake.clean, run.lake.features)
+
+
 @_command()
 def _quarantine(run: Run) -> None:
     """Split the raw folder into accepted and rejected candles."""

@@ -30,6 +30,13 @@ def percent_change(new: Column, old: Column) -> Column:
     return F.try_divide(100 * (new - old), old)
 
 
+def addition_error(first: Column, second: Column) -> Column:
+    """Exactly what is lost when two doubles are added (Knuth's two-sum)."""
+    total = first + second
+    second_as_added = total - first
+    return (first - (total - second_as_added)) + (second - second_as_added)
+
+
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, exact for every 64-bit value."""
     return F.call_function("div", dividend, F.lit(divisor))

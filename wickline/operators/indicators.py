@@ -1,26 +1,19 @@
 """Technical indicators over candles and ticks.
 
-Unless a function says otherwise, spans count rows rather than hours, include the current row and
-are simply shorter at the start of a series. No indicator looks ahead. Candle inputs are read more
-than once (see `series`), so they should be stored or pinned.
+Spans count rows rather than hours (for those, see `clock_time`), include the current row and are
+simply shorter at the start of a series. No indicator looks ahead. Candle inputs are read more than
+once (see `series`), so they should be stored or pinned.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import percent_change
-from wickline.functions.times import HOUR_MICROS, hour_number
 from wickline.operators.bars import TRADE_ORDER, valid_trades
-from wickline.operators.rolling import (
-    pooled_deviation,
-    pooled_mean,
-    with_moments,
-    with_recurrences,
-    with_rolling,
-)
+from wickline.operators.rolling import pooled_deviation, pooled_mean, with_recurrences, with_rolling
 from wickline.operators.series import ROW_NUMBER, Series, long_series, over_series, with_position
 
 DAY = 24
@@ -158,61 +151,3 @@ def smoothed_indicators(candles: DataFrame, spans: Sequence[int] = (DAY, WEEK))
     return with_recurrences(steps, "crypto", decays, long).select(
         "crypto", "timestamp", *shares, strength.alias(f"smoothed_rsi_{RSI_SPAN}")
     )
-
-
-def clock_time_indicators(candles: DataFrame) -> DataFrame:
-    """Momentum, volume and volatility over elapsed time, so that gaps do not stretch a span.
-
-    Work is split by asset and 30-day block, and each block also gets the candles of the one before.
-    After a longer silence, momentum falls back on the close that the last earlier block ended with.
-    """
-    price, micros = F.col("price_usd"), F.unix_micros("timestamp")
-    home = F.floor(hour_number(F.col("timestamp")) / MONTH)
-    prices = price_series(candles, "volume")
-
-    endings = prices.groupBy("crypto", home.alias("_block")).agg(
-        F.max("timestamp").alias("timestamp"), F.max_by(price, "timestamp").alias("price_usd")
-    )
-    unseen = Series(("crypto",), ("_block",)).window.rangeBetween(Window.unboundedPreceding, -2)
-    fallbacks = endings.withColumns(
-        {name: F.last(name).over(unseen) for name in ("timestamp", "price_usd")}
-    ).where(F.col("timestamp").isNotNull())
-    copied = prices.withColumn("_block", F.explode(F.array(home, home + 1)))
-    rows = copied.unionByName(fallbacks, allowMissingColumns=True).withColumns(
-        {
-            "_age": F.col("_block") - home,
-            "_micros": micros,
-            "_phase": F.pmod(micros, F.lit(MONTH * HOUR_MICROS)),
-        }
-    )
-
-    block = Window.partitionBy("crypto", "_block")
-    by_time = block.orderBy("_micros")
-    last_day = by_time.rangeBetween(1 - DAY * HOUR_MICROS, 0)
-    # The previous block's candles that are under 30 days old are those later in their own block.
-    later_phases = block.orderBy(F.desc("_phase")).rangeBetween(Window.unboundedPreceding, -1)
-
-    def up_to(hours_ago: int) -> WindowSpec:
-        return by_time.rangeBetween(Window.unboundedPreceding, -hours_ago * HOUR_MICROS)
-
-    measured = rows.withColumns(
-        {
-            **{
-                name: percent_change(price, F.last(price).over(up_to(hours)))
-                for name, hours in CHANGE_SPANS.items()
-            },
-            "volume_24h": F.sum("volume").over(last_day),
-            "candles_24h": F.count("*").over(last_day),
-        }
-    )
-    measured = with_moments(measured, "_head", F.when(F.col("_age") == 0, price), up_to(0))
-    measured = with_moments(measured, "_tail", F.when(F.col("_age") == 1, price), later_phases)
-    return measured.where(F.col("_age") == 0).select(
-        "crypto",
-        "timestamp",
-        "price_usd",
-        *CHANGE_SPANS,
-        "volume_24h",
-        "candles_24h",
-        pooled_deviation(F.col("_head"), F.col("_tail")).alias("volatility_30d"),
-    )

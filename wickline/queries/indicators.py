@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.operators import alignment, bars, indicators
+from wickline.operators import alignment, bars, clock_time, indicators
 from wickline.operators.features import feature_table
 from wickline.queries.common import candles, closes, table
 from wickline.queries.landing import observed_caps
@@ -31,7 +31,7 @@ def smoothed_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 def clock_time_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Momentum, volume and volatility over elapsed time instead of row counts."""
-    return indicators.clock_time_indicators(closes(spark, folder))
+    return clock_time.clock_time_indicators(closes(spark, folder))
 
 
 def trade_indicators(spark: SparkSession, folder: str) -> DataFrame:

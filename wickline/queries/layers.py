@@ -9,7 +9,7 @@ from wickline import schemas
 from wickline.functions.times import instant
 from wickline.operators.cleaning import describe_merge
 from wickline.plans import cleaning, features, refresh, validation
-from wickline.plans.incremental import LiveCandles, LiveFeatures, since_restart
+from wickline.plans.incremental import LiveCandles, merge_load, since_restart
 from wickline.plans.layout import Lake
 from wickline.queries.common import AS_OF, no_rows, raw_folder, scratch_lake, table
 from wickline.sources.layers import Layer
@@ -94,8 +94,5 @@ def incremental_feature_refresh(
     """The stored features from each asset's oldest newly loaded candle on, after a refresh."""
     earlier, load = _split_loads(spark, folder, cut)
     lake, assets = scratch_lake(spark), table(spark, folder, "assets")
-    candles, stored = LiveCandles(spark, lake.clean), LiveFeatures(spark, lake.features)
-    for rows in (earlier, load):
-        candles.merge(rows)
-        stored.refresh(candles, rows, assets)
-    return since_restart(stored.read(), load)
+    merge_load(earlier, assets, lake.clean, lake.features)
+    return since_restart(merge_load(load, assets, lake.clean, lake.features), load)

@@ -13,8 +13,9 @@ SELECT
     CASE WHEN count(*) OVER last_720 = 1 THEN NULL
          WHEN min(close_price) OVER last_720 = max(close_price) OVER last_720 THEN 0
          ELSE stddev_samp(close_price) OVER last_720 END AS volatility_30d,
-    coalesce(100 - 100 / (1 + avg(greatest(move, 0)) OVER last_14
-        / nullif(avg(greatest(-move, 0)) OVER last_14, 0)), 100) AS rsi_14,
+    CASE WHEN min(move) OVER last_14 < 0
+         THEN 100 * sum(greatest(move, 0)) OVER last_14 / sum(abs(move)) OVER last_14
+         ELSE 100 END AS rsi_14,
     sum(volume) OVER (series ROWS 23 PRECEDING) AS volume_24h,
     CAST(dense_rank() OVER (ORDER BY crypto) - 1 AS INTEGER) AS crypto_encoded,
     CAST(hour(open_time) AS INTEGER) AS "hour",

@@ -15,6 +15,7 @@ from wickline.sources.folders import Folder
 
 _RECORDS = "_commits"
 _DATA_PREFIX = "data-"
+_DATA_FOLDERS = _DATA_PREFIX + "[0-9a-f]" * 32
 
 
 class CommitLog:
@@ -23,11 +24,19 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self.root = Folder(spark, path)
         self._records = self.root.child(_RECORDS)
+        self._last_seen = 0
 
     def latest(self) -> dict[str, Any] | None:
         """The newest record: its `number`, the current `folders`, and what the writer added."""
-        names = [name for name in self._records.names() if name.endswith(".json")]
-        return json.loads(self._records.read_text(names[-1])) if names else None
+        # Numbers have no gaps, so a few probes find the last one however long a stream has run.
+        number, stride = self._last_seen, 1
+        while stride:
+            if self._records.child(_record_name(number + stride)).exists():
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        self._last_seen = number
+        return json.loads(self._records.read_text(_record_name(number))) if number else None
 
     def new_folder(self) -> str:
         """The name of an unused sub-folder to write into."""
@@ -40,7 +49,7 @@ class CommitLog:
         """Publish the successor of record `after`; fails if another writer already has."""
         number = after["number"] + 1 if after else 1
         record = json.dumps({"number": number, "folders": folders, **details}, indent=1)
-        self._records.publish_text(f"{number:012d}.json", record, f"{uuid.uuid4().hex}.draft")
+        self._records.publish_text(_record_name(number), record, f"{uuid.uuid4().hex}.draft")
 
     def current_folders(self) -> list[str]:
         return [self.locate(folder) for folder in (self.latest() or {}).get("folders", [])]
@@ -50,9 +59,11 @@ class CommitLog:
         used = set((self.latest() or {}).get("folders", []))
         partly_used = {folder.partition("/")[0] for folder in used if "/" in folder}
         written = []
-        for name in self.root.names():
-            if name in partly_used:
-                written += [f"{name}/{part}" for part in self.root.child(name).names() if "=" in part]
-            elif name.startswith(_DATA_PREFIX):
-                written.append(name)
+        for name in self.root.names(_DATA_FOLDERS):
+            parts = self.root.child(name).names("*=*") if name in partly_used else []
+            written += [f"{name}/{part}" for part in parts] or [name]
         return [self.locate(folder) for folder in written if folder not in used]
+
+
+def _record_name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -21,11 +21,13 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
-    def names(self) -> list[str]:
-        """The entries directly inside, sorted; none if the folder is missing."""
+    def names(self, pattern: str) -> list[str]:
+        """The entries directly inside that match a glob, sorted; none if the folder is missing."""
         if not self._files.isDirectory(self._location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        matching = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        entries = self._files.listStatus(self._location, matching)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def holds_file(self, suffix: str) -> bool:
         """Whether the path is, or has somewhere below it, a file with this suffix."""

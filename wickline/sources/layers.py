@@ -126,8 +126,7 @@ class PeriodLayer(Layer):
         writer = self._writer(arranged.sortWithinPartitions(PERIOD, *self._sort_by))
         writer.partitionBy(PERIOD).save(self.log.locate(folder))
 
-        written = self.log.root.child(folder).names()
-        added = [f"{folder}/{name}" for name in written if name.startswith(f"{PERIOD}=")]
+        added = [f"{folder}/{name}" for name in self.log.root.child(folder).names(f"{PERIOD}=*")]
         stored = previous["folders"] if previous else []
         self.log.commit(
             previous,

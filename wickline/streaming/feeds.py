@@ -14,6 +14,7 @@ from wickline.sources.layers import Layer, PeriodLayer
 from wickline.sources.responses import decode_candle_pages, decode_quotes
 from wickline.sources.tables import spread_responses
 from wickline.streaming.job import StreamJob
+from wickline.workspace import pin
 
 _BAR_KEY = ["symbol", "open_time"]
 _BOARD_QUOTE = ("coin_id", "name", "symbol", "current_price", "market_cap", "change_24h_pct")
@@ -32,7 +33,7 @@ class CandlePageStream(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         named = decode_candle_pages(spread_responses(batch)).join(self.names, "symbol")
-        versions = named.select(*CANDLE_KEY, *CANDLE_NUMBERS, "close_time", *PAGE_ORDER)
+        versions = pin(named.select(*CANDLE_KEY, *CANDLE_NUMBERS, "close_time", *PAGE_ORDER))
         self.candles.merge(versions, lambda rows: keep_last(rows, CANDLE_KEY, PAGE_ORDER))
 
     def read(self) -> DataFrame:
