@@ -1,4 +1,4 @@
-"""A small market full of odd rows. All of it, the corrupted bodies included, is made up for tests."""
+"""A small market of odd rows. All of it, the corrupted bodies included, is made up for tests."""
 
 import json
 import random
@@ -66,10 +66,14 @@ def raw_candles(chance: random.Random) -> list[tuple]:
             price *= chance.uniform(0.98, 1.02)
             close = {"Cèdre 币": 0.1, "Zero": 0.0}.get(name, price)
             for _ in range(chance.choice([1, 1, 1, 1, 2, 3])):
-                numbers = [f"{value:.4f}" for value in (price, price * 1.1, price * 0.9, close, 20 * price)]
+                numbers = [
+                    f"{value:.4f}" for value in (price, price * 1.1, price * 0.9, close, 20 * price)
+                ]
                 if chance.random() < 0.08:
                     numbers[chance.randrange(5)] = chance.choice(ODD_NUMBERS)
-                end = chance.choice([millis(ago(age - 1)) - 1] * 20 + [None, millis(NOW) * 1000, -1])
+                end = chance.choice(
+                    [millis(ago(age - 1)) - 1] * 20 + [None, millis(NOW) * 1000, -1]
+                )
                 cap = chance.choice([1e6 * round(price)] * 20 + [None, NAN, INF])
                 loaded = ago(age - chance.choice([1, 1, 1, 30, 168, 1200]))
                 rows.append((len(rows), name, ago(age), *numbers, end, cap, loaded))
@@ -94,9 +98,12 @@ def candle_pages(chance: random.Random) -> list[tuple]:
     for symbol in ("ALDUSD", "BIRUSD", "CEDUSD", "ZERUSD", "aldusd"):
         for newest, oldest in ((100, 230), (-2, 120), (-2, 4)):
             body = [candle(age) for age in range(oldest, newest, -1)]
-            pages.append((symbol, ago(newest), 200, json.dumps(body, indent=chance.choice([None, 1]))))
+            pages.append(
+                (symbol, ago(newest), 200, json.dumps(body, indent=chance.choice([None, 1])))
+            )
         odd = [candle(age) for age in (9000, 8760, 7.5, 0.5, 6, 6, 5, 4, 3, 2, 1)]
-        odd[5][4], odd[6][1], odd[7][6], odd[8][0], odd[9][0] = "-", None, "soon", None, str(odd[9][0])
+        odd[5][4], odd[6][1], odd[7][6] = "-", None, "soon"
+        odd[8][0], odd[9][0] = None, str(odd[9][0])
         pages.append((symbol, ago(-2), 200, json.dumps([*odd, [], candle(9)[:4], [*candle(9), 0]])))
     return _with_failures(pages, "ALDUSD", chance)
 
@@ -112,10 +119,16 @@ def cap_responses(chance: random.Random) -> list[tuple]:
     responses = [("alder", ago(0), 200, '{"market_caps": []}')]
     for coin, hours in ages.items():
         for fetched in (1, 1, 0):
-            pairs = [[millis(ago(age)), None if age == 24 else chance.uniform(1e6, 9e6)] for age in hours]
-            pairs += [pairs[0][:1], [None, 1], [pairs[0][0] + 0.5, 1], [-5, 1], [float(pairs[0][0]), 5]]
+            pairs = [
+                [millis(ago(age)), None if age == 24 else chance.uniform(1e6, 9e6)] for age in hours
+            ]
+            pairs += [
+                pairs[0][:1], [None, 1], [pairs[0][0] + 0.5, 1], [-5, 1], [float(pairs[0][0]), 5]
+            ]
             chance.shuffle(pairs)
-            responses.append((coin, ago(fetched), 200, json.dumps({"prices": "x", "market_caps": pairs})))
+            responses.append(
+                (coin, ago(fetched), 200, json.dumps({"prices": "x", "market_caps": pairs}))
+            )
     return _with_failures(responses, "alder", chance)
 
 
@@ -126,7 +139,9 @@ def market_snapshots(chance: random.Random) -> list[tuple]:
             "symbol": coin[:3],
             "name": coin.title() + chance.choice(["", " (100%)", " Ñ_x"]),
             "image": f"{coin}.png",
-            "current_price": chance.choice([1234.5, 2.675, 1, 0.999999996, 1.5e-7, 0.5, 0, -1234.5, "7"]),
+            "current_price": chance.choice(
+                [1234.5, 2.675, 1, 0.999999996, 1.5e-7, 0.5, 0, -1234.5, "7"]
+            ),
             "market_cap": chance.choice([5e9, 5e9, 12345, 7.5, True]),
             "market_cap_rank": chance.choice([1, 2, 3, "4"]),
             "price_change_percentage_24h": chance.choice([1.005, -0.001, 0, -12.345, "n/a"]),
@@ -138,9 +153,13 @@ def market_snapshots(chance: random.Random) -> list[tuple]:
     coins = ["alder", "birch", "elm", "fir", "gum", "hazel", "Alder"]
     polls = []
     for _ in range(150):
-        records = [record(coin) for coin in chance.choices(coins, k=chance.choice([0, 4, 6, 9, 12]))]
+        records = [
+            record(coin) for coin in chance.choices(coins, k=chance.choice([0, 4, 6, 9, 12]))
+        ]
         body = json.dumps(records, ensure_ascii=chance.random() < 0.5)
-        polls.append((chance.choice([1] * 30 + [*range(2, 9)]), ago(chance.randrange(40)), 200, body))
+        polls.append(
+            (chance.choice([1] * 30 + [*range(2, 9)]), ago(chance.randrange(40)), 200, body)
+        )
     return _with_failures([*polls, (2, ago(-1), 200, "[ ]"), (9, ago(1), 503, "[]")], 1, chance)
 
 
@@ -163,21 +182,32 @@ def past_predictions(chance: random.Random) -> list[tuple]:
         for _ in range(count):
             name = chance.choice(["Alder"] * 5 + ["ALDER", "Cèdre 币", "", ' two\r\nlines, "\\" '])
             actual = 0.1 if name == "Cèdre 币" else chance.choice([*range(90, 110), 0, None])
-            predicted = chance.choice([actual] * 4 + [chance.uniform(80, 120)] * 9 + [None, NAN, -INF])
-            rows.append((len(rows), date(2025, 12, day), name, ago(chance.randrange(60)), actual, predicted))
+            predicted = chance.choice(
+                [actual] * 4 + [chance.uniform(80, 120)] * 9 + [None, NAN, -INF]
+            )
+            rows.append(
+                (len(rows), date(2025, 12, day), name, ago(chance.randrange(60)), actual, predicted)
+            )
     precise = ago(1) + timedelta(microseconds=1)
     return [*rows, (len(rows), date(2025, 12, 15), "Alder", precise, None, 1.0)]
 
 
 def signal_requests(chance: random.Random) -> list[tuple]:
     coins = ["alder", "ALDER", "aLdEr", None, None, "CÈDRE 币", "dormant", "zero", " alder", "", "-"]
-    rows = [(number, ago(chance.randrange(-8, 3300) / 2), chance.choice(coins)) for number in range(600)]
+    rows = [
+        (number, ago(chance.randrange(-8, 3300) / 2), chance.choice(coins)) for number in range(600)
+    ]
     return rows + rows[:40]
 
 
 def board_searches(chance: random.Random) -> list[tuple]:
     texts = [None, "", "  ", "ALD", "\tfir\N{NO-BREAK SPACE}", "%", "_", "(1", ".", "ñ", "n", "zzz"]
     return [
-        (number, chance.choice([1, 1, 2, 3, 9, 10]), ago(chance.randrange(-3, 45)), chance.choice(texts))
+        (
+            number,
+            chance.choice([1, 1, 2, 3, 9, 10]),
+            ago(chance.randrange(-3, 45)),
+            chance.choice(texts),
+        )
         for number in range(120)
     ]

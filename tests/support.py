@@ -81,7 +81,7 @@ def raw_row(row_id: int, crypto: str, hour: float, close, loaded: float = 0, **c
 
 
 def candle_frame(spark: SparkSession, closes: dict[str, list[float]]) -> DataFrame:
-    """Sound hourly candles from `START` on, with the given closes and volumes of 1, 2, 3 and so on."""
+    """Sound hourly candles from `START` on, with the given closes and volumes counting from 1."""
     rows = [
         (name, at(hour), 5.0, 9.0, 1.0, float(close), hour + 1.0, at(hour + 1), 1e3 * close)
         for name, series in closes.items()
@@ -130,7 +130,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _describe(actual.schema) == _describe(expected.schema)
     assert actual.num_rows == expected.num_rows
-    order = [(field.name, "ascending") for field in actual.schema if "double" not in str(field.type)]
+    order = [
+        (field.name, "ascending") for field in actual.schema if "double" not in str(field.type)
+    ]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         if not actual[name].equals(expected[name]):

@@ -1,7 +1,7 @@
 """The jobs as an operator runs them."""
 
 from tests.odd_market import NOW
-from tests.support import column
+from tests.support import assert_same_rows, column
 from wickline.cli import main
 from wickline.models.store import ModelStore
 from wickline.plans.layout import Lake
@@ -27,17 +27,27 @@ def test_from_landed_responses_to_answers(spark, odd_folder, tmp_path, capsys):
     for job in ("models", "score", "signals", "answer", "board"):
         assert run(job) == 0, job
     assert Layer(spark, lake.predictions).read().count() == exported
-    assert set(column(Layer(spark, lake.answers).read(), "status")) == {"ok", "no_data", "unsupported"}
+    statuses = column(Layer(spark, lake.answers).read(), "status")
+    assert set(statuses) == {"ok", "no_data", "unsupported"}
 
     capsys.readouterr()
     assert run("metrics", "--model-date", "2026-01-01", "--model-date", "2026-01-08") == 0
     assert run("history", "aLDER") == 0
     assert run("folders", lake.features) == 0
     shown = capsys.readouterr().out
-    assert spark.read.parquet(shown.splitlines()[-1]).count() == Layer(spark, lake.clean).read().count()
+    plain_parquet = spark.read.parquet(shown.splitlines()[-1])
+    assert plain_parquet.count() == Layer(spark, lake.clean).read().count()
     assert f"|{exported} " in shown and "not_evaluated" in shown and "|Alder" in shown
 
 
+def test_a_merged_lake_serves_the_jobs_downstream(spark, odd_folder, tmp_path):
+    run, lake = runner(spark, odd_folder, tmp_path), Lake.under(str(tmp_path))
+    assert run("merge", f"{odd_folder}/raw_candles.parquet") == 0
+    merged = Layer(spark, lake.features).read().drop("crypto_encoded")
+    assert run("features", "--features", str(tmp_path / "rebuilt")) == 0
+    assert_same_rows(merged, Layer(spark, str(tmp_path / "rebuilt")).read().drop("crypto_encoded"))
+
+
 def test_a_dirty_raw_folder_is_cleaned_but_not_published(spark, odd_folder, tmp_path):
     run, raw = runner(spark, odd_folder, tmp_path), ("--raw", f"{odd_folder}/raw_candles.parquet")
     assert run("clean") == 1

@@ -19,7 +19,22 @@ def check(spark, function, data_type, cases):
 
 def test_only_plain_decimal_text_is_a_number(spark):
     good = [("1.5", 1.5), (" \t+7\r\n", 7.0), ("-1.5E-2", -0.015), (".5", 0.5), ("5.", 5.0)]
-    bad = [None, "", " ", "-", ".", "1e", "1 2", "1,234.5", "12.5d", "1f", "0x1p3", "NaN", "inf", "1e999"]
+    bad = [
+        None,
+        "",
+        " ",
+        "-",
+        ".",
+        "1e",
+        "1 2",
+        "1,234.5",
+        "12.5d",
+        "1f",
+        "0x1p3",
+        "NaN",
+        "inf",
+        "1e999",
+    ]
     cases = good + [(value, None) for value in [*bad, "\x011", "1\N{NO-BREAK SPACE}", "١٢", "--1"]]
     check(spark, lambda value: numbers.finite(numbers.parse_decimal(value)), "string", cases)
 
@@ -89,7 +104,9 @@ def test_direction_and_confidence(spark):
 
 
 def test_risk_level(spark):
-    cases = [(2.0, "low"), (2.01, "medium"), (5.0, "medium"), (5.01, "high"), (NAN, "low"), (None, "low")]
+    cases = [
+        (2.0, "low"), (2.01, "medium"), (5.0, "medium"), (5.01, "high"), (NAN, "low"), (None, "low")
+    ]
     check(spark, signals.risk_level, "double", cases)
 
 
@@ -109,7 +126,9 @@ def test_search_is_literal_trimmed_and_blind_to_case(spark):
         return text.matches_query(text.search_query(typed), F.lit("Café (100%)"), F.lit(None))
 
     hits = [None, " ", "\N{IDEOGRAPHIC SPACE}CAFÉ\t", "(1", "0%"]
-    cases = [(typed, True) for typed in hits] + [(typed, False) for typed in ("cafe", "c_f", ".", "c%")]
+    cases = [(typed, True) for typed in hits] + [
+        (typed, False) for typed in ("cafe", "c_f", ".", "c%")
+    ]
     check(spark, found, "string", cases)
 
 
@@ -117,7 +136,10 @@ def test_search_is_literal_trimmed_and_blind_to_case(spark):
     ("texts", "well_formed"),
     [
         (["[]", ' {"a": [1, null]}\n', "null", "-1.5e3", '"text"', '{"a":1,"a":2}'], True),
-        (["", "[1,", "[1]]", "[] x", "[][]", "[1],[2]", '1,"a":2', "['a']", "[NaN]", "[01]"], False),
+        (
+            ["", "[1,", "[1]]", "[] x", "[][]", "[1],[2]", '1,"a":2', "['a']", "[NaN]", "[01]"],
+            False,
+        ),
         (["[1,]", "{a:1}", '["\n"]', '["\\x"]', "[1] // note", "[+1]", "[.5]", None], False),
     ],
 )

@@ -31,7 +31,9 @@ def test_the_last_version_wins_even_if_it_is_incomplete(spark):
 
 def test_features_of_a_short_series(spark):
     table = features.feature_table(candle_frame(spark, {"b": [10, 11, 13, 12, 12], "C": [1]}))
-    assert table.dtypes == [(field.name, field.dataType.simpleString()) for field in schemas.FEATURES]
+    assert table.dtypes == [
+        (field.name, field.dataType.simpleString()) for field in schemas.FEATURES
+    ]
     rows = records(table.where("crypto = 'b'"), "timestamp")
     expected = {
         "change_1h_pct": [None, 10, 18.181818, -7.692308, 0],
@@ -89,8 +91,12 @@ def smooth(prices):
 def test_smoothing_equals_the_plain_recursion(spark, request, large):
     if large:
         request.getfixturevalue("as_if_large")
-    series = {"Long": walk(13_000), "Peg": [1, 3, 2, *[2] * 9000], "Rising": [-2, 0, 5], "Single": [7]}
-    rows = records(indicators.smoothed_indicators(candle_frame(spark, series)), "crypto", "timestamp")
+    series = {
+        "Long": walk(13_000), "Peg": [1, 3, 2, *[2] * 9000], "Rising": [-2, 0, 5], "Single": [7]
+    }
+    rows = records(
+        indicators.smoothed_indicators(candle_frame(spark, series)), "crypto", "timestamp"
+    )
     got = [row[name] for row in rows for name in ("ema_24", "ema_168", "smoothed_rsi_14")]
     expected = [value for prices in series.values() for row in smooth(prices) for value in row]
     assert got == pytest.approx(expected, rel=1e-10)
@@ -106,7 +112,9 @@ def test_the_grid_takes_the_latest_observation_even_if_it_is_null(spark):
 
 def test_unusable_model_inputs_become_zero(spark):
     rows = [("ALDER", at(0), float("inf"), 4.0), ("Unknown", at(0), None, float("nan"))]
-    partial = frame(spark, rows, "crypto string, timestamp timestamp, market_cap double, rsi_14 double")
+    partial = frame(
+        spark, rows, "crypto string, timestamp timestamp, market_cap double, rsi_14 double"
+    )
     assets = frame(spark, [{"crypto": "Alder", "frozen_code": 7}], schemas.ASSETS)
     safe = records(features.serving_inputs(partial, assets), "crypto")
     assert [[row[name] for name in schemas.MODEL_INPUTS] for row in safe] == [

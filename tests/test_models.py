@@ -64,7 +64,9 @@ def metrics_of(row):
 
 
 def test_default_settings():
-    assert STANDARD == Boosting(trees=100, depth=5, rate=0.1, row_share=0.8, feature_share=0.8, seed=42)
+    assert STANDARD == Boosting(
+        trees=100, depth=5, rate=0.1, row_share=0.8, feature_share=0.8, seed=42
+    )
     assert CAUTIOUS == replace(STANDARD, trees=500, depth=4, rate=0.05)
 
 
@@ -78,7 +80,12 @@ def test_folds_put_the_remainder_in_front():
 
 @pytest.mark.parametrize(
     ("errors", "point"),
-    [([5, 4, 4, 4, 1], (1, 3)), ([5, 6, 4, 6, 3], (4, 4)), ([1, 2], (0, 1)), ([1, 2, 2, 0], (0, 2))],
+    [
+        ([5, 4, 4, 4, 1], (1, 3)),
+        ([5, 6, 4, 6, 3], (4, 4)),
+        ([1, 2], (0, 1)),
+        ([1, 2, 2, 0], (0, 2)),
+    ],
 )
 def test_stopping_point(errors, point):
     assert validation.stopping_point(errors, patience=2) == point
@@ -87,7 +94,9 @@ def test_stopping_point(errors, point):
 def test_a_saved_model_equals_a_fit_on_the_same_rows_in_another_order(rows, saved):
     again = fit(rows.rows.repartition(7), rows.size, SMALL)
     assert saved.model.settings == SMALL and saved.model.inputs == list(MODEL_INPUTS)
-    first, second = (records(m.predictions(rows.rows), "timestamp", "crypto") for m in (saved.model, again))
+    first, second = (
+        records(m.predictions(rows.rows), "timestamp", "crypto") for m in (saved.model, again)
+    )
     assert first == second
 
 
@@ -99,9 +108,13 @@ def test_no_fold_is_influenced_by_its_own_or_later_prices(rows):
         validation.walk_forward_predictions(TrainingSet(table, rows.size), SMALL)
         for table in (rows.rows, altered)
     )
-    early = [column(p.where("fold <= 3"), "predicted", "timestamp", "crypto") for p in (honest, tampered)]
+    early = [
+        column(p.where("fold <= 3"), "predicted", "timestamp", "crypto") for p in (honest, tampered)
+    ]
     assert early[0] == early[1]
-    assert column(honest.where("fold = 5"), "predicted") != column(tampered.where("fold = 5"), "predicted")
+    assert column(honest.where("fold = 5"), "predicted") != column(
+        tampered.where("fold = 5"), "predicted"
+    )
 
 
 def test_training_reports_what_its_models_score(spark, tmp_path, lake, rows):
@@ -120,10 +133,13 @@ def test_training_reports_what_its_models_score(spark, tmp_path, lake, rows):
 
 def test_held_out_prices_are_learnt(spark):
     levels = {"A": 10, "B": 200, "C": 3000}
-    series = {name: [level * (2 + math.sin(n / 9)) for n in range(500)] for name, level in levels.items()}
+    series = {
+        name: [level * (2 + math.sin(n / 9)) for n in range(500)] for name, level in levels.items()
+    }
     data = training_set(feature_table(candle_frame(spark, series)))
     (model,) = validation.fit_splits(data, [data.holdout], replace(STANDARD, trees=4))
-    assert plain_metrics(records(model.predictions(data.holdout.test(data.rows)))).expected[2] > 0.98
+    *_, r2 = plain_metrics(records(model.predictions(data.holdout.test(data.rows)))).expected
+    assert r2 > 0.98
 
     ranking = records(model.importances(spark), "importance_rank")
     shares = [row["importance"] for row in ranking]
@@ -148,7 +164,9 @@ def test_early_stopping_agrees_with_fits_of_each_size(rows):
 
 def test_retraining_keeps_the_mean_best_size(spark, tmp_path, lake):
     settings = replace(CAUTIOUS, trees=6, depth=2)
-    report = training.retrain_calibrated_model(spark, lake.features, str(tmp_path), TODAY, settings, 2)
+    report = training.retrain_calibrated_model(
+        spark, lake.features, str(tmp_path), TODAY, settings, 2
+    )
     final, *folds = records(report, "split")
     assert all(fold["trees"] == fold["best_iteration"] + 1 for fold in folds)
     assert final["trees"] == max(sum(fold["best_iteration"] for fold in folds) // 5, 1)
@@ -222,7 +240,8 @@ def test_forecasts_know_no_price_of_their_period(features):
     in_period = F.col("timestamp") >= honest[0]["timestamp"]
     altered = features.withColumn("price_usd", F.when(in_period, 1e6).otherwise(F.col("price_usd")))
     tampered = forecasting.forecast_holdout(altered, settings=SMALL)
-    assert column(tampered, "predicted", "timestamp", "crypto") == [row["predicted"] for row in honest]
+    forecasts = [row["predicted"] for row in honest]
+    assert column(tampered, "predicted", "timestamp", "crypto") == forecasts
 
     prices = {(row["crypto"], row["timestamp"]): row["price_usd"] for row in records(features)}
     assert all((row["target_time"] - row["timestamp"]).days == 1 for row in honest)
@@ -235,14 +254,19 @@ def test_per_asset_models_equal_ridge_regressions_done_by_hand(features, rows, a
     assert {row["crypto"] for row in results} == set(table.crypto)
     for row in results:
         own = table[table.crypto == row["crypto"]]
-        x, y, cut = own[list(MODEL_INPUTS)].to_numpy(float), own.price_usd.to_numpy(), len(own) * 4 // 5
+        x, y = own[list(MODEL_INPUTS)].to_numpy(float), own.price_usd.to_numpy()
+        cut = len(own) * 4 // 5
         x = x[:, np.ptp(x[:cut], axis=0) > 0]
         x = (x - x[:cut].mean(axis=0)) / x[:cut].std(axis=0)
         y = y - (y[:cut].mean() if np.ptp(y[:cut]) else y[0])
         penalty = per_asset.RIDGE * cut * np.eye(x.shape[1])
         residual = y - x @ np.linalg.solve(x[:cut].T @ x[:cut] + penalty, x[:cut].T @ y[:cut])
-        errors = [math.sqrt(np.mean(e**2)) for e in (y[:cut], y[cut:], residual[:cut], residual[cut:])]
-        assert list(row.values())[1:] == pytest.approx([cut, len(own) - cut, *errors], rel=1e-6, abs=0)
+        errors = [
+            math.sqrt(np.mean(e**2)) for e in (y[:cut], y[cut:], residual[:cut], residual[cut:])
+        ]
+        assert list(row.values())[1:] == pytest.approx(
+            [cut, len(own) - cut, *errors], rel=1e-6, abs=0
+        )
 
 
 def test_a_rerun_replaces_only_its_own_version(spark, tmp_path, lake):
@@ -262,7 +286,9 @@ def test_the_store_outlives_a_stopped_save_and_reports_damage(spark, tmp_path, f
 
     store.save(saved.model, TODAY, features, 1)
     with pytest.raises(Exception, match="stopped"):
-        store.save(saved.model, date(2026, 2, 2), features.where(F.raise_error("stopped").isNull()), 1)
+        store.save(
+            saved.model, date(2026, 2, 2), features.where(F.raise_error("stopped").isNull()), 1
+        )
     assert store.load().model_date == TODAY
 
     (folder,) = store.log.latest()["folders"]
@@ -280,8 +306,12 @@ def test_signals_and_answers(spark, odd_folder, odd_rows, lake, features, saved)
     assets = common.table(spark, odd_folder, "assets")
     published = serving.publish_signals(assets, lake.features, lake.models, lake.signals)
     signals = {row["crypto"]: row for row in records(published)}
-    newest = {row["coin"]: row for row in run_sql(statement("latest_per_asset"), odd_folder).to_pylist()}
-    scores = {(r["crypto"], r["timestamp"]): r["predicted"] for r in records(saved.model.score(features))}
+    newest = {
+        row["coin"]: row for row in run_sql(statement("latest_per_asset"), odd_folder).to_pylist()
+    }
+    scores = {
+        (r["crypto"], r["timestamp"]): r["predicted"] for r in records(saved.model.score(features))
+    }
     trend = run_sql(statement("normalized_trend"), odd_folder).sort_by("point").to_pylist()
 
     assert sorted(signals) == column(assets, "crypto")
@@ -312,7 +342,8 @@ def test_signals_and_answers(spark, odd_folder, odd_rows, lake, features, saved)
     for answer in records(answer_requests(requests, published)):
         signal, status = by_coin.get(asked.pop(answer.pop("request_id")), {}), answer.pop("status")
         assert answer == {name: signal.get(name) for name in answer}
-        assert status == {None: "unsupported", "no_data": "no_data"}.get(signal.get("prediction"), "ok")
+        refusals = {None: "unsupported", "no_data": "no_data"}
+        assert status == refusals.get(signal.get("prediction"), "ok")
     assert not asked
 
 
@@ -322,5 +353,7 @@ def test_streamed_signals_equal_batch_scores(spark, tmp_path, odd_rows, features
         odd_rows["raw_candles"],
         tmp_path / "landing",
     )
-    assert_same_rows(streamed, live_signals(saved.score(keep_last(features, ["crypto"], ["timestamp"]))))
+    assert_same_rows(
+        streamed, live_signals(saved.score(keep_last(features, ["crypto"], ["timestamp"])))
+    )
     assert streamed.where("crypto = 'Zero'").first()[2:] == (0, 0, 0, "no_data", "unknown")

@@ -82,7 +82,9 @@ def test_a_value_is_carried_across_slices_without_one(spark, as_if_large):
 
 def test_asof_join_with_most_events_at_one_instant(spark, as_if_large):
     chance = random.Random(3)
-    events = [(chance.choice("aaab?"), chance.choice([20, chance.randrange(60)]), n) for n in range(600)]
+    events = [
+        (chance.choice("aaab?"), chance.choice([20, chance.randrange(60)]), n) for n in range(600)
+    ]
     history = [(chance.choice("ab"), chance.randrange(5, 50), n) for n in range(80)]
     joined = asof_join(
         frame(spark, events, "key string, asked int, event int"),
@@ -99,7 +101,10 @@ def test_asof_join_with_most_events_at_one_instant(spark, as_if_large):
 
 
 def test_rows_are_numbered_by_code_point_across_partitions(spark, as_if_large):
-    names = [first + str(n) for first in ("a", "Z", "é", "\N{FULLWIDTH TILDE}", "😀", "") for n in range(40)]
+    names = [
+        first + str(n)
+        for first in ("a", "Z", "é", "\N{FULLWIDTH TILDE}", "😀", "") for n in range(40)
+    ]
     numbered, total = number_rows(frame(spark, zip(names), "name string"), ["name"], "number")
     assert total == len(names)
     assert dict(numbered.collect()) == {name: number for number, name in enumerate(sorted(names))}

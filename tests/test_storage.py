@@ -128,8 +128,12 @@ def test_a_folder_without_parquet_files_is_an_error(spark, tmp_path):
 
 def test_csv_exports_lose_nothing(spark, tmp_path):
     names = ["", " ", " pad ", "a,b", '"', '""', 'x"y', "\\", '\\"', "#c", "null", "é币😀", "\t"]
-    names += ["one\ntwo", "one\r\ntwo", "one\rtwo", "\n", "end\r", "\\N", "\N{BYTE ORDER MARK}x", "a\0b"]
-    rows = [(n, date(2025, 1, 2), name, at(1e-6), 0.1 + 0.2, 5e-324) for n, name in enumerate(names)]
+    names += [
+        "one\ntwo", "one\r\ntwo", "one\rtwo", "\n", "end\r", "\\N", "\N{BYTE ORDER MARK}x", "a\0b"
+    ]
+    rows = [
+        (n, date(2025, 1, 2), name, at(1e-6), 0.1 + 0.2, 5e-324) for n, name in enumerate(names)
+    ]
     predictions = frame(spark, rows, schemas.PAST_PREDICTIONS)
     read_back = export_past_predictions(predictions, str(tmp_path)).read()
     as_stored = read_back.withColumnRenamed("timestamp", "open_time").select(*predictions.columns)
@@ -147,7 +151,9 @@ def test_a_missing_export_is_reported_as_not_evaluated(spark, tmp_path):
     ]
     for day in (old, new):
         rows = [(1, day, "A", at(0), 4.0, 1.0), (2, day, "A", at(1), None, 1.0)]
-        exports = export_past_predictions(frame(spark, rows, schemas.PAST_PREDICTIONS), str(tmp_path))
+        exports = export_past_predictions(
+            frame(spark, rows, schemas.PAST_PREDICTIONS), str(tmp_path)
+        )
     assert sorted(metrics_of_exports(exports, [old, new]).collect()) == [
         (old, "not_evaluated", None, None, None),
         (new, "ok", 2, 3.0, 3.0),
@@ -163,7 +169,9 @@ def test_the_lake_serves_single_assets_from_their_own_folder(spark, tmp_path):
     assert_same_rows(lake.read().drop("asset_key"), candles)
     assert column(lake.read_asset("币"), "close_price") == [5]
 
-    own_files = set(column(lake.read_asset("A/B").select(F.input_file_name().alias("file")), "file"))
+    own_files = set(
+        column(lake.read_asset("A/B").select(F.input_file_name().alias("file")), "file")
+    )
     assert len({Path(file).parent for file in own_files}) == 1
     assert column(lake.read_asset("A/B"), "close_price") == [1, 2, 3]
 

@@ -43,11 +43,17 @@ def run_with_a_crash(make_job, rows, landing):
     return make_job().catch_up(str(landing), files_per_batch=1)
 
 
-@pytest.mark.parametrize(("job", "needs_assets", "name"), JOBS, ids=[job.__name__ for job, *_ in JOBS])
-def test_out_of_order_batches_with_a_replay(spark, tmp_path, odd_rows, odd_folder, job, needs_assets, name):
+@pytest.mark.parametrize(
+    ("job", "needs_assets", "name"), JOBS, ids=[job.__name__ for job, *_ in JOBS]
+)
+def test_out_of_order_batches_with_a_replay(
+    spark, tmp_path, odd_rows, odd_folder, job, needs_assets, name
+):
     assets = [Tables(spark, odd_folder).read("assets")] if needs_assets else []
     table = run_with_a_crash(
-        lambda: job(spark, str(tmp_path / "job"), *assets), odd_rows[job.source], tmp_path / "landing"
+        lambda: job(spark, str(tmp_path / "job"), *assets),
+        odd_rows[job.source],
+        tmp_path / "landing",
     )
     assert_same_rows(table, run_sql(statement(name), odd_folder))
 

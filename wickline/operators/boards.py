@@ -91,7 +91,8 @@ def rank_changes(polls: DataFrame) -> DataFrame:
         return rows.withColumn("before", F.lag("after").over(series.window))
 
     listings = polls.select("feed_id", *POLL_ORDER, F.col("quotes.coin_id").alias("after"))
-    changed = over_series(listings, "feed_id", POLL_ORDER, 1, with_previous).where("before != after")
+    paired = over_series(listings, "feed_id", POLL_ORDER, 1, with_previous)
+    changed = paired.where(F.col("before") != F.col("after"))
     both_lists = F.posexplode(F.concat("before", "after")).alias("offset", "coin_id")
     entries = changed.select("feed_id", *POLL_ORDER, F.size("before").alias("old_size"), both_lists)
 
@@ -145,7 +146,8 @@ def daily_top_market_cap(candles: DataFrame, size: int = BOARD_SIZE) -> DataFram
         closing, ["candle_date"], [F.desc("market_cap"), "crypto"], size, "market_cap_rank"
     )
     # An asset is down to at most one row per day by now.
-    day_before = Window.partitionBy("crypto").orderBy(F.unix_date("candle_date")).rangeBetween(-1, -1)
+    days = Window.partitionBy("crypto").orderBy(F.unix_date("candle_date"))
+    day_before = days.rangeBetween(-1, -1)
     return ranked.select(
         "candle_date",
         "market_cap_rank",

@@ -40,7 +40,7 @@ def feature_table(candles: DataFrame) -> DataFrame:
 
 
 def frozen_feature_table(candles: DataFrame, assets: DataFrame) -> DataFrame:
-    """All features, with the registry's codes, so that a new asset changes no other asset's rows."""
+    """All features, with the registry's codes, so that a new asset changes no other's rows."""
     return with_frozen_codes(indicator_table(candles), assets).select(*schemas.FEATURES.names)
 
 

@@ -52,7 +52,9 @@ def with_moves(
 def with_mean_moves(rows: DataFrame, series: Series) -> DataFrame:
     """Add the plain means of the latest gains and losses."""
     recent = series.last(RSI_SPAN)
-    return rows.withColumns({MEAN_GAIN: F.avg("gain").over(recent), MEAN_LOSS: F.avg("loss").over(recent)})
+    return rows.withColumns(
+        {MEAN_GAIN: F.avg("gain").over(recent), MEAN_LOSS: F.avg("loss").over(recent)}
+    )
 
 
 def relative_strength(mean_gain: Column, mean_loss: Column) -> Column:
@@ -75,7 +77,8 @@ def with_core_indicators(
         .withColumn("rsi", relative_strength(F.col(MEAN_GAIN), F.col(MEAN_LOSS)))
         .drop("gain", "loss", MEAN_GAIN, MEAN_LOSS)
     )
-    return with_rolling(rated, "volatility", pooled_deviation, price, series, MONTH).drop(ROW_NUMBER)
+    spread = with_rolling(rated, "volatility", pooled_deviation, price, series, MONTH)
+    return spread.drop(ROW_NUMBER)
 
 
 def trade_indicators(trades: DataFrame) -> DataFrame:
@@ -114,7 +117,8 @@ def moving_averages(candles: DataFrame, spans: Sequence[int] = (DAY, WEEK, MONTH
     def compute(rows: DataFrame, series: Series) -> DataFrame:
         # Up to a day, re-adding a sliding frame is cheaper than the extra sorts that avoid it.
         short = {f"sma_{n}": F.avg("price_usd").over(series.last(n)) for n in spans if n <= DAY}
-        rows = with_mean_moves(with_moves(rows, series, "price_usd", **short, **series.numbering), series)
+        rows = with_moves(rows, series, "price_usd", **short, **series.numbering)
+        rows = with_mean_moves(rows, series)
         for span in spans:
             if span > DAY:
                 rows = with_rolling(rows, f"sma_{span}", pooled_mean, "price_usd", series, span)
@@ -133,7 +137,8 @@ def smoothed_indicators(candles: DataFrame, spans: Sequence[int] = (DAY, WEEK))
     """
     long = long_series(candles, "crypto")
     placed = with_position(price_series(candles), "crypto", ["timestamp"], long)
-    moved = over_series(placed, "crypto", ["timestamp"], 1, partial(with_moves, price="price_usd"), long)
+    add_moves = partial(with_moves, price="price_usd")
+    moved = over_series(placed, "crypto", ["timestamp"], 1, add_moves, long)
     price = F.col("price_usd")
     shares = {f"ema_{span}": 2 / (span + 1) for span in spans}
     steps = moved.withColumns(

@@ -27,7 +27,7 @@ def absolute_error() -> Column:
 def error_metrics() -> list[Column]:
     """The aggregates `mae` and `rmse`."""
     error = absolute_error()
-    # The root mean square is never below the mean, but for equal errors it can come out a bit short.
+    # The root mean square is never below the mean, but for equal errors it can fall a bit short.
     rmse = F.greatest(F.sqrt(F.avg(error * error)), F.avg(error))
     return [F.avg(error).alias("mae"), rmse.alias("rmse")]
 
@@ -147,8 +147,10 @@ def direction_hit_rate(predictions: DataFrame) -> DataFrame:
 
 
 def daily_error_trend(predictions: DataFrame) -> DataFrame:
-    """Each version's error by candle date, with the day's worst miss (the first written on a tie)."""
-    severity = F.struct(absolute_error().alias("error"), F.bitwise_not("prediction_id").alias("age"))
+    """Each version's error by candle date, with the day's worst miss (on a tie, the oldest row)."""
+    severity = F.struct(
+        absolute_error().alias("error"), F.bitwise_not("prediction_id").alias("age")
+    )
     worst = F.max_by(F.struct("crypto", "open_time"), severity)
     return (
         measurable(predictions)
@@ -184,5 +186,6 @@ def persistence_baseline(features: DataFrame) -> DataFrame:
         price = F.col("price_usd")
         return rows.withColumns({"actual": price, "predicted": F.lag(price).over(series.window)})
 
-    training = training_set(pin(over_series(features, "crypto", ["timestamp"], 1, repeat_last_price)))
+    scored = over_series(features, "crypto", ["timestamp"], 1, repeat_last_price)
+    training = training_set(pin(scored))
     return metrics_by_asset(training.holdout.test(training.rows))

@@ -115,7 +115,8 @@ def schema_profile(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     def describe(position: int, field: StructField) -> Column:
         is_text = field.dataType == schemas.TEXT
-        numbers = F.count_if(is_finite(parse_decimal(F.col(field.name)))) if is_text else F.lit(None)
+        is_number = is_finite(parse_decimal(F.col(field.name)))
+        numbers = F.count_if(is_number) if is_text else F.lit(None)
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(position).alias("position"),
@@ -197,7 +198,8 @@ def refetch_requests(gaps: DataFrame, assets: DataFrame, page_hours: int = PAGE_
     Time is cut into fixed pages. Gaps within one page share a request and a longer gap takes
     several, so no request depends on the answer to another and all can be sent at once.
     """
-    first, last, page = hour_number(F.col("gap_start")), hour_number(F.col("gap_end")), F.col("page")
+    first, last = hour_number(F.col("gap_start")), hour_number(F.col("gap_end"))
+    page = F.col("page")
     start, end = F.greatest(first, page * page_hours), F.least(last, (page + 1) * page_hours - 1)
     pages = F.sequence(F.floor(first / page_hours), F.floor(last / page_hours))
     return (

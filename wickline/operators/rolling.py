@@ -28,8 +28,12 @@ def with_moments(rows: DataFrame, name: str, value: Column, frame: WindowSpec) -
     count, mean, variance, greatest = map(F.col, parts)
     # The average of equal values can be off in its last digit; any one of them is exact.
     exact_mean = F.when(variance == 0, greatest).otherwise(mean)
-    summary = F.struct(count.alias("count"), exact_mean.alias("mean"), (count * variance).alias("squares"))
-    measured = rows.withColumns({part: aggregate(value).over(frame) for part, aggregate in parts.items()})
+    summary = F.struct(
+        count.alias("count"), exact_mean.alias("mean"), (count * variance).alias("squares")
+    )
+    measured = rows.withColumns(
+        {part: aggregate(value).over(frame) for part, aggregate in parts.items()}
+    )
     return measured.withColumn(name, summary).drop(*parts)
 
 
@@ -67,8 +71,11 @@ def with_rolling(
     # The same order as the series' own, but spelt so that the sort before it is reused.
     in_order = Series(series.keys, (_BLOCK, _OFFSET)).window
     older = F.when(F.col(_OFFSET) < span - 1, F.lag("_tail", span - 1).over(in_order))
-    pooled = parts.withColumn("_tail", older).withColumn(name, statistic(F.col("_head"), F.col("_tail")))
-    return pooled.drop(_BLOCK, _OFFSET, "_head", "_tail")
+    return (
+        parts.withColumn("_tail", older)
+        .withColumn(name, statistic(F.col("_head"), F.col("_tail")))
+        .drop(_BLOCK, _OFFSET, "_head", "_tail")
+    )
 
 
 def with_recurrences(

@@ -56,7 +56,8 @@ def latest_per_coin(features: DataFrame) -> DataFrame:
 
 def normalized_trend(prices: DataFrame, assets: DataFrame) -> DataFrame:
     """The trend chart of every registered asset, one row per point, from its latest prices."""
-    recent = _recent_rows(prices, TREND_POINTS).groupBy("coin").agg(_prices_in_order().alias("last"))
+    by_coin = _recent_rows(prices, TREND_POINTS).groupBy("coin")
+    recent = by_coin.agg(_prices_in_order().alias("last"))
     known = assets.select("crypto").join(recent, coin_key("crypto") == F.col("coin"), "left")
     points = F.posexplode(trend_line(F.col("last"))).alias("point", "trend_value")
     return known.select("crypto", points).withColumn("point", F.col("point") + 1)

@@ -152,4 +152,5 @@ def target_summary(features: DataFrame) -> DataFrame:
         F.max("max_price").alias("max_price"),
     ]
     summary = with_total(per_asset, totals).fillna(0, ["kept_rows", "dropped_rows"])
-    return summary.withColumn("mean_price", F.try_divide("price_sum", "kept_rows")).drop("price_sum")
+    mean_price = F.try_divide("price_sum", "kept_rows")
+    return summary.withColumn("mean_price", mean_price).drop("price_sum")

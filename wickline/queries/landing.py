@@ -23,7 +23,8 @@ def candle_history_scan(spark: SparkSession, folder: str, as_of: datetime = AS_O
 
 def decode_cap_series(spark: SparkSession, folder: str) -> DataFrame:
     """One market-cap observation per coin and time; the last fetched wins."""
-    return alignment.cap_series(responses.decode_cap_responses(table(spark, folder, "cap_responses")))
+    sent = responses.decode_cap_responses(table(spark, folder, "cap_responses"))
+    return alignment.cap_series(sent)
 
 
 def decode_market_snapshots(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,9 @@ def daily_refresh(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
     """The features that the daily job publishes from landed responses; none if a check fails."""
     lake = scratch_lake(spark)
     verdict = refresh.daily_refresh(Tables(spark, folder), lake, as_of)
-    return Layer(spark, lake.features).read() if verdict.passed else no_rows(spark, schemas.FEATURES)
+    if not verdict.passed:
+        return no_rows(spark, schemas.FEATURES)
+    return Layer(spark, lake.features).read()
 
 
 def quarantine_bad_candles(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +80,9 @@ def expire_old_candles(spark: SparkSession, folder: str, as_of: datetime = AS_OF
     return cleaning.expire_old_candles(spark, lake.clean, as_of)
 
 
-def upsert_clean_layer(spark: SparkSession, folder: str, cut: datetime = NEW_LOAD_FROM) -> DataFrame:
+def upsert_clean_layer(
+    spark: SparkSession, folder: str, cut: datetime = NEW_LOAD_FROM
+) -> DataFrame:
     """What merging the new load does to each candle of the layer stored from earlier loads."""
     earlier, load = _split_loads(spark, folder, cut)
     candles = LiveCandles(spark, scratch_lake(spark).clean)

@@ -1,4 +1,4 @@
-"""Queries that prepare model input, and those that fit and judge models."""
+"""Queries that prepare model input, and those that fit and evaluate models."""
 
 from datetime import date, datetime
 
@@ -55,7 +55,9 @@ def target_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def serving_inputs(spark: SparkSession, folder: str) -> DataFrame:
     """Every feature row made safe to score."""
-    return feature_operators.serving_inputs(indicators(spark, folder), table(spark, folder, "assets"))
+    return feature_operators.serving_inputs(
+        indicators(spark, folder), table(spark, folder, "assets")
+    )
 
 
 def persistence_baseline(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +101,9 @@ def score_history(spark: SparkSession, folder: str, settings: Boosting = STANDAR
 
 
 @empty_if_untrainable(IMPORTANCE_SCHEMA)
-def feature_importance(spark: SparkSession, folder: str, settings: Boosting = STANDARD) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, folder: str, settings: Boosting = STANDARD
+) -> DataFrame:
     """The inputs, ranked by how much a model fitted on all rows relies on them."""
     rows = pin(splits.usable_rows(features(spark, folder)))
     return fit(rows, rows.count(), settings).importances(spark)
@@ -127,10 +131,14 @@ def next_day_forecast(spark: SparkSession, folder: str, settings: Boosting = STA
     return forecasting.forecast_holdout(pin(features(spark, folder)), settings=settings)
 
 
-def model_version_store(spark: SparkSession, folder: str, settings: Boosting = STANDARD) -> DataFrame:
+def model_version_store(
+    spark: SparkSession, folder: str, settings: Boosting = STANDARD
+) -> DataFrame:
     """The versions in a new model store after `WEEKLY_RUNS`, and whether each is usable."""
     lake = lake_with_features(spark, folder)
-    return backfill.backfill_model_versions(spark, lake.features, lake.models, WEEKLY_RUNS, settings)
+    return backfill.backfill_model_versions(
+        spark, lake.features, lake.models, WEEKLY_RUNS, settings
+    )
 
 
 @empty_if_untrainable(_WEEKLY_EXPORT_SCHEMA)

@@ -1,6 +1,9 @@
 -- uses: feature_table
 WITH weeks AS (
-    SELECT crypto, arg_max(f, "timestamp") AS newest, list(price_usd ORDER BY "timestamp") AS sparkline
+    SELECT
+        crypto,
+        arg_max(f, "timestamp") AS newest,
+        list(price_usd ORDER BY "timestamp") AS sparkline
     FROM feature_table f
     WHERE "timestamp" > '2025-12-25 00:00:00+00' AND "timestamp" <= '2026-01-01 00:00:00+00'
     GROUP BY crypto

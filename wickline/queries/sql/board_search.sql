@@ -7,7 +7,8 @@ WITH seen AS (
         )) AS wanted
     FROM board_searches JOIN usable_snapshots USING (feed_id)
     WHERE fetched_at <= searched_at
-    QUALIFY row_number() OVER (PARTITION BY search_id ORDER BY fetched_at DESC, snapshot_id DESC) = 1
+    QUALIFY
+        row_number() OVER (PARTITION BY search_id ORDER BY fetched_at DESC, snapshot_id DESC) = 1
 )
 SELECT search_id, "position", snapshot_id, coin_id, name, symbol
 FROM seen JOIN decode_market_snapshots USING (snapshot_id)

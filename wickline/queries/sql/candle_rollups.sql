@@ -1,6 +1,7 @@
 -- uses: clean_candles
 WITH placed AS (
-    SELECT *, '4h' AS bar_size, time_bucket(INTERVAL 4 HOUR, open_time) AS bar_start FROM clean_candles
+    SELECT *, '4h' AS bar_size, time_bucket(INTERVAL 4 HOUR, open_time) AS bar_start
+    FROM clean_candles
     UNION ALL
     SELECT *, '1d', date_trunc('day', open_time) FROM clean_candles
     UNION ALL

@@ -24,6 +24,7 @@ SELECT
     candle_rows - count(open_time) AS clipped_rows,
     count(open_time) - count(market_cap) AS kept_without_cap
 FROM ranges r
-LEFT JOIN candle_history_scan ON symbol = exchange_symbol AND open_time BETWEEN range_start AND range_end
+LEFT JOIN candle_history_scan
+    ON symbol = exchange_symbol AND open_time BETWEEN range_start AND range_end
 LEFT JOIN hourly_cap_grid g ON g.aggregator_id = r.aggregator_id AND grid_time = open_time
 GROUP BY crypto, candle_rows, grid_rows, range_start, range_end

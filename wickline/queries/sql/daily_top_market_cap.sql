@@ -8,7 +8,7 @@ WITH closing AS (
 ranked AS (
     SELECT
         candle_date,
-        CAST(row_number() OVER (PARTITION BY candle_date ORDER BY market_cap DESC, crypto) AS INTEGER)
+        (row_number() OVER (PARTITION BY candle_date ORDER BY market_cap DESC, crypto))::INTEGER
             AS market_cap_rank,
         crypto, market_cap, price_usd
     FROM closing

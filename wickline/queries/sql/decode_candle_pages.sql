@@ -4,7 +4,8 @@ WITH usable AS MATERIALIZED (
     WHERE page_id NOT IN (SELECT source_id FROM rejected_responses WHERE source = 'candle_pages')
 ),
 sent AS (
-    SELECT page_id, symbol, fetched_at, unnest(list) AS candle, generate_subscripts(list, 1) AS place
+    SELECT
+        page_id, symbol, fetched_at, unnest(list) AS candle, generate_subscripts(list, 1) AS place
     FROM (SELECT *, json_extract(body, '$[*]') AS list FROM usable)
 )
 SELECT

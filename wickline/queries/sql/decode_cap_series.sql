@@ -1,7 +1,7 @@
 -- uses: rejected_responses
 WITH usable AS MATERIALIZED (
     SELECT * FROM cap_responses
-    WHERE response_id NOT IN (SELECT source_id FROM rejected_responses WHERE source = 'cap_responses')
+    ANTI JOIN rejected_responses ON source = 'cap_responses' AND source_id = response_id
 ),
 sent AS (
     SELECT

@@ -5,7 +5,8 @@ WITH covered AS (
     GROUP BY aggregator_id
 )
 SELECT
-    crypto, open_time, open_price, high_price, low_price, close_price, volume, close_time, market_cap
+    crypto, open_time, open_price, high_price, low_price, close_price, volume, close_time,
+    market_cap
 FROM assets a
 JOIN candle_history_scan ON symbol = exchange_symbol
 JOIN covered c ON c.aggregator_id = a.aggregator_id

@@ -1,6 +1,7 @@
 -- uses: clean_candles
 WITH recent AS (
-    SELECT lower(crypto) AS coin, list(close_price ORDER BY open_time DESC, crypto DESC)[:7] AS prices
+    SELECT
+        lower(crypto) AS coin, list(close_price ORDER BY open_time DESC, crypto DESC)[:7] AS prices
     FROM clean_candles
     GROUP BY coin
 ),

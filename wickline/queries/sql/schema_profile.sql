@@ -16,11 +16,11 @@ WITH described AS (
             count(r.close_time), count(*) FILTER (NOT isnan(r.market_cap)), count(r.loaded_at)
         ]) AS non_null_count,
         unnest([
-            NULL, count(*) FILTER (isfinite(TRY_CAST(r.crypto AS DOUBLE))), NULL, count(t.open_price),
-            count(t.high_price), count(t.low_price), count(t.close_price), count(t.volume),
-            NULL, NULL, NULL
+            NULL, count(*) FILTER (isfinite(TRY_CAST(r.crypto AS DOUBLE))), NULL,
+            count(t.open_price), count(t.high_price), count(t.low_price), count(t.close_price),
+            count(t.volume), NULL, NULL, NULL
         ]) AS numeric_count
     FROM raw_candles r JOIN typed_candles t USING (row_id)
 )
-SELECT column_name, "position", data_type, non_null_count, data_type = 'string' AS is_text, numeric_count
+SELECT * EXCLUDE (numeric_count), data_type = 'string' AS is_text, numeric_count
 FROM described

@@ -1,6 +1,7 @@
 -- uses: feature_table
 WITH numbered AS (
-    SELECT *, row_number() OVER (ORDER BY "timestamp", crypto) - 1 AS row_index, count(*) OVER () AS n
+    SELECT
+        *, row_number() OVER (ORDER BY "timestamp", crypto) - 1 AS row_index, count(*) OVER () AS n
     FROM feature_table
     WHERE COLUMNS(*) IS NOT NULL
 )

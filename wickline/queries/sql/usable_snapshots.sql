@@ -1,3 +1,3 @@
 -- uses: rejected_responses
 SELECT * FROM market_snapshots
-WHERE snapshot_id NOT IN (SELECT source_id FROM rejected_responses WHERE source = 'market_snapshots')
+ANTI JOIN rejected_responses ON source = 'market_snapshots' AND source_id = snapshot_id

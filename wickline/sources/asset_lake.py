@@ -24,7 +24,8 @@ class AssetLake:
 
     def replace(self, candles: DataFrame) -> None:
         keyed = candles.select(coin_key("crypto").alias("asset_key"), "*")
-        placed = keyed.withColumn(_FOLDER, _folder_of(F.col("asset_key"))).hint("rebalance", _FOLDER)
+        addressed = keyed.withColumn(_FOLDER, _folder_of(F.col("asset_key")))
+        placed = addressed.hint("rebalance", _FOLDER)
         self._layer.replace(placed.sortWithinPartitions(_FOLDER, "open_time"))
 
     def read(self) -> DataFrame:

@@ -55,7 +55,7 @@ class CommitLog:
         return [self.locate(folder) for folder in (self.latest() or {}).get("folders", [])]
 
     def unused_folders(self) -> list[str]:
-        """Replaced or unpublished sub-folders, for a retention policy to clear while no job runs."""
+        """Replaced or unpublished sub-folders, which may be cleared while no job is running."""
         used = set((self.latest() or {}).get("folders", []))
         partly_used = {folder.partition("/")[0] for folder in used if "/" in folder}
         written = []

@@ -142,25 +142,31 @@ class PeriodLayer(Layer):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A period that has gathered many small folders is rewritten as one."""
-        crowded = [day for day, count in Counter(self.folders().values()).items() if count >= _MOST_FOLDERS]
-        self.replace_periods(self.read_periods(crowded).unionByName(rows) if crowded else rows, crowded)
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **note: Any) -> None:
+        folder_counts = Counter(self.folders().values())
+        crowded = {period for period, count in folder_counts.items() if count >= _MOST_FOLDERS}
+        if crowded:
+            rows = self.read_periods(crowded).unionByName(rows)
+        self.replace_periods(rows, crowded)
+
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **note: Any
+    ) -> None:
         """Rewrite the periods that `rows` touch as `combine` of their stored and new rows."""
         if not self.is_published():
             self.replace_periods(combine(rows), (), **note)
         elif periods := self.periods_of(rows):
-            self.replace_periods(combine(self.read_periods(periods).unionByName(rows)), periods, **note)
+            both = self.read_periods(periods).unionByName(rows)
+            self.replace_periods(combine(both), periods, **note)
 
     def trim(self, first_day: date, last_day: date, keep: Column) -> None:
         """Withdraw the rows outside a range of days; on those two days themselves, `keep` decides.
 
         Only the periods that hold the two days are rewritten. Others stay or go unread.
         """
-        length = timedelta(days=self.period_days)
-        affected = {start for start in self.stored_periods() if not first_day < start <= last_day - length}
-        edges = {start for start in affected if first_day - length < start <= last_day}
-        self.replace_periods(self.read_periods(edges).where(keep), affected)
+        length, stored = timedelta(days=self.period_days), self.stored_periods()
+        inside = {start for start in stored if first_day < start <= last_day - length}
+        edges = {start for start in stored - inside if first_day - length < start <= last_day}
+        self.replace_periods(self.read_periods(edges).where(keep), stored - inside)
 
     def _folders_of(self, periods: Collection[date]) -> list[str]:
         return [folder for folder, period in self.folders().items() if period in periods]

@@ -71,7 +71,8 @@ def _usable(responses: DataFrame, items: Column) -> DataFrame:
     column would be pushed down and parse it again.
     """
     succeeded = responses.where(F.col("http_status") == HTTP_OK)
-    return succeeded.withColumn("items", F.explode(F.filter(F.array(items), _is_intact))).drop("body")
+    if_intact = F.explode(F.filter(F.array(items), _is_intact))
+    return succeeded.withColumn("items", if_intact).drop("body")
 
 
 def decode_candle_pages(pages: DataFrame) -> DataFrame:
@@ -100,7 +101,10 @@ def decode_cap_responses(responses: DataFrame) -> DataFrame:
     """One row per market-cap observation sent, repeats included."""
     pair = F.col("pair")
     sent = _usable(responses, _cap_list()).select(
-        "response_id", "aggregator_id", "fetched_at", F.posexplode("items").alias("position", "pair")
+        "response_id",
+        "aggregator_id",
+        "fetched_at",
+        F.posexplode("items").alias("position", "pair"),
     )
     observed = sent.where(F.size(pair) == 2).withColumns(
         {
@@ -114,9 +118,11 @@ def decode_cap_responses(responses: DataFrame) -> DataFrame:
 def decode_polls(snapshots: DataFrame, columns: Sequence[str] = QUOTE_COLUMNS) -> DataFrame:
     """One row per usable poll, empty ones included, with its records in the array `quotes`.
 
-    Only the quote `columns` asked for are decoded; leaving out the sparkline saves most of the work.
+    Only the quote `columns` asked for are decoded; leaving out the sparkline saves the most.
     """
-    quotes = F.transform("items", lambda record: F.struct(*(_quote(record, name) for name in columns)))
+    quotes = F.transform(
+        "items", lambda record: F.struct(*(_quote(record, name) for name in columns))
+    )
     polls = _usable(snapshots, _quote_list(columns))
     return polls.select("snapshot_id", "feed_id", "fetched_at", quotes.alias("quotes"))
 

@@ -72,7 +72,8 @@ class TradeCandleStream(StreamJob):
 
         bars = aggregate_trades(stored_trades())
         if self.bars.is_published():
-            bars = bars.unionByName(self.bars.read_periods(days).join(touched, _BAR_KEY, "left_anti"))
+            untouched = self.bars.read_periods(days).join(touched, _BAR_KEY, "left_anti")
+            bars = bars.unionByName(untouched)
         self.bars.replace_periods(bars, days)
 
     def read(self) -> DataFrame:
