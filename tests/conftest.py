@@ -1,9 +1,7 @@
 import pytest
 
 from tests.odd_market import odd_tables
-from tests.support import configured, start_session, write_tables
-from wickline.operators.joins import BROADCAST_BYTES_SETTING
-from wickline.operators.series import CHUNK_ROWS_SETTING
+from tests.support import LARGE_DATA_SETTINGS, configured, start_session, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,12 +28,5 @@ def empty_folder(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Send small data down the paths meant for large data: series are cut, nothing is broadcast."""
-    settings = {
-        CHUNK_ROWS_SETTING: 100,
-        BROADCAST_BYTES_SETTING: -1,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with configured(spark, settings):
+    with configured(spark, LARGE_DATA_SETTINGS):
         yield

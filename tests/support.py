@@ -16,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wickline import schemas
+from wickline.operators.joins import BROADCAST_BYTES_SETTING
+from wickline.operators.series import CHUNK_ROWS_SETTING
 from wickline.session import build_session
 from wickline.sources.tables import SCHEMAS
 
@@ -23,6 +25,13 @@ from wickline.sources.tables import SCHEMAS
 START = datetime(2025, 6, 1, tzinfo=UTC)
 # Rounded columns may differ by one step where the exact value lies on a half.
 ROUNDING_STEPS = {"variation_pct": 1e-4, "confidence": 1e-4, "trend_value": 1e-2}
+# These send small data down the paths meant for large data: series are cut, nothing is broadcast.
+LARGE_DATA_SETTINGS = {
+    CHUNK_ROWS_SETTING: "100",
+    BROADCAST_BYTES_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def start_session() -> SparkSession:
@@ -30,7 +39,7 @@ def start_session() -> SparkSession:
     overrides = {
         "spark.driver.memory": "6g",
         # On tiny inputs, compiling and loading classes is most of the time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",

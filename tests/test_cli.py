@@ -55,5 +55,7 @@ def test_a_dirty_raw_folder_is_cleaned_but_not_published(spark, odd_folder, tmp_
     assert run("validate") == 1
     assert run("publish", *raw) == 1
     assert not (tmp_path / "features").exists()
+    assert run("query", "audits.asset_quality_report", "--output", str(tmp_path / "why")) == 0
+    assert False in column(Layer(spark, str(tmp_path / "why")).read(), "passed")
     assert run("stream", "loads") == 0
     assert not Layer(spark, str(tmp_path / "streams/loads/loads")).read().isEmpty()

@@ -54,6 +54,13 @@ def test_epoch_milliseconds_outside_the_calendar_are_null(spark):
     check(spark, times.from_epoch_millis, "bigint", cases)
 
 
+def test_text_without_a_zone_is_utc(spark):
+    spellings = ["2025-06-01", "2025-06-01 00:00", " 2025-06-01T00:00:00 ", "2025-06-01T00:00:00Z"]
+    cases = [(text, datetime(2025, 6, 1, tzinfo=UTC)) for text in spellings]
+    cases += [("2025-06-01 02:00:00+02:00", datetime(2025, 6, 1, tzinfo=UTC)), ("soon", None)]
+    check(spark, times.parse_utc, "string", [*cases, ("", None), ("-", None), (None, None)])
+
+
 def test_calendar_is_utc_with_sunday_first(spark):
     def calendar(moment):
         return F.array(*times.calendar_features(moment).values())

@@ -1,30 +1,42 @@
 """Every query that SQL can state, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.stated_queries import STATED_QUERIES
-from tests.support import assert_same_rows, data_folder, run_sql
+from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, data_folder, run_sql
 from wickline.queries.sql import statement
 
-each_query = pytest.mark.parametrize(
-    ("query", "name"), STATED_QUERIES, ids=[query.__name__ for query, _ in STATED_QUERIES]
-)
+MARKETS = ("sample", "odd_as_if_large", "empty")
 
 
-def check(spark, query, name, folder):
-    assert_same_rows(query(spark, folder).drop("processed_at"), run_sql(statement(name), folder))
+@pytest.fixture(scope="module")
+def folders(odd_folder, empty_folder):
+    return dict(zip(MARKETS, (data_folder("sf0.01"), odd_folder, empty_folder)))
 
 
-@each_query
-def test_sample_market(spark, query, name):
-    check(spark, query, name, data_folder("sf0.01"))
+@pytest.fixture(scope="module")
+def results(spark, request, folders):
+    """The selected queries' results, computed a few at a time since each mostly waits."""
+    sessions = {**dict.fromkeys(MARKETS, spark), "odd_as_if_large": spark.newSession()}
+    for key, value in LARGE_DATA_SETTINGS.items():
+        sessions["odd_as_if_large"].conf.set(key, value)
 
+    def run(query, market):
+        return query(sessions[market], folders[market]).drop("processed_at").toArrow()
 
-@each_query
-def test_odd_rows_on_the_paths_for_large_data(spark, odd_folder, as_if_large, query, name):
-    check(spark, query, name, odd_folder)
+    items = (
+        item.callspec.params for item in request.session.items if item.module is request.module
+    )
+    cases = [(params["query"], params["market"]) for params in items]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
 
 
-@each_query
-def test_empty_tables(spark, empty_folder, query, name):
-    check(spark, query, name, empty_folder)
+@pytest.mark.parametrize("market", MARKETS)
+@pytest.mark.parametrize(
+    ("query", "name"), STATED_QUERIES, ids=[query.__name__ for query, _ in STATED_QUERIES]
+)
+def test_query_equals_its_statement(results, folders, query, name, market):
+    assert_same_rows(results[query, market].result(), run_sql(statement(name), folders[market]))

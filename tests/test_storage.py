@@ -82,8 +82,8 @@ def test_only_touched_periods_are_rewritten_and_an_emptied_one_goes(spark, tmp_p
     candles = layer.replace(candle_frame(spark, {"A": [1] * 72}))
     untouched = layer.read_periods([date(2025, 6, 1)]).inputFiles()
 
-    last_two_days = candles.where(F.col("open_time").isin(at(30), at(60)))
-    layer.merge(last_two_days, lambda rows: rows.where(F.col("open_time") < at(48)).distinct())
+    changed = candles.where((F.col("open_time") == at(30)) | (F.col("open_time") >= at(48)))
+    layer.merge(changed, ["open_time"], lambda rows: rows.where("volume = 31").distinct())
 
     assert layer.stored_periods() == {date(2025, 6, 1), date(2025, 6, 2)}
     assert layer.read_periods([date(2025, 6, 1)]).inputFiles() == untouched

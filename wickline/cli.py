@@ -5,6 +5,8 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import UTC, date, datetime
+from importlib import import_module
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from wickline.plans.layout import Lake
 from wickline.session import build_session
 from wickline.sources.commits import CommitLog
 from wickline.sources.exports import PredictionExports
-from wickline.sources.layers import NoDataError
+from wickline.sources.layers import Layer, NoDataError
 from wickline.sources.raw_folder import read_raw_candles
 from wickline.sources.tables import Tables
 from wickline.streaming import candles as candle_streams
@@ -47,6 +49,14 @@ class Run:
         return self.options.expected_assets or ingest.scheduled_assets(self.tables).count()
 
 
+def _find_query(name: str) -> Callable[..., DataFrame]:
+    area, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"wickline.queries.{area}"), function)
+    except (ImportError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
+
+
 Command = Callable[[Run], bool | None]
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 _OPTIONS = {
@@ -56,6 +66,8 @@ _OPTIONS = {
     "--interval": {"help": "keep polling, such as '30 seconds'; default: catch up and end"},
     "--files-per-batch": {"type": int},
     "--unused": {"action": "store_true", "help": "list replaced and unpublished ones instead"},
+    "--output": {"metavar": "FOLDER", "help": "where to store the whole result"},
+    "query": {"type": _find_query, "help": "module and name, such as audits.coverage_gaps"},
     "load": {"help": "a Parquet file or folder of raw candles"},
     "table": {"help": "the folder of a stored table"},
     "name": {"help": "an asset's name, in any case"},
@@ -174,8 +186,8 @@ def _retrain(run: Run) -> None:
 
 @_command()
 def _evaluate(run: Run) -> None:
-    """Judge the active model and export its predictions."""
-    _show(training.evaluate_model(run.spark, run.lake.features, run.lake.models, run.lake.exports))
+    """Evaluate the active model and export its predictions."""
+    _show(training.publish_evaluation(run.spark, run.lake))
 
 
 @_command()
@@ -223,6 +235,15 @@ def _board(run: Run) -> None:
     serving.publish_market_board(run.tables, run.lake.board)
 
 
+@_command("query", "--output")
+def _query(run: Run) -> None:
+    """Run a ready-made query on the landed tables, and show or store its result."""
+    query = run.options.query
+    present = {"as_of": run.as_of} if "as_of" in signature(query).parameters else {}
+    rows = query(run.spark, run.tables.folder, **present)
+    _show(Layer(run.spark, run.options.output).replace(rows) if run.options.output else rows)
+
+
 @_command("table", "--unused")
 def _folders(run: Run) -> None:
     """List the sub-folders that hold a stored table's current files."""

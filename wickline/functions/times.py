@@ -35,6 +35,14 @@ def from_epoch_millis(millis: Column, first_year: int = FIRST_YEAR) -> Column:
     return F.when(millis.between(1000 * start, 1000 * end - 1), F.timestamp_millis(millis))
 
 
+def parse_utc(text: Column) -> Column:
+    """ISO text as a timestamp, in UTC unless it names a zone; null for any other text."""
+    endings = (" 00:00:00Z", "Z", ":00Z", "")
+    attempts = (F.concat(F.trim(text), F.lit(ending)).try_cast("timestamp") for ending in endings)
+    # Spark would complete a time without a date with today's.
+    return F.when(text.rlike(r"\A *\d{4}-\d\d-\d\d"), F.coalesce(*attempts))
+
+
 def hour_number(moment: Column) -> Column:
     """Whole hours since the epoch."""
     return F.floor(F.unix_seconds(moment) / HOUR_SECONDS)

@@ -15,9 +15,10 @@ from wickline.functions.times import (
     in_lookback,
     instant,
     lookback_start,
+    parse_utc,
 )
 from wickline.operators.ordering import keep_last
-from wickline.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLE_NUMBERS
+from wickline.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLE_NUMBERS, TIME
 
 ARRIVAL_ORDER = ("loaded_at", "row_id")
 REQUIRED_NUMBERS = ("open_price", "close_price", "volume")
@@ -38,9 +39,10 @@ def coerce_numeric(rows: DataFrame, columns: Sequence[str] = CANDLE_NUMBERS) ->
 
 def type_candles(raw: DataFrame) -> DataFrame:
     """Give raw rows the types of the clean layer. No row is dropped."""
+    if raw.schema["open_time"].dataType != TIME:
+        raw = raw.withColumn("open_time", parse_utc(F.col("open_time").cast("string")))
     return coerce_numeric(raw).withColumns(
         {
-            "open_time": F.col("open_time").try_cast("timestamp"),
             "close_time": from_epoch_millis(F.col("close_time").try_cast("bigint")),
             "market_cap": finite(F.col("market_cap")),
         }

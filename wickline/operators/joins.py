@@ -9,19 +9,24 @@ from wickline.operators.series import carry_forward
 from wickline.workspace import pin
 
 BROADCAST_BYTES_SETTING = "spark.wickline.broadcastBytes"
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored or pinned table, as measured now, is within the broadcast bound."""
+    bound = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= bound
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a stored or pinned table, and mark it for broadcast only if it is within the bound.
+    """Mark a stored or pinned table for broadcast only if it `fits_broadcast`.
 
     Spark cannot foresee that an aggregate of a large table is small, and would shuffle the other
     side before finding out. A table over the bound is left to a shuffle join, where adaptive
     execution splits skewed keys.
     """
-    bound = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(table) if size <= bound else table
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def lookup_side(table: DataFrame) -> DataFrame:

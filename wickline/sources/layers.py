@@ -9,7 +9,11 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Spa
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wickline.operators.joins import fits_broadcast
 from wickline.sources.commits import CommitLog
+from wickline.workspace import pin
+
+Rebuild = Callable[[DataFrame], DataFrame]
 
 PERIOD = "period"
 PERIOD_DAYS_SETTING = "spark.wickline.periodDays"
@@ -93,10 +97,9 @@ class PeriodLayer(Layer):
         self._day = day
         self._sort_by = sort_by
 
-    def periods_of(self, rows: DataFrame, day: Column | None = None) -> set[date]:
-        """The first dates of the periods that `rows` fall in; the calendar bounds their number."""
-        periods = rows.select(self._period(self._day if day is None else day)).distinct()
-        return {row[0] for row in periods.collect()}
+    def periods_of(self, keys: DataFrame) -> set[date]:
+        """The periods, by first date, of a `day` column; the calendar bounds their number."""
+        return {row[0] for row in keys.select(self._period(F.col("day"))).distinct().collect()}
 
     def folders(self) -> dict[str, date]:
         """The current folders and the period of each. A folder's contents never change."""
@@ -119,22 +122,7 @@ class PeriodLayer(Layer):
 
     def replace_periods(self, rows: DataFrame, periods: Collection[date], **note: Any) -> None:
         """In one step, withdraw everything stored for `periods` and add `rows`."""
-        previous = self.log.latest()
-        folder = self.log.new_folder()
-        # Rebalancing gathers a small period into one file and splits a large one over many tasks.
-        arranged = rows.withColumn(PERIOD, self._period(self._day)).hint("rebalance", PERIOD)
-        writer = self._writer(arranged.sortWithinPartitions(PERIOD, *self._sort_by))
-        writer.partitionBy(PERIOD).save(self.log.locate(folder))
-
-        added = [f"{folder}/{name}" for name in self.log.root.child(folder).names(f"{PERIOD}=*")]
-        stored = previous["folders"] if previous else []
-        self.log.commit(
-            previous,
-            [name for name in stored if _period_of(name) not in periods] + added,
-            schema=rows.schema.jsonValue(),
-            period_days=self.period_days,
-            note=note,
-        )
+        self._publish(self._gathered(rows), periods, note)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         self.replace_periods(rows, self.stored_periods())
@@ -148,15 +136,32 @@ class PeriodLayer(Layer):
             rows = self.read_periods(crowded).unionByName(rows)
         self.replace_periods(rows, crowded)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **note: Any
-    ) -> None:
-        """Rewrite the periods that `rows` touch as `combine` of their stored and new rows."""
+    def replace_matching(self, keys: DataFrame, rebuild: Rebuild, **note: Any) -> None:
+        """Replace the stored rows that match pinned `keys` by what `rebuild` makes of them.
+
+        `keys` has a `day` column and any stored ones. If they are few, the other rows of their
+        periods are copied straight from file to file, without a shuffle.
+        """
+        periods = self.periods_of(keys)
+        if not periods:
+            return
+        stored, few = self.read_periods(periods), fits_broadcast(keys)
+        dated, lookup = stored.withColumn("day", self._day), F.broadcast(keys) if few else keys
+        new = rebuild(dated.join(lookup, keys.columns, "left_semi").select(*stored.columns))
+        kept = dated.join(lookup, keys.columns, "left_anti").select(*stored.columns)
+        if few:
+            placed = kept.withColumn(PERIOD, self._period(self._day))
+            self._publish(placed.unionByName(self._gathered(new)), periods, note)
+        else:
+            self.replace_periods(kept.unionByName(new), periods, **note)
+
+    def merge(self, rows: DataFrame, key: Sequence[str], combine: Rebuild, **note: Any) -> None:
+        """For each `key` in `rows`, store what `combine` makes of its stored and new rows."""
         if not self.is_published():
             self.replace_periods(combine(rows), (), **note)
-        elif periods := self.periods_of(rows):
-            both = self.read_periods(periods).unionByName(rows)
-            self.replace_periods(combine(both), periods, **note)
+            return
+        keys = pin(rows.select(*key, self._day.alias("day")).distinct())
+        self.replace_matching(keys, lambda stored: combine(stored.unionByName(rows)), **note)
 
     def trim(self, first_day: date, last_day: date, keep: Column) -> None:
         """Withdraw the rows outside a range of days; on those two days themselves, `keep` decides.
@@ -168,6 +173,26 @@ class PeriodLayer(Layer):
         edges = {start for start in stored - inside if first_day - length < start <= last_day}
         self.replace_periods(self.read_periods(edges).where(keep), stored - inside)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small period one file and splits a large one over many tasks."""
+        return rows.withColumn(PERIOD, self._period(self._day)).hint("rebalance", PERIOD)
+
+    def _publish(self, placed: DataFrame, withdrawn: Collection[date], note: dict) -> None:
+        previous = self.log.latest()
+        folder = self.log.new_folder()
+        writer = self._writer(placed.sortWithinPartitions(PERIOD, *self._sort_by))
+        writer.partitionBy(PERIOD).save(self.log.locate(folder))
+
+        added = [f"{folder}/{name}" for name in self.log.root.child(folder).names(f"{PERIOD}=*")]
+        stored = previous["folders"] if previous else []
+        self.log.commit(
+            previous,
+            [name for name in stored if _period_of(name) not in withdrawn] + added,
+            schema=placed.drop(PERIOD).schema.jsonValue(),
+            period_days=self.period_days,
+            note=note,
+        )
+
     def _folders_of(self, periods: Collection[date]) -> list[str]:
         return [folder for folder, period in self.folders().items() if period in periods]
 

@@ -11,6 +11,7 @@ from wickline.operators.signals import live_signals
 from wickline.plans.incremental import LiveCandles, LiveFeatures, newest_days
 from wickline.sources.layers import Layer, PeriodLayer
 from wickline.streaming.job import StreamJob
+from wickline.workspace import pin
 
 
 class CleanCandleStream(StreamJob):
@@ -79,7 +80,8 @@ class LoadMonitorStream(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         # Adding is not repeatable, so the batch number is published together with the counts.
         if number > self.report.note().get("batch", -1):
-            self.report.merge(load_quality(batch), add_up_load_quality, batch=number)
+            counts = pin(load_quality(batch))
+            self.report.merge(counts, ["crypto", "load_date"], add_up_load_quality, batch=number)
 
     def read(self) -> DataFrame:
         return self.report.read()

@@ -1,5 +1,7 @@
 """Streams over what the exchange and the aggregator send: pages, ticks and market polls."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from wickline.functions.times import floor_to_hours, utc_date
 from wickline.operators.alignment import PAGE_ORDER
 from wickline.operators.bars import TRADE_KEY, aggregate_trades, valid_trades
 from wickline.operators.boards import BOARD_SIZE, latest_quotes, top_by_market_cap
-from wickline.operators.joins import lookup_side
+from wickline.operators.joins import broadcast_if_small
 from wickline.operators.ordering import keep_last
 from wickline.schemas import CANDLE_KEY, CANDLE_NUMBERS
 from wickline.sources.layers import Layer, PeriodLayer
@@ -34,7 +36,8 @@ class CandlePageStream(StreamJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         named = decode_candle_pages(spread_responses(batch)).join(self.names, "symbol")
         versions = pin(named.select(*CANDLE_KEY, *CANDLE_NUMBERS, "close_time", *PAGE_ORDER))
-        self.candles.merge(versions, lambda rows: keep_last(rows, CANDLE_KEY, PAGE_ORDER))
+        last_fetched = partial(keep_last, keys=CANDLE_KEY, order=PAGE_ORDER)
+        self.candles.merge(versions, CANDLE_KEY, last_fetched)
 
     def read(self) -> DataFrame:
         stored = self.candles.read()
@@ -58,12 +61,13 @@ class TradeCandleStream(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         hour = floor_to_hours(F.col("trade_time"))
-        touched = lookup_side(batch.select("symbol", hour.alias("open_time")).distinct())
-        days = self.bars.periods_of(touched)
+        bar = ("symbol", hour.alias("open_time"), utc_date(hour).alias("day"))
+        touched = pin(batch.select(*bar).distinct())
+        days, lookup = self.trades.periods_of(touched), broadcast_if_small(touched)
 
         def stored_trades() -> DataFrame:
             nearby = self.trades.read_periods(days).withColumn("open_time", hour)
-            return nearby.join(touched, _BAR_KEY, "left_semi").drop("open_time")
+            return nearby.join(lookup, _BAR_KEY, "left_semi").drop("open_time")
 
         unseen = valid_trades(batch)
         if self.trades.is_published():
@@ -72,9 +76,9 @@ class TradeCandleStream(StreamJob):
 
         bars = aggregate_trades(stored_trades())
         if self.bars.is_published():
-            untouched = self.bars.read_periods(days).join(touched, _BAR_KEY, "left_anti")
-            bars = bars.unionByName(untouched)
-        self.bars.replace_periods(bars, days)
+            self.bars.replace_matching(touched, lambda outdated: bars)
+        else:
+            self.bars.replace(bars)
 
     def read(self) -> DataFrame:
         return self.bars.read()
