@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import UTC, date, datetime
@@ -296,9 +297,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wickline").setLevel(logging.INFO)
+    started = time.monotonic()
     try:
-        succeeded = options.command(Run(spark or build_session(), options))
+        failed = options.command(Run(spark or build_session(), options)) is False
     except (NoDataError, NoModelError, TooFewRowsError) as refusal:
         log.error("%s", refusal)
-        return 1
-    return 1 if succeeded is False else 0
+        failed = True
+    log.info("Job %s after %.1f s", "failed" if failed else "finished", time.monotonic() - started)
+    return int(failed)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.times import add_hours
 from wickline.models.boosting import STANDARD, Boosting, fit
+from wickline.operators.joins import never_broadcast
 from wickline.operators.splits import training_set
 from wickline.workspace import pin
 
@@ -32,7 +33,7 @@ def forecast_holdout(
         "crypto", F.col("timestamp").alias("target_time"), F.col("price_usd").alias("actual")
     )
     aimed = training.rows.withColumn("target_time", add_hours(F.col("timestamp"), hours))
-    labelled = pin(aimed.join(outcomes, ["crypto", "target_time"], "left"))
+    labelled = pin(aimed.join(never_broadcast(outcomes), ["crypto", "target_time"], "left"))
 
     past = labelled.where(F.col("actual").isNotNull() & (F.col("target_time") < cut))
     train_rows = past.count()

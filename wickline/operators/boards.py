@@ -20,7 +20,7 @@ POLL_ORDER = ("fetched_at", "snapshot_id")
 
 
 def current_polls(polls: DataFrame) -> DataFrame:
-    """The usable poll that each feed's board is showing."""
+    """Each feed's latest of the given polls."""
     return keep_last(polls, ["feed_id"], POLL_ORDER)
 
 
@@ -37,8 +37,12 @@ def feed_status(snapshots: DataFrame, rejected: DataFrame) -> DataFrame:
     )
 
 
-def display_board(quotes: DataFrame, assets: DataFrame) -> DataFrame:
-    """Quotes as a board shows them, marked where the registry supports the coin."""
+def display_board(polls: DataFrame, assets: DataFrame) -> DataFrame:
+    """The quotes of decoded polls as a board shows them, marked where the registry has the coin."""
+    listed = polls.select(
+        "feed_id", "snapshot_id", F.posexplode("quotes").alias("position", "quote")
+    )
+    quotes = listed.select("*", "quote.*")
     change = F.col("change_24h_pct")
     return flag_supported(quotes, F.col("coin_id"), assets.select("aggregator_id")).select(
         "feed_id",

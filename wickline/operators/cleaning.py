@@ -17,6 +17,7 @@ from wickline.functions.times import (
     lookback_start,
     parse_utc,
 )
+from wickline.operators.joins import never_broadcast
 from wickline.operators.ordering import keep_last
 from wickline.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLE_NUMBERS, TIME
 
@@ -80,7 +81,7 @@ def describe_merge(before: DataFrame, after: DataFrame, load: DataFrame) -> Data
     was_loaded = load.select(*key).distinct().withColumn("_loaded", F.lit(True))
     compared = (
         after.withColumn("_after", F.lit(True))
-        .join(was_loaded, key, "left")
+        .join(never_broadcast(was_loaded), key, "left")
         .join(was_stored, key, "full")
     )
     action = (

@@ -50,6 +50,12 @@ def newest_indicators(candles: DataFrame) -> DataFrame:
     return keep_last(indicator_table(recent, long=()), ["crypto"], ["timestamp"])
 
 
+def newest_features(candles: DataFrame) -> DataFrame:
+    """Each asset's newest row of `feature_table`."""
+    coded = with_codes(newest_indicators(candles), rank_codes(candles))
+    return coded.select(*schemas.FEATURES.names)
+
+
 def sanitize(rows: DataFrame, inputs: Sequence[str] = schemas.MODEL_INPUTS) -> DataFrame:
     """Make the model `inputs` finite doubles: absent columns and unusable values become 0."""
     present, zero = rows.columns, F.lit(0.0)

@@ -34,6 +34,14 @@ def lookup_side(table: DataFrame) -> DataFrame:
     return broadcast_if_small(pin(table))
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a side that grows with the data.
+
+    Spark sizes it by the compressed files behind it, which can be a hundred times too little.
+    """
+    return table.hint("merge")
+
+
 def asof_join(
     events: DataFrame,
     history: DataFrame,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numbers import finite, is_finite
 from wickline.functions.times import add_hours, utc_date
+from wickline.operators.joins import never_broadcast
 from wickline.operators.ordering import keep_last
 from wickline.operators.profiling import quantile_estimates
 from wickline.operators.series import Series, over_series, with_position
@@ -135,7 +136,7 @@ def direction_hit_rate(predictions: DataFrame) -> DataFrame:
     )
     said_up, went_up = F.col("predicted") > F.col("actual"), F.col("next_actual") > F.col("actual")
     counted = (
-        calls.join(outcomes, list(_SCORED_CANDLE))
+        calls.join(never_broadcast(outcomes), list(_SCORED_CANDLE))
         .groupBy("model_date", "crypto")
         .agg(
             F.count("*").alias("calls"),

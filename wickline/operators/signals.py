@@ -20,7 +20,7 @@ from wickline.functions.signals import (
     trend_line,
 )
 from wickline.functions.text import coin_key
-from wickline.operators.joins import asof_join, lookup_side
+from wickline.operators.joins import asof_join, lookup_side, never_broadcast
 from wickline.operators.ordering import keep_last
 from wickline.operators.registry import distinct_requests, flag_supported, supported_coins
 from wickline.operators.series import long_series
@@ -117,7 +117,7 @@ def signal_history(predictions: DataFrame, features: DataFrame) -> DataFrame:
     """The signal that each stored prediction implied, at the risk of its candle."""
     volatility = features.select("crypto", F.col("timestamp").alias("open_time"), "volatility_30d")
     variation = percent_change(finite(F.col("predicted")), finite(F.col("actual")))
-    return predictions.join(volatility, ["crypto", "open_time"], "left").select(
+    return predictions.join(never_broadcast(volatility), ["crypto", "open_time"], "left").select(
         "prediction_id",
         "model_date",
         "crypto",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wickline.models.store import ModelStore
 from wickline.operators.boards import current_polls, display_board
-from wickline.operators.joins import lookup_side
+from wickline.operators.joins import broadcast_if_small, lookup_side
 from wickline.operators.metrics import export_metrics, prediction_export
 from wickline.operators.registry import filter_asset
 from wickline.operators.signals import answer_requests, latest_signals
@@ -17,8 +17,9 @@ from wickline.reports import report_table
 from wickline.schemas import HISTORY_EXPORT
 from wickline.sources.exports import PredictionExports
 from wickline.sources.layers import Layer
-from wickline.sources.responses import decode_polls, decode_quotes
+from wickline.sources.responses import HTTP_OK, decode_polls
 from wickline.sources.tables import Tables
+from wickline.workspace import pin
 
 
 def publish_signals(
@@ -54,12 +55,14 @@ def asset_history(spark: SparkSession, feature_folder: str, name: str) -> DataFr
 def publish_market_board(tables: Tables, board_folder: str) -> DataFrame:
     """Replace the stored board with what each feed last polled successfully.
 
-    Every poll is checked for its shape, but only the current ones are decoded in full.
+    Each feed's newest answer is tried first. Older polls are parsed only where that is unusable.
     """
-    snapshots = tables.read("market_snapshots")
-    current = current_polls(decode_polls(snapshots, ["coin_id"])).select("snapshot_id")
-    quotes = decode_quotes(snapshots.join(lookup_side(current), "snapshot_id", "left_semi"))
-    return Layer(tables.spark, board_folder).replace(display_board(quotes, tables.read("assets")))
+    answered = tables.read("market_snapshots").where(F.col("http_status") == HTTP_OK)
+    newest = lookup_side(current_polls(answered).select("snapshot_id"))
+    usable = pin(decode_polls(answered.join(newest, "snapshot_id", "left_semi")))
+    unsettled = answered.join(broadcast_if_small(usable.select("feed_id")), "feed_id", "left_anti")
+    shown = usable.unionByName(current_polls(decode_polls(unsettled)))
+    return Layer(tables.spark, board_folder).replace(display_board(shown, tables.read("assets")))
 
 
 def export_past_predictions(predictions: DataFrame, export_folder: str) -> PredictionExports:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.models.boosting import STANDARD, Boosting
 from wickline.operators import registry, signals
+from wickline.operators.features import newest_features
 from wickline.operators.indicators import price_series
 from wickline.plans import serving
-from wickline.queries.common import candles, features, indicators, lake_with_model, table
+from wickline.queries.common import candles, closes, features, indicators, lake_with_model, table
 
 
 def latest_signals(spark: SparkSession, folder: str, settings: Boosting = STANDARD) -> DataFrame:
@@ -25,7 +26,7 @@ def answer_signal_requests(
 
 def latest_per_asset(spark: SparkSession, folder: str) -> DataFrame:
     """Every coin's newest feature row and its risk level."""
-    return signals.latest_per_coin(features(spark, folder))
+    return signals.latest_per_coin(newest_features(closes(spark, folder)))
 
 
 def normalized_trend(spark: SparkSession, folder: str) -> DataFrame:

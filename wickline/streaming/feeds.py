@@ -9,7 +9,7 @@ from wickline.functions.times import floor_to_hours, utc_date
 from wickline.operators.alignment import PAGE_ORDER
 from wickline.operators.bars import TRADE_KEY, aggregate_trades, valid_trades
 from wickline.operators.boards import BOARD_SIZE, latest_quotes, top_by_market_cap
-from wickline.operators.joins import broadcast_if_small
+from wickline.operators.joins import broadcast_if_small, never_broadcast
 from wickline.operators.ordering import keep_last
 from wickline.schemas import CANDLE_KEY, CANDLE_NUMBERS
 from wickline.sources.layers import Layer, PeriodLayer
@@ -71,7 +71,7 @@ class TradeCandleStream(StreamJob):
 
         unseen = valid_trades(batch)
         if self.trades.is_published():
-            unseen = unseen.join(stored_trades(), list(TRADE_KEY), "left_anti")
+            unseen = unseen.join(never_broadcast(stored_trades()), list(TRADE_KEY), "left_anti")
         self.trades.append(unseen)
 
         bars = aggregate_trades(stored_trades())
