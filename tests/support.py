@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
@@ -11,6 +12,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -111,6 +114,28 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def run_with_a_crash(make_job, rows, landing):
+    """Land shuffled rows in three files. The second batch is applied but its progress is lost."""
+    job = make_job()
+    shuffled = random.Random(9).sample(rows, len(rows))
+
+    def land(part):
+        write_parquet(landing / f"{part}.parquet", shuffled[part::3], SCHEMAS[job.source])
+
+    def apply_then_crash(batch, number, apply=job.apply):
+        apply(batch, number)
+        if number == 1:
+            raise InterruptedError("stopped before saving progress")
+
+    land(0)
+    land(1)
+    job.apply = apply_then_crash
+    with pytest.raises(StreamingQueryException, match="stopped before saving progress"):
+        job.catch_up(str(landing), files_per_batch=1)
+    land(2)
+    return make_job().catch_up(str(landing), files_per_batch=1)
+
+
 def records(rows: DataFrame, *order: str) -> list[dict]:
     """The rows as dicts with UTC times, sorted by the `order` columns."""
     return sorted(rows.toArrow().to_pylist(), key=lambda row: _sort_key(row[n] for n in order))

@@ -10,8 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_market import NOW
-from tests.support import assert_same_rows, at, candle_frame, column, records, run_sql
-from tests.test_streaming import run_with_a_crash
+from tests.support import (
+    assert_same_rows,
+    at,
+    candle_frame,
+    column,
+    records,
+    run_sql,
+    run_with_a_crash,
+)
 from wickline.models import forecasting, per_asset, validation
 from wickline.models.boosting import CAUTIOUS, STANDARD, Boosting, TooFewRowsError, fit
 from wickline.models.store import ModelStore, NoModelError

@@ -1,6 +1,6 @@
 """Descriptions of the raw and feature layers: size, fill, repeats, holes and distributions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -35,44 +35,55 @@ QUANTILE_ACCURACY = 1000
 _SKETCH_BITS = 14
 
 
-def with_total(per_asset: DataFrame, totals: Sequence[Column]) -> DataFrame:
-    """Per-asset figures and their total, given the aggregates that combine such figures."""
+def with_total(per_asset: DataFrame, totals: Mapping[str, Callable[[str], Column]]) -> DataFrame:
+    """Per-asset figures and their total, given the aggregate that combines each figure."""
     # A rollup of nothing has no rows; a blank row makes sure that there is a total.
     blank = per_asset.sparkSession.range(1, numPartitions=1).select()
     is_total = F.grouping("crypto") == 1
+    combined = (combine(name).alias(name) for name, combine in totals.items())
     return (
         per_asset.unionByName(blank, allowMissingColumns=True)
         .rollup("crypto")
-        .agg(F.when(is_total, "total").otherwise("asset").alias("scope"), *totals)
+        .agg(F.when(is_total, "total").otherwise("asset").alias("scope"), *combined)
         .where((F.col("scope") == "total") | F.col("crypto").isNotNull())
         .fillna("", "crypto")
         .select("scope", *per_asset.columns)
     )
 
 
+def time_ranges(candles: DataFrame) -> DataFrame:
+    """Rows and the first and last open time, per asset and in total."""
+    per_asset = candles.groupBy("crypto").agg(
+        F.count("*").alias("row_count"),
+        F.min("open_time").alias("first_time"),
+        F.max("open_time").alias("last_time"),
+    )
+    totals = {"row_count": F.sum, "first_time": F.min, "last_time": F.max}
+    return with_total(per_asset, totals).fillna(0)
+
+
 def layer_summary(raw: DataFrame) -> DataFrame:
-    """Rows, distinct candles and time range, per asset and in total; the last load if recorded."""
-    last_load = [F.max("loaded_at").alias("loaded_at")] if "loaded_at" in raw.columns else []
+    """Rows, distinct candles, time range and last load, per asset and in total."""
     per_asset = (
         raw.groupBy(*schemas.CANDLE_KEY)
-        .agg(F.count("*").alias("versions"), *last_load)
+        .agg(F.count("*").alias("versions"), F.max("loaded_at").alias("loaded_at"))
         .groupBy("crypto")
         .agg(
             F.sum("versions").alias("row_count"),
             F.count("*").alias("candle_count"),
             F.min("open_time").alias("first_time"),
             F.max("open_time").alias("last_time"),
-            *last_load,
+            F.max("loaded_at").alias("last_loaded_at"),
         )
     )
-    totals = [
-        F.sum("row_count").alias("row_count"),
-        F.sum("candle_count").alias("candle_count"),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-        *last_load,
-    ]
-    return with_total(per_asset, totals).fillna(0).withColumnRenamed("loaded_at", "last_loaded_at")
+    totals = {
+        "row_count": F.sum,
+        "candle_count": F.sum,
+        "first_time": F.min,
+        "last_time": F.max,
+        "last_loaded_at": F.max,
+    }
+    return with_total(per_asset, totals).fillna(0)
 
 
 def preview(candles: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:

@@ -146,11 +146,13 @@ def target_summary(features: DataFrame) -> DataFrame:
         F.max("price").alias("max_price"),
         F.sum("price").alias("price_sum"),
     )
-    totals = [
-        *(F.sum(name).alias(name) for name in ("kept_rows", "dropped_rows", "price_sum")),
-        F.min("min_price").alias("min_price"),
-        F.max("max_price").alias("max_price"),
-    ]
+    totals = {
+        "kept_rows": F.sum,
+        "dropped_rows": F.sum,
+        "min_price": F.min,
+        "max_price": F.max,
+        "price_sum": F.sum,
+    }
     summary = with_total(per_asset, totals).fillna(0, ["kept_rows", "dropped_rows"])
     mean_price = F.try_divide("price_sum", "kept_rows")
     return summary.withColumn("mean_price", mean_price).drop("price_sum")
