@@ -52,6 +52,8 @@ def test_a_dirty_raw_folder_is_cleaned_but_not_published(spark, odd_folder, tmp_
     run, raw = runner(spark, odd_folder, tmp_path), ("--raw", f"{odd_folder}/raw_candles.parquet")
     assert run("clean") == 1
     assert run("clean", *raw) == 0
+    assert run("quarantine", *raw) == 0
+    assert run("expire") == 0
     assert run("validate") == 1
     assert run("publish", *raw) == 1
     assert not (tmp_path / "features").exists()

@@ -54,6 +54,14 @@ def test_a_failed_write_leaves_the_layer_as_it_was(spark, tmp_path):
     assert column(layer.read(), "id") == [0, 1, 2]
 
 
+def test_a_failed_first_write_leaves_plain_files_readable(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "plain"))
+    layer = Layer(spark, str(tmp_path / "plain"))
+    with pytest.raises(Exception, match="stopped"):
+        layer.replace(failing(spark))
+    assert column(layer.read(), "id") == [0, 1, 2]
+
+
 def test_files_that_were_never_published_are_not_read(spark, tmp_path):
     layer = Layer(spark, str(tmp_path))
     spark.range(3).write.parquet(layer.log.locate(layer.log.new_folder()))

@@ -50,10 +50,20 @@ class Layer:
         record = self.log.latest()
         if record:
             return self._scan(record["folders"], schema or StructType.fromJson(record["schema"]))
-        if self.log.unused_folders() or not self.log.root.holds_file(".parquet"):
+        loose = self.read_loose(schema)
+        if loose is None:
             raise NoDataError(f"No published Parquet files in {self.log.root.path}")
+        return loose
+
+    def read_loose(self, schema: StructType | None = None) -> DataFrame | None:
+        """The Parquet files that something else put into the folder, if there are any."""
+        root = self.log.root
+        shared = self.is_published() or self.log.unused_folders()
+        if not (root.names("*.parquet") if shared else root.holds_file(".parquet")):
+            return None
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.log.root.path, pathGlobFilter="*.parquet", mergeSchema=True)
+        path = f"{root.path}/*.parquet" if shared else root.path
+        return reader.parquet(path, pathGlobFilter="*.parquet", mergeSchema=True)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish `rows` in place of the current ones, and return them as stored."""
