@@ -46,6 +46,14 @@ class Folder:
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a file at this path, which must be new."""
+        stream = self._files.create(self._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self.child(name)._location)
         try:
@@ -56,10 +64,6 @@ class Folder:
     def publish_text(self, name: str, text: str, draft_name: str) -> None:
         """Create a file that is either absent or complete, by writing a draft and renaming it."""
         draft, final = self.child(draft_name), self.child(name)
-        stream = self._files.create(draft._location, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        draft.write_bytes(text.encode())
         if final.exists() or not self._files.rename(draft._location, final._location):
             raise FileExistsError(final.path)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,3 +36,20 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, for a caller that reads them repeatedly."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a Parquet table in a scratch folder.
+
+    Unlike a checkpoint, the table is compressed, is read column by column, and has a size that
+    Spark knows. The shuffle files that went into it are released as soon as it is written.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
