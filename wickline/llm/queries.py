@@ -16,7 +16,7 @@ from wickline.llm.near_dedup import near_duplicate_groups
 from wickline.llm.piece_model import PieceModel
 from wickline.llm.quality import assess_quality, train_quality_model
 from wickline.llm.repeated_spans import remove_repeated_spans
-from wickline.llm.sentence_pieces import decode_pieces, encode_pieces
+from wickline.llm.sentence_pieces import encode_pieces
 from wickline.llm.token_files import read_token_files, write_token_files
 from wickline.llm.tokenizer_files import read_tokenizer, tokenizer_path
 from wickline.llm.toxicity import score_toxicity, train_toxicity_model
@@ -120,13 +120,9 @@ def quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def pieces_with_round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
     """(doc_id, ids, n_tokens, round_trip); a null text counts as empty."""
-    decoded = decode_pieces(encode_pieces(docs.select("doc_id", "text"), model), model)
-    return decoded.select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    encoded = encode_pieces(docs.select("doc_id", "text"), model)
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "ids", n_tokens, "round_trip")
 
 
 def _in_fold(fold: int, folds: int) -> Column:

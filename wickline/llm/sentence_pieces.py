@@ -32,9 +32,10 @@ def encode_pieces(
     rule: SurvivorRule | None = None,
     broadcast_bytes: int = 24 << 20,
 ) -> DataFrame:
-    """Add `ids`, the pieces of each text as the SentencePiece library gives them.
+    """Add `ids`, the pieces of each text as the SentencePiece library gives them, and `round_trip`.
 
-    A null or empty text has no ids, and repeated rows get the same ones. The one departure from the
+    That says whether decoding the ids restores the text, which normalisation can prevent. A null
+    text is empty and has no ids, and repeated rows get the same ones. The one departure from the
     library: a stretch of over 1,024 bytes that pieces could span anywhere, such as a long row of
     dashes, is cut every 1,024 bytes. It still decodes to the same text.
 
@@ -75,7 +76,7 @@ def encode_pieces(
     spell = row_function(
         spark,
         lambda text, own: _spell_out(shared.value, frequent.value, text, own),
-        "ids array<int>",
+        "ids array<int>, round_trip boolean",
         BLOCK_BYTES,
     )
     return with_lookup(
@@ -133,7 +134,9 @@ def _spell_out(model: PieceModel, frequent: pa.Table, text: pa.Array, own: pa.Ar
     codes = words.codes.copy()
     codes[(rows < 0)[codes]] = len(known) + np.arange(len(joined))
     ids = replace(words, codes=codes).spell_out(pa.concat_arrays([known.cast(joined.type), joined]))
-    return {"ids": ids if model.first_byte_id is not None else _fuse(ids, model.unknown_id)}
+    if model.first_byte_id is None:
+        ids = _fuse(ids, model.unknown_id)
+    return {"ids": ids, "round_trip": pc.equal(model.decode(ids), text.fill_null(""))}
 
 
 def _fuse(lists: pa.ListArray, unknown_id: int) -> pa.ListArray:
