@@ -49,7 +49,7 @@ def stored(rows: DataFrame) -> DataFrame:
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="zstd")
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(rows.schema).parquet(path)
