@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from wickline.llm.components import connected_components, with_root
-from wickline.llm.rows import ROW_KEY, row_key
+from wickline.llm.rows import ROW_KEY, row_key, with_group_facts
 from wickline.llm.shingles import SIGNATURE_SIZE, ShingleSets, spanning_links
 from wickline.llm.tasks import Columns, map_blocks, map_groups
 from wickline.llm.texts import Texts, binary_array, run_starts
@@ -113,7 +113,7 @@ def _groups(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     sets = stored(distinct.drop("copy").withColumn("set", F.monotonically_increasing_id()))
     rooted = with_root(sets.select("set", "content", "key"), "set", _join(sets, texts, settings))
     firsts = rooted.groupBy("root").agg(F.min_by("key", F.struct(*_key_order())).alias("first"))
-    named = rooted.select("content", "root").join(never_broadcast(firsts), "root")
+    named = with_group_facts(rooted.select("content", "root"), firsts, "root")
     rows = summaries.join(never_broadcast(named), "content", "left")
     return rows.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
 
@@ -207,9 +207,8 @@ def _descend(rows: DataFrame, signatures: DataFrame, leaf: int) -> DataFrame:
             F.max("weight").alias("insiders"),
             (F.sum("weight") - F.max("weight")).alias("outsiders"),
         )
-        # Written down first, so that a tie for the main group is settled once for all its rows.
-        mixed = stored(nodes.where("outsiders > 0").withColumn("small", F.col("outsiders") <= leaf))
-        level = stored(rows.join(never_broadcast(mixed), "node"))
+        mixed = nodes.where("outsiders > 0").withColumn("small", F.col("outsiders") <= leaf)
+        level = stored(with_group_facts(rows, mixed, "node"))
         dense = F.col("outsiders") >= F.col("parent_outsiders") * DENSE_SHARE
         settled = F.col("small") | F.coalesce(dense, F.lit(False))
         levels.append(level.where(settled))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from wickline.llm.rows import let, row_key, with_lookup
+from wickline.llm.rows import let, row_key, with_group_facts, with_lookup
 from wickline.llm.suffix_sort import bucket_pointers
 from wickline.llm.tasks import Columns, map_blocks, map_groups
 from wickline.llm.texts import Texts, run_starts, scramble
@@ -99,7 +99,8 @@ def _snippet_places(batch: pa.RecordBatch, window: int, q: int) -> Columns:
     texts = Texts.of(batch["text"])
     changes, anchor_at = _anchor_changes(texts.raw, window, q)
     ends = texts.bounds[1:]
-    cuts = np.unique(np.concatenate([changes, texts.bounds, np.maximum(ends - window + 1, 0)]))
+    cuts = np.sort(np.concatenate([changes, texts.bounds, np.maximum(ends - window + 1, 0)]))
+    cuts = cuts[run_starts(cuts)]
     owner = np.searchsorted(texts.bounds, cuts[:-1], "right") - 1
     whole = cuts[:-1] + window <= ends[owner]
     owner, starts, sizes = owner[whole], cuts[:-1][whole], np.diff(cuts)[whole] + window - 1
@@ -162,7 +163,7 @@ def _shared_snippets(texts: DataFrame, places: DataFrame, max_snippets: int) ->
     )
     request = F.struct("anchor", "digest", "copies", "crowded", "start", "size")
     requests = (
-        snippets.join(never_broadcast(shared), "anchor")
+        with_group_facts(snippets, shared, "anchor")
         .groupBy("key")
         .agg(F.collect_list(request).alias("requests"))
     )

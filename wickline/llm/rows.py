@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.joins import never_broadcast
 from wickline.operators.ordering import first_rows
+from wickline.workspace import stored
 
 ROW_KEY = "struct<id: long, digest: long>"
 
@@ -61,6 +62,15 @@ def with_lookup(
     return finish(joined, F.col(entry)).drop(own, entry)
 
 
+def with_group_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Inner-join `rows` to `facts`, an aggregate by `key`, even if one key has most of the rows.
+
+    Spark splits a hot key over tasks only if both sides are shuffled for the join itself. Left in
+    place, the aggregate would pin each key to one task, so it is written down first.
+    """
+    return rows.join(stored(facts).hint("shuffle_hash"), key)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label: str, max_rows: int, per_label: bool = False
 ) -> DataFrame:
