@@ -45,7 +45,7 @@ def corpus():
     return [*enumerate(texts), *ODD_ROWS, (None, prose(3, 50))]
 
 
-@pytest.mark.parametrize("leaf_size", [128, 8])
+@pytest.mark.parametrize("leaf_size", [JoinSettings().leaf_size, 8])
 def test_matches_all_pairs(spark, leaf_size):
     rows = corpus()
     found = near_duplicate_groups(frame(spark, rows), JoinSettings(leaf_size=leaf_size))

@@ -3,7 +3,7 @@
 Each node of a tree picks two MinHash permutations and sends every set to the children named by its
 two minwise tokens. Two sets of Jaccard similarity s meet in a child with probability s, so at 0.75
 they stay together on some path, to any depth, with probability 8/9. Independent trees make up the
-rest of the recall. Small nodes are searched exhaustively: first by signatures, then, for the sets
+rest of the recall. Small nodes are searched exhaustively: first by sketches, then, for the sets
 that might have a partner, on their full shingle sets.
 
 A family of near copies never splits. Such dense nodes are first linked up piece by piece, at linear
@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 
 from wickline.llm.components import connected_components, with_root
 from wickline.llm.rows import ROW_KEY, row_key, with_group_facts
-from wickline.llm.shingles import SIGNATURE_SIZE, ShingleSets, spanning_links
+from wickline.llm.shingles import SIGNATURE_SIZE, ShingleSets, agreements, linked_groups
 from wickline.llm.tasks import Columns, map_blocks, map_groups
 from wickline.llm.texts import Texts, binary_array, run_starts
 from wickline.operators.joins import never_broadcast
@@ -36,7 +36,7 @@ TOKEN_BYTES = 4
 # Branching saves comparisons only while a child keeps less than this share of its parent's sets.
 DENSE_SHARE = BRANCHES**-0.5
 # A set counts once more towards the size of a node for every so many shingles.
-SHINGLES_PER_WEIGHT = 2048
+SHINGLES_PER_WEIGHT = 512
 # The number of dense nodes in which a set takes part in each linking pass.
 LINKING_NODES = 2
 
@@ -45,14 +45,15 @@ LINKING_NODES = 2
 class JoinSettings:
     """`recall` is the chance of finding a pair that lies exactly at the threshold.
 
-    Half of the allowed misses go to the trees and half to the comparison of signatures.
-    `leaf_size` bounds the sets that one task compares.
+    Half of the allowed misses go to the trees and half to the comparison of sketches.
+    A node of up to `leaf_size` sets is small: comparing their sketches in one task costs about as
+    much as dealing them out once more.
     """
 
     shingle_words: int = 5
     threshold: Fraction = Fraction(3, 4)
     recall: float = 0.9999
-    leaf_size: int = 128
+    leaf_size: int = 2048
 
     def __post_init__(self):
         if not 1 / BRANCHES < self.threshold < 1 or not 0 < self.recall < 1:
@@ -105,7 +106,7 @@ def _groups(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         map_blocks(
             texts,
             partial(_summarise, width=settings.shingle_words),
-            f"key {ROW_KEY}, n_shingles long, content binary, signature binary",
+            f"key {ROW_KEY}, n_shingles long, content binary, signature binary, sketch binary",
         )
     )
     # Equal sets enter the join as one. The numbering is stable because it is written down.
@@ -124,12 +125,13 @@ def _key_order() -> list[Column]:
 
 def _summarise(batch: pa.RecordBatch, width: int) -> Columns:
     sets = ShingleSets.of(Texts.of(batch["text"]), width)
-    row_bounds = np.arange(len(batch) + 1) * SIGNATURE_SIZE * TOKEN_BYTES
+    row_bounds = np.arange(len(batch) + 1) * SIGNATURE_SIZE
     return {
         "key": batch["key"],
         "n_shingles": sets.sizes,
         "content": [xxh3_128_digest(sets.hashes[a:b]) for a, b in pairwise(sets.bounds.tolist())],
-        "signature": binary_array(sets.signatures().tobytes(), row_bounds),
+        "signature": binary_array(sets.signatures.tobytes(), row_bounds * TOKEN_BYTES),
+        "sketch": binary_array(sets.sketches.tobytes(), row_bounds),
     }
 
 
@@ -146,8 +148,9 @@ def _join(sets: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFram
         F.lit(None).cast("long").alias("outsiders"),
     )
     signatures = never_broadcast(sets.select("set", "signature"))
+    sketches = never_broadcast(sets.select("set", F.col("sketch").alias("text")))
     placed = _descend(_children(at_roots), signatures, leaf)
-    clusters = _clusters(_tiles(placed, leaf, exhaustive=False), signatures, settings)
+    clusters = _clusters(_tiles(placed, leaf, exhaustive=False), sketches, settings)
 
     # The corpus is read once more, for the texts that this pass or any later one can need.
     needed = clusters.select("set").union(placed.where("NOT small").select("set")).distinct()
@@ -168,7 +171,7 @@ def _join(sets: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFram
             break
         before, unlinked = unlinked, _dense_outsiders(placed)
         stalled = 2 * unlinked > before
-        clusters = _clusters(_tiles(placed, leaf, exhaustive=stalled), signatures, settings)
+        clusters = _clusters(_tiles(placed, leaf, exhaustive=stalled), sketches, settings)
         links = stored(links_in(clusters))
         if not links.isEmpty():
             components = connected_components(links.union(components))
@@ -242,9 +245,9 @@ def _tiles(placed: DataFrame, leaf: int, exhaustive: bool) -> DataFrame:
     return met.select(tile.alias("tile"), "set", "root").union(anchored.distinct())
 
 
-def _clusters(tiles: DataFrame, signatures: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The distinct groups (cluster, set, root) of a tile's sets that signatures cannot tell apart."""
-    members = tiles.join(signatures, "set").withColumnRenamed("signature", "text")
+def _clusters(tiles: DataFrame, sketches: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The distinct groups (cluster, set, root) of a tile's sets that sketches cannot tell apart."""
+    members = tiles.join(sketches, "set")
     screen = partial(_screen, min_equal=settings.min_equal_tokens)
     found = map_groups(members, "tile", screen, "set array<long>, root array<long>").distinct()
     named = found.select(F.xxhash64("set").alias("cluster"), F.arrays_zip("set", "root").alias("all"))
@@ -252,33 +255,34 @@ def _clusters(tiles: DataFrame, signatures: DataFrame, settings: JoinSettings) -
 
 
 def _screen(batch: pa.RecordBatch, min_equal: int) -> Columns:
-    tokens = Texts.of(batch["text"]).data.view(np.uint32).reshape(-1, SIGNATURE_SIZE)
+    sketches = Texts.of(batch["text"]).data.reshape(-1, SIGNATURE_SIZE)
     sets, roots = batch["set"].to_numpy(), batch["root"].to_numpy()
 
-    def close(one: int, others: np.ndarray) -> np.ndarray:
-        equal = np.count_nonzero(tokens[others] == tokens[one], axis=1)
-        return (equal >= min_equal) & (roots[others] != roots[one])
+    def candidates(one: int, others: np.ndarray) -> np.ndarray:
+        others = others[roots[others] != roots[one]]
+        return others[agreements(sketches, one, others) >= min_equal]
 
-    clusters = [
-        sorted({row for link in links for row in link}, key=sets.__getitem__)
-        for tile in _runs(batch["tile"])
-        for links in spanning_links(tile, sets, close)
-    ]
+    tiles = (tile[np.argsort(sets[tile])] for tile in _runs(batch["tile"]))
+    clusters = [rows for tile in tiles for rows in linked_groups(tile, sets, candidates)]
     return {"set": [sets[rows] for rows in clusters], "root": [roots[rows] for rows in clusters]}
 
 
 def _confirm(batch: pa.RecordBatch, settings: JoinSettings) -> Columns:
+    """Connect the groups that full comparisons join, each to the smallest of them."""
     full_sets = ShingleSets.of(Texts.of(batch["text"]), settings.shingle_words)
-    similar = partial(full_sets.similar, threshold=Fraction(settings.threshold).limit_denominator())
+    threshold, min_equal = Fraction(settings.threshold).limit_denominator(), settings.min_equal_tokens
     roots = batch["root"].to_numpy()
-    rows = [
-        link
-        for cluster in _runs(batch["cluster"])
-        for links in spanning_links(cluster, roots, similar)
-        for link in links
-    ]
-    ends = batch["set"].to_numpy()[np.array(rows, np.int64).reshape(-1, 2)]
-    return {"a": ends[:, 0], "b": ends[:, 1]}
+
+    def partners(one: int, others: np.ndarray) -> np.ndarray:
+        close = others[agreements(full_sets.sketches, one, others) >= min_equal]
+        return close[full_sets.similar(one, close, threshold)]
+
+    smallest = roots.copy()
+    for cluster in _runs(batch["cluster"]):
+        for rows in linked_groups(cluster, roots, partners):
+            smallest[rows] = roots[rows].min()
+    moved = smallest != roots
+    return {"a": roots[moved], "b": smallest[moved]}
 
 
 def _runs(keys: pa.Array) -> list[np.ndarray]:

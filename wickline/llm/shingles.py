@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +34,7 @@ class ShingleSets:
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    @cached_property
     def signatures(self) -> np.ndarray:
         """Each set's minwise token under `SIGNATURE_SIZE` permutations; zeros for an empty set."""
         tokens = np.zeros((len(self.sizes), SIGNATURE_SIZE), np.uint32)
@@ -43,6 +45,11 @@ class ShingleSets:
             tokens[filled] = np.stack(minima, axis=1)
         return tokens
 
+    @cached_property
+    def sketches(self) -> np.ndarray:
+        """One byte of each token, which is enough to estimate similarity."""
+        return self.signatures.astype(np.uint8)
+
     def similar(self, one: int, others: np.ndarray, threshold: Fraction) -> np.ndarray:
         """Which of the sets `others` have a Jaccard similarity of `threshold` or more with `one`."""
         own = self.hashes[self.bounds[one] : self.bounds[one + 1]]
@@ -53,25 +60,30 @@ class ShingleSets:
         return shared * threshold.denominator >= (len(own) + sizes - shared) * threshold.numerator
 
 
-def spanning_links(
-    members: np.ndarray, groups: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]
-) -> Iterator[list[tuple[int, int]]]:
-    """Search the graph that `linked(one, others)` defines on `members`, one component at a time.
+def agreements(sketches: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+    """In how many places each of the sketches `others` equals sketch `one`."""
+    return np.bitwise_count((sketches[others] == sketches[one]).view(np.uint64)).sum(axis=1)
+
+
+def linked_groups(
+    members: np.ndarray, groups: np.ndarray, partners: Callable[[int, np.ndarray], np.ndarray]
+) -> Iterator[np.ndarray]:
+    """The components, each in the order of `members`, of the graph of `partners(one, others)`.
 
-    Members with the same value in `groups` are known to be connected. Every pair whose answer could
-    change the components is asked about, but a member is reached only once, so a family of n near
-    copies costs n comparisons. Yields the new links of each component that has any.
+    Members with the same value in `groups` are known to be connected, and a component that is only
+    one such group is left out. Every pair whose answer could change the components is asked about,
+    but a member is reached only once, so a family of n near copies costs n comparisons.
     """
     while len(members) > 1:
-        known = groups[members] == groups[members[0]]
-        frontier, members, links = members[known].tolist(), members[~known], []
-        while frontier and len(members):
-            one = frontier.pop()
-            partners = members[linked(one, members)]
-            if len(partners):
-                links += [(one, other) for other in partners.tolist()]
-                reached = (groups[members, None] == groups[partners]).any(axis=1)
-                frontier += members[reached].tolist()
-                members = members[~reached]
-        if links:
-            yield links
+        own_groups = groups[members]
+        reached = own_groups == own_groups[0]
+        frontier, grown = members[reached].tolist(), False
+        while frontier and not reached.all():
+            found = partners(frontier.pop(), members[~reached])
+            if len(found):
+                new = np.isin(own_groups, groups[found], kind="sort")
+                frontier += members[new].tolist()
+                reached, grown = reached | new, True
+        if grown:
+            yield members[reached]
+        members = members[~reached]
