@@ -87,3 +87,11 @@ def test_pages_may_land_as_json_files(spark, tmp_path):
         os.utime(file, (1000 - age, 1000 - age))
     history = candle_history_scan(spark, str(tmp_path)).select("symbol", "close_price", "versions")
     assert sorted(history.collect()) == [("007", "11.5", 2), ("X", "11.0", 1)]
+
+
+def test_bodies_that_escape_an_envelope_or_repeat_a_key(spark):
+    bodies = f'[{CANDLE}]],"a":[2', f'[{CANDLE},[{{"a":1,"a":2}}]]'
+    pages = landed(spark, schemas.CANDLE_PAGES, "A", *bodies)
+    rejected = responses.rejected_responses({"candle_pages": pages})
+    assert rejected.select("source_id", "reason").collect() == [(0, "not_json")]
+    assert column(responses.decode_candle_pages(pages), "page_id") == [1]

@@ -5,7 +5,7 @@ array and salvages the start of a broken text. A response that was cut off or ap
 refused whole, so texts are parsed inside an envelope that only closes properly around one value.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -15,15 +15,17 @@ def _enclose(before: str, text: Column, after: str) -> Column:
     return F.concat(F.lit(before), text, F.lit(after))
 
 
-def _scans_to_end(text: Column) -> Column:
+def _scans_to_end(text: Column, opening: str = "[", closing: str = "]") -> Column:
     """Whether the parser gets past the text, which it checks token by token without decoding."""
-    envelope = _enclose('{"skipped":[', text, '],"reached":true}')
+    envelope = _enclose('{"skipped":' + opening, text, closing + ',"reached":true}')
     return F.from_json(envelope, "reached boolean", _STRICT)["reached"].isNotNull()
 
 
 def is_json(text: Column) -> Column:
     """Whether the whole text is exactly one well-formed JSON value."""
-    return _scans_to_end(text) & F.json_array_length(_enclose("[", text, "]")).eqNullSafe(1)
+    # A text can close and reopen an array or an object around it, but not both.
+    well_formed = _scans_to_end(text) & _scans_to_end(text, "", "")
+    return well_formed & F.json_array_length(_enclose("[", text, "]")).eqNullSafe(1)
 
 
 def parse_json(text: Column, data_type: str) -> Column:
@@ -35,6 +37,11 @@ def parse_json(text: Column, data_type: str) -> Column:
     return F.when(_scans_to_end(text), parsed["value"])
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """JSON lets an object repeat a key, but by default Spark refuses to make a variant of it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_text(value: Column) -> Column:
     """A variant as text; JSON null gives null."""
     return value.try_cast("string")

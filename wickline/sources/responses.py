@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import finite, whole_number
-from wickline.functions.payloads import is_json, json_integer, json_text, parse_json
+from wickline.functions.payloads import (
+    allow_repeated_keys,
+    is_json,
+    json_integer,
+    json_text,
+    parse_json,
+)
 from wickline.functions.times import from_epoch_millis
 from wickline.schemas import CANDLE_NUMBERS
 
@@ -77,6 +83,7 @@ def _usable(responses: DataFrame, items: Column) -> DataFrame:
 
 def decode_candle_pages(pages: DataFrame) -> DataFrame:
     """One row per well-formed candle sent, repeats included, with its numbers still as text."""
+    allow_repeated_keys(pages.sparkSession)
     candle = F.col("candle")
     sent = _usable(pages, _candle_list()).select(
         "page_id", "symbol", "fetched_at", F.posexplode("items").alias("position", "candle")
@@ -155,6 +162,7 @@ def rejected_responses(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _rejected(source: str, responses: DataFrame) -> DataFrame:
+    allow_repeated_keys(responses.sparkSession)
     body = F.col("body")
     reason = (
         F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "bad_status")
