@@ -54,9 +54,17 @@ def start_session() -> SparkSession:
 
 
 def data_folder(name: str) -> str:
+    """A folder of sample tables. Without any, the calling test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
+def rows_on_disk(folder) -> int:
+    """The rows in all Parquet files below a folder, hidden ones included."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

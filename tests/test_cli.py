@@ -33,9 +33,10 @@ def test_from_landed_responses_to_answers(spark, odd_folder, tmp_path, capsys):
     capsys.readouterr()
     assert run("metrics", "--model-date", "2026-01-01", "--model-date", "2026-01-08") == 0
     assert run("history", "aLDER") == 0
-    assert run("folders", lake.features) == 0
+    assert run("unused", lake.features) == 0
     shown = capsys.readouterr().out
-    plain_parquet = spark.read.parquet(shown.splitlines()[-1])
+    assert shown.endswith(".features.work/replaced\n")
+    plain_parquet = spark.read.parquet(lake.features)
     assert plain_parquet.count() == Layer(spark, lake.clean).read().count()
     assert f"|{exported} " in shown and "not_evaluated" in shown and "|Alder" in shown
 
@@ -43,7 +44,8 @@ def test_from_landed_responses_to_answers(spark, odd_folder, tmp_path, capsys):
 def test_a_merged_lake_serves_the_jobs_downstream(spark, odd_folder, tmp_path):
     run, lake = runner(spark, odd_folder, tmp_path), Lake.under(str(tmp_path))
     assert run("merge", f"{odd_folder}/raw_candles.parquet") == 0
-    merged = Layer(spark, lake.features).read().drop("crypto_encoded")
+    assert (run("fold", lake.features), run("fold", lake.models)) == (0, 1)
+    merged = spark.read.parquet(lake.features).drop("crypto_encoded", "period")
     assert run("features", "--features", str(tmp_path / "rebuilt")) == 0
     assert_same_rows(merged, Layer(spark, str(tmp_path / "rebuilt")).read().drop("crypto_encoded"))
 

@@ -2,11 +2,11 @@
 
 import math
 from dataclasses import replace
-from datetime import date
-from pathlib import Path
+from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.odd_market import NOW
@@ -20,15 +20,23 @@ from tests.support import (
     run_with_a_crash,
 )
 from wickline.models import forecasting, per_asset, validation
-from wickline.models.boosting import CAUTIOUS, STANDARD, Boosting, TooFewRowsError, fit
+from wickline.models.boosting import (
+    CAUTIOUS,
+    STANDARD,
+    Boosting,
+    TooFewRowsError,
+    fit,
+    fit_laid_out,
+)
 from wickline.models.store import ModelStore, NoModelError
 from wickline.operators.features import feature_table
 from wickline.operators.ordering import keep_last
-from wickline.operators.signals import answer_requests, live_signals
-from wickline.operators.splits import TrainingSet, training_set
-from wickline.plans import backfill, serving, training
+from wickline.operators.signals import live_signals
+from wickline.operators.splits import TrainingSet
+from wickline.plans import backfill, training
 from wickline.plans.layout import Lake
-from wickline.queries import common, modelling
+from wickline.queries import common, layers, modelling, streams
+from wickline.queries import signals as signal_queries
 from wickline.queries.sql import statement
 from wickline.schemas import MODEL_INPUTS
 from wickline.sources.exports import PredictionExports
@@ -51,7 +59,7 @@ def features(spark, lake):
 
 @pytest.fixture(scope="module")
 def rows(features):
-    return training_set(features)
+    return validation.fitting_set(features)
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +67,10 @@ def saved(spark, lake):
     return ModelStore(spark, lake.models).load()
 
 
+def model_data(spark, lake):
+    return training.ModelData(spark, lake.features)
+
+
 def plain_metrics(scored):
     actual = np.array([row["actual"] for row in scored])
     error = actual - np.array([row["predicted"] for row in scored])
@@ -107,6 +119,21 @@ def test_a_saved_model_equals_a_fit_on_the_same_rows_in_another_order(rows, save
     assert first == second
 
 
+def test_a_model_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    size, predictions = 170_000, []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        table = spark.range(0, size, 1, cores).selectExpr(
+            "string(id % 50) AS crypto",
+            "timestamp_seconds(id div 50 * 3600) AS timestamp",
+            "sin(id) AS rsi_14",
+            "sin(id) + cos(7 * id) AS price_usd",
+        )
+        scored = fit(table, size, SMALL).predictions(table.where("crypto = '1'"))
+        predictions.append(column(scored, "predicted", "timestamp"))
+    assert predictions[0] == predictions[1]
+
+
 def test_no_fold_is_influenced_by_its_own_or_later_prices(rows):
     cut = rows.folds[2].train_rows
     later = F.col("row_index") >= cut
@@ -125,7 +152,7 @@ def test_no_fold_is_influenced_by_its_own_or_later_prices(rows):
 
 
 def test_training_reports_what_its_models_score(spark, tmp_path, lake, rows):
-    report = training.train_price_model(spark, lake.features, str(tmp_path), TODAY, SMALL)
+    report = training.train_price_model(model_data(spark, lake), str(tmp_path), TODAY, SMALL)
     splits = {row["split"]: row for row in records(report)}
     scored = records(validation.walk_forward_predictions(rows, SMALL))
     for number, fold in enumerate(rows.folds, 1):
@@ -143,7 +170,7 @@ def test_held_out_prices_are_learnt(spark):
     series = {
         name: [level * (2 + math.sin(n / 9)) for n in range(500)] for name, level in levels.items()
     }
-    data = training_set(feature_table(candle_frame(spark, series)))
+    data = validation.fitting_set(feature_table(candle_frame(spark, series)))
     (model,) = validation.fit_splits(data, [data.holdout], replace(STANDARD, trees=4))
     *_, r2 = plain_metrics(records(model.predictions(data.holdout.test(data.rows)))).expected
     assert r2 > 0.98
@@ -159,20 +186,22 @@ def test_early_stopping_agrees_with_fits_of_each_size(rows):
     train, test = fold.train(rows.rows), fold.test(rows.rows)
     stopped = validation.fit_until_stalled(rows, fold, settings, patience=2)
 
-    whole_curve = fit(train, fold.train_rows, settings).rmse_by_size(test)
+    whole_curve = fit_laid_out(train, settings).rmse_by_size(test)
     best, last = validation.stopping_point(whole_curve, patience=2)
     assert (stopped.best, stopped.test_rmse) == (best, pytest.approx(whole_curve[: last + 1]))
-    at_best = fit(train, fold.train_rows, replace(settings, trees=best + 1))
+    at_best = fit_laid_out(train, replace(settings, trees=best + 1))
     assert stopped.best_metrics(test) == plain_metrics(records(at_best.predictions(test)))
 
     curve = validation.early_stopping_curve(rows, settings, patience=2)
     assert column(curve, "is_best", "iteration") == [step == best for step in range(last + 1)]
+    _, train_rmse, _ = plain_metrics(records(at_best.predictions(train))).expected
+    assert column(curve, "train_rmse", "iteration")[best] == pytest.approx(train_rmse)
 
 
 def test_retraining_keeps_the_mean_best_size(spark, tmp_path, lake):
     settings = replace(CAUTIOUS, trees=6, depth=2)
     report = training.retrain_calibrated_model(
-        spark, lake.features, str(tmp_path), TODAY, settings, 2
+        model_data(spark, lake), str(tmp_path), TODAY, settings, 2
     )
     final, *folds = records(report, "split")
     assert all(fold["trees"] == fold["best_iteration"] + 1 for fold in folds)
@@ -181,8 +210,9 @@ def test_retraining_keeps_the_mean_best_size(spark, tmp_path, lake):
 
 
 def test_evaluation_agrees_with_its_export(spark, lake, rows):
-    before = ModelStore(spark, lake.models).log.latest()
-    report = training.evaluate_model(spark, lake.features, lake.models, lake.exports)
+    active = ModelStore(spark, lake.models).folder.child("active")
+    before = active.read_text("details.json")
+    report = training.evaluate_model(model_data(spark, lake), lake.models, lake.exports)
     assert report.dtypes == common.no_rows(spark, training.EVALUATION_SCHEMA).dtypes
     scopes = {(row["scope"], row["name"]): row for row in records(report)}
     exported = records(PredictionExports(spark, lake.exports).read())
@@ -197,24 +227,50 @@ def test_evaluation_agrees_with_its_export(spark, lake, rows):
         ("fold_mean", ""): None,
         ("holdout", ""): rows.holdout.test_rows,
     }
-    assert ModelStore(spark, lake.models).log.latest() == before
+    names = [("fold", "1"), ("fold", "5"), ("holdout", "")]
+    for name, split in zip(names, [rows.folds[0], rows.folds[4], rows.holdout]):
+        own = fit_laid_out(split.train(rows.rows), SMALL).predictions(split.test(rows.rows))
+        assert metrics_of(scopes[name]) == plain_metrics(records(own))
+    fold_means = np.mean([metrics_of(scopes["fold", str(number)]) for number in range(1, 6)], axis=0)
+    assert metrics_of(scopes["fold_mean", ""]) == pytest.approx(tuple(fold_means))
+    assert active.read_text("details.json") == before
+
+
+def test_scored_history_is_the_saved_model_on_its_own_rows(spark, odd_folder, rows, saved):
+    scored = modelling.score_history(spark, odd_folder, SMALL)
+    assert_same_rows(scored, saved.model.predictions(rows.rows))
+
+
+def test_the_weekly_job_and_the_first_build_report_their_models(spark, odd_folder):
+    built = layers.daily_refresh(spark, odd_folder)
+    data, one_tree = validation.fitting_set(built), replace(SMALL, trees=1)
+    trained, retrained = (fit_laid_out(data.rows, s).predictions(data.rows) for s in (SMALL, one_tree))
+    exported = modelling.weekly_retrain(spark, odd_folder, settings=one_tree)
+    assert_same_rows(exported.where(F.col("model_date") == TODAY).drop("model_date"), retrained)
+
+    stages = modelling.full_rebuild(spark, odd_folder, settings=(SMALL, one_tree))
+    raw_rows = run_sql(statement("ingest_raw_layer"), odd_folder).num_rows
+    counts = [raw_rows, built.count(), 0, built.count(), *[data.size] * 3]
+    assert column(stages, "row_count", "stage_no") == counts
+    fits = [plain_metrics(records(own)).expected[2] for own in (trained, retrained, retrained)]
+    assert column(stages, "r2", "stage_no")[4:] == pytest.approx(fits)
 
 
 def test_training_on_six_rows_with_a_missing_input(spark, tmp_path, caplog):
     lake = Lake.under(str(tmp_path))
     layer = Layer(spark, lake.features)
     table = layer.replace(feature_table(candle_frame(spark, {"Peg": [2] * 174})).drop("rsi_14"))
-    report = training.train_price_model(spark, lake.features, lake.models, TODAY, SMALL)
+    report = training.train_price_model(model_data(spark, lake), lake.models, TODAY, SMALL)
     assert column(report, "train_rows", "split") == [6, 1, 2, 3, 4, 5, None]
     assert metrics_of(records(report, "split")[0]) == (0, 0, 1)
     assert "rsi_14" in caplog.text
 
     layer.replace(table.where(F.col("timestamp") < at(173)))
     with pytest.raises(TooFewRowsError):
-        training.train_price_model(spark, lake.features, lake.models, TODAY, SMALL)
+        training.train_price_model(model_data(spark, lake), lake.models, TODAY, SMALL)
     layer.replace(table.drop("price_usd"))
     with pytest.raises(ValueError, match="price_usd"):
-        training.train_price_model(spark, lake.features, lake.models, TODAY, SMALL)
+        training.train_price_model(model_data(spark, lake), lake.models, TODAY, SMALL)
 
 
 @pytest.mark.parametrize(
@@ -250,6 +306,12 @@ def test_forecasts_know_no_price_of_their_period(features):
     forecasts = [row["predicted"] for row in honest]
     assert column(tampered, "predicted", "timestamp", "crypto") == forecasts
 
+    complete = records(features.dropna())
+    times = {(row["crypto"], row["timestamp"]) for row in records(features)}
+    targets = [(row["crypto"], row["timestamp"] + timedelta(days=1)) for row in complete]
+    learnable = sum(target in times and target[1] < honest[0]["timestamp"] for target in targets)
+    assert {row["train_rows"] for row in honest} == {learnable}
+
     prices = {(row["crypto"], row["timestamp"]): row["price_usd"] for row in records(features)}
     assert all((row["target_time"] - row["timestamp"]).days == 1 for row in honest)
     assert all(row["actual"] == prices.get((row["crypto"], row["target_time"])) for row in honest)
@@ -276,13 +338,31 @@ def test_per_asset_models_equal_ridge_regressions_done_by_hand(features, rows, a
         )
 
 
-def test_a_rerun_replaces_only_its_own_version(spark, tmp_path, lake):
+def test_a_rerun_replaces_only_its_own_version(spark, tmp_path, lake, rows, monkeypatch):
+    fits = []
+    monkeypatch.setattr(backfill, "fit", lambda *job: fits.append(job) or fit(*job))
     runs = [date(2020, 1, 1), *modelling.WEEKLY_RUNS]
     versions = backfill.backfill_model_versions(spark, lake.features, str(tmp_path), runs, SMALL)
     assert sorted(versions.select("model_date", "run_no", "is_active", "status").collect()) == [
         (date(2025, 12, 22), 2, False, "ok"),
         (date(2025, 12, 29), 4, True, "ok"),
     ]
+    assert len(fits) == 3
+    first = records(versions, "model_date")[0]
+    known = rows.rows.where(F.col("timestamp") < datetime(2025, 12, 22, tzinfo=UTC))
+    scored = records(ModelStore(spark, str(tmp_path)).load(runs[1]).model.predictions(known))
+    assert first["train_rows"] == len(scored)
+    assert first["rmse"] == pytest.approx(plain_metrics(scored).expected[1])
+
+
+def test_a_version_is_replaced_by_a_rerun_but_not_by_training(spark, tmp_path, rows, features):
+    store = ModelStore(spark, str(tmp_path))
+    first, second, third = (fit_laid_out(rows.rows, replace(SMALL, trees=n)) for n in (1, 2, 3))
+    store.save_version(first, TODAY, features, rows.size, run_no=1)
+    store.save_version(second, TODAY, features, rows.size, run_no=2)
+    store.activate(third, TODAY, features, rows.size)
+    assert [store.load(day).model.settings.trees for day in (TODAY, None)] == [2, 3]
+    assert store.status().select("run_no", "is_active").collect() == [(2, False), (None, True)]
 
 
 def test_the_store_outlives_a_stopped_save_and_reports_damage(spark, tmp_path, features, saved):
@@ -291,15 +371,14 @@ def test_the_store_outlives_a_stopped_save_and_reports_damage(spark, tmp_path, f
     with pytest.raises(NoModelError, match="train one first"):
         store.load()
 
-    store.save(saved.model, TODAY, features, 1)
+    store.save_version(saved.model, TODAY, features, 1)
     with pytest.raises(Exception, match="stopped"):
-        store.save(
+        store.save_version(
             saved.model, date(2026, 2, 2), features.where(F.raise_error("stopped").isNull()), 1
         )
     assert store.load().model_date == TODAY
 
-    (folder,) = store.log.latest()["folders"]
-    for file in Path(store.log.locate(folder)).glob("model/metadata/part-*"):
+    for file in tmp_path.glob(f"{TODAY}/model/metadata/part-*"):
         file.write_text("made up for the test: not a model")
     assert column(store.status(), "status") == ["error"]
 
@@ -309,9 +388,9 @@ def test_a_new_asset_does_not_shift_the_codes_a_model_sees(features, saved):
     assert_same_rows(saved.score(shifted), saved.score(features))
 
 
-def test_signals_and_answers(spark, odd_folder, odd_rows, lake, features, saved):
+def test_signals_and_answers(spark, odd_folder, odd_rows, features, saved):
     assets = common.table(spark, odd_folder, "assets")
-    published = serving.publish_signals(assets, lake.features, lake.models, lake.signals)
+    published = signal_queries.latest_signals(spark, odd_folder, SMALL)
     signals = {row["crypto"]: row for row in records(published)}
     newest = {
         row["coin"]: row for row in run_sql(statement("latest_per_asset"), odd_folder).to_pylist()
@@ -343,10 +422,9 @@ def test_signals_and_answers(spark, odd_folder, odd_rows, lake, features, saved)
             certainty,
         ]
 
-    requests = common.table(spark, odd_folder, "signal_requests")
     asked = {number: (coin or "").lower() for number, _, coin in odd_rows["signal_requests"]}
     by_coin = {name.lower(): signal for name, signal in signals.items()}
-    for answer in records(answer_requests(requests, published)):
+    for answer in records(signal_queries.answer_signal_requests(spark, odd_folder, SMALL)):
         signal, status = by_coin.get(asked.pop(answer.pop("request_id")), {}), answer.pop("status")
         assert answer == {name: signal.get(name) for name in answer}
         refusals = {None: "unsupported", "no_data": "no_data"}
@@ -354,7 +432,7 @@ def test_signals_and_answers(spark, odd_folder, odd_rows, lake, features, saved)
     assert not asked
 
 
-def test_streamed_signals_equal_batch_scores(spark, tmp_path, odd_rows, features, saved):
+def test_streamed_signals_equal_batch_scores(spark, tmp_path, odd_folder, odd_rows, features, saved):
     streamed = run_with_a_crash(
         lambda: SignalStream(spark, str(tmp_path / "job"), saved),
         odd_rows["raw_candles"],
@@ -364,3 +442,4 @@ def test_streamed_signals_equal_batch_scores(spark, tmp_path, odd_rows, features
         streamed, live_signals(saved.score(keep_last(features, ["crypto"], ["timestamp"])))
     )
     assert streamed.where("crypto = 'Zero'").first()[2:] == (0, 0, 0, "no_data", "unknown")
+    assert_same_rows(streams.stream_signals(spark, odd_folder, SMALL), streamed)

@@ -13,7 +13,8 @@ MARKETS = ("sample", "odd_as_if_large", "empty")
 
 @pytest.fixture(scope="module")
 def folders(odd_folder, empty_folder):
-    return dict(zip(MARKETS, (data_folder("sf0.01"), odd_folder, empty_folder)))
+    built = {"odd_as_if_large": odd_folder, "empty": empty_folder}
+    return lambda market: built.get(market) or data_folder("sf0.01")
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +25,7 @@ def results(spark, request, folders):
         sessions["odd_as_if_large"].conf.set(key, value)
 
     def run(query, market):
-        return query(sessions[market], folders[market]).drop("processed_at").toArrow()
+        return query(sessions[market], folders(market)).drop("processed_at").toArrow()
 
     items = (
         item.callspec.params for item in request.session.items if item.module is request.module
@@ -39,4 +40,4 @@ def results(spark, request, folders):
     ("query", "name"), STATED_QUERIES, ids=[query.__name__ for query, _ in STATED_QUERIES]
 )
 def test_query_equals_its_statement(results, folders, query, name, market):
-    assert_same_rows(results[query, market].result(), run_sql(statement(name), folders[market]))
+    assert_same_rows(results[query, market].result(), run_sql(statement(name), folders(market)))

@@ -5,6 +5,8 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,33 +19,36 @@ from tests.support import (
     frame,
     raw_row,
     records,
+    rows_on_disk,
     write_parquet,
 )
 from wickline import schemas, workspace
-from wickline.functions.times import utc_date
+from wickline.operators.cleaning import clean_candles
 from wickline.plans.serving import export_past_predictions, metrics_of_exports
 from wickline.sources.asset_lake import AssetLake
-from wickline.sources.commits import CommitLog
 from wickline.sources.exports import PredictionExports
-from wickline.sources.layers import Layer, NoDataError, PeriodLayer
-from wickline.sources.raw_folder import stack_files
+from wickline.sources.folders import Folder
+from wickline.sources.keyed_layers import KeyedLayer, month_of, read_layer
+from wickline.sources.layers import Layer, NoDataError
+from wickline.sources.publishing import unused_folders
+from wickline.sources.raw_folder import read_raw_candles, stack_files
 
 
 def failing(spark):
     return spark.range(8).where(F.when(F.col("id") == 7, F.raise_error("stopped")).otherwise(True))
 
 
-def daily(spark, path):
-    return PeriodLayer(spark, str(path), utc_date(F.col("open_time")), period_days=1)
+def keyed(spark, path):
+    return KeyedLayer(spark, str(path), schemas.CANDLE_KEY, month_of("open_time"))
 
 
-def test_replacing_a_layer_does_not_disturb_its_readers(spark, tmp_path):
-    layer = Layer(spark, str(tmp_path))
-    first = layer.replace(spark.range(3))
-    layer.replace(first.where("id > 0"))
-    assert column(first, "id") == [0, 1, 2]
-    assert column(layer.read(), "id") == [1, 2]
-    assert len(layer.log.unused_folders()) == 1
+def test_plain_readers_see_only_the_current_rows(spark, tmp_path):
+    path = str(tmp_path / "a table")
+    first = Layer(spark, path).replace(spark.range(3))
+    Layer(spark, path).replace(first.where("id > 0"))
+    assert column(spark.read.parquet(path), "id") == [1, 2]
+    assert pq.read_table(path).num_rows == rows_on_disk(path) == 2
+    assert len(unused_folders(Folder(spark, path))) == 1
 
 
 def test_a_failed_write_leaves_the_layer_as_it_was(spark, tmp_path):
@@ -62,55 +67,58 @@ def test_a_failed_first_write_leaves_plain_files_readable(spark, tmp_path):
     assert column(layer.read(), "id") == [0, 1, 2]
 
 
-def test_files_that_were_never_published_are_not_read(spark, tmp_path):
-    layer = Layer(spark, str(tmp_path))
-    spark.range(3).write.parquet(layer.log.locate(layer.log.new_folder()))
-    with pytest.raises(NoDataError):
-        layer.read()
-
-
-def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
-    log = CommitLog(spark, str(tmp_path))
-    seen_by_both = log.latest()
-    log.commit(seen_by_both, ["first"])
-    with pytest.raises(FileExistsError):
-        log.commit(seen_by_both, ["second"])
-    assert log.latest()["folders"] == ["first"]
-
+@pytest.mark.parametrize(("renames", "rows"), [(0, 3), (1, 5), (2, 5)])
+def test_a_switch_that_stopped_leaves_the_old_rows_or_the_new(
+    spark, tmp_path, monkeypatch, renames, rows
+):
+    layer, move_to, done = Layer(spark, str(tmp_path / "table")), Folder.move_to, []
+    layer.replace(spark.range(3))
 
-def test_the_newest_record_is_found_at_every_length_of_the_log(spark, tmp_path):
-    writer = CommitLog(spark, str(tmp_path))
-    for number in range(1, 20):
-        writer.commit(writer.latest(), [])
-        assert CommitLog(spark, str(tmp_path)).latest()["number"] == number
+    def move_or_stop(folder, target):
+        if len(done) == renames:
+            raise InterruptedError
+        done.append(move_to(folder, target))
 
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", move_or_stop)
+        layer.replace(spark.range(5))
+    assert layer.read().count() == rows_on_disk(tmp_path / "table") == rows
 
-def test_only_touched_periods_are_rewritten_and_an_emptied_one_goes(spark, tmp_path):
-    layer = daily(spark, tmp_path)
-    candles = layer.replace(candle_frame(spark, {"A": [1] * 72}))
-    untouched = layer.read_periods([date(2025, 6, 1)]).inputFiles()
 
-    changed = candles.where((F.col("open_time") == at(30)) | (F.col("open_time") >= at(48)))
-    layer.merge(changed, ["open_time"], lambda rows: rows.where("volume = 31").distinct())
+def test_an_update_writes_only_what_differs_until_it_is_folded(spark, tmp_path):
+    layer, path = keyed(spark, tmp_path / "table"), str(tmp_path / "table")
+    layer.update(None, candle_frame(spark, {"A": [1] * 1000}))
+    wanted = candle_frame(spark, {"A": [1] * 30 + [2] + [1] * 967, "B": [3]})
+    for _ in range(2):
+        layer.update(layer.read(), wanted)
+        assert rows_on_disk(tmp_path) == 1000 + 4
+    assert_same_rows(read_layer(spark, path), wanted)
 
-    assert layer.stored_periods() == {date(2025, 6, 1), date(2025, 6, 2)}
-    assert layer.read_periods([date(2025, 6, 1)]).inputFiles() == untouched
-    assert Layer(spark, str(tmp_path)).read().count() == 48
-    assert [folder[-10:] for folder in layer.log.unused_folders()] == ["2025-06-02", "2025-06-03"]
+    KeyedLayer.open(spark, path).fold()
+    assert_same_rows(spark.read.parquet(path).drop("period"), wanted)
+    assert_same_rows(layer.read(), wanted)
 
 
-def test_many_appends_are_gathered_into_one_folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("wickline.sources.layers._MOST_FOLDERS", 2)
-    layer = daily(spark, tmp_path)
-    for close, folders in enumerate([1, 2, 1, 2]):
-        layer.append(candle_frame(spark, {"A": [close]}))
-        assert len(layer.folders()) == folders
-    assert column(layer.read(), "close_price") == [0, 1, 2, 3]
+def test_a_layer_that_is_built_in_full_takes_no_changes(spark, tmp_path):
+    candles = Layer(spark, str(tmp_path)).replace(candle_frame(spark, {"A": [1]}))
+    with pytest.raises(ValueError, match="replaced as a whole"):
+        keyed(spark, tmp_path).update(None, candles)
 
 
-def test_a_layer_keeps_the_period_length_it_was_created_with(spark, tmp_path):
-    daily(spark, tmp_path).replace(candle_frame(spark, {"A": [1]}))
-    assert PeriodLayer(spark, str(tmp_path), F.col("day"), period_days=30).period_days == 1
+def test_raw_files_of_different_physical_types_are_cleaned_together(spark, tmp_path):
+    times = [
+        pa.array([at(0)], pa.timestamp("us", "UTC")),
+        pa.array([at(1)], pa.timestamp("ns")),
+        pa.array(["2025-06-01 02:00:00"]),
+        pa.array([at(3)], pa.timestamp("ms")),
+    ]
+    for number, (time, price) in enumerate(zip(times, ["1.5", "2.5", 1e-7, 4])):
+        numbers = dict.fromkeys(schemas.CANDLE_NUMBERS, [price])
+        file = pa.table({"crypto": ["A"], "open_time": time, **numbers})
+        pq.write_table(file, tmp_path / f"load {number}.parquet")
+    candles = clean_candles(read_raw_candles(spark, str(tmp_path)))
+    assert column(candles, "open_time") == [at(hour) for hour in range(4)]
+    assert column(candles, "close_price", "open_time") == [1.5, 2.5, 1e-7, 4]
 
 
 def test_raw_files_are_stacked_by_column_name(spark, tmp_path, caplog):
@@ -162,12 +170,22 @@ def test_a_missing_export_is_reported_as_not_evaluated(spark, tmp_path):
         exports = export_past_predictions(
             frame(spark, rows, schemas.PAST_PREDICTIONS), str(tmp_path)
         )
+    assert len(list(tmp_path.rglob("*.csv"))) == 1
     assert sorted(metrics_of_exports(exports, [old, new]).collect()) == [
         (old, "not_evaluated", None, None, None),
         (new, "ok", 2, 3.0, 3.0),
     ]
 
 
+def test_a_damaged_export_is_reported_as_an_error(spark, tmp_path):
+    rows = [(day, date(2025, 1, day), "A", at(0), 4.0, 1.0) for day in (1, 8)]
+    exports = export_past_predictions(frame(spark, rows, schemas.PAST_PREDICTIONS), str(tmp_path))
+    (file,) = tmp_path.glob("model_date=2025-01-01/*.csv")
+    # The damage is made up for the test.
+    file.with_name("more.csv").write_text(file.read_text().replace("4.0", "4.#"))
+    assert column(metrics_of_exports(exports), "status", "model_date") == ["error", "ok"]
+
+
 def test_the_lake_serves_single_assets_from_their_own_folder(spark, tmp_path):
     series = {"A/b": [1, 2], "a/B": [3], "A b": [4], "币": [5], "": [6], "2.0": [7], "é" * 300: [8]}
     candles = candle_frame(spark, series)
@@ -175,6 +193,7 @@ def test_the_lake_serves_single_assets_from_their_own_folder(spark, tmp_path):
     for _ in range(2):
         lake.replace(candles)
     assert_same_rows(lake.read().drop("asset_key"), candles)
+    assert spark.read.parquet(str(tmp_path)).count() == rows_on_disk(tmp_path) == 8
     assert column(lake.read_asset("币"), "close_price") == [5]
 
     own_files = set(

@@ -2,7 +2,15 @@
 
 import pytest
 
-from tests.support import assert_same_rows, at, column, run_sql, run_with_a_crash, write_parquet
+from tests.support import (
+    assert_same_rows,
+    at,
+    column,
+    frame,
+    run_sql,
+    run_with_a_crash,
+    write_parquet,
+)
 from wickline.queries.sql import statement
 from wickline.sources.tables import SCHEMAS, Tables
 from wickline.streaming.candles import CleanCandleStream, FeatureStream, LoadMonitorStream
@@ -45,3 +53,13 @@ def test_a_bad_payload_leaves_the_board_in_place(spark, tmp_path):
         poll = (number, 1, at(number), 200, body)
         write_parquet(tmp_path / "landing" / f"{number}.parquet", [poll], SCHEMAS[job.source])
         assert column(job.catch_up(str(tmp_path / "landing")), "coin_id") == board
+
+
+def test_a_batch_of_trades_reads_only_its_own_hours(spark, tmp_path):
+    job, schema = TradeCandleStream(spark, str(tmp_path)), SCHEMAS["trades"]
+    job.apply(frame(spark, [(n, "A", at(n / 2), 1.0, 1.0) for n in range(8)], schema), 0)
+    # Made-up damage to all hours but the last: reading any of them would now fail.
+    for file in sorted(tmp_path.glob("trades/*/*.parquet"))[:-1]:
+        file.write_text("not Parquet")
+    job.apply(frame(spark, [(7, "A", at(3.5), 1.0, 1.0), (8, "A", at(3.1), 2.0, 1.0)], schema), 1)
+    assert column(job.read(), "trade_count", "open_time") == [2, 2, 2, 3]

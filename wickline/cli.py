@@ -19,9 +19,11 @@ from wickline.plans import cleaning, features, ingest, refresh, serving, trainin
 from wickline.plans.incremental import merge_load
 from wickline.plans.layout import Lake
 from wickline.session import build_session
-from wickline.sources.commits import CommitLog
 from wickline.sources.exports import PredictionExports
+from wickline.sources.folders import Folder
+from wickline.sources.keyed_layers import KeyedLayer
 from wickline.sources.layers import Layer, NoDataError
+from wickline.sources.publishing import unused_folders
 from wickline.sources.raw_folder import read_raw_candles
 from wickline.sources.tables import Tables
 from wickline.streaming import candles as candle_streams
@@ -46,6 +48,9 @@ class Run:
     def settings(self, default: Boosting) -> Boosting:
         return replace(default, trees=self.options.trees or default.trees)
 
+    def model_data(self) -> training.ModelData:
+        return training.ModelData(self.spark, self.lake.features)
+
     def expected_assets(self) -> int:
         return self.options.expected_assets or ingest.scheduled_assets(self.tables).count()
 
@@ -66,7 +71,6 @@ _OPTIONS = {
     "--model-date": {"type": date.fromisoformat, "action": "append", "help": "default: all"},
     "--interval": {"help": "keep polling, such as '30 seconds'; default: catch up and end"},
     "--files-per-batch": {"type": int},
-    "--unused": {"action": "store_true", "help": "list replaced and unpublished ones instead"},
     "--output": {"metavar": "FOLDER", "help": "where to store the whole result"},
     "query": {"type": _find_query, "help": "module and name, such as audits.coverage_gaps"},
     "load": {"help": "a Parquet file or folder of raw candles"},
@@ -174,21 +178,21 @@ def _publish(run: Run) -> bool:
 @_command("--trees")
 def _train(run: Run) -> None:
     """Cross-validate, fit and activate the price model."""
-    job = (run.spark, run.lake.features, run.lake.models, run.as_of.date())
+    job = (run.model_data(), run.lake.models, run.as_of.date())
     _show(training.train_price_model(*job, run.settings(STANDARD)))
 
 
 @_command("--trees")
 def _retrain(run: Run) -> None:
     """Choose the model's size by early stopping, refit and activate it."""
-    job = (run.spark, run.lake.features, run.lake.models, run.as_of.date())
+    job = (run.model_data(), run.lake.models, run.as_of.date())
     _show(training.retrain_calibrated_model(*job, run.settings(CAUTIOUS)))
 
 
 @_command()
 def _evaluate(run: Run) -> None:
     """Evaluate the active model and export its predictions."""
-    _show(training.publish_evaluation(run.spark, run.lake))
+    _show(training.publish_evaluation(run.model_data(), run.lake))
 
 
 @_command()
@@ -245,11 +249,19 @@ def _query(run: Run) -> None:
     _show(Layer(run.spark, run.options.output).replace(rows) if run.options.output else rows)
 
 
-@_command("table", "--unused")
-def _folders(run: Run) -> None:
-    """List the sub-folders that hold a stored table's current files."""
-    commits = CommitLog(run.spark, run.options.table)
-    for folder in commits.unused_folders() if run.options.unused else commits.current_folders():
+@_command("table")
+def _fold(run: Run) -> None:
+    """Rewrite a merged or streamed table so that its plain files include all changes."""
+    layer = KeyedLayer.open(run.spark, run.options.table)
+    if layer is None:
+        raise NoDataError(f"{run.options.table} is not a table that takes changes")
+    layer.fold()
+
+
+@_command("table")
+def _unused(run: Run) -> None:
+    """List the folders of a table's replaced and unfinished contents, which may be cleared."""
+    for folder in unused_folders(Folder(run.spark, run.options.table)):
         print(folder)
 
 

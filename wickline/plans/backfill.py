@@ -27,7 +27,7 @@ def backfill_model_versions(
     run_dates: Sequence[date],
     settings: Boosting = STANDARD,
 ) -> DataFrame:
-    """Save, in order, a model for each date from the rows before it; a date without any is skipped.
+    """Fit and save a model for each run from the rows before its date; skip a run without any.
 
     Returns the versions written, with the run that last wrote each and the error on its own rows.
     A version's status is `ok` only if it loads and predicts exactly what it did before saving.
@@ -39,22 +39,20 @@ def backfill_model_versions(
         return usable_rows(features).where(F.col("timestamp") < instant(midnight(day)))
 
     sizes = {day: known_by(day).count() for day in set(run_dates)}
-    days = [day for day, size in sizes.items() if size]
+    runs = [(run_no, day) for run_no, day in enumerate(run_dates, 1) if sizes[day]]
+    days = [day for _, day in runs]
     fitted = side_by_side(spark, lambda day: fit(known_by(day), sizes[day], settings), days)
+    for (run_no, day), model in zip(runs, fitted, strict=True):
+        store.save_version(model, day, features, sizes[day], run_no)
     models = dict(zip(days, fitted, strict=True))
-    last_run = {}
-    for run_no, day in enumerate(run_dates, 1):
-        if day in models:
-            store.save(models[day], day, features, sizes[day])
-            last_run[day] = run_no
 
     def audit(version: Row) -> tuple:
-        day, train_rows, is_active, status = version
+        day, run_no, train_rows, is_active, status = version
         rmse = None
         if status == "ok":
             differences, rmse = _compare(models[day], store.load(day).model, known_by(day))
             status = "error" if differences else "ok"
-        return day, last_run[day], train_rows, is_active, status, rmse
+        return day, run_no, train_rows, is_active, status, rmse
 
     written = [version for version in store.status().collect() if version.model_date in models]
     return report_table(spark, side_by_side(spark, audit, written), _AUDIT_SCHEMA)

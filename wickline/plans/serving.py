@@ -1,8 +1,11 @@
 """Publishing what users read: signals, predictions, error figures and the market board."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +19,16 @@ from wickline.operators.splits import usable_rows
 from wickline.reports import report_table
 from wickline.schemas import HISTORY_EXPORT
 from wickline.sources.exports import PredictionExports
+from wickline.sources.keyed_layers import read_layer
 from wickline.sources.layers import Layer
 from wickline.sources.responses import HTTP_OK, decode_polls
 from wickline.sources.tables import Tables
 from wickline.workspace import pin
 
+log = logging.getLogger(__name__)
+
+_METRICS_SCHEMA = "model_date date, status string, samples bigint, mae double, rmse double"
+
 
 def publish_signals(
     assets: DataFrame, feature_folder: str, model_folder: str, signal_folder: str
@@ -28,7 +36,7 @@ def publish_signals(
     """Replace the signal table using the active model; without one, raise `NoModelError`."""
     spark = assets.sparkSession
     saved = ModelStore(spark, model_folder).load()
-    signals = latest_signals(Layer(spark, feature_folder).read(), assets, saved.score)
+    signals = latest_signals(read_layer(spark, feature_folder), assets, saved.score)
     return Layer(spark, signal_folder).replace(signals)
 
 
@@ -43,13 +51,13 @@ def publish_predictions(
 ) -> DataFrame:
     """Replace the prediction table with the active model's estimate of every complete row."""
     saved = ModelStore(spark, model_folder).load()
-    rows = saved.recode(usable_rows(Layer(spark, feature_folder).read()))
+    rows = saved.recode(usable_rows(read_layer(spark, feature_folder)))
     return Layer(spark, prediction_folder).replace(saved.model.predictions(rows))
 
 
 def asset_history(spark: SparkSession, feature_folder: str, name: str) -> DataFrame:
     """All stored feature rows of one asset, named in any case."""
-    return filter_asset(Layer(spark, feature_folder).read(), name)
+    return filter_asset(read_layer(spark, feature_folder), name)
 
 
 def publish_market_board(tables: Tables, board_folder: str) -> DataFrame:
@@ -75,10 +83,21 @@ def export_past_predictions(predictions: DataFrame, export_folder: str) -> Predi
 def metrics_of_exports(
     exports: PredictionExports, model_dates: Sequence[date] | None = None
 ) -> DataFrame:
-    """Error figures from the CSV exports of some or all dates; a missing one is `not_evaluated`."""
-    stored = exports.stored_periods()
+    """Error figures from the CSV exports of some or all dates.
+
+    A missing export has the status `not_evaluated`, and one that cannot be read has `error`.
+    """
+    stored = exports.dates()
     wanted = stored if model_dates is None else set(model_dates)
-    missing = report_table(exports.spark, [(day,) for day in wanted - stored], "model_date date")
-    return export_metrics(exports.read_periods(wanted)).unionByName(
-        missing.withColumn("status", F.lit("not_evaluated")), allowMissingColumns=True
-    )
+
+    def measure(dates: set[date]) -> list[tuple]:
+        try:
+            return export_metrics(exports.read(dates)).collect()
+        except (PySparkException, Py4JJavaError):
+            if len(dates) > 1:
+                return [row for day in dates for row in measure({day})]
+            log.exception("The export of %s cannot be read", *dates)
+            return [(*dates, "error", None, None, None)]
+
+    missing = [(day, "not_evaluated", None, None, None) for day in wanted - stored]
+    return report_table(exports.spark, measure(wanted & stored) + missing, _METRICS_SCHEMA)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import profiling, quality, registry
 from wickline.queries.common import AS_OF, candles, indicators, raw_folder, table
-from wickline.sources.layers import Layer
+from wickline.sources.raw_folder import read_as_declared
 from wickline.workspace import pin
 
 
@@ -27,7 +27,7 @@ def placeholder_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The raw layer's columns as its files declare them, and which text is really numbers."""
-    return profiling.schema_profile(Layer(spark, raw_folder(spark, folder)).read())
+    return profiling.schema_profile(read_as_declared(spark, raw_folder(spark, folder)))
 
 
 def approx_duplicate_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,13 +34,13 @@ _WEEKLY_EXPORT_SCHEMA = (
 )
 
 
-def _training_set(spark: SparkSession, folder: str) -> splits.TrainingSet:
-    return splits.training_set(pin(features(spark, folder)))
+def _fitting_set(spark: SparkSession, folder: str) -> splits.TrainingSet:
+    return validation.fitting_set(pin(features(spark, folder)))
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Complete feature rows in one order of time, with their holdout and fold membership."""
-    return _training_set(spark, folder).with_membership()
+    return splits.training_set(pin(features(spark, folder))).with_membership()
 
 
 def walk_forward_folds(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +74,8 @@ def per_asset_models(spark: SparkSession, folder: str) -> DataFrame:
 def train_price_model(spark: SparkSession, folder: str, settings: Boosting = STANDARD) -> DataFrame:
     """The training job's report: five folds, their mean and the final fit."""
     lake = lake_with_features(spark, folder)
-    return training.train_price_model(spark, lake.features, lake.models, AS_OF.date(), settings)
+    data = training.ModelData(spark, lake.features)
+    return training.train_price_model(data, lake.models, AS_OF.date(), settings)
 
 
 @empty_if_untrainable(training.RETRAINING_SCHEMA)
@@ -82,15 +83,17 @@ def retrain_calibrated_model(
     spark: SparkSession, folder: str, settings: Boosting = CAUTIOUS
 ) -> DataFrame:
     """The retraining job's report: where each fold stopped, and the fit of the chosen size."""
-    lake, run_date = lake_with_features(spark, folder), AS_OF.date()
-    return training.retrain_calibrated_model(spark, lake.features, lake.models, run_date, settings)
+    lake = lake_with_features(spark, folder)
+    data = training.ModelData(spark, lake.features)
+    return training.retrain_calibrated_model(data, lake.models, AS_OF.date(), settings)
 
 
 @empty_if_untrainable(training.EVALUATION_SCHEMA)
 def evaluate_model(spark: SparkSession, folder: str, settings: Boosting = STANDARD) -> DataFrame:
     """The evaluation job's report on a saved model: in sample, per asset, holdout and folds."""
     lake = lake_with_model(spark, folder, settings)
-    return training.evaluate_model(spark, lake.features, lake.models, lake.exports)
+    data = training.ModelData(spark, lake.features)
+    return training.evaluate_model(data, lake.models, lake.exports)
 
 
 @empty_if_untrainable(schemas.EVALUATION_EXPORT)
@@ -114,7 +117,7 @@ def walk_forward_predictions(
     spark: SparkSession, folder: str, settings: Boosting = STANDARD
 ) -> DataFrame:
     """Predictions for history, each from a model that saw only earlier rows."""
-    return validation.walk_forward_predictions(_training_set(spark, folder), settings)
+    return validation.walk_forward_predictions(_fitting_set(spark, folder), settings)
 
 
 @empty_if_untrainable(validation.CURVE_SCHEMA)
@@ -122,7 +125,7 @@ def early_stopping_curve(
     spark: SparkSession, folder: str, settings: Boosting = CAUTIOUS
 ) -> DataFrame:
     """Training and test error tree by tree on the last fold, until early stopping ends the fit."""
-    return validation.early_stopping_curve(_training_set(spark, folder), settings)
+    return validation.early_stopping_curve(_fitting_set(spark, folder), settings)
 
 
 @empty_if_untrainable(forecasting.FORECAST_SCHEMA)
@@ -152,6 +155,11 @@ def weekly_retrain(
     return PredictionExports(spark, lake.exports).read().select(*columns)
 
 
-def full_rebuild(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def full_rebuild(
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = AS_OF,
+    settings: tuple[Boosting, Boosting] = (STANDARD, CAUTIOUS),
+) -> DataFrame:
     """The outcome of each of the seven stages of a first build."""
-    return refresh.full_rebuild(Tables(spark, folder), scratch_lake(spark), as_of)
+    return refresh.full_rebuild(Tables(spark, folder), scratch_lake(spark), as_of, *settings)

@@ -5,23 +5,27 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline import schemas
 from wickline.operators import metrics
 from wickline.plans import serving
-from wickline.queries.common import table
-from wickline.workspace import scratch_folder
+from wickline.queries.common import scratch_lake, table
+from wickline.sources.exports import PredictionExports
 
 
 def _predictions(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "past_predictions")
 
 
+def _exported(spark: SparkSession, folder: str) -> PredictionExports:
+    return serving.export_past_predictions(_predictions(spark, folder), scratch_lake(spark).exports)
+
+
 def export_predictions_csv(spark: SparkSession, folder: str) -> DataFrame:
     """All predictions with their error, as read back from the CSV export."""
-    exports = serving.export_past_predictions(_predictions(spark, folder), scratch_folder(spark))
+    exports = _exported(spark, folder)
     return exports.read().select("prediction_id", "model_date", *schemas.EVALUATION_EXPORT.names)
 
 
 def export_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each version's error figures, recomputed from its CSV export."""
-    exports = serving.export_past_predictions(_predictions(spark, folder), scratch_folder(spark))
+    exports = _exported(spark, folder)
     return serving.metrics_of_exports(exports)
 
 

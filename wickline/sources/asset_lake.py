@@ -2,12 +2,15 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from wickline.functions.text import coin_key
+from wickline.schemas import CANDLES, TEXT
 from wickline.sources.layers import Layer
 
 _FOLDER = "asset_folder"
 _READABLE_LENGTH = 40
+_STORED = StructType([StructField("asset_key", TEXT), *CANDLES, StructField(_FOLDER, TEXT)])
 
 
 def _folder_of(asset_key: Column) -> Column:
@@ -30,10 +33,10 @@ class AssetLake:
 
     def read(self) -> DataFrame:
         """All assets as one table."""
-        return self._layer.read().drop(_FOLDER)
+        return self._layer.read(_STORED).drop(_FOLDER)
 
     def read_asset(self, name: str) -> DataFrame:
         """One asset, named in any case. Only its own folder is scanned."""
         key = coin_key(F.lit(name))
         wanted = (F.col(_FOLDER) == _folder_of(key)) & (F.col("asset_key") == key)
-        return self._layer.read().where(wanted).drop(_FOLDER)
+        return self._layer.read(_STORED).where(wanted).drop(_FOLDER)

@@ -15,6 +15,14 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._files.makeQualified(self._location).getName()
+
+    def sibling(self, name: str) -> "Folder":
+        parent = self._files.makeQualified(self._location).getParent()
+        return Folder(self._spark, f"{parent.toString().rstrip('/')}/{name}")
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -29,15 +37,26 @@ class Folder:
         entries = self._files.listStatus(self._location, matching)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def count_entries(self) -> int:
+        return len(self._files.listStatus(self._location))
+
     def holds_file(self, suffix: str) -> bool:
-        """Whether the path is, or has somewhere below it, a file with this suffix."""
-        if not self.exists():
-            return False
-        entries = self._files.listFiles(self._location, True)
-        while entries.hasNext():
-            if entries.next().getPath().getName().endswith(suffix):
-                return True
-        return False
+        """Whether the path is, or has somewhere below it, a visible file with this suffix."""
+        if not self._files.isDirectory(self._location):
+            return self.path.endswith(suffix) and self.exists()
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        return any(self.child(name).holds_file(suffix) for name in names if name[0] not in "._")
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename this to `target`, which must be new."""
+        self._files.mkdirs(target._location.getParent())
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"{self.path} cannot be renamed to {target.path}")
+
+    def copy_to(self, target: "Folder") -> None:
+        copy = self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        settings = self._files.getConf()
+        copy(self._files, self._location, target._files, target._location, False, settings)
 
     def create_temporary(self) -> None:
         """Make the folder, which must be new, and have it removed when the application exits."""
@@ -60,10 +79,3 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
-
-    def publish_text(self, name: str, text: str, draft_name: str) -> None:
-        """Create a file that is either absent or complete, by writing a draft and renaming it."""
-        draft, final = self.child(draft_name), self.child(name)
-        draft.write_bytes(text.encode())
-        if final.exists() or not self._files.rename(draft._location, final._location):
-            raise FileExistsError(final.path)

@@ -1,24 +1,12 @@
-"""Stored tables: plain Parquet folders, switched over in one step by a commit record."""
+"""Stored tables: plain Parquet folders that any tool can open."""
 
-from collections import Counter
-from collections.abc import Callable, Collection, Sequence
-from datetime import date, timedelta
-from typing import Any
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wickline.operators.joins import fits_broadcast
-from wickline.sources.commits import CommitLog
-from wickline.workspace import pin
-
-Rebuild = Callable[[DataFrame], DataFrame]
-
-PERIOD = "period"
-PERIOD_DAYS_SETTING = "spark.wickline.periodDays"
-PERIOD_DAYS = 14
-_MOST_FOLDERS = 32
+from wickline.sources.folders import Folder
+from wickline.sources.publishing import finish_publishing, publishing
 
 
 class NoDataError(FileNotFoundError):
@@ -26,189 +14,29 @@ class NoDataError(FileNotFoundError):
 
 
 class Layer:
-    """A table that is replaced as a whole.
-
-    Reading also works on a folder of Parquet files that something else wrote.
-    """
+    """A table that is replaced as a whole."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
-        self.log = CommitLog(spark, path)
+        self.folder = Folder(spark, path)
         self._partition_by = partition_by
 
     def is_published(self) -> bool:
-        return self.log.latest() is not None
-
-    def is_kept_by_period(self) -> bool:
-        return "period_days" in (self.log.latest() or {})
+        finish_publishing(self.folder)
+        return self.folder.child("_SUCCESS").exists() or self.folder.holds_file(".parquet")
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """The current rows. Later writes do not disturb the DataFrame.
+        """The current rows, readable until the layer is next replaced.
 
         Columns are matched by name. Without `schema`, all stored columns are read.
         """
-        record = self.log.latest()
-        if record:
-            return self._scan(record["folders"], schema or StructType.fromJson(record["schema"]))
-        loose = self.read_loose(schema)
-        if loose is None:
-            raise NoDataError(f"No published Parquet files in {self.log.root.path}")
-        return loose
-
-    def read_loose(self, schema: StructType | None = None) -> DataFrame | None:
-        """The Parquet files that something else put into the folder, if there are any."""
-        root = self.log.root
-        shared = self.is_published() or self.log.unused_folders()
-        if not (root.names("*.parquet") if shared else root.holds_file(".parquet")):
-            return None
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        path = f"{root.path}/*.parquet" if shared else root.path
-        return reader.parquet(path, pathGlobFilter="*.parquet", mergeSchema=True)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Publish `rows` in place of the current ones, and return them as stored."""
-        previous = self.log.latest()
-        folder = self.log.new_folder()
-        self._writer(rows).partitionBy(*self._partition_by).save(self.log.locate(folder))
-        self.log.commit(previous, [folder], schema=rows.schema.jsonValue())
-        return self._scan([folder], rows.schema)
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self._reader().schema(schema).load([self.log.locate(name) for name in folders])
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("parquet")
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet")
-
-
-class PeriodLayer(Layer):
-    """A table cut into periods of whole days, so that a change rewrites only those it touches.
-
-    `day` is the date that places a row. The period length is fixed by the first write; the larger
-    the table, the shorter it should be.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        day: Column,
-        sort_by: Sequence[str] = (),
-        period_days: int | None = None,
-    ):
-        super().__init__(spark, path)
-        record = self.log.latest()
-        if record and "period_days" not in record:
-            raise ValueError(f"{path} is replaced as a whole and cannot be updated by period")
-        wanted_days = period_days or int(spark.conf.get(PERIOD_DAYS_SETTING, str(PERIOD_DAYS)))
-        self.period_days = record["period_days"] if record else wanted_days
-        self._day = day
-        self._sort_by = sort_by
-
-    def periods_of(self, keys: DataFrame) -> set[date]:
-        """The periods, by first date, of a `day` column; the calendar bounds their number."""
-        return {row[0] for row in keys.select(self._period(F.col("day"))).distinct().collect()}
-
-    def folders(self) -> dict[str, date]:
-        """The current folders and the period of each. A folder's contents never change."""
-        stored = (self.log.latest() or {}).get("folders", [])
-        return {folder: _period_of(folder) for folder in stored}
-
-    def stored_periods(self) -> set[date]:
-        return set(self.folders().values())
-
-    def note(self) -> dict[str, Any]:
-        """What the latest writer published along with its rows."""
-        return (self.log.latest() or {}).get("note", {})
-
-    def read_periods(self, periods: Collection[date]) -> DataFrame:
-        """The current rows of some periods, without listing the files of the others."""
-        record = self.log.latest()
-        if record is None:
-            raise NoDataError(f"Nothing was published in {self.log.root.path}")
-        return self._scan(self._folders_of(periods), StructType.fromJson(record["schema"]))
-
-    def replace_periods(self, rows: DataFrame, periods: Collection[date], **note: Any) -> None:
-        """In one step, withdraw everything stored for `periods` and add `rows`."""
-        self._publish(self._gathered(rows), periods, note)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        self.replace_periods(rows, self.stored_periods())
-        return self.read()
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. A period that has gathered many small folders is rewritten as one."""
-        folder_counts = Counter(self.folders().values())
-        crowded = {period for period, count in folder_counts.items() if count >= _MOST_FOLDERS}
-        if crowded:
-            rows = self.read_periods(crowded).unionByName(rows)
-        self.replace_periods(rows, crowded)
-
-    def replace_matching(self, keys: DataFrame, rebuild: Rebuild, **note: Any) -> None:
-        """Replace the stored rows that match pinned `keys` by what `rebuild` makes of them.
-
-        `keys` has a `day` column and any stored ones. If they are few, the other rows of their
-        periods are copied straight from file to file, without a shuffle.
-        """
-        periods = self.periods_of(keys)
-        if not periods:
-            return
-        stored, few = self.read_periods(periods), fits_broadcast(keys)
-        dated, lookup = stored.withColumn("day", self._day), F.broadcast(keys) if few else keys
-        new = rebuild(dated.join(lookup, keys.columns, "left_semi").select(*stored.columns))
-        kept = dated.join(lookup, keys.columns, "left_anti").select(*stored.columns)
-        if few:
-            placed = kept.withColumn(PERIOD, self._period(self._day))
-            self._publish(placed.unionByName(self._gathered(new)), periods, note)
-        else:
-            self.replace_periods(kept.unionByName(new), periods, **note)
-
-    def merge(self, rows: DataFrame, key: Sequence[str], combine: Rebuild, **note: Any) -> None:
-        """For each `key` in `rows`, store what `combine` makes of its stored and new rows."""
         if not self.is_published():
-            self.replace_periods(combine(rows), (), **note)
-            return
-        keys = pin(rows.select(*key, self._day.alias("day")).distinct())
-        self.replace_matching(keys, lambda stored: combine(stored.unionByName(rows)), **note)
-
-    def trim(self, first_day: date, last_day: date, keep: Column) -> None:
-        """Withdraw the rows outside a range of days; on those two days themselves, `keep` decides.
-
-        Only the periods that hold the two days are rewritten. Others stay or go unread.
-        """
-        length, stored = timedelta(days=self.period_days), self.stored_periods()
-        inside = {start for start in stored if first_day < start <= last_day - length}
-        edges = {start for start in stored - inside if first_day - length < start <= last_day}
-        self.replace_periods(self.read_periods(edges).where(keep), stored - inside)
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small period one file and splits a large one over many tasks."""
-        return rows.withColumn(PERIOD, self._period(self._day)).hint("rebalance", PERIOD)
-
-    def _publish(self, placed: DataFrame, withdrawn: Collection[date], note: dict) -> None:
-        previous = self.log.latest()
-        folder = self.log.new_folder()
-        writer = self._writer(placed.sortWithinPartitions(PERIOD, *self._sort_by))
-        writer.partitionBy(PERIOD).save(self.log.locate(folder))
-
-        added = [f"{folder}/{name}" for name in self.log.root.child(folder).names(f"{PERIOD}=*")]
-        stored = previous["folders"] if previous else []
-        self.log.commit(
-            previous,
-            [name for name in stored if _period_of(name) not in withdrawn] + added,
-            schema=placed.drop(PERIOD).schema.jsonValue(),
-            period_days=self.period_days,
-            note=note,
-        )
-
-    def _folders_of(self, periods: Collection[date]) -> list[str]:
-        return [folder for folder, period in self.folders().items() if period in periods]
-
-    def _period(self, day: Column) -> Column:
-        return F.date_sub(day, F.pmod(F.unix_date(day), F.lit(self.period_days)))
-
+            raise NoDataError(f"No Parquet files in {self.folder.path}")
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.folder.path, pathGlobFilter="*.parquet", mergeSchema=True)
 
-def _period_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+    def replace(self, rows: DataFrame, part: str = "") -> DataFrame:
+        """Publish `rows` in place of the table, or of its sub-folder `part`; return them as stored."""
+        with publishing(self.folder, part) as draft:
+            rows.write.partitionBy(*self._partition_by).parquet(draft.path)
+        return self.spark.read.schema(rows.schema).parquet(self.folder.child(part).path)

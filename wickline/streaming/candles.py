@@ -9,7 +9,8 @@ from wickline.operators.joins import lookup_side
 from wickline.operators.quality import add_up_load_quality, load_quality
 from wickline.operators.signals import live_signals
 from wickline.plans.incremental import LiveCandles, LiveFeatures, newest_days
-from wickline.sources.layers import Layer, PeriodLayer
+from wickline.sources.keyed_layers import KeyedLayer
+from wickline.sources.layers import Layer
 from wickline.streaming.job import StreamJob
 from wickline.workspace import pin
 
@@ -75,13 +76,17 @@ class LoadMonitorStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.report = PeriodLayer(spark, f"{folder}/loads", F.col("load_date"), ["crypto"])
+        month = F.trunc("load_date", "month")
+        self.report = KeyedLayer(spark, f"{folder}/loads", ["crypto", "load_date"], month)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        # Adding is not repeatable, so the batch number is published together with the counts.
-        if number > self.report.note().get("batch", -1):
-            counts = pin(load_quality(batch))
-            self.report.merge(counts, ["crypto", "load_date"], add_up_load_quality, batch=number)
+        counts = pin(load_quality(batch))
+        if self.report.is_published():
+            stored = self.report.read(self.report.periods_of(counts)).drop("batch")
+            counts = counts.unionByName(stored.join(counts, self.report.key, "left_semi"))
+        # A replay would add the batch twice, but its sums lose to those stored under its number.
+        totals = add_up_load_quality(counts).withColumn("batch", F.lit(number).cast("bigint"))
+        self.report.merge(totals, ["batch"])
 
     def read(self) -> DataFrame:
-        return self.report.read()
+        return self.report.read().drop("batch")

@@ -1,18 +1,17 @@
 """Streams over what the exchange and the aggregator send: pages, ticks and market polls."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.times import floor_to_hours, utc_date
+from wickline.functions.times import floor_to_hours, hour_number
 from wickline.operators.alignment import PAGE_ORDER
 from wickline.operators.bars import TRADE_KEY, aggregate_trades, valid_trades
 from wickline.operators.boards import BOARD_SIZE, latest_quotes, top_by_market_cap
-from wickline.operators.joins import broadcast_if_small, never_broadcast
-from wickline.operators.ordering import keep_last
-from wickline.schemas import CANDLE_KEY, CANDLE_NUMBERS
-from wickline.sources.layers import Layer, PeriodLayer
+from wickline.operators.joins import lookup_side, never_broadcast
+from wickline.schemas import CANDLE_KEY, CANDLE_NUMBERS, TRADES
+from wickline.sources.folders import Folder
+from wickline.sources.keyed_layers import KeyedLayer, month_of
+from wickline.sources.layers import Layer
 from wickline.sources.responses import decode_candle_pages, decode_quotes
 from wickline.sources.tables import spread_responses
 from wickline.streaming.job import StreamJob
@@ -29,15 +28,13 @@ class CandlePageStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, assets: DataFrame):
         super().__init__(spark, folder)
-        day = utc_date(F.col("open_time"))
-        self.candles = PeriodLayer(spark, f"{folder}/candles", day, CANDLE_KEY)
+        self.candles = KeyedLayer(spark, f"{folder}/candles", CANDLE_KEY, month_of("open_time"))
         self.names = assets.select(F.col("exchange_symbol").alias("symbol"), "crypto")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         named = decode_candle_pages(spread_responses(batch)).join(self.names, "symbol")
-        versions = pin(named.select(*CANDLE_KEY, *CANDLE_NUMBERS, "close_time", *PAGE_ORDER))
-        last_fetched = partial(keep_last, keys=CANDLE_KEY, order=PAGE_ORDER)
-        self.candles.merge(versions, CANDLE_KEY, last_fetched)
+        versions = named.select(*CANDLE_KEY, *CANDLE_NUMBERS, "close_time", *PAGE_ORDER)
+        self.candles.merge(versions, PAGE_ORDER)
 
     def read(self) -> DataFrame:
         stored = self.candles.read()
@@ -47,43 +44,47 @@ class CandlePageStream(StreamJob):
 class TradeCandleStream(StreamJob):
     """Keeps hourly bars right however late or often a trade is delivered.
 
-    Each trade is stored once, by day. A copy has the same time as its original, so it is only
-    looked for in its own bar. The bars that a batch touches are then rebuilt from stored trades.
+    Each trade is stored once, by hour and sorted by symbol. A copy has the same time as its
+    original, so a batch reads only the hours that it touches, and rebuilds only its own bars.
     """
 
     source = "trades"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        trade_day, bar_day = utc_date(F.col("trade_time")), utc_date(F.col("open_time"))
-        self.trades = PeriodLayer(spark, f"{folder}/trades", trade_day, period_days=1)
-        self.bars = PeriodLayer(spark, f"{folder}/bars", bar_day, _BAR_KEY, period_days=1)
+        self.trades = Folder(spark, f"{folder}/trades")
+        self.bars = KeyedLayer(spark, f"{folder}/bars", _BAR_KEY, month_of("open_time"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        hour = floor_to_hours(F.col("trade_time"))
-        bar = ("symbol", hour.alias("open_time"), utc_date(hour).alias("day"))
-        touched = pin(batch.select(*bar).distinct())
-        days, lookup = self.trades.periods_of(touched), broadcast_if_small(touched)
-
-        def stored_trades() -> DataFrame:
-            nearby = self.trades.read_periods(days).withColumn("open_time", hour)
-            return nearby.join(lookup, _BAR_KEY, "left_semi").drop("open_time")
-
-        unseen = valid_trades(batch)
-        if self.trades.is_published():
-            unseen = unseen.join(never_broadcast(stored_trades()), list(TRADE_KEY), "left_anti")
-        self.trades.append(unseen)
-
-        bars = aggregate_trades(stored_trades())
+        touched = lookup_side(_with_bar(batch).select(*_BAR_KEY).distinct())
+        known = pin(self.stored_trades(touched))
+        unseen = pin(valid_trades(batch).join(never_broadcast(known), list(TRADE_KEY), "left_anti"))
+        # An append that stops halfway is harmless: the replay adds just the trades still missing.
+        hourly = unseen.withColumn("hour", hour_number(F.col("trade_time"))).hint("rebalance", "hour")
+        writer = hourly.sortWithinPartitions("hour", "symbol").write.partitionBy("hour")
+        writer.mode("append").parquet(self.trades.path)
+
+        old = None
         if self.bars.is_published():
-            self.bars.replace_matching(touched, lambda outdated: bars)
-        else:
-            self.bars.replace(bars)
+            old = self.bars.read(self.bars.periods_of(touched)).join(touched, _BAR_KEY, "left_semi")
+        self.bars.update(old, aggregate_trades(known.unionByName(unseen)))
+
+    def stored_trades(self, bars: DataFrame) -> DataFrame:
+        """The trades of some pinned bars; the calendar bounds the number of their hours."""
+        hours = bars.select(hour_number(F.col("open_time"))).distinct().collect()
+        folders = (self.trades.child(f"hour={hour}") for (hour,) in hours if self.trades.exists())
+        paths = [folder.path for folder in folders if folder.exists()]
+        nearby = _with_bar(self.spark.read.schema(TRADES).parquet(*paths))
+        return nearby.join(bars, _BAR_KEY, "left_semi").drop("open_time")
 
     def read(self) -> DataFrame:
         return self.bars.read()
 
 
+def _with_bar(trades: DataFrame) -> DataFrame:
+    return trades.withColumn("open_time", floor_to_hours(F.col("trade_time")))
+
+
 class MarketBoardStream(StreamJob):
     """Holds the latest quote per coin as streaming state and publishes the top by market cap."""
 
