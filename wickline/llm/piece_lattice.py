@@ -56,10 +56,13 @@ def segment_words(words: DataFrame, model: PieceModel, rule: SurvivorRule) -> Da
     """
     ordered = words.repartitionByRange("word").sortWithinPartitions("word")
     runs = ordered.withColumn("run", F.expr(f"monotonically_increasing_id() div {RUN_WORDS}"))
+    # A word turns into dozens of rows, so Spark must not merge these partitions by their size.
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     previous = F.lag("word", default="").over(Window.partitionBy("run").orderBy("word"))
     longest = max(map(len, model.pieces["piece"].to_pylist()))
     substrings = (
-        runs.withColumn("previous", previous)
+        runs.repartition(tasks, "run")
+        .withColumn("previous", previous)
         .withColumn("stop", F.expr("explode(sequence(1, length(word)))"))
         .where("NOT startswith(previous, substring(word, 1, stop))")
         .withColumn("size", F.expr(f"explode(sequence(1, least(stop, {longest})))"))

@@ -77,7 +77,6 @@ def encode_pieces(
         spark,
         lambda text, own: _spell_out(shared.value, frequent.value, text, own),
         "ids array<int>, round_trip boolean",
-        BLOCK_BYTES,
     )
     return with_lookup(
         docs, row_key(), rare, lambda rows, own: with_result(rows, spell("text", own["ids"]))
