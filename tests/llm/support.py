@@ -28,12 +28,16 @@ ODD_ROWS = [
     (9006, "12345 67890 !!!"),
 ]
 # Names that operators use for their own columns.
-CLASHING = "key _key _entry _result row copy label line root word n lines entry SCORE kept ids".split()
+CLASHING = (
+    "key _key _entry _result row copy label line root word n lines entry SCORE kept ids"
+).split()
 
 
 def prose(seed, words: int, lang: str = "en") -> str:
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words)
+    )
 
 
 def edited(text: str, seed, edits: int = 1) -> str:
@@ -61,7 +65,10 @@ def write_corpus(folder, documents=(), benchmark=(), labels=(), pages=()) -> str
     """Write the four tables from tuples."""
     number, text = pa.int64(), pa.string()
     tables = {
-        "documents": (documents, dict(doc_id=number, text=text, lang=text, source=text, n_chars=number)),
+        "documents": (
+            documents,
+            dict(doc_id=number, text=text, lang=text, source=text, n_chars=number),
+        ),
         "benchmark": (benchmark, dict(item_id=number, text=text)),
         "labels": (labels, dict(doc_id=number, quality=pa.int32(), toxic=pa.int32())),
         "pages": (pages, dict(page_id=number, url=text, html=text)),

@@ -28,7 +28,9 @@ def with_insults(text, seed, insults):
 
 def toxic_corpus():
     texts = [prose(i, 20 + i % 150) for i in range(400)]
-    rows = [(i, with_insults(text, i, INSULTS) if i % 4 == 0 else text) for i, text in enumerate(texts)]
+    rows = [
+        (i, with_insults(text, i, INSULTS) if i % 4 == 0 else text) for i, text in enumerate(texts)
+    ]
     return rows, [(i, None, int(i % 4 == 0)) for i in range(400)]
 
 
@@ -77,12 +79,14 @@ def test_held_out_toxic_labels_change_no_score(spark, tmp_path_factory):
     rows, labels = toxic_corpus()
     held_out = {i: zlib.crc32(b"%d" % i) % 5 == 0 for i, _ in rows}
     flipped = [(i, None, toxic ^ held_out[i]) for i, _, toxic in labels]
-    one, other = (
-        sorted(queries.toxicity(spark, write_corpus(tmp_path_factory.mktemp("t"), rows, labels=own)).collect())
-        for own in (labels, flipped)
+    folders = (
+        write_corpus(tmp_path_factory.mktemp("t"), rows, labels=own) for own in (labels, flipped)
     )
+    one, other = (sorted(queries.toxicity(spark, folder).collect()) for folder in folders)
     assert one == other
-    assert [(row.held_out, row.predicted) for row in one] == [(held_out[i], t) for i, _, t in labels]
+    assert [(row.held_out, row.predicted) for row in one] == [
+        (held_out[i], t) for i, _, t in labels
+    ]
 
 
 @pytest.mark.parametrize("label, toxic, kept", [(None, 0, True), (0, 0, False), (1, 1, True)])

@@ -36,13 +36,31 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
 @pytest.mark.parametrize(
     "page, lines",
     [
-        ("<p>a &amp;amp; b&nbsp;&#x41;\n <b>c</b>d<br>e<p>1 < 2 &lt;p&gt;", ["a &amp; b A cd", "e", "1 < 2 <p>"]),
-        ("<title>t</title><script>x='</p>'</script><!-- <p>c --><STYLE>p{}</STYLE>a<script>b", ["a"]),
+        (
+            "<p>a &amp;amp; b&nbsp;&#x41;\n <b>c</b>d<br>e<p>1 < 2 &lt;p&gt;",
+            ["a &amp; b A cd", "e", "1 < 2 <p>"],
+        ),
+        (
+            "<title>t</title><script>x='</p>'</script><!-- <p>c --><STYLE>p{}</STYLE>a<script>b",
+            ["a"],
+        ),
         ("<header>site</header><article><header><h1>h</h1></header><p>a<footer>f", ["h", "a"]),
-        ("<p>out<main class=has-sidebar><p>a<div class='adBox'><div>x</div>y</div><p>b</main>", ["a", "b"]),
-        ("<article><p>a</p><section id=comments><article><p>c</article></section></article>", ["a"]),
-        ("<ul><li><a href=/>Home</a><li class=promo>p<li>item</ul><p hidden>h<p title='a>b'>v", ["item", "v"]),
-        ("<p>the long article</p><form>Name <input><button>Go</button></form></span>", ["the long article"]),
+        (
+            "<p>out<main class=has-sidebar><p>a<div class='adBox'><div>x</div>y</div><p>b</main>",
+            ["a", "b"],
+        ),
+        (
+            "<article><p>a</p><section id=comments><article><p>c</article></section></article>",
+            ["a"],
+        ),
+        (
+            "<ul><li><a href=/>Home</a><li class=promo>p<li>item</ul><p hidden>h<p title='a>b'>v",
+            ["item", "v"],
+        ),
+        (
+            "<p>the long article</p><form>Name <input><button>Go</button></form></span>",
+            ["the long article"],
+        ),
         ("<form><div>a whole page inside one form</div></form>", ["a whole page inside one form"]),
     ],
 )
@@ -62,8 +80,15 @@ def test_neighbours_reveal_the_template(spark):
         ("http://a.test:80/news/3?print", cases[3][1], cases[3][2]),
         cases[5],
         ("http://a.test/news/long", templated("news", *many), "\n".join(many)),
-        *((f"//b.test/{i}", f"<article><p>{i}<p>Free to copy.<div>Print</div>", f"{i}\nFree to copy.") for i in "12"),
-        ("http://alone.test/", templated("us"), "Welcome to us\nBest read since 1999\nAll rights with us"),
+        *(
+            (f"//b.test/{i}", f"<article><p>{i}<p>Copy me.<div>Print</div>", f"{i}\nCopy me.")
+            for i in "12"
+        ),
+        (
+            "http://alone.test/",
+            templated("us"),
+            "Welcome to us\nBest read since 1999\nAll rights with us",
+        ),
         *((url, "<p>text", "text") for url in (None, "", "no url")),
         *(("http://a.test/news/11b", page, "") for page in (None, "")),
     ]

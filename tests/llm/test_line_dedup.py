@@ -35,7 +35,9 @@ def block_keys(form, min_weight):
         for bit in range(20):
             votes[bits >> 32 & 3][bit] += weight if bits >> bit & 1 else -weight
     blocks = [(number, *(vote > 0 for vote in block)) for number, block in enumerate(votes)]
-    return {(a, b) for a, b in combinations(blocks, 2) if weights[a[0]] + weights[b[0]] >= min_weight}
+    return {
+        (a, b) for a, b in combinations(blocks, 2) if weights[a[0]] + weights[b[0]] >= min_weight
+    }
 
 
 def brute_force(rows, min_weight):
@@ -88,7 +90,9 @@ def test_edit_similarity_is_exact(spark):
 
     lines = [prose(i, rng.randint(4, 12)) for i in range(400)]
     pairs = [(line, " ".join(changed(changed(line.split())))) for line in lines]
-    rows = spark.createDataFrame(pairs, "a string, b string").withColumn("ok", is_similar("a", "b", 0.8))
+    rows = spark.createDataFrame(pairs, "a string, b string").withColumn(
+        "ok", is_similar("a", "b", 0.8)
+    )
     assert ordered(rows.collect()) == ordered((a, b, similar(a, b)) for a, b in pairs)
 
 

@@ -54,7 +54,15 @@ def test_matches_all_pairs(spark, leaf_size):
 
 def test_exactly_one_row_of_a_group_stays(spark):
     text = prose(1, 200)
-    rows = [(5, text), (5, text), (5, edited(text, 1)), (6, text), (None, text), (7, None), (8, None)]
+    rows = [
+        (5, text),
+        (5, text),
+        (5, edited(text, 1)),
+        (6, text),
+        (None, text),
+        (7, None),
+        (8, None),
+    ]
     docs = frame(spark, rows)
     kept = drop_near_duplicates(docs).collect()
     assert sorted(row.doc_id for row in kept) == [5, 7, 8]

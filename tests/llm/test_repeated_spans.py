@@ -43,7 +43,10 @@ def test_bucket_pointers_order_suffixes_like_sorting(texts, depth, repeats):
 def test_matches_brute_force(spark, length, max_snippets):
     passage, notice, rng = prose(1, 150), prose(2, 15), random.Random(3)
     texts = [
-        *(f"{prose(i, 30)} {passage[rng.randrange(99) : -rng.randrange(1, 99)]}{i}" for i in range(30)),
+        *(
+            f"{prose(i, 30)} {passage[rng.randrange(99) : -rng.randrange(1, 99)]}{i}"
+            for i in range(30)
+        ),
         *(f"{prose(i, 80, 'fr')} {notice} {prose(-i, 80, 'de')}" for i in range(40, 60)),
         *(edited(prose(7, 400, "de"), i, 3) for i in range(6)),
         *(f"{mark}{prose(8, 200)[:size]}{mark}" for mark, size in zip("<>[", (400, 400, 399))),
@@ -66,7 +69,15 @@ def test_matches_brute_force(spark, length, max_snippets):
 def test_the_query_on_the_sample(spark):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows("documents")]
     expected = [
-        (doc_id, size := len(text.encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            doc_id,
+            size := len(text.encode()),
+            size - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for (doc_id, spans, kept), (_, text) in zip(brute_force(rows, 400), rows)
     ]
-    assert ordered(queries.repeated_spans(spark, data_folder("sf0.01")).collect()) == ordered(expected)
+    assert ordered(
+        queries.repeated_spans(spark, data_folder("sf0.01")).collect()
+    ) == ordered(expected)

@@ -26,7 +26,9 @@ def unigram_definition(scores):
     definition = b""
     for piece, score, kind in [("<unk>", 0.0, 2), *((*item, 1) for item in scores.items())]:
         text = piece.encode()
-        message = struct.pack(f"<BB{len(text)}sBfBB", 0x0A, len(text), text, 0x15, score, 0x18, kind)
+        message = struct.pack(
+            f"<BB{len(text)}sBfBB", 0x0A, len(text), text, 0x15, score, 0x18, kind
+        )
         definition += bytes([0x0A, len(message)]) + message
     return definition
 
@@ -50,8 +52,13 @@ def test_bpe_ids_are_the_librarys(spark, model, broadcast_bytes):
 
 def test_unigram_ids_are_the_librarys(spark):
     rng = random.Random(2)
-    pieces = {*"▁abc", *(rng.choice(["", "▁"]) + "".join(rng.choices("abc", k=i % 4 + 1)) for i in range(60))}
-    model = PieceModel.of(unigram_definition({piece: -rng.uniform(1, 9) for piece in sorted(pieces)}))
+    pieces = {
+        *"▁abc",
+        *(rng.choice(["", "▁"]) + "".join(rng.choices("abc", k=i % 4 + 1)) for i in range(60)),
+    }
+    model = PieceModel.of(
+        unigram_definition({piece: -rng.uniform(1, 9) for piece in sorted(pieces)})
+    )
     texts = [" ".join("".join(rng.sample("abcabＡxy", 5)) for _ in range(4)) for _ in range(200)]
     rows = [*enumerate(texts), (900, "  a   b "), (901, None)]
     assert not model.is_bpe
@@ -61,7 +68,9 @@ def test_unigram_ids_are_the_librarys(spark):
 
 def test_endless_words_still_round_trip(spark, model):
     docs = frame(spark, [(1, "-" * 300_000), (2, "x" + "ре" * 50_000), (3, " " * 5000)])
-    assert [row.round_trip for row in queries.pieces_with_round_trip(docs, model).collect()] == [True] * 3
+    assert [
+        row.round_trip for row in queries.pieces_with_round_trip(docs, model).collect()
+    ] == [True] * 3
 
 
 def test_decoding_odd_ids(spark, model):

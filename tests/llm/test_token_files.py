@@ -60,7 +60,9 @@ def test_the_word_cache_changes_no_id(name):
     rng = np.random.default_rng(0)
     for _ in range(3):
         texts = ["".join(rng.choice(FRAGMENTS, rng.integers(12))) for _ in range(3000)]
-        assert encoder.encode(Texts.of(pa.array(texts))).to_pylist() == library_ids(tokenizer, texts)
+        assert encoder.encode(Texts.of(pa.array(texts))).to_pylist() == library_ids(
+            tokenizer, texts
+        )
 
 
 def test_files_hold_the_ids_in_order(spark, tmp_path, path):
@@ -73,7 +75,11 @@ def test_files_hold_the_ids_in_order(spark, tmp_path, path):
     encoded = library_ids(Tokenizer.from_file(path), [text or "" for _, text in rows])
     expected = [(doc_id, [*ids, 2]) for (doc_id, _), ids in zip(rows, encoded)]
     assert ordered((row.doc_id, row.ids) for row in read) == ordered(expected)
-    assert [row.doc_id for row in read] == [None, None, *sorted(i for i, _ in rows if i is not None)]
+    assert [row.doc_id for row in read] == [
+        None,
+        None,
+        *sorted(i for i, _ in rows if i is not None),
+    ]
     assert [row.start for row in read] == [0, *accumulate(row.n_tokens for row in read[:-1])]
 
     stream = [token for row in read for token in row.ids]

@@ -63,7 +63,7 @@ def is_similar(one: str, other: str, min_similarity: float) -> Column:
     piecewise = f"""aggregate(
         sequence(0, words.pieces - 1),
         0,
-        (cost, at) -> if(cost > words.allowed, cost, cost + levenshtein({piece(one)}, {piece(other)}))
+        (cost, at) -> cost + if(cost > words.allowed, 0, levenshtein({piece(one)}, {piece(other)}))
     )"""
     verdict = f"""CASE
         WHEN abs(length({one}) - length({other})) > words.allowed THEN false

@@ -111,7 +111,9 @@ def _neighbours(outlines: DataFrame) -> DataFrame:
     distinct = first_rows(outlines.where("size(lines) > 0"), ["host", "path"], ["key"], 1, "copy")
     ranks, _ = number_rows(distinct.select("host", "path"), ["host", "path"], "rank")
     steps = F.array(*(F.lit(step) for step in range(-REACH, REACH + 1) if step))
-    offered = distinct.join(never_broadcast(ranks), ["host", "path"]).withColumn("step", F.explode(steps))
+    offered = distinct.join(never_broadcast(ranks), ["host", "path"]).withColumn(
+        "step", F.explode(steps)
+    )
     page = F.struct(F.abs("step").alias("distance"), "path", "lines")
     nearby = offered.groupBy("host", (F.col("rank") + F.col("step")).alias("rank")).agg(
         F.sort_array(F.collect_list(page)).alias("nearby")
@@ -122,7 +124,9 @@ def _neighbours(outlines: DataFrame) -> DataFrame:
 def _shared_lines(batch: pa.RecordBatch) -> Columns:
     shared = []
     for page in batch.select(["path", "lines", "nearby"]).to_pylist():
-        nearest = sorted(page["nearby"], key=lambda at: -len(commonprefix([page["path"], at["path"]])))
+        nearest = sorted(
+            page["nearby"], key=lambda at: -len(commonprefix([page["path"], at["path"]]))
+        )
         aligned = (common_subsequence(page["lines"], other["lines"]) for other in nearest)
         usable = (set(at) for at in aligned if 0 < len(at) < len(page["lines"]))
         partners = list(islice(usable, PARTNERS))
@@ -135,7 +139,9 @@ def _render(html: pa.Array, shared: pa.Array) -> Columns:
     for page, numbers in zip(_strings(html), shared.to_pylist()):
         template = set(numbers or ())
         lines = enumerate(content_lines(page))
-        texts.append("\n".join(line.text for at, line in lines if line.vouched or at not in template))
+        texts.append(
+            "\n".join(line.text for at, line in lines if line.vouched or at not in template)
+        )
     return {"text": texts}
 
 

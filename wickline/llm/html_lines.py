@@ -13,15 +13,26 @@ BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 RAW_TEXT_TAGS = "iframe noembed noframes noscript script style textarea title".split()
-PROSE_TAGS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+PROSE_TAGS = frozenset(
+    "blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split()
+)
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer label menu nav object select svg "
+    "template video".split()
 )
 PAGE_TAGS = frozenset({"html", "body", "main"})
 # Elements whose end tag may be left out, under the start tags that end them.
-ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
+ENDED_BY = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+}
 # Words in a class, id or role that name page furniture, and those that only describe a layout.
 FURNITURE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
@@ -38,7 +49,8 @@ _TOKEN = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)
       | (?P<raw>{"|".join(RAW_TEXT_TAGS)})(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
-      | (?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?
+      | (?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)
+        (?P<attributes>(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?
       | [!?/][^>]*>?
     ) | (?P<text>.[^<]*)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,

@@ -98,7 +98,9 @@ class LanguageModel:
         return totals
 
 
-def train_language_model(docs: DataFrame, order: int = 3, max_grams: int = 200_000) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, order: int = 3, max_grams: int = 200_000
+) -> LanguageModel:
     """Count the contexts of up to `order` bytes in all rows with a `lang` and a non-empty `text`.
 
     A language with more than `max_grams` grams loses its rarest ones, so that its tree is deep only

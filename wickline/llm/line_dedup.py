@@ -127,7 +127,9 @@ def _fingerprints(texts: DataFrame) -> DataFrame:
         )
 
     simhash = f"{half(0)} AS low", f"{half(HALF_BLOCK_BITS)} AS high"
-    return lifted.selectExpr("struct(id, digest) AS key", *place[2:], "section", "weights", *simhash)
+    return lifted.selectExpr(
+        "struct(id, digest) AS key", *place[2:], "section", "weights", *simhash
+    )
 
 
 def _in_lanes(value: int, blocks: Iterable[int] = range(BLOCKS)) -> str:
@@ -141,7 +143,8 @@ def _bucket_members(fingerprints: DataFrame, min_block_weight: int) -> DataFrame
     def bucket(blocks: tuple[int, int]) -> str:
         weight = " + ".join(f"(shiftright(weights, {at * LANE_BITS}) & {lane})" for at in blocks)
         mask = _in_lanes(lane, blocks)
-        return f"if({weight} >= {min_block_weight}, xxhash64({mask}, low & {mask}, high & {mask}), NULL)"
+        key = f"xxhash64({mask}, low & {mask}, high & {mask})"
+        return f"if({weight} >= {min_block_weight}, {key}, NULL)"
 
     pairs = ", ".join(map(bucket, combinations(range(BLOCKS), 2)))
     entries = fingerprints.selectExpr("line", f"explode(array({pairs})) AS bucket").na.drop()
@@ -180,7 +183,8 @@ def _line_texts(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
     asked = texts.join(requests.hint("shuffle_hash"), "key")
     lines = asked.select(F.split("text", "\n").alias("lines"), "requests")
     picked = lines.selectExpr(
-        "inline_outer(transform(requests, one -> struct(one.line, lines[one.number]))) AS (line, text)"
+        "inline_outer(transform(requests, one -> struct(one.line, lines[one.number])))"
+        " AS (line, text)"
     )
     return _normalised(picked, "text").distinct()
 

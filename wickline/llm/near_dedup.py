@@ -160,7 +160,9 @@ def _join(sets: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFram
 
     def links_in(clusters: DataFrame) -> DataFrame:
         members = clusters.join(full_texts, "set")
-        return map_groups(members, "cluster", partial(_confirm, settings=settings), "a long, b long")
+        return map_groups(
+            members, "cluster", partial(_confirm, settings=settings), "a long, b long"
+        )
 
     components = connected_components(links_in(clusters))
     unlinked = _dense_outsiders(placed)
@@ -250,7 +252,9 @@ def _clusters(tiles: DataFrame, sketches: DataFrame, settings: JoinSettings) ->
     members = tiles.join(sketches, "set")
     screen = partial(_screen, min_equal=settings.min_equal_tokens)
     found = map_groups(members, "tile", screen, "set array<long>, root array<long>").distinct()
-    named = found.select(F.xxhash64("set").alias("cluster"), F.arrays_zip("set", "root").alias("all"))
+    named = found.select(
+        F.xxhash64("set").alias("cluster"), F.arrays_zip("set", "root").alias("all")
+    )
     return stored(named.select("cluster", F.inline("all")))
 
 
@@ -270,7 +274,9 @@ def _screen(batch: pa.RecordBatch, min_equal: int) -> Columns:
 def _confirm(batch: pa.RecordBatch, settings: JoinSettings) -> Columns:
     """Connect the groups that full comparisons join, each to the smallest of them."""
     full_sets = ShingleSets.of(Texts.of(batch["text"]), settings.shingle_words)
-    threshold, min_equal = Fraction(settings.threshold).limit_denominator(), settings.min_equal_tokens
+    threshold, min_equal = Fraction(
+        settings.threshold
+    ).limit_denominator(), settings.min_equal_tokens
     roots = batch["root"].to_numpy()
 
     def partners(one: int, others: np.ndarray) -> np.ndarray:

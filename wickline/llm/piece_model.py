@@ -89,7 +89,9 @@ class PieceModel:
         ids = np.where(valid, ids, self.unknown_id).astype(np.int32, copy=False)
         spelled = Texts.of(self.surfaces.take(ids))
         texts = binary_array(spelled.raw, spelled.bounds[bounds]).to_pylist()
-        return pa.array([text.removeprefix(b" ").decode(errors="replace") for text in texts], pa.string())
+        return pa.array(
+            [text.removeprefix(b" ").decode(errors="replace") for text in texts], pa.string()
+        )
 
     def _normalised(self, column: pa.Array) -> Texts:
         texts = column.cast(pa.large_binary()).fill_null(b"").to_pylist()
@@ -146,7 +148,9 @@ def _last_seam(piece: str, scores: dict[str, float]) -> int:
     """Where the merge that completes `piece` joins its parts; 0 if no merge does."""
     parts = list(piece)
     while len(parts) > 2:
-        merges = [(scores[a + b], -i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in scores]
+        merges = [
+            (scores[a + b], -i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in scores
+        ]
         if not merges:
             return 0
         first = -max(merges)[1]

@@ -1,14 +1,13 @@
 """Quality filtering: fixed rules on counts, then a calibrated classifier on hashed n-grams."""
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
@@ -82,11 +81,15 @@ def train_quality_model(
     drawn = _measured(labelled_sample(docs, labels, "quality", settings.max_rows), None)
     sample = stored(drawn.where("NOT base_failed").select("doc_id", "text", "label"))
     aside = F.pmod(F.hash("doc_id"), CALIBRATION_FOLDS) == 0
-    sizes = {(fold, label): n for fold, label, n in sample.groupBy(aside, "label").count().collect()}
+    sizes = {
+        (fold, label): n for fold, label, n in sample.groupBy(aside, "label").count().collect()
+    }
     width = settings.buckets * (len(WORD_NGRAM_SIZES) + 1)
     if (False, 0) not in sizes or (False, 1) not in sizes:
         bad, good = (sum(n for (_, label), n in sizes.items() if label == kind) for kind in (0, 1))
-        return QualityModel(settings.buckets, np.zeros(width), offset=np.log((good + 1) / (bad + 1)))
+        return QualityModel(
+            settings.buckets, np.zeros(width), offset=np.log((good + 1) / (bad + 1))
+        )
 
     def vectors(batch: pa.RecordBatch) -> Columns:
         features, values, bounds = _features(Texts.of(batch["text"]).split(), settings.buckets)

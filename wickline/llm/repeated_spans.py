@@ -90,7 +90,9 @@ def _repeated_spans(
         finer = _repeated_spans(again, window, anchors[1:], max_snippets)
         found = found.union(finer.select("key.*", F.inline("spans")))
     span = F.expr("struct(start + first AS start, start + last AS stop)")
-    spans = places.join(never_broadcast(found), ["anchor", "digest"]).select("key", span.alias("span"))
+    spans = places.join(never_broadcast(found), ["anchor", "digest"]).select(
+        "key", span.alias("span")
+    )
     return stored(_merged(spans))
 
 
@@ -152,7 +154,9 @@ def _shared_snippets(texts: DataFrame, places: DataFrame, max_snippets: int) ->
     snippets = places.groupBy("anchor", "digest").agg(
         F.sum("copies").alias("copies"),
         # Field by field, since a struct-valued aggregate would make Spark sort the rows.
-        F.struct(*(F.first(f"key.{name}").alias(name) for name in _key_fields(places))).alias("key"),
+        F.struct(
+            *(F.first(f"key.{name}").alias(name) for name in _key_fields(places))
+        ).alias("key"),
         F.first("start").alias("start"),
         F.first("size").alias("size"),
     )

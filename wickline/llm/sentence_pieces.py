@@ -91,7 +91,9 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
     decode = row_function(
-        rows.sparkSession, lambda ids: {"decoded": shared.value.decode(ids)}, "decoded string", 1 << 19
+        rows.sparkSession, lambda ids: {
+            "decoded": shared.value.decode(ids)
+        }, "decoded string", 1 << 19
     )
     return with_result(rows, decode("ids"))
 
@@ -123,7 +125,7 @@ def _rare_words(model: PieceModel, frequent: pa.Table, batch: pa.RecordBatch) ->
 
 
 def _spell_out(model: PieceModel, frequent: pa.Table, text: pa.Array, own: pa.Array) -> Columns:
-    """`own` has, for each text, the ids of its rare words in order, each closed by `END_OF_WORD`."""
+    """`own` has the ids of each text's rare words in order, each closed by `END_OF_WORD`."""
     words = model.words(text)
     rows = words.rows_in(frequent["word"])
     known = frequent["ids"].take(pa.array(rows, mask=rows < 0)).combine_chunks()

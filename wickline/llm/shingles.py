@@ -16,7 +16,7 @@ _PERMUTATIONS = scramble(np.arange(1, SIGNATURE_SIZE + 1, dtype=np.uint64)).asty
 
 @dataclass(frozen=True)
 class ShingleSets:
-    """`hashes[bounds[i]:bounds[i + 1]]` are the distinct 64-bit shingle hashes of text i, sorted."""
+    """`hashes[bounds[i]:bounds[i + 1]]` are the distinct shingle hashes of text i, sorted."""
 
     hashes: np.ndarray
     bounds: np.ndarray
@@ -51,7 +51,7 @@ class ShingleSets:
         return self.signatures.astype(np.uint8)
 
     def similar(self, one: int, others: np.ndarray, threshold: Fraction) -> np.ndarray:
-        """Which of the sets `others` have a Jaccard similarity of `threshold` or more with `one`."""
+        """Which of the sets `others` reach a Jaccard similarity of `threshold` with `one`."""
         own = self.hashes[self.bounds[one] : self.bounds[one + 1]]
         sizes = self.bounds[others + 1] - self.bounds[others]
         theirs = self.hashes[ranges(self.bounds[others], sizes)]

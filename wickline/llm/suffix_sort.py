@@ -42,7 +42,9 @@ def _q_gram_buckets(raw: bytes, q: int, bits: int) -> tuple[np.ndarray, np.ndarr
     return pointers, suffixes[_in_company(opens)]
 
 
-def _refine(pointers: np.ndarray, suffixes: np.ndarray, offsets: list[int], bits: int) -> np.ndarray:
+def _refine(
+    pointers: np.ndarray, suffixes: np.ndarray, offsets: list[int], bits: int
+) -> np.ndarray:
     """Split the buckets of `suffixes` in place, and return those that still share one."""
     buckets = pointers[suffixes]
     keys = buckets.astype(np.int64)

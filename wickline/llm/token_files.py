@@ -81,7 +81,9 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for segment in batch.to_struct_array():
-                ids = unpack(segment["blocks"].as_buffer(), segment["block_starts"].values.to_numpy())
+                ids = unpack(
+                    segment["blocks"].as_buffer(), segment["block_starts"].values.to_numpy()
+                )
                 bounds = bounds_of(segment["doc_sizes"].values.to_numpy())
                 ids = ids[: bounds[-1]].astype("<u4", copy=False)
                 yield {
@@ -117,7 +119,9 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
     return map_batches(touched, stretches, "start long, ids array<long>")
 
 
-def _segment(batch: pa.RecordBatch, encoder: CachedEncoder, end_id: int, percentile: float) -> Columns:
+def _segment(
+    batch: pa.RecordBatch, encoder: CachedEncoder, end_id: int, percentile: float
+) -> Columns:
     ids, bounds = flat_lists(encoder.encode(Texts.of(batch["text"])))
     stream = np.insert(ids, bounds[1:], end_id)
     packed, block_starts = pack(stream, percentile)
