@@ -231,7 +231,9 @@ def test_evaluation_agrees_with_its_export(spark, lake, rows):
     for name, split in zip(names, [rows.folds[0], rows.folds[4], rows.holdout]):
         own = fit_laid_out(split.train(rows.rows), SMALL).predictions(split.test(rows.rows))
         assert metrics_of(scopes[name]) == plain_metrics(records(own))
-    fold_means = np.mean([metrics_of(scopes["fold", str(number)]) for number in range(1, 6)], axis=0)
+    fold_means = np.mean(
+        [metrics_of(scopes["fold", str(number)]) for number in range(1, 6)], axis=0
+    )
     assert metrics_of(scopes["fold_mean", ""]) == pytest.approx(tuple(fold_means))
     assert active.read_text("details.json") == before
 
@@ -244,7 +246,9 @@ def test_scored_history_is_the_saved_model_on_its_own_rows(spark, odd_folder, ro
 def test_the_weekly_job_and_the_first_build_report_their_models(spark, odd_folder):
     built = layers.daily_refresh(spark, odd_folder)
     data, one_tree = validation.fitting_set(built), replace(SMALL, trees=1)
-    trained, retrained = (fit_laid_out(data.rows, s).predictions(data.rows) for s in (SMALL, one_tree))
+    trained, retrained = (
+        fit_laid_out(data.rows, s).predictions(data.rows) for s in (SMALL, one_tree)
+    )
     exported = modelling.weekly_retrain(spark, odd_folder, settings=one_tree)
     assert_same_rows(exported.where(F.col("model_date") == TODAY).drop("model_date"), retrained)
 
@@ -432,7 +436,9 @@ def test_signals_and_answers(spark, odd_folder, odd_rows, features, saved):
     assert not asked
 
 
-def test_streamed_signals_equal_batch_scores(spark, tmp_path, odd_folder, odd_rows, features, saved):
+def test_streamed_signals_equal_batch_scores(
+    spark, tmp_path, odd_folder, odd_rows, features, saved
+):
     streamed = run_with_a_crash(
         lambda: SignalStream(spark, str(tmp_path / "job"), saved),
         odd_rows["raw_candles"],

@@ -36,7 +36,7 @@ class Layer:
         return reader.parquet(self.folder.path, pathGlobFilter="*.parquet", mergeSchema=True)
 
     def replace(self, rows: DataFrame, part: str = "") -> DataFrame:
-        """Publish `rows` in place of the table, or of its sub-folder `part`; return them as stored."""
+        """Publish `rows` as the table, or as its sub-folder `part`, and return them as stored."""
         with publishing(self.folder, part) as draft:
             rows.write.partitionBy(*self._partition_by).parquet(draft.path)
         return self.spark.read.schema(rows.schema).parquet(self.folder.child(part).path)

@@ -16,7 +16,7 @@ _READY = "ready-"
 
 @contextmanager
 def publishing(folder: Folder, part: str = "") -> Iterator[Folder]:
-    """Give a new folder to fill. If the block ends well, it becomes `folder` or its child `part`."""
+    """Give a new folder to fill. On success, it becomes `folder` or its child `part`."""
     finish_publishing(folder)
     draft = _work_folder(folder).child(f"draft-{uuid.uuid4().hex}")
     yield draft

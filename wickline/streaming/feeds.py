@@ -60,7 +60,9 @@ class TradeCandleStream(StreamJob):
         known = pin(self.stored_trades(touched))
         unseen = pin(valid_trades(batch).join(never_broadcast(known), list(TRADE_KEY), "left_anti"))
         # An append that stops halfway is harmless: the replay adds just the trades still missing.
-        hourly = unseen.withColumn("hour", hour_number(F.col("trade_time"))).hint("rebalance", "hour")
+        hourly = unseen.withColumn("hour", hour_number(F.col("trade_time"))).hint(
+            "rebalance", "hour"
+        )
         writer = hourly.sortWithinPartitions("hour", "symbol").write.partitionBy("hour")
         writer.mode("append").parquet(self.trades.path)
 
