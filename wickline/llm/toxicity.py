@@ -23,6 +23,9 @@ NGRAM_SIZES = (3, 4, 5, 6)
 BLOCK_BYTES = 1 << 20
 # The row of the embedding table that all uninformative subwords share.
 OTHER = 0
+# How many times as often toxic texts must have a subword. In a large sample, even everyday ones
+# differ significantly between the labels, if only because the texts differ in length.
+MIN_RATE_RATIO = 3
 
 
 @dataclass(frozen=True)
@@ -148,7 +151,8 @@ def _informative_subwords(sample: DataFrame, settings: ToxicitySettings) -> np.n
         + term(sizes[1] - toxic, absent, sizes[1])
         + term(sizes[0] - clean, absent, sizes[0])
     )
-    telling = totals.where(toxic * sizes[0] > clean * sizes[1]).withColumn("evidence", evidence)
+    typical = toxic * sizes[0] > MIN_RATE_RATIO * clean * sizes[1]
+    telling = totals.where(typical).withColumn("evidence", evidence)
     best = telling.orderBy(F.desc("evidence"), "subword").limit(settings.max_subwords).collect()
     proven = sum(row.evidence >= settings.min_evidence for row in best)
     return np.array([row.subword for row in best[: max(proven, settings.min_subwords)]], np.int64)
