@@ -272,7 +272,7 @@ def test_training_on_six_rows_with_a_missing_input(spark, tmp_path, caplog):
     layer.replace(table.where(F.col("timestamp") < at(173)))
     with pytest.raises(TooFewRowsError):
         training.train_price_model(model_data(spark, lake), lake.models, TODAY, SMALL)
-    layer.replace(table.drop("price_usd"))
+    layer.replace(layer.read().drop("price_usd"))
     with pytest.raises(ValueError, match="price_usd"):
         training.train_price_model(model_data(spark, lake), lake.models, TODAY, SMALL)
 

@@ -107,7 +107,10 @@ class KeyedLayer:
         if not self.is_published():
             raise NoDataError(f"Nothing was published in {self.folder.path}")
         wanted = F.lit(True) if periods is None else F.col(PERIOD).isin(*periods)
-        changes = self.spark.read.parquet(self._changes.path).where(wanted)
+        # Named one by one: Spark would take scans of the whole folder at two times to be the same.
+        paths = (f"{self._changes.path}/change={n}" for n in range(self._changes.count_entries()))
+        changes = self.spark.read.option("basePath", self._changes.path).parquet(*paths)
+        changes = changes.where(wanted)
         newest = keep_last(changes, self.key, ["change"]).drop("change")
         plain = self.spark.read.schema(newest.drop(DELETED).schema).parquet(self.folder.path)
         unchanged = plain.where(wanted).join(changes.select(*self.key), self.key, "left_anti")
