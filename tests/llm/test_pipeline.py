@@ -23,7 +23,7 @@ QUERIES = [
 
 
 def documents(rows):
-    return [(doc_id, text, "en", None, text and len(text)) for doc_id, text in rows]
+    return [(doc_id, text, "en", None, len(text or "")) for doc_id, text in rows]
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
