@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.components import connected_components, with_root
 from wickline.llm.edit_similarity import is_similar
-from wickline.llm.rows import let, row_key, with_lookup
+from wickline.llm.rows import let, row_key, with_group_facts, with_lookup
 from wickline.operators.joins import never_broadcast
 from wickline.workspace import stored
 
@@ -63,7 +63,7 @@ def remove_repeated_lines(
     place = F.struct("key", "number")
     firsts = grouped.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("size"))
     removals = stored(
-        grouped.join(never_broadcast(firsts.where("size > 1")), "root")
+        with_group_facts(grouped, firsts.where("size > 1"), "root")
         .where(place != F.col("first"))
         .groupBy("key")
         .agg(F.collect_list("number").alias("numbers"))
@@ -154,7 +154,7 @@ def _bucket_members(fingerprints: DataFrame, min_block_weight: int) -> DataFrame
         .where("leader != last")
         .drop("last")
     )
-    return entries.join(shared.hint("shuffle_hash"), "bucket").distinct()
+    return with_group_facts(entries, shared, "bucket").distinct()
 
 
 def _suspect_occurrences(fingerprints: DataFrame, members: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def _suspect_occurrences(fingerprints: DataFrame, members: DataFrame) -> DataFra
         .where("mentions > 1")
         .drop("mentions")
     )
-    return occurrences.join(suspects.hint("shuffle_hash"), "line")
+    return with_group_facts(occurrences, suspects, "line")
 
 
 def _line_texts(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
@@ -226,7 +226,7 @@ def _pairs_across_groups(members: DataFrame) -> DataFrame:
         )
         .where("groups > 1")
     )
-    divided = stored(followers.join(never_broadcast(buckets), "bucket"))
+    divided = stored(with_group_facts(followers, buckets, "bucket"))
     outsiders = divided.where("root != main").selectExpr(
         "bucket", "line AS outsider", "root AS own_root", "explode(sequence(0, parts - 1)) AS part"
     )
