@@ -27,7 +27,7 @@ from wickline.operators.cleaning import clean_candles
 from wickline.plans.serving import export_past_predictions, metrics_of_exports
 from wickline.sources.asset_lake import AssetLake
 from wickline.sources.exports import PredictionExports
-from wickline.sources.folders import Folder
+from wickline.sources.folders import Folder, TemporaryFolder
 from wickline.sources.keyed_layers import KeyedLayer, month_of, read_layer
 from wickline.sources.layers import Layer, NoDataError
 from wickline.sources.publishing import unused_folders
@@ -213,3 +213,24 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_step_discards_its_own_interim_tables_and_no_others(spark):
+    interim = []
+
+    @workspace.stored_step
+    def doubled(rows, times):
+        interim.append(workspace.stored(rows.selectExpr("2 * id AS id")))
+        interim.append(doubled(interim[-1], times - 1) if times > 1 else interim[-1])
+        return interim[-1]
+
+    given = workspace.stored(spark.range(3))
+    result = doubled(given, 2)
+    assert (column(given, "id", "id"), column(result, "id", "id")) == ([0, 1, 2], [0, 4, 8])
+    files = [file for table in interim for file in table.inputFiles()]
+    assert files and not any(Folder(spark, file).exists() for file in files)
+
+
+def test_an_existing_folder_cannot_be_made_temporary(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        TemporaryFolder(spark, tmp_path)

@@ -58,13 +58,6 @@ class Folder:
         settings = self._files.getConf()
         copy(self._files, self._location, target._files, target._location, False, settings)
 
-    def create_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application exits."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self._files.mkdirs(self._location)
-        self._files.deleteOnExit(self._location)
-
     def write_bytes(self, content: bytes) -> None:
         """Create a file at this path, which must be new."""
         stream = self._files.create(self._location, False)
@@ -79,3 +72,19 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+class TemporaryFolder(Folder):
+    """A folder that is made here, so it must be new, and that goes when the application exits."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

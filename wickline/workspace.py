@@ -2,14 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.sources.folders import Folder
+from wickline.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The tables stored so far by the innermost `stored_step` that is running.
+_step_tables: ContextVar[list[TemporaryFolder]] = ContextVar("step_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -27,9 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new shared folder that lasts until the application exits."""
-    folder = Folder(spark, shared_folder(spark)).child(f"scratch-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.path
+    return _new_folder(spark).path
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -45,7 +49,9 @@ def stored(rows: DataFrame) -> DataFrame:
     Spark knows. The shuffle files that went into it are released as soon as it is written.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    folder = _new_folder(spark)
+    _step_tables.get([]).append(folder)
+    path = folder.child("rows").path
     before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
@@ -53,3 +59,29 @@ def stored(rows: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored_step(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store what `build` returns, and then discard the tables that it `stored` on the way.
+
+    A job of many steps thus needs the scratch space of its largest step, not that of all together.
+    """
+
+    @wraps(build)
+    def step(*args, **kwargs) -> DataFrame:
+        interim = []
+        outer = _step_tables.set(interim)
+        try:
+            rows = build(*args, **kwargs)
+        finally:
+            _step_tables.reset(outer)
+        result = stored(rows)
+        for table in interim:
+            table.discard()
+        return result
+
+    return step
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
