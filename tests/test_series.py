@@ -44,12 +44,14 @@ def test_long_series_are_named_longest_first(spark, as_if_large, values):
     assert long_series(as_frame(spark, values), "key") == ["long", None, "also long"]
 
 
-def test_series_beyond_the_named_ones_lose_no_rows(spark):
-    rows = as_frame(spark, {str(key): [1.0] * 3 for key in range(40)})
+@pytest.mark.parametrize("dominant", [{}, {"dominant": 30}])
+def test_an_even_load_is_not_cut_and_no_series_loses_rows(spark, dominant):
+    lengths = {str(key): 3 for key in range(40)} | dominant
+    rows = as_frame(spark, {key: [1.0] * length for key, length in lengths.items()})
     with configured(spark, {CHUNK_ROWS_SETTING: 2}):
-        assert 0 < len(long_series(rows, "key")) < 40
+        assert long_series(rows, "key") == list(dominant)
         placed = with_position(rows, "key", ["step"])
-    assert list(by_key(placed, "position").values()) == [[0, 1, 2]] * 40
+    assert by_key(placed, "position") == {key: [*range(length)] for key, length in lengths.items()}
 
 
 @pytest.mark.parametrize("lookback", [1, 100, 230])

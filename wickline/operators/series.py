@@ -63,13 +63,15 @@ def chunk_rows(spark: SparkSession) -> int:
 def long_series(rows: DataFrame, key: str) -> list:
     """The keys of the series that would hold up a task.
 
-    At most four per shuffle partition are named. Any series beyond those has less than a quarter
-    of a task's even share of the rows, so the plain window suits it.
+    They are longer than a chunk and have over a quarter of a task's even share of all rows, so
+    there are fewer than four per shuffle partition. The plain window suits every other series.
     """
     spark = rows.sparkSession
     most = _LONG_SERIES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lengths = rows.groupBy(key).count().where(F.col("count") > chunk_rows(spark))
-    return [row[key] for row in lengths.orderBy(F.desc("count"), key).take(most)]
+    lengths = rows.rollup(key).agg(F.grouping(key).alias("_total"), F.count("*").alias("_length"))
+    lengthy = lengths.where(F.col("_length") > chunk_rows(spark))
+    longest = lengthy.orderBy(F.desc("_total"), F.desc("_length"), key).take(most + 1)
+    return [row[key] for row in longest[1:] if row["_length"] * most > longest[0]["_length"]]
 
 
 def _separate(rows: DataFrame, key: str, long: Sequence) -> tuple[DataFrame, DataFrame]:
