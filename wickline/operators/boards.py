@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wickline.functions.labels import change_class, change_label, price_label
 from wickline.functions.text import coin_key, matches_query, or_empty, search_query
-from wickline.functions.times import instant, lookback_start, utc_date
+from wickline.functions.times import lookback_start, utc_date
+from wickline.operators.features import daily_changes
 from wickline.operators.joins import asof_join
 from wickline.operators.ordering import first_rows, keep_last, top_rows
 from wickline.operators.registry import flag_supported, supported_coins
@@ -116,15 +117,12 @@ def rank_changes(polls: DataFrame) -> DataFrame:
     )
 
 
-def board_from_features(
-    features: DataFrame, assets: DataFrame, as_of: datetime, size: int = BOARD_SIZE
+def board_from_candles(
+    candles: DataFrame, assets: DataFrame, as_of: datetime, size: int = BOARD_SIZE
 ) -> DataFrame:
-    """The board that the stored history of the last week implies."""
+    """The board that the clean candles of the last week imply."""
     time = F.col("timestamp")
-    in_week = (time > instant(lookback_start(as_of, SPARKLINE_DAYS))) & (time <= instant(as_of))
-    week = pin(
-        features.where(in_week).select("crypto", time, "price_usd", "market_cap", "change_24h_pct")
-    )
+    week = pin(daily_changes(candles, lookback_start(as_of, SPARKLINE_DAYS), as_of))
     newest = keep_last(week, ["crypto"], ["timestamp"])
     top = top_by_market_cap(newest, "crypto", "market_cap_rank", size).select(
         "market_cap_rank",

@@ -1,18 +1,26 @@
 """The feature table: what the price model knows about each candle."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline import schemas
 from wickline.functions.numbers import finite
-from wickline.functions.times import calendar_features
+from wickline.functions.times import calendar_features, instant
 from wickline.operators.cleaning import select_available
-from wickline.operators.indicators import CHANGE_SPANS, MONTH, price_series, with_core_indicators
+from wickline.operators.indicators import (
+    CHANGE_SPANS,
+    DAY,
+    MONTH,
+    price_series,
+    with_core_indicators,
+)
 from wickline.operators.ordering import keep_last
-from wickline.operators.registry import rank_codes, with_codes, with_frozen_codes
+from wickline.operators.registry import filter_asset, rank_codes, with_codes, with_frozen_codes
 from wickline.operators.series import Series, over_series
+from wickline.workspace import pin
 
 # How many earlier candles of its asset a feature row depends on.
 HISTORY_ROWS = MONTH - 1
@@ -39,6 +47,26 @@ def feature_table(candles: DataFrame) -> DataFrame:
     return coded.select(*schemas.FEATURES.names)
 
 
+def asset_features(candles: DataFrame, name: str | None) -> DataFrame:
+    """One asset's rows of `feature_table`. Only its candles are pinned; the rest rank the names."""
+    own = pin(filter_asset(candles, name).select(*INDICATOR_INPUTS))
+    return with_codes(indicator_table(own), rank_codes(candles)).select(*schemas.FEATURES.names)
+
+
+def daily_changes(candles: DataFrame, after: datetime, until: datetime) -> DataFrame:
+    """Price, cap and `change_24h_pct` of a period, as `feature_table` has them.
+
+    Only the period's candles and each asset's last 24 before it, however old, are pinned.
+    """
+    time = F.col("open_time")
+    known = candles.where(time <= instant(until)).select(*INDICATOR_INPUTS)
+    # A candle of the period is a group of its own, and all the earlier ones of its asset form one.
+    grouped = known.withColumn("_group", F.when(time > instant(after), time))
+    needed = pin(keep_last(grouped, ["crypto", "_group"], ["open_time"], DAY).drop("_group"))
+    period = indicator_table(needed).where(F.col("timestamp") > instant(after))
+    return period.select(*schemas.FEATURE_KEY, "price_usd", "market_cap", "change_24h_pct")
+
+
 def frozen_feature_table(candles: DataFrame, assets: DataFrame) -> DataFrame:
     """All features, with the registry's codes, so that a new asset changes no other's rows."""
     return with_frozen_codes(indicator_table(candles), assets).select(*schemas.FEATURES.names)

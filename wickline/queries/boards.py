@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import boards
 from wickline.plans import serving
-from wickline.queries.common import AS_OF, candles, indicators, scratch_lake, table
+from wickline.queries.common import AS_OF, candles, scratch_lake, table
 from wickline.sources.responses import decode_polls, rejected_responses
 from wickline.sources.tables import Tables
 from wickline.workspace import pin
@@ -41,7 +41,7 @@ def board_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
 def board_from_candles(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The top 100 by market cap according to the stored candles, with a week's sparkline."""
     assets = table(spark, folder, "assets")
-    return boards.board_from_features(indicators(spark, folder), assets, as_of)
+    return boards.board_from_candles(candles(spark, folder), assets, as_of)
 
 
 def daily_top_market_cap(spark: SparkSession, folder: str) -> DataFrame:

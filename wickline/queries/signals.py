@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.models.boosting import STANDARD, Boosting
 from wickline.operators import registry, signals
-from wickline.operators.features import newest_features
+from wickline.operators.features import asset_features, newest_features
 from wickline.operators.indicators import price_series
 from wickline.plans import serving
-from wickline.queries.common import candles, closes, features, indicators, lake_with_model, table
+from wickline.queries.common import candles, closes, indicators, lake_with_model, table
 
 
 def latest_signals(spark: SparkSession, folder: str, settings: Boosting = STANDARD) -> DataFrame:
@@ -45,7 +45,7 @@ def asset_history_lookup(spark: SparkSession, folder: str, name: str | None = No
     """The whole feature history of the named asset, or else of the most requested one."""
     if name is None:
         name = registry.most_requested_coin(table(spark, folder, "signal_requests"))
-    return registry.filter_asset(features(spark, folder), name)
+    return asset_features(candles(spark, folder), name)
 
 
 def features_at_request_time(spark: SparkSession, folder: str) -> DataFrame:
