@@ -123,9 +123,8 @@ class Words:
 
     def rows_in(self, spellings: pa.ChunkedArray) -> np.ndarray:
         """Each distinct word's row in `spellings`, or -1. Only the vocabulary is hashed."""
-        codes = pc.index_in(
-            spellings, self.vocabulary.cast(spellings.type)
-        ).fill_null(-1).to_numpy()
+        vocabulary = self.vocabulary.cast(spellings.type)
+        codes = pc.index_in(spellings, vocabulary).fill_null(-1).to_numpy()
         found = np.flatnonzero(codes >= 0)
         rows = np.full(len(self.vocabulary), -1)
         rows[codes[found]] = found
