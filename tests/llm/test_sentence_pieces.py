@@ -1,14 +1,18 @@
 import random
+import re
 import struct
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from tests.llm.support import ODD_ROWS, frame, ordered, prose, sample_rows
+from tests.llm.support import DOCS, ODD_ROWS, frame, ordered, prose, sample_rows
 from tests.support import data_folder
 from wickline.llm import queries
 from wickline.llm.piece_model import PieceModel
 from wickline.llm.sentence_pieces import decode_pieces, encode_pieces
+from wickline.llm.texts import flat_lists
+from wickline.llm.varints import from_varints, to_varints
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +77,24 @@ def test_endless_words_still_round_trip(spark, model):
     ] == [True] * 3
 
 
+def test_texts_stay_out_of_the_last_shuffle_and_a_changed_one_is_noticed(spark, model, capsys):
+    docs = spark.createDataFrame([(1, "plain words"), (2, "a▁space mark"), (3, None)], DOCS)
+    encoded = queries.pieces_with_round_trip(docs, model)
+    encoded.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+    assert {row.doc_id: row.round_trip for row in encoded.collect()} == {1: True, 2: False, 3: True}
+
+
+def test_varints_round_trip_at_every_width():
+    numbers = [0, *((1 << bits) + step for bits in range(1, 63) for step in (-1, 0)), 2**63 - 1]
+    data, bounds = flat_lists(to_varints(np.array(numbers)))
+    assert np.diff(bounds).tolist() == [max(-(-n.bit_length() // 7), 1) for n in numbers]
+    segments = [0, 0, 3, 50, 50, len(numbers)]
+    found, found_segments = from_varints(data, bounds[segments])
+    assert (found.tolist(), found_segments.tolist()) == (numbers, segments)
+
+
 def test_decoding_odd_ids(spark, model):
     the = SentencePieceProcessor(model_proto=model.definition).piece_to_id("▁the")
     rows = [(0, None), (1, []), (2, [1, the, the, 2]), (3, [the, -1, None, 10**6]), (4, [3 + 0xC3])]

@@ -2,10 +2,10 @@
 
 Each distinct word of the corpus is segmented once (see `piece_lattice`). Shuffling every word
 occurrence to its ids would move several times the corpus, so the most frequent words, which are
-also the hot keys, go to the documents by broadcast, and only the others by a join.
+also the hot keys, go to the documents by broadcast, and only the others by a join. A document
+enters that join as the frequency ranks of its words, which take far fewer bytes than its text.
 """
 
-from dataclasses import replace
 from itertools import accumulate
 
 import numpy as np
@@ -13,17 +13,31 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from wickline.llm.piece_lattice import BY_MERGE_ORDER, BY_SCORE, SurvivorRule, segment_words
 from wickline.llm.piece_model import PieceModel
-from wickline.llm.rows import ROW_KEY, row_key, with_lookup, with_result
+from wickline.llm.rows import ROW_KEY, row_key, unused_name, with_lookup, with_result
 from wickline.llm.tasks import Columns, map_blocks, row_function
-from wickline.llm.texts import flat_lists, list_array, owners, run_starts
+from wickline.llm.texts import (
+    Texts,
+    Words,
+    binary_array,
+    flat_lists,
+    list_array,
+    owners,
+    run_starts,
+)
+from wickline.llm.varints import from_varints, to_varints
 from wickline.workspace import stored
 
 # Large blocks repeat more of their words, which are then looked up only once.
 BLOCK_BYTES = 1 << 22
+RANK_BLOCK_BYTES = 1 << 19
+BLOCK_IDS = 1 << 19
 END_OF_WORD = -1
+# The rank of every word that is not among the frequent ones, which count from 1.
+RARE = 0
 
 
 def encode_pieces(
@@ -34,10 +48,10 @@ def encode_pieces(
 ) -> DataFrame:
     """Add `ids`, the pieces of each text as the SentencePiece library gives them, and `round_trip`.
 
-    That says whether decoding the ids restores the text, which normalisation can prevent. A null
-    text is empty and has no ids, and repeated rows get the same ones. The one departure from the
-    library: a stretch of over 1,024 bytes that pieces could span anywhere, such as a long row of
-    dashes, is cut every 1,024 bytes. It still decodes to the same text.
+    That says, by a 128-bit hash, whether decoding the ids restores the text, which normalisation
+    can prevent. A null text is empty and has no ids, and repeated rows get the same ones. The one
+    departure from the library: a stretch of over 1,024 bytes that pieces could span anywhere, such
+    as a long row of dashes, is cut every 1,024 bytes. It still decodes to the same text.
 
     `rule` overrides the one that suits the model's kind. `broadcast_bytes` bounds the table of
     frequent words and does not change the result.
@@ -58,7 +72,7 @@ def encode_pieces(
     is_frequent = _frequent(lexicon, broadcast_bytes)
     entry = F.col("word").cast("binary").alias("word"), "ids"
     frequent = spark.sparkContext.broadcast(
-        lexicon.where(is_frequent).select(*entry).toArrow().combine_chunks()
+        _by_rank(lexicon.where(is_frequent).select(*entry, "n"))
     )
 
     wanted = map_blocks(
@@ -73,14 +87,24 @@ def encode_pieces(
         .groupBy("key")
         .agg(F.flatten(F.sort_array(F.collect_set(occurrence))["ids"]).alias("ids"))
     )
+    rank = row_function(
+        spark,
+        lambda text: _rank_words(shared.value, frequent.value, text),
+        "ranks binary, digest binary",
+        BLOCK_BYTES,
+    )
     spell = row_function(
         spark,
-        lambda text, own: _spell_out(shared.value, frequent.value, text, own),
+        lambda *columns: _spell_out(shared.value, frequent.value, *columns),
         "ids array<int>, round_trip boolean",
+        RANK_BLOCK_BYTES,
     )
-    return with_lookup(
-        docs, row_key(), rare, lambda rows, own: with_result(rows, spell("text", own["ids"]))
-    )
+    ranked = unused_name(docs, "_ranked")
+
+    def finish(rows: DataFrame, own: Column) -> DataFrame:
+        return with_result(rows, spell(f"{ranked}.ranks", f"{ranked}.digest", own["ids"]))
+
+    return with_lookup(docs.withColumn(ranked, rank("text")), row_key(), rare, finish).drop(ranked)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -91,9 +115,10 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
     decode = row_function(
-        rows.sparkSession, lambda ids: {
-            "decoded": shared.value.decode(ids)
-        }, "decoded string", 1 << 19
+        rows.sparkSession,
+        lambda ids: {"decoded": shared.value.decode(ids)},
+        "decoded string",
+        BLOCK_IDS,
     )
     return with_result(rows, decode("ids"))
 
@@ -113,6 +138,11 @@ def _frequent(lexicon: DataFrame, max_bytes: int) -> Column:
     return grade >= fitting[-1] if fitting else F.lit(False)
 
 
+def _by_rank(frequent: DataFrame) -> pa.Table:
+    """The (word, ids) of the `_frequent` words, the most frequent first."""
+    return frequent.toArrow().sort_by([("n", "descending")]).drop_columns("n").combine_chunks()
+
+
 def _rare_words(model: PieceModel, frequent: pa.Table, batch: pa.RecordBatch) -> Columns:
     words = model.words(batch["text"])
     rare = np.flatnonzero((words.rows_in(frequent["word"]) < 0)[words.codes])
@@ -124,20 +154,34 @@ def _rare_words(model: PieceModel, frequent: pa.Table, batch: pa.RecordBatch) ->
     }
 
 
-def _spell_out(model: PieceModel, frequent: pa.Table, text: pa.Array, own: pa.Array) -> Columns:
-    """`own` has the ids of each text's rare words in order, each closed by `END_OF_WORD`."""
+def _rank_words(model: PieceModel, frequent: pa.Table, text: pa.Array) -> Columns:
     words = model.words(text)
-    rows = words.rows_in(frequent["word"])
-    known = frequent["ids"].take(pa.array(rows, mask=rows < 0)).combine_chunks()
+    data, bounds = flat_lists(words.spell_out(to_varints(words.rows_in(frequent["word"]) + 1)))
+    return {"ranks": binary_array(data.tobytes(), bounds), "digest": _digests(text)}
+
+
+def _spell_out(
+    model: PieceModel, frequent: pa.Table, packed: pa.Array, digests: pa.Array, own: pa.Array
+) -> Columns:
+    """`own` has the ids of each text's rare words in order, each closed by `END_OF_WORD`."""
     stream, _ = flat_lists(own)
     ends = np.flatnonzero(stream == END_OF_WORD)
     joined = list_array(np.delete(stream, ends), np.append(0, ends - np.arange(len(ends))))
-    codes = words.codes.copy()
-    codes[(rows < 0)[codes]] = len(known) + np.arange(len(joined))
-    ids = replace(words, codes=codes).spell_out(pa.concat_arrays([known.cast(joined.type), joined]))
+    entries = pa.chunked_array([*frequent["ids"].cast(joined.type).chunks, joined])
+    texts = Texts.of(packed)
+    ranks, bounds = from_varints(texts.data, texts.bounds)
+    rows = ranks - 1
+    rows[ranks == RARE] = len(frequent) + np.arange(len(joined))
+    words = Words.of(pa.array(rows), bounds)
+    ids = words.spell_out(entries.take(words.vocabulary).combine_chunks())
     if model.first_byte_id is None:
         ids = _fuse(ids, model.unknown_id)
-    return {"ids": ids, "round_trip": pc.equal(model.decode(ids), text.fill_null(""))}
+    return {"ids": ids, "round_trip": pc.equal(_digests(model.decode(ids)), digests)}
+
+
+def _digests(texts: pa.Array) -> pa.Array:
+    values = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return pa.array(map(xxh3_128_digest, values), pa.binary())
 
 
 def _fuse(lists: pa.ListArray, unknown_id: int) -> pa.ListArray:
