@@ -29,7 +29,7 @@ from wickline.llm.tasks import Columns, map_blocks, map_groups
 from wickline.llm.texts import Texts, binary_array, run_starts
 from wickline.operators.joins import never_broadcast
 from wickline.operators.ordering import first_rows
-from wickline.workspace import stored
+from wickline.workspace import stored, stored_step
 
 BRANCHES = 2
 TOKEN_BYTES = 4
@@ -99,9 +99,25 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return once.join(never_broadcast(keepers), "key", "semi").select("row.*")
 
 
+@stored_step
 def _groups(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each row's `key` and `n_shingles`, with the `first` key of its group."""
     texts = docs.select(row_key().alias("key"), "text")
+    summaries = _summaries(texts, settings)
+    sets = summaries.where("set IS NOT NULL")
+    rooted = with_root(sets.select("set", "content", "key"), "set", _join(sets, texts, settings))
+    firsts = rooted.groupBy("root").agg(F.min_by("key", F.struct(*_key_order())).alias("first"))
+    named = with_group_facts(rooted.select("content", "root"), firsts, "root")
+    rows = summaries.where("set IS NULL").join(never_broadcast(named), "content", "left")
+    return rows.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
+
+
+@stored_step
+def _summaries(texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """A row (key, n_shingles, content) for every text, and one more for every distinct set.
+
+    Only the latter have a `set` number, a `signature` and a `sketch`, which are most of the bytes.
+    """
     summaries = stored(
         map_blocks(
             texts,
@@ -111,12 +127,8 @@ def _groups(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     )
     # Equal sets enter the join as one. The numbering is stable because it is written down.
     distinct = first_rows(summaries.where("n_shingles > 0"), ["content"], _key_order(), 1, "copy")
-    sets = stored(distinct.drop("copy").withColumn("set", F.monotonically_increasing_id()))
-    rooted = with_root(sets.select("set", "content", "key"), "set", _join(sets, texts, settings))
-    firsts = rooted.groupBy("root").agg(F.min_by("key", F.struct(*_key_order())).alias("first"))
-    named = with_group_facts(rooted.select("content", "root"), firsts, "root")
-    rows = summaries.join(never_broadcast(named), "content", "left")
-    return rows.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
+    sets = distinct.drop("copy").withColumn("set", F.monotonically_increasing_id())
+    return sets.unionByName(summaries.drop("signature", "sketch"), allowMissingColumns=True)
 
 
 def _key_order() -> list[Column]:
@@ -274,9 +286,8 @@ def _screen(batch: pa.RecordBatch, min_equal: int) -> Columns:
 def _confirm(batch: pa.RecordBatch, settings: JoinSettings) -> Columns:
     """Connect the groups that full comparisons join, each to the smallest of them."""
     full_sets = ShingleSets.of(Texts.of(batch["text"]), settings.shingle_words)
-    threshold, min_equal = Fraction(
-        settings.threshold
-    ).limit_denominator(), settings.min_equal_tokens
+    threshold = Fraction(settings.threshold).limit_denominator()
+    min_equal = settings.min_equal_tokens
     roots = batch["root"].to_numpy()
 
     def partners(one: int, others: np.ndarray) -> np.ndarray:
