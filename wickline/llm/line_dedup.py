@@ -18,7 +18,7 @@ from wickline.llm.components import connected_components, with_root
 from wickline.llm.edit_similarity import is_similar
 from wickline.llm.rows import let, row_key, with_group_facts, with_lookup
 from wickline.operators.joins import never_broadcast
-from wickline.workspace import stored
+from wickline.workspace import stored, stored_step
 
 BLOCKS = 4
 # A block has 20 bits. Vote counts and both halves of a SimHash are longs with one lane per block.
@@ -55,6 +55,23 @@ def remove_repeated_lines(
     are recognised by a 64-bit hash.
     """
     texts = docs.select(row_key().alias("key"), "text")
+    removals = _removals(texts, min_similarity, min_block_weight)
+
+    def rewrite(rows: DataFrame, entry: Column) -> DataFrame:
+        text, numbers = F.col("text"), entry["numbers"]
+        breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+        columns = {"text": F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers))}
+        if with_counts:
+            columns["n_lines"] = F.coalesce(breaks + 1, F.lit(0)).cast("long")
+            columns["n_removed_lines"] = F.coalesce(F.array_size(numbers), F.lit(0)).cast("long")
+        return rows.withColumns(columns)
+
+    return with_lookup(docs, row_key(), removals, rewrite)
+
+
+@stored_step
+def _removals(texts: DataFrame, min_similarity: float, min_block_weight: int) -> DataFrame:
+    """The `numbers` of the lines to take out, for the `key` of each text that loses any."""
     fingerprints = stored(_fingerprints(texts))
     members = stored(_bucket_members(fingerprints, min_block_weight))
     suspects = stored(_suspect_occurrences(fingerprints, members))
@@ -62,24 +79,13 @@ def remove_repeated_lines(
     grouped = with_root(suspects, "line", _similar_groups(members, lines, min_similarity))
     place = F.struct("key", "number")
     firsts = grouped.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("size"))
-    removals = stored(
+    return (
         with_group_facts(grouped, firsts.where("size > 1"), "root")
         .where(place != F.col("first"))
         .groupBy("key")
         .agg(F.collect_list("number").alias("numbers"))
     )
 
-    def rewrite(rows: DataFrame, entry: Column) -> DataFrame:
-        text, numbers = F.col("text"), entry["numbers"]
-        breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-        columns = {"text": F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers))}
-        if with_counts:
-            columns["n_lines"] = F.coalesce(breaks + 1, F.lit(0)).cast("long")
-            columns["n_removed_lines"] = F.coalesce(F.array_size(numbers), F.lit(0)).cast("long")
-        return rows.withColumns(columns)
-
-    return with_lookup(docs, row_key(), removals, rewrite)
-
 
 def _normalised(rows: DataFrame, name: str) -> DataFrame:
     """Put a column of lines into lower case, without punctuation and with single spaces."""
