@@ -16,13 +16,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     is safe. Each pass is a written table, which outlives any executor.
     """
     edges = stored(_downhill(links, "a", "b"))
-    while not _is_star_forest(edges):
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
-        far_parents = parents.toDF("root", "far_parent")
-        moved = edges.join(parents, "node").join(far_parents, "root", "left")
+    while True:
+        # Joined straight from the aggregate, the parents would pin a hub's edges to one task.
+        pointers = stored(_pointers(edges))
+        if pointers.where("degree > 1").count() == 0:
+            return edges
+        parents = pointers.select("node", "parent").hint("shuffle_hash")
+        moved = edges.join(parents, "node").join(parents.toDF("root", "far_parent"), "root", "left")
         near = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         edges = stored(_downhill(moved, near, F.coalesce("far_parent", "root")))
-    return edges
 
 
 def with_root(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
@@ -36,8 +38,8 @@ def _downhill(links, one, other) -> DataFrame:
     return edges.where("node != root").distinct()
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that points at another has no further edge."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (end, points)")
-    degrees = ends.groupBy("end").agg(F.count("*").alias("degree"), F.max("points").alias("points"))
-    return degrees.where("points AND degree > 1").count() == 0
+def _pointers(edges: DataFrame) -> DataFrame:
+    """(node, parent, degree) of each node with a smaller neighbour. In a star, degrees are 1."""
+    ends = edges.selectExpr("stack(2, node, root, root, NULL) AS (node, smaller)")
+    nodes = ends.groupBy("node").agg(F.min("smaller").alias("parent"), F.count("*").alias("degree"))
+    return nodes.where("parent IS NOT NULL")
