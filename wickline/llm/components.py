@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.llm.rows import with_group_facts
 from wickline.workspace import stored
 
 
@@ -17,12 +18,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = stored(_downhill(links, "a", "b"))
     while True:
-        # Joined straight from the aggregate, the parents would pin a hub's edges to one task.
-        pointers = stored(_pointers(edges))
+        pointers = _pointers(edges)
         if pointers.where("degree > 1").count() == 0:
             return edges
-        parents = pointers.select("node", "parent").hint("shuffle_hash")
-        moved = edges.join(parents, "node").join(parents.toDF("root", "far_parent"), "root", "left")
+        parents = pointers.select("node", "parent")
+        moved = with_group_facts(edges, parents, "node")
+        moved = with_group_facts(moved, parents.toDF("root", "far_parent"), "root", "left")
         near = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         edges = stored(_downhill(moved, near, F.coalesce("far_parent", "root")))
 

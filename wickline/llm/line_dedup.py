@@ -153,14 +153,15 @@ def _bucket_members(fingerprints: DataFrame, min_block_weight: int) -> DataFrame
         return f"if({weight} >= {min_block_weight}, {key}, NULL)"
 
     pairs = ", ".join(map(bucket, combinations(range(BLOCKS), 2)))
-    entries = fingerprints.selectExpr("line", f"explode(array({pairs})) AS bucket").na.drop()
+    hashes = fingerprints.select("line", "weights", "low", "high").distinct()
+    entries = hashes.selectExpr("line", f"explode(array({pairs})) AS bucket").na.drop()
     shared = (
         entries.groupBy("bucket")
         .agg(F.min("line").alias("leader"), F.max("line").alias("last"))
         .where("leader != last")
         .drop("last")
     )
-    return with_group_facts(entries, shared, "bucket").distinct()
+    return with_group_facts(entries, shared, "bucket")
 
 
 def _suspect_occurrences(fingerprints: DataFrame, members: DataFrame) -> DataFrame:
@@ -209,12 +210,13 @@ def _similar_groups(members: DataFrame, lines: DataFrame, min_similarity: float)
             .join(never_broadcast(lines.toDF("b", "other")), "b")
             .repartition("a", "b")
         )
-        verdicts = compared.withColumn("similar", is_similar("one", "other", min_similarity))
-        return stored(verdicts.select("a", "b", "similar")).where("similar").drop("similar")
+        # As a filter, the costly test would be moved into the join, before pairs are spread evenly.
+        partner = F.when(is_similar("one", "other", min_similarity), F.array("b"))
+        return compared.select("a", F.explode(partner).alias("b"))
 
     stars = members.where("line != leader").selectExpr("leader AS a", "line AS b")
     groups = connected_components(confirmed(stars))
-    more = confirmed(_pairs_across_groups(with_root(members, "line", groups)))
+    more = stored(confirmed(_pairs_across_groups(with_root(members, "line", groups))))
     return groups if more.isEmpty() else connected_components(more.union(groups))
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from wickline.operators.joins import never_broadcast
 from wickline.operators.ordering import first_rows
-from wickline.workspace import stored
 
 ROW_KEY = "struct<id: long, digest: long>"
 
@@ -62,13 +61,14 @@ def with_lookup(
     return finish(joined, F.col(entry)).drop(own, entry)
 
 
-def with_group_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
-    """Inner-join `rows` to `facts`, an aggregate by `key`, even if one key has most of the rows.
+def with_group_facts(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `rows` to `facts`, an aggregate by the integer `key`, even if one key has most rows.
 
     Spark splits a hot key over tasks only if both sides are shuffled for the join itself. Left in
-    place, the aggregate would pin each key to one task, so it is written down first.
+    place, the aggregate would pin each key to one task. Recomputing its key has it shuffled again.
     """
-    return rows.join(stored(facts).hint("shuffle_hash"), key)
+    unplaced = facts.withColumn(key, F.col(key).bitwiseXOR(0))
+    return rows.join(unplaced.hint("shuffle_hash"), key, how)
 
 
 def labelled_sample(
