@@ -96,6 +96,19 @@ def test_edit_similarity_is_exact(spark):
     assert ordered(rows.collect()) == ordered((a, b, similar(a, b)) for a, b in pairs)
 
 
+def test_the_pieces_of_a_long_line_share_one_allowance(spark):
+    line = prose(3, 1000).replace(" ", "")[:3000]
+
+    def changed(places):
+        return "".join("#" if at in places else letter for at, letter in enumerate(line))
+
+    edits = [range(600), range(601), range(2400, 3000), range(0, 3000, 5), {1, *range(0, 3000, 5)}]
+    rows = [(len(places), line, changed(places)) for places in edits]
+    pairs = spark.createDataFrame(rows, "edits int, a string, b string")
+    verdicts = pairs.select("edits", is_similar("a", "b", 0.8)).collect()
+    assert ordered(verdicts) == [(600, True)] * 3 + [(601, False)] * 2
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     chain = random.Random(2).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(200, 500)), (7000, 7000)]

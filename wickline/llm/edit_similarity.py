@@ -60,10 +60,12 @@ def is_similar(one: str, other: str, min_similarity: float) -> Column:
         size = f"int(ceil(length({line}) / words.pieces))"
         return f"substring({line}, at * {size} + 1, {size})"
 
+    # The search gives up with -1 once the allowance is spent, which `pmod` turns into too much.
+    distance = f"levenshtein({piece(one)}, {piece(other)}, words.allowed - cost)"
     piecewise = f"""aggregate(
         sequence(0, words.pieces - 1),
         0,
-        (cost, at) -> cost + if(cost > words.allowed, 0, levenshtein({piece(one)}, {piece(other)}))
+        (cost, at) -> cost + if(cost > words.allowed, 0, pmod({distance}, words.allowed + 2))
     )"""
     verdict = f"""CASE
         WHEN abs(length({one}) - length({other})) > words.allowed THEN false
