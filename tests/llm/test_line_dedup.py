@@ -1,10 +1,10 @@
 import random
 import re
 import unicodedata
+from functools import cache
 from itertools import combinations
 
 import pytest
-import xxhash
 
 from tests.llm.support import ODD_ROWS, edited, frame, ordered, prose
 from wickline.llm import line_dedup
@@ -18,7 +18,10 @@ def normal_form(line):
     return " ".join(re.findall("[^ \t\r]+", bare))
 
 
+@cache
 def similar(one, other):
+    if 5 * abs(len(one) - len(other)) > max(len(one), len(other)):
+        return False
     row = range(len(other) + 1)
     for i, a in enumerate(one, 1):
         above, row = row, [i]
@@ -27,24 +30,11 @@ def similar(one, other):
     return 5 * row[-1] <= max(len(one), len(other))
 
 
-def block_keys(form, min_weight):
-    weights, votes = [0] * 4, [[0] * 20 for _ in range(4)]
-    for word in re.findall(b"[^ ]{4,}", form.encode()):
-        bits, weight = xxhash.xxh64_intdigest(word, 42), min(len(word), 15)
-        weights[bits >> 32 & 3] += weight
-        for bit in range(20):
-            votes[bits >> 32 & 3][bit] += weight if bits >> bit & 1 else -weight
-    blocks = [(number, *(vote > 0 for vote in block)) for number, block in enumerate(votes)]
-    return {
-        (a, b) for a, b in combinations(blocks, 2) if weights[a[0]] + weights[b[0]] >= min_weight
-    }
-
-
-def brute_force(rows, min_weight):
+def brute_force(rows):
     forms = {normal_form(line) for _, text in rows for line in (text or "").split("\n")} - {""}
-    keys, groups = {form: block_keys(form, min_weight) for form in forms}, {f: {f} for f in forms}
+    groups = {form: {form} for form in forms}
     for one, other in combinations(forms, 2):
-        if keys[one] & keys[other] and other not in groups[one] and similar(one, other):
+        if other not in groups[one] and similar(one, other):
             groups.update(dict.fromkeys(merged := groups[one] | groups[other], merged))
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0])):
@@ -67,7 +57,7 @@ def test_matches_all_pairs(spark, monkeypatch, min_weight):
     rng.shuffle(lines)
     rows = [(i, "\n".join(lines[i::60])) for i in range(60)] + ODD_ROWS
     cleaned = remove_repeated_lines(frame(spark, rows), min_block_weight=min_weight).collect()
-    assert ordered(row[:2] for row in cleaned) == ordered(brute_force(rows, min_weight))
+    assert ordered(row[:2] for row in cleaned) == ordered(brute_force(rows))
     assert all(row.line == "extra" for row in cleaned)
     assert all(r.text.count("\n") + 1 == r.n_lines - r.n_removed_lines for r in cleaned if r.text)
 
@@ -81,6 +71,20 @@ def test_one_changed_word_is_caught_in_lines_of_any_length(spark):
     assert [removed[i] for i, _ in rows] == [0] * len(lines) + [1] * (len(lines) + 1)
 
 
+def assert_only_copies_go(spark, lines, copies):
+    docs = spark.createDataFrame([*enumerate(lines + copies)], "doc_id long, text string")
+    removed = sorted(remove_repeated_lines(docs).select("doc_id", "n_removed_lines").collect())
+    assert [n for _, n in removed] == [0] * len(lines) + [1] * len(copies)
+
+
+def test_many_changed_words_are_caught(spark):
+    lines = [prose(i, 40 + i) for i in range(60)]
+    copies = [edited(line, i, line.count(" ") // 6) for i, line in enumerate(lines)]
+    close = [copy for line, copy in zip(lines, copies) if similar(line, copy)]
+    assert len(close) > 50
+    assert_only_copies_go(spark, lines, close)
+
+
 def test_edit_similarity_is_exact(spark):
     rng = random.Random(5)
 

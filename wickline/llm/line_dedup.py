@@ -4,6 +4,8 @@ A line's SimHash has four blocks, and each of its words votes, weighted by its l
 of one block. With such sparse hyperplanes the pigeonhole argument holds for words as well as bits:
 replacing a word disturbs two blocks at most, so two others stay equal. With dense hyperplanes the
 same edit would flip about one bit in seven of a ten-word line, and no block would survive.
+
+Lines that differ in more words meet through sketches of their characters (see `line_sketches`).
 """
 
 from collections.abc import Iterable
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.components import connected_components, with_root
 from wickline.llm.edit_similarity import is_similar
+from wickline.llm.line_sketches import line_sketches, sketch_entries
 from wickline.llm.rows import let, row_key, with_group_facts, with_lookup
 from wickline.operators.joins import never_broadcast
 from wickline.workspace import stored, stored_step
@@ -33,6 +36,8 @@ SECTION_WORDS = 1024
 MIN_WORD_WEIGHT = 4
 # The most rows of one bucket that are sent to one task.
 PART_ROWS = 256
+# A line's keys outweigh its text, so only a share of the buckets is shuffled at a time.
+PASSES = 8
 
 
 def remove_repeated_lines(
@@ -44,10 +49,11 @@ def remove_repeated_lines(
     """Keep one occurrence of each group of similar lines, and take the others out of `text`.
 
     Lines are split at `\\n` and compared in lower case, without punctuation. Two lines are linked
-    if they are equal in that form, or if their SimHashes agree on two blocks whose words have
-    `min_block_weight` bytes or more and `is_similar` confirms an edit similarity of
-    `min_similarity`. Lines too short to fill such blocks are thus linked only when equal. Of each
-    connected group, the first occurrence by (doc_id, line number) stays.
+    if they are equal in that form, or if they are candidates and `is_similar` confirms an edit
+    similarity of `min_similarity`. Candidates share a key of their sketches, or two SimHash blocks
+    whose words have `min_block_weight` bytes or more. That search is randomised and sized for
+    changed words down to a similarity of 0.8; it can miss a pair, above all one with typos in most
+    words. Of each connected group, the first occurrence by (doc_id, line number) stays.
 
     Adds `n_lines` and `n_removed_lines` if `with_counts`. Lines without words always stay. A null
     text stays null and has no lines; a text that loses every line is empty. A null id comes before
@@ -73,10 +79,12 @@ def remove_repeated_lines(
 def _removals(texts: DataFrame, min_similarity: float, min_block_weight: int) -> DataFrame:
     """The `numbers` of the lines to take out, for the `key` of each text that loses any."""
     fingerprints = stored(_fingerprints(texts))
-    members = stored(_bucket_members(fingerprints, min_block_weight))
-    suspects = stored(_suspect_occurrences(fingerprints, members))
-    lines = stored(_line_texts(texts, suspects.where("has_candidate")))
-    grouped = with_root(suspects, "line", _similar_groups(members, lines, min_similarity))
+    lines = stored(_lines(texts).select("line", "text").na.drop().distinct())
+    members = _bucket_members(fingerprints, lines, min_block_weight)
+    candidates = stored(lines.join(members.select("line").distinct(), "line"))
+    groups = _similar_groups(members, candidates, min_similarity)
+    occurrences = fingerprints.where("section = 0").select("line", "key", "number")
+    grouped = with_root(occurrences, "line", groups)
     place = F.struct("key", "number")
     firsts = grouped.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("size"))
     return (
@@ -95,11 +103,16 @@ def _normalised(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, line).withColumn(name, F.trim(spaced))
 
 
-def _fingerprints(texts: DataFrame) -> DataFrame:
-    """The place (key, number) of every line, a hash `line` that names it, and its SimHash."""
+def _lines(texts: DataFrame) -> DataFrame:
+    """The place (id, digest, number) of every line, its normal form, and its hash `line`."""
     lines = texts.select("key.*", F.posexplode_outer(F.split("text", "\n")).alias("number", "text"))
     name = F.when(F.col("text") != "", F.xxhash64("text"))
-    named = _normalised(lines, "text").withColumn("line", name)
+    return _normalised(lines, "text").withColumn("line", name)
+
+
+def _fingerprints(texts: DataFrame) -> DataFrame:
+    """The place (key, number) of every line, a hash `line` that names it, and its SimHash."""
+    named = _lines(texts)
     place = ["id", "digest", "number", "line"]
     words = named.select(*place, F.posexplode_outer(F.split("text", " ")).alias("position", "word"))
     size = "octet_length(word)"
@@ -142,8 +155,8 @@ def _in_lanes(value: int, blocks: Iterable[int] = range(BLOCKS)) -> str:
     return f"{sum(value << block * LANE_BITS for block in blocks)}L"
 
 
-def _bucket_members(fingerprints: DataFrame, min_block_weight: int) -> DataFrame:
-    """(bucket, line, leader) for each pair of blocks that different lines have in common."""
+def _block_entries(fingerprints: DataFrame, min_block_weight: int) -> DataFrame:
+    """(line, bucket) for each pair of blocks that is heavy enough to tell lines apart."""
     lane = (1 << COUNT_BITS + 1) - 1
 
     def bucket(blocks: tuple[int, int]) -> str:
@@ -154,7 +167,19 @@ def _bucket_members(fingerprints: DataFrame, min_block_weight: int) -> DataFrame
 
     pairs = ", ".join(map(bucket, combinations(range(BLOCKS), 2)))
     hashes = fingerprints.select("line", "weights", "low", "high").distinct()
-    entries = hashes.selectExpr("line", f"explode(array({pairs})) AS bucket").na.drop()
+    return hashes.selectExpr("line", f"explode(array({pairs})) AS bucket").na.drop()
+
+
+@stored_step
+def _bucket_members(fingerprints: DataFrame, lines: DataFrame, min_block_weight: int) -> DataFrame:
+    """(bucket, line, leader) for each key that different lines have in common."""
+    blocks = stored(_block_entries(fingerprints, min_block_weight))
+    entries = sketch_entries(stored(line_sketches(lines))).union(blocks)
+    shares = (entries.where(F.pmod("bucket", F.lit(PASSES)) == share) for share in range(PASSES))
+    return reduce(DataFrame.union, (stored(_in_shared_buckets(share)) for share in shares))
+
+
+def _in_shared_buckets(entries: DataFrame) -> DataFrame:
     shared = (
         entries.groupBy("bucket")
         .agg(F.min("line").alias("leader"), F.max("line").alias("last"))
@@ -164,38 +189,6 @@ def _bucket_members(fingerprints: DataFrame, min_block_weight: int) -> DataFrame
     return with_group_facts(entries, shared, "bucket")
 
 
-def _suspect_occurrences(fingerprints: DataFrame, members: DataFrame) -> DataFrame:
-    """The places of the lines that occur twice or have a candidate. All other lines stay."""
-    occurrences = fingerprints.where("section = 0").select("line", "key", "number")
-    mentions = occurrences.selectExpr("line", "false AS member").union(
-        members.selectExpr("line", "true")
-    )
-    suspects = (
-        mentions.groupBy("line")
-        .agg(F.count("*").alias("mentions"), F.max("member").alias("has_candidate"))
-        .where("mentions > 1")
-        .drop("mentions")
-    )
-    return with_group_facts(occurrences, suspects, "line")
-
-
-def _line_texts(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """The normal form of each line, read from one of its `occurrences`."""
-    requests = (
-        occurrences.groupBy("line")
-        .agg(F.first(F.struct("key", "number")).alias("place"))
-        .groupBy("place.key")
-        .agg(F.collect_list(F.struct("line", "place.number")).alias("requests"))
-    )
-    asked = texts.join(requests.hint("shuffle_hash"), "key")
-    lines = asked.select(F.split("text", "\n").alias("lines"), "requests")
-    picked = lines.selectExpr(
-        "inline_outer(transform(requests, one -> struct(one.line, lines[one.number])))"
-        " AS (line, text)"
-    )
-    return _normalised(picked, "text").distinct()
-
-
 def _similar_groups(members: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
     """The components of all similar lines that share a bucket, without trying all their pairs.
 
