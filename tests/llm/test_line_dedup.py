@@ -11,6 +11,7 @@ from wickline.llm import line_dedup
 from wickline.llm.components import connected_components
 from wickline.llm.edit_similarity import is_similar
 from wickline.llm.line_dedup import remove_repeated_lines
+from wickline.llm.short_lines import SHORT_LENGTH, short_line_links
 
 
 def normal_form(line):
@@ -85,6 +86,32 @@ def test_many_changed_words_are_caught(spark):
     assert_only_copies_go(spark, lines, close)
 
 
+def test_one_change_is_caught_in_light_and_unspaced_lines(spark):
+    rng = random.Random(3)
+    lines = [prose(i, 8 + i % 13) for i in range(130)]
+    lines += [" ".join(f"{rng.randrange(4096):03x}" for _ in range(16)) for _ in range(20)]
+    copies = [edited(line, i) for i, line in enumerate(lines)]
+    for length in range(10, 200, 5):
+        lines.append("".join(chr(rng.randrange(0x4E00, 0x5600)) for _ in range(length)))
+        copies.append(lines[-1][:4] + "かな" + lines[-1][6:])
+    assert_only_copies_go(spark, lines, [b for a, b in zip(lines, copies) if similar(a, b)])
+
+
+def test_every_similar_pair_of_short_lines_is_linked(spark):
+    rng, lines = random.Random(4), set()
+    for length in range(1, SHORT_LENGTH + 1):
+        line = "".join(rng.choices("abcé漢", k=length))
+        for _ in range(length // 5 + 3):
+            lines.add(line[:SHORT_LENGTH])
+            at = rng.randrange(len(line) + 1)
+            line = line[:at] + rng.choice(["", "x", "😀"]) + line[at + rng.randrange(2) :]
+    rows = [*enumerate(sorted(lines - {""}))]
+    links = short_line_links(spark.createDataFrame(rows, "line long, text string"), 0.8)
+    assert {tuple(sorted(link)) for link in links.collect()} == {
+        (a, b) for (a, one), (b, other) in combinations(rows, 2) if similar(one, other)
+    }
+
+
 def test_edit_similarity_is_exact(spark):
     rng = random.Random(5)
 

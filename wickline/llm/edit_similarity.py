@@ -41,6 +41,11 @@ aggregate(
 )
 
 
+def allowed_edits(longer: str, min_similarity: float) -> str:
+    """The most edits between similar lines, of which the longer has the length `longer`."""
+    return f"int({longer} * {1 - min_similarity:.9f})"
+
+
 def is_similar(one: str, other: str, min_similarity: float) -> Column:
     """Whether 1 - Levenshtein distance / longer length of two columns is `min_similarity` or more.
 
@@ -53,7 +58,7 @@ def is_similar(one: str, other: str, min_similarity: float) -> Column:
         split({one}, ' ') AS a,
         split({other}, ' ') AS b,
         int(ceil({longer} / {PIECE_LENGTH})) AS pieces,
-        int({longer} * {1 - min_similarity:.9f}) AS allowed
+        {allowed_edits(longer, min_similarity)} AS allowed
     )"""
 
     def piece(line: str) -> str:

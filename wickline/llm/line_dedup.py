@@ -6,6 +6,7 @@ replacing a word disturbs two blocks at most, so two others stay equal. With den
 same edit would flip about one bit in seven of a ten-word line, and no block would survive.
 
 Lines that differ in more words meet through sketches of their characters (see `line_sketches`).
+These also serve lines whose blocks are too light, and short lines are joined exactly besides.
 """
 
 from collections.abc import Iterable
@@ -20,6 +21,7 @@ from wickline.llm.components import connected_components, with_root
 from wickline.llm.edit_similarity import is_similar
 from wickline.llm.line_sketches import line_sketches, sketch_entries
 from wickline.llm.rows import let, row_key, with_group_facts, with_lookup
+from wickline.llm.short_lines import short_line_links
 from wickline.operators.joins import never_broadcast
 from wickline.workspace import stored, stored_step
 
@@ -53,7 +55,8 @@ def remove_repeated_lines(
     similarity of `min_similarity`. Candidates share a key of their sketches, or two SimHash blocks
     whose words have `min_block_weight` bytes or more. That search is randomised and sized for
     changed words down to a similarity of 0.8; it can miss a pair, above all one with typos in most
-    words. Of each connected group, the first occurrence by (doc_id, line number) stays.
+    words. Among lines of up to 48 characters, every similar pair is linked. Of each connected
+    group, the first occurrence by (doc_id, line number) stays.
 
     Adds `n_lines` and `n_removed_lines` if `with_counts`. Lines without words always stay. A null
     text stays null and has no lines; a text that loses every line is empty. A null id comes before
@@ -82,7 +85,8 @@ def _removals(texts: DataFrame, min_similarity: float, min_block_weight: int) ->
     lines = stored(_lines(texts).select("line", "text").na.drop().distinct())
     members = _bucket_members(fingerprints, lines, min_block_weight)
     candidates = stored(lines.join(members.select("line").distinct(), "line"))
-    groups = _similar_groups(members, candidates, min_similarity)
+    links = short_line_links(lines, min_similarity)
+    groups = _similar_groups(members, candidates, links, min_similarity)
     occurrences = fingerprints.where("section = 0").select("line", "key", "number")
     grouped = with_root(occurrences, "line", groups)
     place = F.struct("key", "number")
@@ -189,8 +193,10 @@ def _in_shared_buckets(entries: DataFrame) -> DataFrame:
     return with_group_facts(entries, shared, "bucket")
 
 
-def _similar_groups(members: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
-    """The components of all similar lines that share a bucket, without trying all their pairs.
+def _similar_groups(
+    members: DataFrame, lines: DataFrame, links: DataFrame, min_similarity: float
+) -> DataFrame:
+    """The components of `links` and of the similar lines of a bucket, without trying all pairs.
 
     Every line is first compared with its bucket's leader, which joins up a family of any size.
     Only lines left outside the bucket's main group are then compared with the other members.
@@ -208,7 +214,7 @@ def _similar_groups(members: DataFrame, lines: DataFrame, min_similarity: float)
         return compared.select("a", F.explode(partner).alias("b"))
 
     stars = members.where("line != leader").selectExpr("leader AS a", "line AS b")
-    groups = connected_components(confirmed(stars))
+    groups = connected_components(confirmed(stars).union(links))
     more = stored(confirmed(_pairs_across_groups(with_root(members, "line", groups))))
     return groups if more.isEmpty() else connected_components(more.union(groups))
 
