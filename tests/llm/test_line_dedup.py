@@ -140,6 +140,14 @@ def test_the_pieces_of_a_long_line_share_one_allowance(spark):
     assert ordered(verdicts) == [(600, True)] * 3 + [(601, False)] * 2
 
 
+def test_a_shift_in_a_long_line_is_paid_for_once(spark):
+    line = prose(3, 2000, "de").replace(" ", "")[:5000]
+    rows = [(shift, line, line[shift:] + "#" * shift) for shift in (150, 500, 501, 1001)]
+    pairs = spark.createDataFrame(rows, "shift int, a string, b string")
+    verdicts = pairs.select("shift", is_similar("a", "b", 0.8)).collect()
+    assert dict(verdicts) == {150: True, 500: True, 501: False, 1001: False}
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     chain = random.Random(2).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((999, spoke) for spoke in range(200, 500)), (7000, 7000)]

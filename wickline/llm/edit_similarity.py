@@ -1,9 +1,10 @@
-"""A test of edit similarity whose cost stays in proportion for lines of any length."""
+"""An exact test of edit similarity that tries cheap bounds before the quadratic distance."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PIECE_LENGTH = 1024
+ANCHOR_LENGTH = 24
 
 # Any edit script bounds the edit distance from above. Given the words `a` and `b` of two lines,
 # this one replaces the words that differ at the same position.
@@ -50,8 +51,9 @@ def is_similar(one: str, other: str, min_similarity: float) -> Column:
     """Whether 1 - Levenshtein distance / longer length of two columns is `min_similarity` or more.
 
     The quadratic distance is computed only where no simple word-by-word script is short enough.
-    Lines longer than `PIECE_LENGTH` are then cut into equally many pieces, whose distances add up
-    to the cost of one more script. So a yes is always right, and a no is right up to that length.
+    Lines longer than `PIECE_LENGTH` are first cut into pieces, where their texts agree or else
+    evenly, whose distances add up to the cost of one more script. If those are too long as well,
+    and the counts of characters do not rule the pair out, the distance of the whole lines decides.
     """
     longer = f"greatest(length({one}), length({other}))"
     words = f"""struct(
@@ -72,10 +74,42 @@ def is_similar(one: str, other: str, min_similarity: float) -> Column:
         0,
         (cost, at) -> cost + if(cost > words.allowed, 0, pmod({distance}, words.allowed + 2))
     )"""
+    # Here the other line is cut where the next piece's first characters are found in it.
+    cut = f"(at + 1) * {PIECE_LENGTH}"
+    found = f"locate(substring({one}, {cut} + 1, {ANCHOR_LENGTH}), {other}, done.stop + 1)"
+    last = f"int((length({one}) - 1) div {PIECE_LENGTH})"
+    stop = f"if(at = done.last, length({other}) + 1, {found})"
+    parts = f"""transform(array({stop}), stop -> struct(
+        substring({one}, at * {PIECE_LENGTH} + 1, {PIECE_LENGTH}) AS x,
+        substring({other}, done.stop + 1, if(stop = 0, {PIECE_LENGTH}, stop - 1 - done.stop)) AS y
+    ))"""
+    step = "pmod(levenshtein(part.x, part.y, words.allowed - done.cost), words.allowed + 2)"
+    anchored = f"""aggregate(
+        sequence(0, {last}),
+        struct(0 AS stop, 0 AS cost, {last} AS last),
+        (done, at) -> if(done.cost > words.allowed, done, transform({parts}, part -> struct(
+            done.stop + length(part.y) AS stop,
+            done.cost + if(part.x = part.y, 0, {step}) AS cost,
+            done.last AS last
+        ))[0]),
+        done -> done.cost
+    )"""
+    # Each occurrence of a character that the other line has fewer of takes an edit of its own.
+    surplus = f"""aggregate(
+        array_distinct(regexp_extract_all({one}, '(?s).', 0)),
+        0L,
+        (cost, letter) -> cost + greatest(
+            0,
+            octet_length({one}) - octet_length(replace({one}, letter))
+                - octet_length({other}) + octet_length(replace({other}, letter))
+        ) div octet_length(letter)
+    )"""
     verdict = f"""CASE
         WHEN abs(length({one}) - length({other})) > words.allowed THEN false
         WHEN {_REPLACING_COST} <= words.allowed OR {_SCRIPT_COST} <= words.allowed THEN true
         WHEN words.pieces = 1 THEN levenshtein({one}, {other}, words.allowed) >= 0
-        ELSE {piecewise} <= words.allowed
+        WHEN {surplus} > words.allowed THEN false
+        WHEN {anchored} <= words.allowed OR {piecewise} <= words.allowed THEN true
+        ELSE levenshtein({one}, {other}, words.allowed) >= 0
     END"""
     return F.expr(f"exists(array({words}), words -> {verdict})")
