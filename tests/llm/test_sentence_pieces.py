@@ -77,6 +77,15 @@ def test_endless_words_still_round_trip(spark, model):
     ] == [True] * 3
 
 
+def test_long_stretches_without_a_seam_get_the_librarys_ids(spark, model):
+    unigram = PieceModel.of(unigram_definition({"▁": -1.5, "a": -4.5, "aa": -5.25, "aaa": -5.5}))
+    stretches = ["-" * 5001, " " * 3000, "x" + "ре" * 2000, "the" * 1500, "é" * 900 + "\u07ff"]
+    for own, texts in [(model, stretches), (unigram, ["a" * 3000, "a" * 3075 + "b"])]:
+        rows = [*enumerate(texts)]
+        found = encode_pieces(frame(spark, rows), own).select("doc_id", "ids")
+        assert ordered(found.collect()) == library_rows(own, rows)
+
+
 def test_texts_stay_out_of_the_last_shuffle_and_a_changed_one_is_noticed(spark, model, capsys):
     docs = spark.createDataFrame([(1, "plain words"), (2, "a▁space mark"), (3, None)], DOCS)
     encoded = queries.pieces_with_round_trip(docs, model)

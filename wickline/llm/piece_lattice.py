@@ -1,16 +1,30 @@
 """Segmenting words into pieces with joins and higher-order functions."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.llm.piece_model import PieceModel
+from wickline.llm.rows import with_result
+from wickline.llm.tasks import Columns, row_function
 
 # How much worse than the worst piece SentencePiece scores a character that has no piece.
 UNKNOWN_PENALTY = 10.0
 # The number of alphabetically adjacent words that are folded one after another.
 RUN_WORDS = 32
+# The relational fold is quadratic in a word's length, so longer words take back-pointers instead.
+LONG_WORD_BYTES = 1024
+
+
+class Survivor(NamedTuple):
+    """The last piece of the best path to a position. Its size points back to the one before."""
+
+    size: int
+    mark: float
+    id: int | None
 
 
 class SurvivorRule(NamedTuple):
@@ -18,17 +32,24 @@ class SurvivorRule(NamedTuple):
 
     `best[k]` is the survivor k characters before the edge's end, and `{before}` the one at its
     start. The columns are those of the piece table that the rule reads.
+
+    `displaces(edge, best)` and `leaves(edge, before)` say the same for long words, whose survivors
+    are a list with the newest last.
     """
 
     columns: tuple[str, ...]
     wins: str
     mark: str
+    displaces: Callable[[dict, list[Survivor]], bool]
+    leaves: Callable[[dict, Survivor], float]
 
 
 BY_SCORE = SurvivorRule(
     ("score",),
     wins="best[edge.size].mark + edge.score >= best[0].mark",
     mark="{before}.mark + edge.score",
+    displaces=lambda edge, best: best[-1 - edge["size"]].mark + edge["score"] >= best[-1].mark,
+    leaves=lambda edge, before: before.mark + edge["score"],
 )
 BY_MERGE_ORDER = SurvivorRule(
     ("right_size", "place", "after_from", "after_to"),
@@ -36,6 +57,11 @@ BY_MERGE_ORDER = SurvivorRule(
         AND best[edge.right_size].mark >= edge.after_from
         AND best[edge.right_size].mark < edge.after_to""",
     mark="double(edge.place)",
+    displaces=lambda edge, best: (
+        best[-1].size == edge["right_size"]
+        and edge["after_from"] <= best[-1 - edge["right_size"]].mark < edge["after_to"]
+    ),
+    leaves=lambda edge, before: edge["place"],
 )
 
 
@@ -53,7 +79,48 @@ def segment_words(words: DataFrame, model: PieceModel, rule: SurvivorRule) -> Da
 
     A survivor depends only on the characters before it. So a word takes over the survivors of the
     prefix that it shares with the word before it, and has edges only for the rest.
+
+    Words of over `LONG_WORD_BYTES` go through the same recurrence whole, in linear time.
     """
+    is_long = F.octet_length("word") > LONG_WORD_BYTES
+    shared = words.sparkSession.sparkContext.broadcast(model)
+    trace = row_function(
+        words.sparkSession, lambda word: _trace_words(shared.value, rule, word), "ids array<int>"
+    )
+    traced = with_result(words.where(is_long), trace("word"))
+    return _fold_words(words.where(~is_long), model, rule).unionByName(traced)
+
+
+def _trace_words(model: PieceModel, rule: SurvivorRule, words: pa.Array) -> Columns:
+    edges = {row["piece"]: row | {"size": len(row["piece"])} for row in model.pieces.to_pylist()}
+    longest, worst = max(map(len, edges)), min(edge["score"] for edge in edges.values())
+    unknown = {"id": None, "score": worst - UNKNOWN_PENALTY, "place": -1}
+
+    def path(word: str) -> list[int]:
+        best = [Survivor(0, 0.0, None)]
+        for stop, character in enumerate(word, 1):
+            edge = edges.get(character, unknown)
+            best.append(Survivor(1, rule.leaves(edge, best[-1]), edge["id"]))
+            for size in range(2, min(stop, longest) + 1):
+                edge = edges.get(word[stop - size : stop])
+                if edge and rule.displaces(edge, best):
+                    best[stop] = Survivor(size, rule.leaves(edge, best[stop - size]), edge["id"])
+        ids, stop = [], len(word)
+        while stop:
+            if best[stop].id is not None:
+                ids.append(best[stop].id)
+            elif model.first_byte_id is None:
+                ids.append(model.unknown_id)
+            else:
+                ids += [model.first_byte_id + byte for byte in reversed(word[stop - 1].encode())]
+            stop -= best[stop].size
+        return ids[::-1]
+
+    texts = words.cast(pa.large_string()).to_pylist()
+    return {"ids": pa.array(map(path, texts), pa.list_(pa.int32()))}
+
+
+def _fold_words(words: DataFrame, model: PieceModel, rule: SurvivorRule) -> DataFrame:
     ordered = words.repartitionByRange("word").sortWithinPartitions("word")
     runs = ordered.withColumn("run", F.expr(f"monotonically_increasing_id() div {RUN_WORDS}"))
     # A word turns into dozens of rows, so Spark must not merge these partitions by their size.

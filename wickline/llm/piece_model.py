@@ -9,11 +9,9 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from wickline.llm.texts import Texts, Words, binary_array, bounds_of, flat_lists, ranges
+from wickline.llm.texts import Texts, Words, binary_array, bounds_of, flat_lists
 
 SPACE_MARK = "▁"
-# The fold over a word's lattice is quadratic in its length, so longer stretches are cut.
-MAX_WORD_BYTES = 1024
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 # A text that every normalisation rule but the identity changes.
 _PROBE = " Ａ  ﬁ\t"
@@ -74,14 +72,7 @@ class PieceModel:
         """Normalise texts, and cut them between any two bytes that no piece has side by side."""
         texts = self._normalised(column)
         pairs = np.ndarray(max(len(texts.raw) - 1, 0), ">u2", texts.raw, strides=1)
-        starts = texts.cuts(~self.joinable.take(pairs))
-        overlong = np.flatnonzero(np.diff(starts) > MAX_WORD_BYTES)
-        extra = (starts[overlong + 1] - starts[overlong] - 1) // MAX_WORD_BYTES
-        cut_words = np.repeat(overlong, extra)
-        forced = starts[cut_words] + ranges(np.ones_like(extra), extra) * MAX_WORD_BYTES
-        for _ in range(3):
-            forced -= texts.data[forced] & 0xC0 == 0x80
-        return texts.cut(np.insert(starts, cut_words + 1, forced))
+        return texts.cut(texts.cuts(~self.joinable.take(pairs)))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids, bounds = flat_lists(lists)

@@ -49,9 +49,7 @@ def encode_pieces(
     """Add `ids`, the pieces of each text as the SentencePiece library gives them, and `round_trip`.
 
     That says, by a 128-bit hash, whether decoding the ids restores the text, which normalisation
-    can prevent. A null text is empty and has no ids, and repeated rows get the same ones. The one
-    departure from the library: a stretch of over 1,024 bytes that pieces could span anywhere, such
-    as a long row of dashes, is cut every 1,024 bytes. It still decodes to the same text.
+    can prevent. A null text is empty and has no ids, and repeated rows get the same ones.
 
     `rule` overrides the one that suits the model's kind. `broadcast_bytes` bounds the table of
     frequent words and does not change the result.
