@@ -99,14 +99,15 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, order: int = 3, max_grams: int = 200_000
+    docs: DataFrame, order: int = 3, max_grams: int | None = None
 ) -> LanguageModel:
     """Count the contexts of up to `order` bytes in all rows with a `lang` and a non-empty `text`.
 
-    A language with more than `max_grams` grams loses its rarest ones, so that its tree is deep only
-    where it has evidence and the model's size is bounded by the number of languages.
+    Every gram is kept, so code lengths are exact and the model grows with the number of distinct
+    grams. A caller short of memory can give `max_grams`: a language with more then loses its rarest
+    ones, which changes code lengths and can change close verdicts.
     """
-    if not 0 <= order <= 6 or max_grams < 256 * (order + 1):
+    if not 0 <= order <= 6 or (max_grams is not None and max_grams < 256 * (order + 1)):
         raise ValueError("order must be 0 to 6, and max_grams at least 256 per level")
     labelled = docs.select(F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
     counted = map_blocks(
@@ -119,7 +120,9 @@ def train_language_model(
         .groupBy("lang", "level", "gram")
         .agg(F.sum("n").alias("n"))
     )
-    kept = _most_frequent(counts, max_grams).toArrow().to_pandas().sort_values(["lang", "gram"])
+    if max_grams is not None:
+        counts = _most_frequent(counts, max_grams)
+    kept = counts.toArrow().to_pandas().sort_values(["lang", "gram"])
     trees = {}
     for lang, rows in kept.groupby("lang"):
         levels = (rows[rows["level"] == level] for level in range(order + 1))
