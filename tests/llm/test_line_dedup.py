@@ -11,6 +11,7 @@ from wickline.llm import line_dedup
 from wickline.llm.components import connected_components
 from wickline.llm.edit_similarity import is_similar
 from wickline.llm.line_dedup import remove_repeated_lines
+from wickline.llm.line_sketches import line_sketches, sketch_entries
 from wickline.llm.short_lines import SHORT_LENGTH, short_line_links
 
 
@@ -112,6 +113,24 @@ def test_every_similar_pair_of_short_lines_is_linked(spark):
     }
 
 
+def test_a_stored_sketch_takes_under_three_bytes_a_key(spark, tmp_path):
+    lines = spark.createDataFrame([(i, prose(i, 30)) for i in range(300)], "line long, text string")
+    sketches = line_sketches(lines).coalesce(1)
+    sketches.write.option("parquet.enable.dictionary", "false").parquet(str(tmp_path / "table"))
+    size = sum(file.stat().st_size for file in tmp_path.glob("table/*.parquet"))
+    assert sketch_entries(sketches).distinct().count() > size / 3
+
+
+def test_pairs_compared_in_shares_are_all_decided(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "PASS_CHARS", 3000)
+    rows = [(i, edited(prose(i % 4, 8 + i % 4 * 2), i, i % 3)) for i in range(16)]
+    pairs = spark.createDataFrame([*combinations(range(16), 2)], "a long, b long")
+    found = line_dedup._confirmed(pairs, spark.createDataFrame(rows, "line long, text string"), 0.8)
+    assert sorted(found.collect()) == [
+        (a, b) for (a, one), (b, other) in combinations(rows, 2) if similar(one, other)
+    ]
+
+
 def test_edit_similarity_is_exact(spark):
     rng = random.Random(5)
 
