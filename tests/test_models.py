@@ -209,6 +209,16 @@ def test_retraining_keeps_the_mean_best_size(spark, tmp_path, lake):
     assert ModelStore(spark, str(tmp_path)).load(TODAY).model.settings.trees == final["trees"]
 
 
+def test_an_evaluation_can_share_the_passes_of_the_refit(spark, tmp_path, lake, monkeypatch):
+    data, own, fits = model_data(spark, lake), Lake.under(str(tmp_path)), []
+    monkeypatch.setattr(
+        training, "fit_splits", lambda *job: fits.append(len(job[1])) or validation.fit_splits(*job)
+    )
+    training.retrain_calibrated_model(data, own.models, TODAY, SMALL, before_evaluation=True)
+    training.evaluate_model(data, own.models, own.exports)
+    assert fits == [7]
+
+
 def test_evaluation_agrees_with_its_export(spark, lake, rows):
     active = ModelStore(spark, lake.models).folder.child("active")
     before = active.read_text("details.json")
