@@ -136,3 +136,16 @@ def test_a_lookup_is_broadcast_only_within_the_bound(spark, as_if_large, bound,
         joined = spark.range(1000).join(lookup_side(spark.range(50)), "id")
     assert ("Broadcast" in physical_plan(joined)) == broadcast
     assert joined.count() == 50
+
+
+@pytest.mark.parametrize("size", [8_000, 32_000])
+def test_the_rows_of_a_window_task_do_not_grow_with_the_table(spark, size):
+    def numbered(rows, series):
+        return rows.withColumns(series.numbering)
+
+    rows = spark.range(size).selectExpr("id div 20 AS key", "id AS step")
+    with configured(spark, {CHUNK_ROWS_SETTING: "100"}):
+        windowed = over_series(rows, "key", ["step"], 1, numbered)
+        for result in (windowed, with_position(rows, "key", ["step"])):
+            tasks = result.rdd.glom().map(len).collect()
+            assert sum(tasks) == size and max(tasks) < 1600
