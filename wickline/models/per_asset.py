@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numbers import whole_quotient
 from wickline.operators.joins import broadcast_if_small, lookup_side
-from wickline.operators.series import long_series, with_position
+from wickline.operators.series import series_census, with_position
 from wickline.operators.splits import HOLDOUT_TRAIN_PERCENT, model_inputs, usable_rows
 from wickline.schemas import TARGET
 from wickline.workspace import pin
@@ -50,8 +50,8 @@ def score_ridge(rows: DataFrame, models: DataFrame, inputs: Sequence[str]) -> Da
 def per_asset_holdout(features: DataFrame, fewest_rows: int = FEWEST_ROWS) -> DataFrame:
     """Fit each asset on its older rows; give the error on both parts, beside that of the mean."""
     inputs = model_inputs(features)
-    long = long_series(features, "crypto")
-    placed = with_position(usable_rows(features), "crypto", ["timestamp"], long)
+    census = series_census(features, "crypto")
+    placed = with_position(usable_rows(features), "crypto", ["timestamp"], *census)
     trains = F.col("position") < whole_quotient(F.col("length") * HOLDOUT_TRAIN_PERCENT, 100)
     rows = pin(placed.where(F.col("length") >= fewest_rows))
     scored = score_ridge(rows, fit_ridge(rows.where(trains), inputs), inputs)
