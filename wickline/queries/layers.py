@@ -9,7 +9,7 @@ from wickline import schemas
 from wickline.functions.times import instant
 from wickline.operators.cleaning import describe_merge
 from wickline.plans import cleaning, features, refresh, validation
-from wickline.plans.incremental import LiveCandles, merge_load, since_restart
+from wickline.plans.incremental import LiveCandles, LiveFeatures, merge_load
 from wickline.plans.layout import Lake
 from wickline.queries.common import AS_OF, no_rows, raw_folder, scratch_lake, table
 from wickline.sources.layers import Layer
@@ -97,4 +97,5 @@ def incremental_feature_refresh(
     earlier, load = _split_loads(spark, folder, cut)
     lake, assets = scratch_lake(spark), table(spark, folder, "assets")
     merge_load(earlier, assets, lake.clean, lake.features)
-    return since_restart(merge_load(load, assets, lake.clean, lake.features), load)
+    merge_load(load, assets, lake.clean, lake.features)
+    return LiveFeatures(spark, lake.features).since_restart(load)
