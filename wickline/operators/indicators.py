@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from wickline.functions.numbers import percent_change
 from wickline.operators.bars import TRADE_ORDER, valid_trades
 from wickline.operators.rolling import pooled_deviation, pooled_mean, with_recurrences, with_rolling
-from wickline.operators.series import ROW_NUMBER, Series, long_series, over_series, with_position
+from wickline.operators.series import (
+    ROW_NUMBER,
+    Series,
+    long_series,
+    over_series,
+    series_census,
+    with_position,
+)
 
 DAY = 24
 WEEK = 7 * DAY
@@ -87,8 +94,8 @@ def trade_indicators(trades: DataFrame) -> DataFrame:
     def compute(rows: DataFrame, series: Series) -> DataFrame:
         return with_core_indicators(rows, series, "price", "quantity", {"change_pct": 1})
 
-    long = long_series(trades, "symbol")
-    ticks = over_series(valid_trades(trades), "symbol", TRADE_ORDER, MONTH - 1, compute, long)
+    census = series_census(trades, "symbol")
+    ticks = over_series(valid_trades(trades), "symbol", TRADE_ORDER, MONTH - 1, compute, *census)
     return ticks.select(
         "symbol",
         "trade_id",
