@@ -1,0 +1,34 @@
+"""Jobs read, sort and shuffle no more than their results need."""
+
+from dataclasses import replace
+
+import pytest
+
+from wickline.models import boosting
+from wickline.queries import modelling
+
+TINY = replace(boosting.STANDARD, trees=3, depth=2)
+
+
+@pytest.fixture
+def tables_given_to(monkeypatch):
+    """Watch a function of a module, and list the first argument of each call."""
+
+    def watch(module, name):
+        tables, function = [], getattr(module, name)
+
+        def watched(table, *args, **kwargs):
+            tables.append(table)
+            return function(table, *args, **kwargs)
+
+        monkeypatch.setattr(module, name, watched)
+        return tables
+
+    return watch
+
+
+def test_a_model_grows_together_with_those_that_evaluate_it(spark, odd_folder, tables_given_to):
+    grown = tables_given_to(boosting, "grow")
+    report = modelling.evaluate_model(spark, odd_folder, TINY)
+    assert report.where("scope IN ('in_sample', 'fold', 'holdout')").count() == 7
+    assert len(grown) == 1
