@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from wickline.models import boosting
+from wickline.operators import splits
 from wickline.queries import modelling
 
 TINY = replace(boosting.STANDARD, trees=3, depth=2)
@@ -32,3 +33,9 @@ def test_a_model_grows_together_with_those_that_evaluate_it(spark, odd_folder, t
     report = modelling.evaluate_model(spark, odd_folder, TINY)
     assert report.where("scope IN ('in_sample', 'fold', 'holdout')").count() == 7
     assert len(grown) == 1
+
+
+def test_a_forecast_sorts_only_keys_to_find_its_cut(spark, odd_folder, tables_given_to):
+    ordered = tables_given_to(splits, "number_rows")
+    assert not modelling.next_day_forecast(spark, odd_folder, TINY).isEmpty()
+    assert [table.columns for table in ordered] == [["timestamp", "crypto"]]

@@ -14,6 +14,7 @@ from wickline.functions.numbers import whole_quotient
 from wickline.operators.ordering import number_rows
 from wickline.operators.profiling import with_total
 from wickline.schemas import MODEL_INPUTS, TARGET
+from wickline.workspace import pin
 
 FOLDS = 5
 HOLDOUT_TRAIN_PERCENT = 80
@@ -98,6 +99,12 @@ def training_set(features: DataFrame) -> TrainingSet:
     return TrainingSet(*number_rows(usable_rows(features), TIME_ORDER, "row_index"))
 
 
+def training_order(features: DataFrame, *columns: str) -> TrainingSet:
+    """The `training_set` with only its keys and these `columns`. `features` are read once."""
+    narrow = pin(usable_rows(features).select(*TIME_ORDER, *columns))
+    return TrainingSet(*number_rows(narrow, TIME_ORDER, "row_index"))
+
+
 def describe_splits(training: TrainingSet) -> DataFrame:
     """Sizes and time bounds of the folds and the holdout, and the assets new to each test side."""
     # Rows of one asset with the same membership fall on the same side of every cut.
