@@ -39,3 +39,9 @@ def test_a_forecast_sorts_only_keys_to_find_its_cut(spark, odd_folder, tables_gi
     ordered = tables_given_to(splits, "number_rows")
     assert not modelling.next_day_forecast(spark, odd_folder, TINY).isEmpty()
     assert [table.columns for table in ordered] == [["timestamp", "crypto"]]
+
+
+def test_folds_are_described_from_sorted_keys_alone(spark, odd_folder, tables_given_to):
+    ordered = tables_given_to(splits, "number_rows")
+    assert modelling.walk_forward_folds(spark, odd_folder).count() == 6
+    assert [table.columns for table in ordered] == [["timestamp", "crypto"]]

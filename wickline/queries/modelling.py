@@ -45,7 +45,7 @@ def training_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def walk_forward_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Sizes and time bounds of the five expanding folds and the holdout."""
-    return splits.describe_splits(splits.training_set(pin(indicators(spark, folder))))
+    return splits.describe_splits(splits.training_order(indicators(spark, folder)))
 
 
 def target_summary(spark: SparkSession, folder: str) -> DataFrame:
