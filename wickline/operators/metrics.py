@@ -11,7 +11,7 @@ from wickline.operators.joins import never_broadcast
 from wickline.operators.ordering import keep_last
 from wickline.operators.profiling import quantile_estimates
 from wickline.operators.series import Series, over_series, with_position
-from wickline.operators.splits import fold_of, training_set
+from wickline.operators.splits import fold_of, is_usable, training_order
 from wickline.workspace import pin
 
 METRICS = ("mae", "rmse", "r2")
@@ -187,6 +187,8 @@ def persistence_baseline(features: DataFrame) -> DataFrame:
         price = F.col("price_usd")
         return rows.withColumns({"actual": price, "predicted": F.lag(price).over(series.window)})
 
-    scored = over_series(features, "crypto", ["timestamp"], 1, repeat_last_price)
-    training = training_set(pin(scored))
+    usable = is_usable(features).alias("usable")
+    prices = pin(features.select("crypto", "timestamp", "price_usd", usable))
+    scored = over_series(prices, "crypto", ["timestamp"], 1, repeat_last_price)
+    training = training_order(scored.where("usable"), "actual", "predicted")
     return metrics_by_asset(training.holdout.test(training.rows))

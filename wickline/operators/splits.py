@@ -84,6 +84,12 @@ def model_inputs(features: DataFrame) -> list[str]:
     return [name for name in MODEL_INPUTS if name in features.columns]
 
 
+def is_usable(features: DataFrame) -> Column:
+    """Whether a row is one of the `usable_rows`."""
+    gaps = (F.isnull(name) | F.isnan(name) for name in [TARGET, *model_inputs(features)])
+    return ~reduce(or_, gaps)
+
+
 def usable_rows(features: DataFrame) -> DataFrame:
     """The rows that have the target and all inputs; an asset's first week of rows never does."""
     if TARGET not in features.columns:
@@ -149,8 +155,7 @@ def describe_splits(training: TrainingSet) -> DataFrame:
 
 def target_summary(features: DataFrame) -> DataFrame:
     """Rows kept for and lost to training, and the target's range, per asset and in total."""
-    gaps = (F.isnull(name) | F.isnan(name) for name in [TARGET, *model_inputs(features)])
-    kept = features.select("crypto", F.when(~reduce(or_, gaps), F.col(TARGET)).alias("price"))
+    kept = features.select("crypto", F.when(is_usable(features), F.col(TARGET)).alias("price"))
     per_asset = kept.groupBy("crypto").agg(
         F.count("price").alias("kept_rows"),
         (F.count("*") - F.count("price")).alias("dropped_rows"),
