@@ -4,8 +4,9 @@ from dataclasses import replace
 
 import pytest
 
+from tests.support import configured
 from wickline.models import boosting
-from wickline.operators import metrics, splits
+from wickline.operators import metrics, registry, splits
 from wickline.queries import modelling
 
 TINY = replace(boosting.STANDARD, trees=3, depth=2)
@@ -52,3 +53,12 @@ def test_the_baseline_carries_no_features_through_its_sorts(spark, odd_folder, t
     ordered = tables_given_to(splits, "number_rows")
     assert not modelling.persistence_baseline(spark, odd_folder).isEmpty()
     assert [splits.model_inputs(table) for table in lagged + ordered] == [[], []]
+
+
+def test_frozen_codes_do_not_gather_an_asset_in_one_task(spark):
+    rows = spark.range(4000, numPartitions=4).selectExpr("'Alpha' AS crypto", "id")
+    assets = spark.createDataFrame([("ALPHA", 3), ("Beta", 4)], "crypto string, frozen_code int")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        coded = registry.with_frozen_codes(rows, assets)
+        tasks = coded.selectExpr("crypto_encoded", "spark_partition_id()").collect()
+    assert set(map(tuple, tasks)) == {(3, task) for task in range(4)}

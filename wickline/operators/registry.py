@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.text import coin_key
-from wickline.operators.joins import broadcast_if_small
+from wickline.operators.joins import broadcast_if_small, lookup_side
 from wickline.operators.ordering import number_rows
 
 UNKNOWN_CODE = -1
@@ -47,7 +47,9 @@ def with_frozen_codes(rows: DataFrame, assets: DataFrame) -> DataFrame:
     codes = assets.groupBy(coin_key("crypto").alias("_coin")).agg(
         F.min("frozen_code").alias("crypto_encoded")
     )
-    joined = rows.drop("crypto_encoded").join(codes, coin_key("crypto") == F.col("_coin"), "left")
+    # Joined with the aggregate as it lies, all rows of a dominant asset would meet in one task.
+    same_coin = coin_key("crypto") == F.col("_coin")
+    joined = rows.drop("crypto_encoded").join(lookup_side(codes), same_coin, "left")
     return joined.drop("_coin").fillna(UNKNOWN_CODE, "crypto_encoded")
 
 
