@@ -6,8 +6,9 @@ import pytest
 
 from tests.support import configured
 from wickline.models import boosting
-from wickline.operators import metrics, registry, splits
-from wickline.queries import modelling
+from wickline.operators import features, metrics, registry, splits
+from wickline.plans import incremental
+from wickline.queries import modelling, streams
 
 TINY = replace(boosting.STANDARD, trees=3, depth=2)
 
@@ -62,3 +63,10 @@ def test_frozen_codes_do_not_gather_an_asset_in_one_task(spark):
         coded = registry.with_frozen_codes(rows, assets)
         tasks = coded.selectExpr("crypto_encoded", "spark_partition_id()").collect()
     assert set(map(tuple, tasks)) == {(3, task) for task in range(4)}
+
+
+def test_a_first_load_merges_the_clean_layer_once_for_features(spark, odd_folder, tables_given_to):
+    histories = tables_given_to(incremental, "frozen_feature_table")
+    assert not streams.stream_features(spark, odd_folder).isEmpty()
+    assert histories[0].columns == list(features.INDICATOR_INPUTS)
+    assert histories[0].inputFiles() == []
