@@ -70,3 +70,9 @@ def test_a_first_load_merges_the_clean_layer_once_for_features(spark, odd_folder
     assert not streams.stream_features(spark, odd_folder).isEmpty()
     assert histories[0].columns == list(features.INDICATOR_INPUTS)
     assert histories[0].inputFiles() == []
+
+
+def test_importances_are_fitted_on_rows_stored_by_column(spark, odd_folder, tables_given_to):
+    fitted = tables_given_to(boosting, "grow")
+    assert modelling.feature_importance(spark, odd_folder, TINY).count() == 11
+    assert {file.rpartition(".")[2] for file in fitted[0].inputFiles()} == {"parquet"}

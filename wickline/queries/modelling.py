@@ -23,7 +23,7 @@ from wickline.queries.common import (
 )
 from wickline.sources.exports import PredictionExports
 from wickline.sources.tables import Tables
-from wickline.workspace import pin
+from wickline.workspace import pin, stored
 
 # The last two weekly runs before `AS_OF`, the second of them repeated.
 WEEKLY_RUNS = (date(2025, 12, 22), date(2025, 12, 29), date(2025, 12, 29))
@@ -109,7 +109,7 @@ def feature_importance(
     spark: SparkSession, folder: str, settings: Boosting = STANDARD
 ) -> DataFrame:
     """The inputs, ranked by how much a model fitted on all rows relies on them."""
-    rows = pin(splits.usable_rows(features(spark, folder)))
+    rows = stored(splits.usable_rows(features(spark, folder)))
     return fit(rows, rows.count(), settings).importances(spark)
 
 
