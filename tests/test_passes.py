@@ -43,6 +43,16 @@ def test_a_forecast_sorts_only_keys_to_find_its_cut(spark, odd_folder, tables_gi
     assert [table.columns for table in ordered] == [["timestamp", "crypto"]]
 
 
+def test_a_forecast_sorts_one_day_and_fits_on_stored_columns(spark, odd_folder, tables_given_to):
+    held_out = modelling.training_rows(spark, odd_folder).where("in_holdout")
+    ordered, fitted = tables_given_to(splits, "number_rows"), tables_given_to(boosting, "grow")
+    forecasts = modelling.next_day_forecast(spark, odd_folder, TINY)
+    first = "min(unix_micros(timestamp))"
+    assert forecasts.selectExpr(first).first() == held_out.selectExpr(first).first()
+    assert ordered[0].selectExpr("unix_seconds(timestamp) div 86400").distinct().count() == 1
+    assert {file.rpartition(".")[2] for file in fitted[0].inputFiles()} == {"parquet"}
+
+
 def test_folds_are_described_from_sorted_keys_alone(spark, odd_folder, tables_given_to):
     ordered = tables_given_to(splits, "number_rows")
     assert modelling.walk_forward_folds(spark, odd_folder).count() == 6

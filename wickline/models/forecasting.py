@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wickline.functions.times import add_hours
 from wickline.models.boosting import STANDARD, Boosting, fit
 from wickline.operators.joins import never_broadcast
-from wickline.operators.splits import training_order, usable_rows
-from wickline.workspace import pin
+from wickline.operators.splits import holdout_start, usable_rows
+from wickline.workspace import stored
 
 HORIZON_HOURS = 24
 FORECAST_SCHEMA = (
@@ -22,18 +22,14 @@ def forecast_holdout(
     """Forecast the price `hours` ahead for every row of the holdout period.
 
     A row is learnt from only if its label, too, dates from before that period, so no price of the
-    period reaches the model. `features` are read twice and should be stored or pinned.
+    period reaches the model. `features` are read repeatedly and should be stored or pinned.
     """
-    training = training_order(features)
-    first_held_out = F.unix_micros(F.min("timestamp"))
-    cut_micros = training.holdout.test(training.rows).agg(first_held_out).first()[0]
-    cut = F.timestamp_micros(F.lit(cut_micros).cast("bigint"))
-
+    cut = holdout_start(features)
     outcomes = features.select(
         "crypto", F.col("timestamp").alias("target_time"), F.col("price_usd").alias("actual")
     )
     aimed = usable_rows(features).withColumn("target_time", add_hours(F.col("timestamp"), hours))
-    labelled = pin(aimed.join(never_broadcast(outcomes), ["crypto", "target_time"], "left"))
+    labelled = stored(aimed.join(never_broadcast(outcomes), ["crypto", "target_time"], "left"))
 
     past = labelled.where(F.col("actual").isNotNull() & (F.col("target_time") < cut))
     train_rows = past.count()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import whole_quotient
+from wickline.functions.times import utc_date
 from wickline.operators.ordering import number_rows
 from wickline.operators.profiling import with_total
 from wickline.schemas import MODEL_INPUTS, TARGET
@@ -58,7 +59,7 @@ class TrainingSet:
 
     @property
     def holdout(self) -> Split:
-        train_rows = self.size * HOLDOUT_TRAIN_PERCENT // 100
+        train_rows = _before_holdout(self.size)
         return Split("holdout", train_rows, self.size - train_rows)
 
     def with_membership(self) -> DataFrame:
@@ -72,6 +73,10 @@ class TrainingSet:
         )
 
 
+def _before_holdout(size: int) -> int:
+    return size * HOLDOUT_TRAIN_PERCENT // 100
+
+
 def fold_of(position: Column, length: Column) -> Column:
     """The fold that tests the row at a zero-based position; null for rows that only train."""
     block = whole_quotient(length, FOLDS + 1)
@@ -111,6 +116,25 @@ def training_order(features: DataFrame, *columns: str) -> TrainingSet:
     return TrainingSet(*number_rows(narrow, TIME_ORDER, "row_index"))
 
 
+def holdout_start(features: DataFrame) -> Column:
+    """The time of the `training_set`'s first holdout row, as a literal; null without rows.
+
+    Counts by day, whose number the calendar bounds, tell the day; only its rows are sorted.
+    `features` are read twice and should be stored or pinned.
+    """
+    day = F.unix_date(utc_date(F.col("timestamp")))
+    counts = usable_rows(features).groupBy(day.alias("day")).count().orderBy("day").collect()
+    place, micros = _before_holdout(sum(rows for _, rows in counts)), None
+    for number, rows in counts:
+        if place < rows and number is not None:
+            ordered = training_order(features.where(day == number)).rows
+            held_out = ordered.where(F.col("row_index") >= place)
+            micros = held_out.agg(F.unix_micros(F.min("timestamp"))).first()[0]
+            break
+        place -= rows
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def describe_splits(training: TrainingSet) -> DataFrame:
     """Sizes and time bounds of the folds and the holdout, and the assets new to each test side."""
     # Rows of one asset with the same membership fall on the same side of every cut.

@@ -132,7 +132,7 @@ def early_stopping_curve(
 @empty_if_untrainable(forecasting.FORECAST_SCHEMA)
 def next_day_forecast(spark: SparkSession, folder: str, settings: Boosting = STANDARD) -> DataFrame:
     """Forecasts 24 hours ahead for the holdout period, from a model that saw none of it."""
-    return forecasting.forecast_holdout(pin(features(spark, folder)), settings=settings)
+    return forecasting.forecast_holdout(stored(features(spark, folder)), settings=settings)
 
 
 def model_version_store(
