@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.support import ODD_ROWS, edited, frame, ordered, prose
-from wickline.llm import line_dedup
+from wickline.llm import edit_similarity, line_dedup
 from wickline.llm.components import connected_components
 from wickline.llm.edit_similarity import is_similar
 from wickline.llm.line_dedup import remove_repeated_lines
@@ -131,6 +131,50 @@ def test_pairs_compared_in_shares_are_all_decided(spark, monkeypatch):
     ]
 
 
+def test_a_share_of_pairs_shuffles_only_its_own_texts(spark, monkeypatch):
+    shuffled, mark = [], line_dedup.never_broadcast
+
+    def watched(table):
+        if table.dtypes[1][1] == "string":
+            shuffled.append(table.count())
+        return mark(table)
+
+    monkeypatch.setattr(line_dedup, "never_broadcast", watched)
+    monkeypatch.setattr(line_dedup, "PASS_CHARS", 1000)
+    rows = [(i, prose(i // 2, 10) + "s" * (i % 2)) for i in range(40)]
+    pairs = spark.createDataFrame([(i, i + 1) for i in range(0, 40, 2)], "a long, b long")
+    found = line_dedup._confirmed(pairs, spark.createDataFrame(rows, "line long, text string"), 0.8)
+    assert sorted(found.collect()) == sorted(pairs.collect())
+    assert len(shuffled) > 2
+    assert sum(shuffled) == len(rows)
+
+
+@pytest.mark.parametrize("crowd", [2, 12, 1000])
+def test_crowded_buckets_and_others_get_the_same_leaders(spark, monkeypatch, crowd):
+    monkeypatch.setattr(line_dedup, "PROBE_STEP", 2)
+    monkeypatch.setattr(line_dedup, "CROWD", crowd)
+    monkeypatch.setattr(line_dedup, "PASSES", 2)
+    rows = [(i, edited(prose(i % 5 // 4, 12), i)) for i in range(50)] + [(50, prose(9, 12))]
+    lines = spark.createDataFrame(rows, "line long, text string")
+    no_blocks = spark.createDataFrame([], "line long, weights long, low long, high long")
+    buckets = {}
+    for line, bucket in sketch_entries(line_sketches(lines)).collect():
+        buckets.setdefault(bucket, set()).add(line)
+    members = line_dedup._bucket_members(no_blocks, lines, 20)
+    assert set(members.select("bucket", "line", "leader").collect()) == {
+        (bucket, line, min(own)) for bucket, own in buckets.items() if len(own) > 1 for line in own
+    }
+
+
+def test_short_and_unlike_lines_are_decided_without_word_scripts(spark, monkeypatch):
+    monkeypatch.setattr(edit_similarity, "_REPLACING_COST", "int(raise_error(words.a[0]))")
+    brief = prose(1, 20)
+    rows = [(brief, edited(brief, 1), True)]
+    rows += [(prose(2, 900)[:size], prose(3, 900)[:size], False) for size in (100, 700, 3000)]
+    pairs = spark.createDataFrame(rows, "a string, b string, expected boolean")
+    assert ordered(pairs.select("a", "b", is_similar("a", "b", 0.8)).collect()) == ordered(rows)
+
+
 def test_edit_similarity_is_exact(spark):
     rng = random.Random(5)
 
