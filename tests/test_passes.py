@@ -8,7 +8,7 @@ from tests.support import configured
 from wickline.models import boosting
 from wickline.operators import features, metrics, registry, splits
 from wickline.plans import incremental
-from wickline.queries import modelling, streams
+from wickline.queries import common, modelling, streams
 
 TINY = replace(boosting.STANDARD, trees=3, depth=2)
 
@@ -86,3 +86,9 @@ def test_importances_are_fitted_on_rows_stored_by_column(spark, odd_folder, tabl
     fitted = tables_given_to(boosting, "grow")
     assert modelling.feature_importance(spark, odd_folder, TINY).count() == 11
     assert {file.rpartition(".")[2] for file in fitted[0].inputFiles()} == {"parquet"}
+
+
+def test_features_start_from_candles_stored_by_column(spark, odd_folder, tables_given_to):
+    sources = tables_given_to(common, "feature_table")
+    common.features(spark, odd_folder)
+    assert {file.rpartition(".")[2] for file in sources[0].inputFiles()} == {"parquet"}
