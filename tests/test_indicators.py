@@ -126,3 +126,17 @@ def test_unusable_model_inputs_become_zero(spark):
 def test_bar_sizes_must_nest(spark):
     with pytest.raises(ValueError, match="multiple"):
         bars.roll_up(candle_frame(spark, {"A": [1]}), {"4h": 4, "6h": 6})
+
+
+def test_a_newest_row_sends_only_a_week_through_sliding_frames(spark, monkeypatch):
+    lengths, slid, with_moves = (1, 2, 168, 169, 720), [], indicators.with_moves
+    candles = candle_frame(spark, {f"A{length}": walk(length) for length in lengths})
+    expected = {row.crypto: row for row in sorted(features.indicator_table(candles).collect())}
+
+    def watched(rows, *args, **kwargs):
+        slid.append(rows.count())
+        return with_moves(rows, *args, **kwargs)
+
+    monkeypatch.setattr(indicators, "with_moves", watched)
+    assert sorted(features.newest_indicators(candles).collect()) == [*expected.values()]
+    assert slid == [sum(min(length, indicators.WEEK + 1) for length in lengths)]

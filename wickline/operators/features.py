@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline import schemas
@@ -16,9 +16,11 @@ from wickline.operators.indicators import (
     MONTH,
     price_series,
     with_core_indicators,
+    with_short_indicators,
 )
-from wickline.operators.ordering import keep_last
+from wickline.operators.ordering import first_rows, keep_last
 from wickline.operators.registry import filter_asset, rank_codes, with_codes, with_frozen_codes
+from wickline.operators.rolling import deviation, with_moments
 from wickline.operators.series import Series, over_series
 from wickline.workspace import pin
 
@@ -37,6 +39,10 @@ def indicator_table(candles: DataFrame, long: Sequence | None = None) -> DataFra
 
     prices = price_series(candles, "market_cap", "volume")
     computed = over_series(prices, "crypto", ["timestamp"], HISTORY_ROWS, compute, long)
+    return _as_features(computed)
+
+
+def _as_features(computed: DataFrame) -> DataFrame:
     dated = computed.withColumns(calendar_features(F.col("timestamp")))
     return select_available(dated.withColumnsRenamed(_FEATURE_NAMES), schemas.FEATURES.names)
 
@@ -73,9 +79,19 @@ def frozen_feature_table(candles: DataFrame, assets: DataFrame) -> DataFrame:
 
 
 def newest_indicators(candles: DataFrame) -> DataFrame:
-    """Each asset's newest row of `indicator_table`, from only the candles that it depends on."""
-    recent = keep_last(candles, ["crypto"], ["open_time"], HISTORY_ROWS + 1)
-    return keep_last(indicator_table(recent, long=()), ["crypto"], ["timestamp"])
+    """Each asset's newest row of `indicator_table`, from only the candles that it depends on.
+
+    The volatility is taken once over a month of candles. Only a week of them enters other windows.
+    """
+    series = Series(("crypto",), ("timestamp",))
+    whole = series.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    prices = price_series(candles, "market_cap", "volume")
+    month = first_rows(prices, series.keys, [F.desc("timestamp")], MONTH, "_age")
+    measured = with_moments(month, "_month", F.col("price_usd"), whole)
+    week = measured.where(F.col("_age") <= max(CHANGE_SPANS.values()) + 1)
+    rated = with_short_indicators(week, series, "price_usd", "volume", CHANGE_SPANS)
+    newest = rated.where(F.col("_age") == 1)
+    return _as_features(newest.withColumn("volatility", deviation(F.col("_month"))))
 
 
 def newest_features(candles: DataFrame) -> DataFrame:

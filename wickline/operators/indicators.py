@@ -69,21 +69,28 @@ def relative_strength(mean_gain: Column, mean_loss: Column) -> Column:
     return F.when(mean_loss == 0, 100.0).otherwise(100 * (mean_gain / (mean_gain + mean_loss)))
 
 
-def with_core_indicators(
+def with_short_indicators(
     rows: DataFrame, series: Series, price: str, size: str, changes: Mapping[str, int]
 ) -> DataFrame:
-    """Add the named `changes`, a month's `volatility`, the `rsi` and a day's `turnover`.
-
-    The index uses plain means of gains and losses, and volatility is the spread of the price
-    itself, not of returns.
-    """
+    """Add the named `changes`, the `rsi`, a day's `turnover` and `series.numbering`."""
     turnover = F.sum(size).over(series.last(DAY))
     moved = with_moves(rows, series, price, changes, turnover=turnover, **series.numbering)
-    rated = (
+    return (
         with_mean_moves(moved, series)
         .withColumn("rsi", relative_strength(F.col(MEAN_GAIN), F.col(MEAN_LOSS)))
         .drop("gain", "loss", MEAN_GAIN, MEAN_LOSS)
     )
+
+
+def with_core_indicators(
+    rows: DataFrame, series: Series, price: str, size: str, changes: Mapping[str, int]
+) -> DataFrame:
+    """Add the named `changes`, a month's `volatility`, the `rsi` and a day's `turnover`.
+
+    The index uses plain means of gains and losses, and volatility is the spread of the price
+    itself, not of returns.
+    """
+    rated = with_short_indicators(rows, series, price, size, changes)
     spread = with_rolling(rated, "volatility", pooled_deviation, price, series, MONTH)
     return spread.drop(ROW_NUMBER)
 

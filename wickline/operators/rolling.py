@@ -37,6 +37,11 @@ def with_moments(rows: DataFrame, name: str, value: Column, frame: WindowSpec) -
     return measured.withColumn(name, summary).drop(*parts)
 
 
+def deviation(moments: Column) -> Column:
+    """The sample standard deviation of a run of values, given its moments; null for one value."""
+    return F.sqrt(F.try_divide(moments["squares"], moments["count"] - 1))
+
+
 def pooled_mean(recent: Column, older: Column) -> Column:
     """The mean of two runs of values, given their moments; `older` may be null or empty."""
     shift = (older["mean"] - recent["mean"]) * older["count"] / (recent["count"] + older["count"])
